@@ -12,8 +12,13 @@ _USE_OF_DEFINITION = re.compile(r"\{\{(\w+)\}\}")
 
 
 def sql_definition(name: str) -> str:
-    """Return the definition ``name``, with each ``{{other}}`` in it replaced by that definition."""
+    """Return the definition ``name``, ready to run."""
     path = next(Path(__file__).parent.glob(f"**/sql/{name}.sql"), None)
     if path is None:
         raise KeyError(f"There is no SQL definition named {name}.")
-    return _USE_OF_DEFINITION.sub(lambda use: f"(\n{sql_definition(use[1])})", path.read_text(encoding="utf-8"))
+    return expand_definitions(path.read_text(encoding="utf-8"))
+
+
+def expand_definitions(sql: str) -> str:
+    """Replace each ``{{name}}`` in ``sql`` by that definition as a subquery."""
+    return _USE_OF_DEFINITION.sub(lambda use: f"(\n{sql_definition(use[1])})", sql)

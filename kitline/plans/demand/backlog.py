@@ -49,6 +49,7 @@ def open_job_backlog(spark: SparkSession, source: Source, as_of: date | None = N
     )
     daily = (
         jobs.producing_jobs(Tables(spark, source).job_head)
+        .where(start <= last_day)
         .select("company", "prod_qty", F.inline(changes))
         .where(F.col("day") <= last_day)
         .groupBy("company", "day")

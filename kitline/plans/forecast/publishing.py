@@ -26,19 +26,19 @@ MAX_TEXT_LENGTH = 50
 
 def load_forecast(
     spark: SparkSession,
-    forecast_csv: str | os.PathLike,
+    source: str | os.PathLike,
     target: Target | str | os.PathLike,
     set_aside: str | os.PathLike,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Replace the published table by a forecast file, all or nothing, and return the table.
+    """Replace the published table by the forecast CSV ``source``, all or nothing, and return the table.
 
     Every row is stamped ``as_of``, by default now. Rows with text too long for the table are written to
     ``set_aside`` and never cut. A file with nothing to load leaves the table as it is, and so does a file
     with a value of the wrong type, which raises an error.
     """
     fits = F.greatest(F.lit(0), *map(F.length, SERIES_KEY)) <= MAX_TEXT_LENGTH
-    rows, acceptable = materialize_and_count(read_csv(spark, forecast_csv, FORECAST_SCHEMA), fits)
+    rows, acceptable = materialize_and_count(read_csv(spark, source, FORECAST_SCHEMA), fits)
     publish_csv(rows.where(~fits), set_aside)
 
     table = as_target(spark, target)

@@ -51,7 +51,7 @@ def duration_model_train(spark: SparkSession, source: Source, model: str | os.Pa
     return evaluated.select("test_id", "duration_minutes", "held_out", F.col("predicted").alias("predicted_minutes"))
 
 
-def saved_duration_model(spark: SparkSession, source: Source, model: str | os.PathLike | None) -> Forest:
+def saved_duration_model(spark: SparkSession, model: str | os.PathLike | None, source: Source) -> Forest:
     """Load the saved ``model``; without one, train and save one from the source's test runs first."""
     if model is None:
         model = scratch_folder(spark, "duration_model")
@@ -70,7 +70,7 @@ def score_requests(forest: Forest, requests: DataFrame) -> DataFrame:
 
 def duration_model_score(spark: SparkSession, source: Source, model: str | os.PathLike | None = None) -> DataFrame:
     """Predict the minutes of every planned test. Given a saved ``model``, no test runs are read."""
-    scored = score_requests(saved_duration_model(spark, source, model), Tables(spark, source).test_requests)
+    scored = score_requests(saved_duration_model(spark, model, source), Tables(spark, source).test_requests)
     return scored.select("request_id", "status", "predicted_minutes")
 
 

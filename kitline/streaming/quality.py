@@ -133,7 +133,7 @@ def stream_duration_scoring(
     model: str | os.PathLike | None = None,
 ) -> DataFrame:
     """Stream the planned tests through a saved duration ``model``; without one, it is trained beforehand."""
-    follow = partial(follow_duration_scoring, forest=saved_duration_model(spark, source, model))
+    follow = partial(follow_duration_scoring, forest=saved_duration_model(spark, model, source))
     return backfill(spark, source, "test_requests", follow, output, "predictions")
 
 
