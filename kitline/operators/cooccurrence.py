@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitline.functions.numbers import or_zero
-from kitline.operators.frames import materialize, materialize_and_count, union_all
+from kitline.operators.frames import materialize, measure, union_all
 from kitline.operators.joins import lookup
 
 
@@ -23,12 +23,12 @@ def top_partners(
     """
     contents = rows.select(F.struct(*basket).alias("basket"), F.col(item).alias("item")).distinct()
     large = contents.groupBy("basket").agg((F.count("*") > small_basket).alias("is_large")).where("is_large")
-    contents, large_rows = materialize_and_count(lookup(contents, large, ["basket"]), F.col("is_large"))
+    marked = measure(lookup(contents, large, ["basket"]), count_where=F.col("is_large"))
 
-    pairs = _count_small_baskets(contents.where(F.isnull("is_large")))
-    if large_rows:
-        pairs = _add_large_baskets(pairs, contents.where("is_large").drop("is_large"), count)
-    totals = contents.groupBy("item").agg(F.count("*").alias("baskets"))
+    pairs = _count_small_baskets(marked.rows.where(F.isnull("is_large")))
+    if marked.count:
+        pairs = _add_large_baskets(pairs, marked.rows.where("is_large").drop("is_large"), count)
+    totals = marked.rows.groupBy("item").agg(F.count("*").alias("baskets"))
     return _best(pairs, "item", count).join(totals, "item")
 
 
@@ -38,11 +38,12 @@ def _count_small_baskets(contents: DataFrame) -> DataFrame:
     return (
         baskets.groupBy("items")
         .agg(F.count("*").alias("copies"))
-        .select("copies", "items", F.explode("items").alias("item"))
-        .select("copies", "item", F.explode("items").alias("partner"))
-        .where("item != partner")
-        .groupBy("item", "partner")
+        .select("copies", "items", F.explode("items").alias("low"))
+        .select("copies", "low", F.explode("items").alias("high"))
+        .where("low < high")
+        .groupBy("low", "high")
         .agg(F.sum("copies").alias("shared"))
+        .selectExpr("stack(2, low, high, high, low) AS (item, partner)", "shared")
     )
 
 

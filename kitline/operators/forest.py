@@ -13,7 +13,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitline.operators.frames import materialize_and_count
+from kitline.operators.frames import Measured, measure
 from kitline.operators.labels import code_column, encode_labels
 from kitline.sources.schemas import require_columns
 from kitline.sources.versions import Versions
@@ -29,7 +29,7 @@ HELD_OUT_SHARE = 0.2
 _UNKNOWN = -1e15
 
 # Every task keeps a histogram per tree node, which only pays off with enough rows to fill it.
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 1_000
 _MAX_ROWS_PER_TASK = 500_000
 
 
@@ -66,22 +66,21 @@ class Forest:
     """A trained forest. One that had no rows to learn from has no ``model`` and predicts null."""
 
     spec: ForestSpec
-    dictionary: DataFrame | None
+    dictionary: Measured | None
     model: RandomForestRegressionModel | None
 
     @classmethod
     def train(
-        cls, rows: DataFrame, spec: ForestSpec, identity: Sequence[str], dictionary: DataFrame | None = None
+        cls, rows: DataFrame, spec: ForestSpec, identity: Sequence[str], dictionary: Measured | None = None
     ) -> Forest:
         """Train on all ``rows``, coding labels by ``dictionary``.
 
         MLlib draws its bootstrap samples partition by partition. Rows are therefore laid out by a hash of
         their ``identity``, and the same rows give the same forest however their files are arranged.
         """
-        examples = _with_features(rows, spec, dictionary).select(
-            "_features", F.col(spec.target).cast("double"), F.xxhash64(*identity).alias("_place")
-        )
-        examples, count = materialize_and_count(examples)
+        columns = ["_features", F.col(spec.target).cast("double"), F.xxhash64(*identity).alias("_place")]
+        examples = measure(_with_features(rows, spec, dictionary).select(columns))
+        count = examples.count
         if not count:
             logger.warning("There are no rows to learn %s from; all predictions will be null.", spec.target)
             return cls(spec, dictionary, None)
@@ -97,8 +96,9 @@ class Forest:
             featureSubsetStrategy="all",
             maxDepth=spec.max_depth,
             maxBins=spec.max_bins,
+            cacheNodeIds=True,
         )
-        laid_out = examples.repartition(tasks, "_place").sortWithinPartitions("_place")
+        laid_out = examples.rows.repartition(tasks, "_place").sortWithinPartitions("_place")
         return cls(spec, dictionary, regressor.fit(laid_out))
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
@@ -129,7 +129,7 @@ class Forest:
         if self.model is not None:
             self.model.save(f"{versions.locate(part)}/trees")
         if self.spec.labels:
-            self.dictionary.write.parquet(f"{versions.locate(part)}/labels")
+            self.dictionary.rows.write.parquet(f"{versions.locate(part)}/labels")
         versions.publish(previous, [part], spec=asdict(self.spec), has_trees=self.model is not None)
 
     @classmethod
@@ -138,12 +138,12 @@ class Forest:
         versions = Versions(spark, folder)
         manifest = versions.current()
         location, spec = versions.locate(manifest["parts"][0]), ForestSpec(**manifest["spec"])
-        dictionary = spark.read.parquet(f"{location}/labels") if spec.labels else None
+        dictionary = measure(spark.read.parquet(f"{location}/labels")) if spec.labels else None
         model = RandomForestRegressionModel.load(f"{location}/trees") if manifest["has_trees"] else None
         return cls(spec, dictionary, model)
 
 
-def _with_features(rows: DataFrame, spec: ForestSpec, dictionary: DataFrame | None) -> DataFrame:
+def _with_features(rows: DataFrame, spec: ForestSpec, dictionary: Measured | None) -> DataFrame:
     sources = [*map(code_column, spec.labels), *spec.numbers]
     inputs = {f"_input_{name}": F.coalesce(F.col(name).cast("double"), F.lit(_UNKNOWN)) for name in sources}
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="_features")

@@ -1,13 +1,14 @@
 """Small operations on whole DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql import types as T
 
-from kitline.session import checkpoint_folder
+from kitline.session import broadcast_limit, checkpoint_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -16,12 +17,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and, in the same pass, count them or those that satisfy ``where``."""
+@dataclass(frozen=True)
+class Measured:
+    """Materialized rows with their count and size, of which Spark itself has only a guess after a checkpoint.
+
+    Attributes:
+        is_small: Whether the rows fit ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+
+    rows: DataFrame
+    count: int
+    is_small: bool
+
+    def for_join(self, derived: DataFrame | None = None) -> DataFrame:
+        """Return the rows, or a frame no larger ``derived`` from them, to be broadcast only if small."""
+        side = self.rows if derived is None else derived
+        return F.broadcast(side) if self.is_small else side
+
+
+def measure(rows: DataFrame, count_where: Column | None = None) -> Measured:
+    """Materialize ``rows``, weighing them and counting all, or those ``count_where`` holds for, on the way."""
     observation = Observation()
-    counter = F.count("*") if where is None else F.count_if(where)
-    stored = materialize(rows.observe(observation, counter.alias("rows")))
-    return stored, observation.get["rows"]
+    count = F.count("*") if count_where is None else F.count_if(count_where)
+    size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
+    stored = materialize(rows.observe(observation, count.alias("count"), F.expr(f"sum({size}) AS size")))
+    figures = observation.get
+    return Measured(stored, figures["count"], (figures["size"] or 0) <= broadcast_limit(rows.sparkSession))
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that later steps filter on.
+
+    The optimizer pushes a filter below a projection by copying the expression into it, so that it runs
+    again for every condition. It leaves the output of a generator alone.
+    """
+    computed = F.explode(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+    fields = {name: F.col("_computed")[name] for name in columns}
+    return rows.withColumn("_computed", computed).withColumns(fields).drop("_computed")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,5 +63,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     """Turn every decimal column into a double: the last step of a report."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    decimals = [field.name for field in rows.schema if isinstance(field.dataType, T.DecimalType)]
     return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+
+
+def _size_sql(value: str, data_type: T.DataType) -> str:
+    """SQL for a generous estimate of the bytes that a value takes in memory."""
+    if isinstance(data_type, T.StructType):
+        return " + ".join(_size_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+    if isinstance(data_type, T.StringType | T.BinaryType | T.ArrayType | T.MapType):
+        return f"16L + coalesce(octet_length(CAST({value} AS STRING)), 0)"
+    return "16L"

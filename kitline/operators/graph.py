@@ -2,8 +2,9 @@
 
 A graph is a DataFrame of distinct links ``(scope, parent, child)``; nodes of different scopes are unrelated.
 Each level is aggregated per node and materialized before the next is joined. So the work follows the number
-of nodes reached rather than the number of paths, and a lost executor costs at most one level. Walks end when
-nothing is left to follow; there is no depth limit.
+of nodes reached rather than the number of paths, and a lost executor costs at most one level. Levels thin out
+quickly, and one that measures small is broadcast instead of shuffling the links again. Walks end when nothing
+is left to follow; there is no depth limit.
 """
 
 from collections.abc import Callable
@@ -11,34 +12,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitline.operators.frames import materialize, materialize_and_count, union_all
+from kitline.operators.frames import Measured, materialize, measure, union_all
 from kitline.operators.joins import lookup
 
 NODE = ["scope", "node"]
 LINK = ["scope", "parent", "child"]
 
 # Trimming goes on while a pass leaves at most this share of the links.
-_WORTHWHILE_TRIM = 0.75
+_WORTHWHILE_TRIM = 0.9
 
 
 def nodes(links: DataFrame) -> DataFrame:
     """The nodes at either end of a link."""
-    return links.select("scope", F.explode(F.array("parent", "child")).alias("node")).distinct()
+    return links.selectExpr("scope", "explode(array(parent, child)) AS node").distinct()
 
 
 def parents(links: DataFrame) -> DataFrame:
     """The nodes that a link leaves."""
-    return links.select("scope", F.col("parent").alias("node")).distinct()
-
-
-def children(links: DataFrame) -> DataFrame:
-    """The nodes that a link enters."""
-    return links.select("scope", F.col("child").alias("node")).distinct()
+    return links.selectExpr("scope", "parent AS node").distinct()
 
 
 def roots(links: DataFrame) -> DataFrame:
     """The nodes that links leave and none enters."""
-    return parents(links).join(children(links), NODE, "left_anti")
+    return _roles(links).where("NOT is_child").select(NODE)
 
 
 def join_at(links: DataFrame, end: str, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -63,12 +59,10 @@ def inner_links(links: DataFrame) -> DataFrame:
 
 def spread(seed: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Return ``seed``, ``step(seed)``, ``step(step(seed))`` and so on, stacked, until a wave is empty."""
-    wave, size = materialize_and_count(seed)
-    waves = [wave]
-    while size:
-        wave, size = materialize_and_count(step(wave))
-        waves.append(wave)
-    return union_all(waves)
+    waves = [measure(seed)]
+    while waves[-1].count:
+        waves.append(measure(step(waves[-1].for_join())))
+    return union_all(wave.rows for wave in waves)
 
 
 def path_totals(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -77,19 +71,17 @@ def path_totals(links: DataFrame, starts: DataFrame) -> DataFrame:
     Returns ``scope``, ``start`` and ``node`` with ``total``, the sum over paths of the product of their
     weights, and the ``min_depth`` and ``max_depth`` of those paths.
     """
+    one_link_longer = [
+        F.sum(F.col("total") * F.col("weight")).alias("total"),
+        (F.min("min_depth") + 1).alias("min_depth"),
+        (F.max("max_depth") + 1).alias("max_depth"),
+    ]
 
     def extend(paths: DataFrame, over: DataFrame) -> DataFrame:
-        extended = step_down(paths, over).groupBy(*NODE, "start")
-        return extended.agg(
-            F.sum(F.col("total") * F.col("weight")).alias("total"),
-            (F.min("min_depth") + 1).alias("min_depth"),
-            (F.max("max_depth") + 1).alias("max_depth"),
-        )
+        return step_down(paths, over).groupBy(*NODE, "start").agg(*one_link_longer)
 
     inner = inner_links(links)
-    seed = starts.withColumns(
-        {"start": F.col("node"), "total": F.lit(1.0), "min_depth": F.lit(0), "max_depth": F.lit(0)}
-    )
+    seed = starts.selectExpr(*NODE, "node AS start", "1D AS total", "0 AS min_depth", "0 AS max_depth")
     return extend(spread(seed, lambda paths: extend(paths, inner)), links)
 
 
@@ -98,7 +90,7 @@ def parent_levels(links: DataFrame) -> DataFrame:
     inner = inner_links(links.select(LINK))
     reached = spread(
         parents(links).withColumn("level", F.lit(0)),
-        lambda wave: step_down(wave, inner).withColumn("level", F.col("level") + 1).distinct(),
+        lambda wave: step_down(wave, inner).selectExpr(*NODE, "level + 1 AS level").distinct(),
     )
     return reached.groupBy(NODE).agg(F.max("level").alias("level"))
 
@@ -108,13 +100,13 @@ def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
 
     Targets are 0 hops from themselves. The graph may have cycles.
     """
-    frontier, size = materialize_and_count(targets.withColumns({"hops": F.lit(0), "target": F.col("node")}))
-    reached = frontier
-    while size:
-        nearest = [(F.min("hops") + 1).alias("hops"), F.min("target").alias("target")]
-        candidates = step_up(frontier, links).groupBy(NODE).agg(*nearest)
-        frontier, size = materialize_and_count(candidates.join(reached, NODE, "left_anti"))
-        reached = reached.unionByName(frontier)
+    nearest = [(F.min("hops") + 1).alias("hops"), F.min("target").alias("target")]
+    frontier = measure(targets.selectExpr(*NODE, "0 AS hops", "node AS target"))
+    reached = frontier.rows
+    while frontier.count:
+        candidates = step_up(frontier.for_join(), links).groupBy(NODE).agg(*nearest)
+        frontier = measure(candidates.join(reached, NODE, "left_anti"))
+        reached = reached.unionByName(frontier.rows)
     return reached
 
 
@@ -122,67 +114,75 @@ def loops(links: DataFrame) -> DataFrame:
     """Find the strongly connected components of two or more nodes.
 
     Returns ``scope``, ``node``, ``loop`` (the component's smallest node) and ``size``.
+    """
+    members = _components(measure(links))
+    sizes = members.groupBy("scope", "loop").agg(F.count("*").alias("size")).where("size > 1")
+    return lookup(members, sizes, ["scope", "loop"], "inner")
+
+
+def without_loops(links: DataFrame) -> DataFrame:
+    """Drop every link whose child leads back to its parent, which leaves an acyclic graph."""
+    stored = measure(links)
+    members = stored.for_join(_components(stored))
+    labelled = join_at(stored.rows, "parent", members, "left")
+    same_loop = members.withColumnRenamed("node", "child")
+    return materialize(lookup(labelled, same_loop, ["scope", "child", "loop"], "left_anti").drop("loop"))
+
+
+def _components(links: Measured) -> DataFrame:
+    """Label every node on a loop, and some that form a component alone, with the component's smallest node.
 
     Nodes of one component have the same smallest ancestor and the same smallest descendant. Where those two
     are one node, that node's component is found; links between nodes that differ in either are on no loop.
     Both are removed and the rest is searched again. Reachable pairs are never listed, so a loop through a
     large share of the graph takes no more space than its links.
     """
-    found = [parents(links).withColumn("loop", F.col("node")).limit(0)]
-    remaining, size = _trim(links.select(LINK))
-    while size:
-        labels = _smallest_relatives(remaining)
-        is_found = F.col("ancestor") == F.col("descendant")
-        found.append(labels.where(is_found).select(*NODE, F.col("ancestor").alias("loop")))
-        undecided = labels.where(~is_found)
+    found = [links.rows.selectExpr("scope", "parent AS node", "parent AS loop").limit(0)]
+    while (links := _trim(links)).count:
+        labels = _smallest_relatives(links)
+        found.append(labels.rows.where("ancestor = descendant").selectExpr(*NODE, "ancestor AS loop"))
+        undecided = labels.for_join().where("ancestor != descendant").select(*NODE, "ancestor", "descendant")
         alike = lookup(
-            join_at(remaining, "parent", undecided),
+            join_at(links.rows, "parent", undecided),
             undecided.withColumnRenamed("node", "child"),
             ["scope", "child", "ancestor", "descendant"],
             "left_semi",
         )
-        remaining, size = materialize_and_count(alike.select(LINK))
-        if size:
-            remaining, size = _trim(remaining)
+        links = measure(alike.select(LINK))
+    return union_all(found)
 
-    members = union_all(found)
-    sizes = members.groupBy("scope", "loop").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return lookup(members, sizes, ["scope", "loop"], "inner")
 
-
-def without_loops(links: DataFrame) -> DataFrame:
-    """Drop every link whose child leads back to its parent, which leaves an acyclic graph."""
-    members = loops(links).drop("size")
-    labelled = join_at(links, "parent", members, "left")
-    same_loop = members.withColumnRenamed("node", "child")
-    return materialize(lookup(labelled, same_loop, ["scope", "child", "loop"], "left_anti").drop("loop"))
+def _roles(links: DataFrame) -> DataFrame:
+    ends = links.selectExpr("scope", "stack(2, parent, true, child, false) AS (node, leaves)")
+    return ends.groupBy(NODE).agg(F.expr("bool_or(leaves) AS is_parent"), F.expr("bool_or(NOT leaves) AS is_child"))
 
 
-def _trim(links: DataFrame) -> tuple[DataFrame, int]:
+def _trim(links: Measured) -> Measured:
     """Peel off links that start at a root or end in a leaf, for as long as that shrinks the graph quickly."""
-    size_before = float("inf")
-    while True:
-        continued = join_at(links, "child", parents(links), "left_semi")
-        links, size = materialize_and_count(join_at(continued, "parent", children(links), "left_semi"))
-        if size == 0 or size > size_before * _WORTHWHILE_TRIM:
-            return links, size
-        size_before = size
+    while count_before := links.count:
+        passable = links.for_join(_roles(links.rows).where("is_parent AND is_child").select(NODE))
+        entered = join_at(links.rows.select(LINK), "parent", passable, "left_semi")
+        links = measure(join_at(entered, "child", passable, "left_semi"))
+        if links.count > count_before * _WORTHWHILE_TRIM:
+            break
+    return links
 
 
-def _smallest_relatives(links: DataFrame) -> DataFrame:
+def _smallest_relatives(links: Measured) -> Measured:
     """Label each node with its smallest ``ancestor`` and smallest ``descendant``, counting itself as both."""
-    labels = nodes(links).withColumns({"ancestor": F.col("node"), "descendant": F.col("node")})
-    changed = True
-    while changed:
-        offers = union_all(
-            [
-                labels.withColumn("before", F.struct("ancestor", "descendant")),
-                step_down(labels.drop("descendant"), links),
-                step_up(labels.drop("ancestor"), links),
-            ]
+    smallest = [F.min(name).alias(name) for name in ("ancestor", "descendant", "before")]
+    has_changed = F.expr("before IS DISTINCT FROM struct(ancestor, descendant)")
+    neighbours = links.rows.selectExpr(
+        "scope", "stack(2, parent, child, true, child, parent, false) AS (node, neighbour, is_below)"
+    )
+    current = nodes(links.rows).selectExpr(*NODE, "node AS ancestor", "node AS descendant")
+    join_side = links.for_join(current)
+    while True:
+        offers = lookup(neighbours, join_side, NODE, "inner").selectExpr(
+            "scope", "neighbour", "if(is_below, ancestor, NULL)", "if(is_below, NULL, descendant)", "NULL"
         )
-        smallest = [F.min(name).alias(name) for name in ("ancestor", "descendant", "before")]
-        has_changed = F.struct("ancestor", "descendant") != F.col("before")
-        labels, changed = materialize_and_count(offers.groupBy(NODE).agg(*smallest), has_changed)
-        labels = labels.drop("before")
-    return labels
+        own = current.selectExpr(*NODE, "ancestor", "descendant", "struct(ancestor, descendant) AS before")
+        labels = measure(own.union(offers).groupBy(NODE).agg(*smallest), has_changed)
+        if not labels.count:
+            return labels
+        current, join_side = labels.rows, labels.for_join()

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitline.operators.frames import Measured
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on ``keys``, null matching null, so that a hot key of ``rows`` is split.
@@ -15,5 +17,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     its own and therefore always qualifies.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def matching(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose ``keys`` occur in ``wanted``. If that is small, ``rows`` is filtered where it lies."""
+    wanted_keys = wanted.rows.select(*keys)
+    return lookup(rows, F.broadcast(wanted_keys) if wanted.is_small else wanted_keys.distinct(), keys, "left_semi")

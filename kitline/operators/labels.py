@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitline.operators.frames import materialize
+from kitline.operators.frames import Measured, measure
 from kitline.operators.joins import lookup
 from kitline.operators.running import with_position
 
 
-def label_dictionary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def label_dictionary(rows: DataFrame, columns: Sequence[str]) -> Measured:
     """Number the labels of each text column from 0 in code-point order, null being the last label.
 
     Returns ``column_name``, ``label_code``, ``label`` and the ``row_count`` of the label.
@@ -18,7 +18,7 @@ def label_dictionary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     labels = rows.unpivot([], list(columns), "column_name", "label")
     counted = labels.groupBy("column_name", "label").agg(F.count("*").alias("row_count"))
     coded = with_position(counted, ["column_name"], [F.isnull("label"), "label"], "label_code")
-    return materialize(coded.select("column_name", "label_code", "label", "row_count"))
+    return measure(coded.select("column_name", "label_code", "label", "row_count"))
 
 
 def code_column(column: str) -> str:
@@ -26,10 +26,10 @@ def code_column(column: str) -> str:
     return f"{column}_code"
 
 
-def encode_labels(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
+def encode_labels(rows: DataFrame, dictionary: Measured, columns: Sequence[str]) -> DataFrame:
     """Add the code of each column's label; a label missing from the dictionary gets null."""
     for column in columns:
-        entries = dictionary.where(F.col("column_name") == column)
+        entries = dictionary.for_join().where(F.col("column_name") == column)
         codes = entries.select(F.col("label").alias(column), F.col("label_code").alias(code_column(column)))
         rows = lookup(rows, codes, [column])
     return rows

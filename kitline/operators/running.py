@@ -1,27 +1,30 @@
 """Running sums and carried-forward values over groups of any size."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kitline.functions.numbers import ColumnOrName, or_zero
-from kitline.operators.frames import materialize
+from kitline.operators.frames import materialize, measure
 from kitline.operators.joins import lookup
+from kitline.session import hot_group_rows, shuffle_partitions
+
+Expressions = Mapping[str, Column]
 
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    sums: Mapping[str, Column] | None = None,
-    lasts: Mapping[str, Column] | None = None,
+    sums: Expressions | None = None,
+    lasts: Expressions | None = None,
 ) -> DataFrame:
     """Add to each row aggregates over the rows before it in its group.
 
-    A window would sort a whole group in one task. Here the sorted rows are cut into blocks of even size,
-    wherever the groups begin and end. The window runs within blocks, and a group that spans several has the
-    summary of its earlier blocks carried in.
+    A window sorts a whole group in one task, so only ordinary groups get one. Groups with more rows than
+    ``spark.kitline.hotGroupRows`` are found by counting and are split over many tasks.
 
     Args:
         keys: The columns that form groups; nulls group together.
@@ -30,19 +33,18 @@ def with_preceding(
         lasts: New columns holding the last non-null value of an expression in the earlier rows.
     """
     sums, lasts = sums or {}, lasts or {}
-    # Range boundaries come from a sample, so they are fixed on storage before being used twice.
-    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
-    block_key = [*keys, "_block"]
+    windowed = _aggregates(_preceding(keys, order), sums, lasts)
+    stored, limit = measure(rows), hot_group_rows(rows.sparkSession)
+    if stored.count <= limit:
+        return stored.rows.withColumns(windowed)
 
-    # Only a block's first group can have begun earlier: at most one row per shuffle partition is broadcast.
-    carried = F.broadcast(_carried_into_blocks(blocks, keys, order, sums, lasts))
-    in_block = _preceding(block_key, order)
-    added = {
-        name: or_zero(f"_carried.{name}") + or_zero(F.sum(value).over(in_block)) for name, value in sums.items()
-    }
-    for name, value in lasts.items():
-        added[name] = F.coalesce(F.last(value, ignorenulls=True).over(in_block), f"_carried.{name}")
-    return lookup(blocks, carried, block_key).withColumns(added).drop("_block", "_carried")
+    hot = measure(stored.rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
+    if not hot.count:
+        return stored.rows.withColumns(windowed)
+    ordinary = lookup(stored.rows, hot.for_join(), keys, "left_anti").withColumns(windowed)
+    hot_rows = lookup(stored.rows, hot.for_join(), keys, "left_semi")
+    block_count = min(math.ceil(stored.count / limit), shuffle_partitions(rows.sparkSession))
+    return ordinary.unionByName(_in_blocks(hot_rows, block_count, keys, order, sums, lasts))
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -50,26 +52,41 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return with_preceding(rows, keys, order, sums={name: F.lit(1)})
 
 
-def _carried_into_blocks(
-    blocks: DataFrame,
+def _in_blocks(
+    rows: DataFrame,
+    block_count: int,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    sums: Mapping[str, Column],
-    lasts: Mapping[str, Column],
+    sums: Expressions,
+    lasts: Expressions,
 ) -> DataFrame:
+    """Cut the sorted rows into even blocks, run the window in each, and carry in the earlier blocks' summary."""
+    # Range boundaries come from a sample, so they are fixed on storage before being used twice.
+    ranged = rows.repartitionByRange(block_count, *keys, *order)
+    blocks, block_key = materialize(ranged.withColumn("_block", F.spark_partition_id())), [*keys, "_block"]
+
     position = F.struct(*order)
-    summaries = blocks.groupBy(*keys, "_block").agg(
+    summaries = blocks.groupBy(block_key).agg(
         *[F.sum(value).alias(name) for name, value in sums.items()],
         *[F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in lasts.items()],
     )
-    earlier = _preceding(keys, ["_block"])
-    carried = F.struct(
-        *[F.sum(name).over(earlier).alias(name) for name in sums],
-        *[F.last(name, ignorenulls=True).over(earlier).alias(name) for name in lasts],
-    )
-    began_earlier = F.count("*").over(earlier) > 0
-    with_carry = summaries.select(*keys, "_block", F.when(began_earlier, carried).alias("_carried"))
-    return with_carry.where(F.col("_carried").isNotNull())
+    over_blocks = _aggregates(_preceding(keys, ["_block"]), _by_name(sums), _by_name(lasts))
+    carried = summaries.withColumns(over_blocks).select(*block_key, F.struct(*over_blocks).alias("_carried"))
+
+    own = _aggregates(_preceding(block_key, order), sums, lasts)
+    combined = {name: own[name] + F.col("_carried")[name] for name in sums}
+    combined |= {name: F.coalesce(own[name], F.col("_carried")[name]) for name in lasts}
+    joined = lookup(blocks, measure(carried).for_join(), block_key)
+    return joined.withColumns(combined).drop("_block", "_carried")
+
+
+def _aggregates(window: WindowSpec, sums: Expressions, lasts: Expressions) -> dict[str, Column]:
+    totals = {name: or_zero(F.sum(value).over(window)) for name, value in sums.items()}
+    return totals | {name: F.last(value, ignorenulls=True).over(window) for name, value in lasts.items()}
+
+
+def _by_name(expressions: Expressions) -> Expressions:
+    return {name: F.col(name) for name in expressions}
 
 
 def _preceding(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kitline.functions.numbers import sum_or_zero
 from kitline.operators import graph
-from kitline.operators.frames import materialize, materialize_and_count, union_all
+from kitline.operators.frames import materialize, measure, union_all
 from kitline.plans.bills.structure import as_nodes, as_parts, bill_links
 from kitline.plans.supply.netting import net_positions
 from kitline.sources.tables import Source, Tables
@@ -40,9 +40,9 @@ def multi_level_net_requirements(spark: SparkSession, source: Source) -> DataFra
     made_positions = materialize(positions.join(made, graph.NODE, "left_semi"))
     assemblies = made_positions.where("depth = 0").withColumn("net_qty", F.col("direct_qty"))
     for depth in count(1):
-        netted = _net(made_positions, assemblies, sub_assemblies)
-        assemblies, unsettled = materialize_and_count(netted, F.col("depth") == depth)
-        if not unsettled:
+        netted = measure(_net(made_positions, assemblies, sub_assemblies), count_where=F.col("depth") == depth)
+        assemblies = netted.for_join()
+        if not netted.count:
             break
 
     parts = _net(positions, assemblies, links).join(made.withColumn("action", F.lit("make")), graph.NODE, "left")

@@ -4,7 +4,7 @@ Real bills contain loops: parts that, through rework or a slip, need each other.
 and every multi-level job leaves out the links that lie on one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitline.functions.numbers import or_zero, ratio
@@ -12,7 +12,7 @@ from kitline.operators import graph
 from kitline.operators.frames import materialize, union_all
 from kitline.operators.joins import lookup
 from kitline.plans import jobs
-from kitline.sources.schemas import JOB_KEY, PART_KEY
+from kitline.sources.schemas import PART_KEY
 from kitline.sources.tables import Source, Tables
 
 
@@ -20,15 +20,16 @@ def current_bill_of_materials(spark: SparkSession, source: Source) -> DataFrame:
     """Derive each made part's single-level bill from its latest job that has usable lines."""
     tables = Tables(spark, source)
     dated_jobs = jobs.producing_jobs(tables.job_head).where(F.isnotnull("create_date"))
-    usable = jobs.job_lines(dated_jobs, tables.job_mtl).where("required_qty > 0 AND mtl_part_num != part_num")
-    latest = (
-        usable.select(*PART_KEY, "create_date", "job_num")
-        .distinct()
-        .groupBy(PART_KEY)
-        .agg(F.max(F.struct("create_date", "job_num"))["job_num"].alias("job_num"))
-    )
+
+    def usable_lines(of_jobs: DataFrame) -> DataFrame:
+        return jobs.job_lines(of_jobs, tables.job_mtl).where("required_qty > 0 AND mtl_part_num != part_num")
+
+    # Spark keeps only the first row of each part before shuffling, so a part with very many jobs is no burden.
+    newest_first = Window.partitionBy(PART_KEY).orderBy(F.desc("create_date"), F.desc("job_num"))
+    candidates = usable_lines(dated_jobs).select(*PART_KEY, "job_num", "create_date", "prod_qty").distinct()
+    latest = candidates.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
     return (
-        lookup(usable, latest.select(JOB_KEY), JOB_KEY, "left_semi")
+        usable_lines(latest)
         .groupBy(*PART_KEY, "mtl_part_num", "job_num", "prod_qty")
         .agg(F.sum("required_qty").alias("required_qty"), F.max("est_unit_cost").alias("unit_cost"))
         .select(
@@ -45,7 +46,7 @@ def bill_links(tables: Tables) -> DataFrame:
     """The current bills as a graph per company, with quantity per unit as ``weight`` and the ``unit_cost``."""
     bills = current_bill_of_materials(tables.spark, tables)
     links = bills.select(*PART_KEY, "mtl_part_num", "qty_per", "unit_cost")
-    return materialize(links.toDF(*graph.LINK, "weight", "unit_cost"))
+    return links.toDF(*graph.LINK, "weight", "unit_cost")
 
 
 def as_parts(nodes: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def bill_explosion(spark: SparkSession, source: Source) -> DataFrame:
 
 def bill_low_level_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Give each part the deepest level at which it is used, and count the end products that depend on it."""
-    all_links = bill_links(Tables(spark, source))
+    all_links = materialize(bill_links(Tables(spark, source)))
     links = graph.without_loops(all_links)
     uses = union_all([graph.nodes(all_links), graph.path_totals(links, graph.roots(links))])
     codes = uses.groupBy(graph.NODE).agg(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitline.operators.frames import materialize, union_all
+from kitline.operators.frames import Measured, measure, union_all
 from kitline.operators.running import with_preceding
 from kitline.session import scratch_folder
 from kitline.sources.schemas import JOB_ATTRIBUTES, JOB_KEY
@@ -59,8 +59,9 @@ class JobTable:
 
     def transitions(self, job_changes: DataFrame) -> DataFrame:
         """The changes that are newer than the table, as the ``job`` and what it was ``before``."""
-        stored = self._table.read().withColumnsRenamed({"change_id": "stored_change_id", "job": "before"})
-        both = latest_changes(job_changes).join(stored, JOB_KEY, "left")
+        latest = measure(latest_changes(job_changes))
+        stored = self._table.read_matching(latest, JOB_KEY).toDF(*JOB_KEY, "stored_change_id", "before")
+        both = latest.rows.join(stored, JOB_KEY, "left")
         return both.where("stored_change_id IS NULL OR change_id > stored_change_id").drop("stored_change_id")
 
     def apply(self, transitions: DataFrame, batch: int | None = None) -> None:
@@ -72,14 +73,13 @@ class JobTable:
         self.apply(self.transitions(job_changes), batch)
 
 
-def signed_jobs(transitions: DataFrame) -> DataFrame:
+def signed_jobs(transitions: Measured) -> DataFrame:
     """Changed jobs in the shape of ``job_head``: as they were with ``sign`` -1, and as they are with +1.
 
     Summing anything over these rows, times the sign, gives the amount by which its total changes.
     """
-    return union_all(
-        _unpack(transitions, state, [F.lit(sign).alias("sign")]) for state, sign in (("before", -1), ("job", 1))
-    )
+    before = _unpack(transitions.rows, "before", [F.lit(-1).alias("sign")])
+    return transitions.for_join(before.union(_unpack(transitions.rows, "job", [F.lit(1).alias("sign")])))
 
 
 def job_version_history(
@@ -87,14 +87,14 @@ def job_version_history(
 ) -> DataFrame:
     """Store every version of each job with its period of validity. A change that alters nothing starts none."""
     tables = Tables(spark, source)
-    changed_jobs = materialize(tables.job_changes.select(JOB_KEY).distinct())
+    changed_jobs = measure(tables.job_changes.select(JOB_KEY).distinct())
     originals = tables.job_head.select(*JOB_KEY, F.struct(*JOB_ATTRIBUTES).alias("job"))
     changes = tables.job_changes.distinct().select(*JOB_KEY, "change_id", "changed_at", _job_after_change())
 
     versions = union_all(
         [
-            _versions(originals.join(changed_jobs, JOB_KEY, "left_semi"), changes, changed_jobs),
-            originals.join(changed_jobs, JOB_KEY, "left_anti").withColumn("version_no", F.lit(1)),
+            _versions(originals.join(changed_jobs.for_join(), JOB_KEY, "left_semi"), changes, changed_jobs.rows),
+            originals.join(changed_jobs.for_join(), JOB_KEY, "left_anti").withColumn("version_no", F.lit(1)),
         ]
     )
     details = [f"job.{name}" for name in _VERSION_COLUMNS]

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitline.operators.frames import materialize
+from kitline.operators.frames import measure
 from kitline.plans import jobs
 from kitline.plans.demand.monthly import MONTH_KEY, demand_and_cost, month_totals, pair_measures
 from kitline.plans.erp.changes import JobTable, signed_jobs
@@ -52,8 +52,8 @@ def monthly_demand_incremental_refresh(
 
     signed_measures = {name: value * F.col("sign") for name, value in pair_measures().items()}
     for batch, changes in feed.batches(batches, after=months.last_batch()):
-        transitions = materialize(job_table.transitions(changes))
+        transitions = measure(job_table.transitions(changes))
         pairs = jobs.product_pairs(signed_jobs(transitions), tables.job_mtl)
-        months.add_totals(materialize(month_totals(pairs, **signed_measures)), MONTH_KEY, "pair_count", batch)
-        job_table.apply(transitions, batch)
+        months.add_totals(measure(month_totals(pairs, **signed_measures)), MONTH_KEY, "pair_count", batch)
+        job_table.apply(transitions.rows, batch)
     return demand_and_cost(months.read())

@@ -3,7 +3,7 @@
 import os
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.functions.dates import date_of_month, month_ends_from, months_apart
@@ -13,7 +13,7 @@ from kitline.operators.frames import materialize, union_all
 from kitline.plans import jobs
 from kitline.plans.demand.monthly import demand_and_cost, month_totals, monthly_demand
 from kitline.plans.forecast.checks import check_input, require_passed
-from kitline.session import scratch_folder
+from kitline.session import scratch_folder, shuffle_partitions
 from kitline.sources.csv_files import publish_csv, publish_csvs
 from kitline.sources.stored import Target, as_target
 from kitline.sources.tables import Source, Tables
@@ -42,7 +42,7 @@ def product_months(tables: Tables) -> DataFrame:
 
 def product_series(months: DataFrame) -> DataFrame:
     """One row per product: its ``month_count``, mean monthly ``unit_cost``, ``dates`` and ``values``."""
-    products = months.where(F.isnotnull("month_start")).groupBy("product_id")
+    products = _by_product(months.where(F.isnotnull("month_start")))
     return _unzip(products.agg(F.avg("unit_cost").alias("unit_cost"), _points().alias("points")))
 
 
@@ -94,7 +94,7 @@ def monthly_demand_forecast(
 
 def demand_trend_and_seasonality(spark: SparkSession, source: Source) -> DataFrame:
     """Split monthly demand into trend, yearly season and remainder, flagging months outside the 80% interval."""
-    products = monthly_demand(Tables(spark, source)).groupBy("product_id").agg(_points().alias("points"))
+    products = _by_product(monthly_demand(Tables(spark, source))).agg(_points().alias("points"))
     fitted = fit_monthly(_unzip(products).where(F.col("month_count") >= MIN_MONTHS), F.col("dates"))
     residual = F.col("values") - F.col("forecast.trend") - F.col("forecast.seasonal")
     return fitted.select("product_id", F.inline(F.arrays_zip("forecast", "values"))).select(
@@ -118,9 +118,7 @@ def monthly_forecast_backtest(
     end = (as_of or date.today()).replace(day=1)
     is_training = F.col("month_start") < F.add_months(F.lit(end), -HORIZON_MONTHS)
     products = (
-        monthly_demand(Tables(spark, source))
-        .where(F.col("month_start") < end)
-        .groupBy("product_id")
+        _by_product(monthly_demand(Tables(spark, source)).where(F.col("month_start") < end))
         .agg(
             _points(is_training).alias("points"),
             _points(~is_training).alias("actuals"),
@@ -177,6 +175,11 @@ def intermittent_demand_forecast(spark: SparkSession, source: Source, weight: fl
     )
 
 
+def _by_product(months: DataFrame) -> GroupedData:
+    """Group for fitting. A fit costs much per byte, so the partitions are kept from being merged by size."""
+    return months.repartition(shuffle_partitions(months.sparkSession), "product_id").groupBy("product_id")
+
+
 def _points(where: Column | None = None) -> Column:
     """Aggregate a product's months, at most one per calendar month, into an array in time order."""
     point = F.struct("month_start", F.col("demand").cast("double").alias("demand"))

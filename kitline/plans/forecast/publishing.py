@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.functions.dates import wall_clock
-from kitline.operators.frames import materialize, materialize_and_count, union_all
-from kitline.operators.joins import lookup
+from kitline.operators.frames import materialize, measure, union_all
+from kitline.operators.joins import matching
 from kitline.plans.demand.shortage import SERIES_KEY, demand_history, publish_demand_history
 from kitline.plans.erp.changes import after_changes
 from kitline.plans.forecast.weekly import FORECAST_SCHEMA, fit_weekly, forecast_history_file, forecast_rows
@@ -38,12 +38,12 @@ def load_forecast(
     with a value of the wrong type, which raises an error.
     """
     fits = F.greatest(F.lit(0), *map(F.length, SERIES_KEY)) <= MAX_TEXT_LENGTH
-    rows, acceptable = materialize_and_count(read_csv(spark, source, FORECAST_SCHEMA), fits)
-    publish_csv(rows.where(~fits), set_aside)
+    forecast = measure(read_csv(spark, source, FORECAST_SCHEMA), count_where=fits)
+    publish_csv(forecast.rows.where(~fits), set_aside)
 
     table = as_target(spark, target)
-    if acceptable or not table.exists():
-        table.replace(rows.where(fits).withColumn("as_of_date", wall_clock(as_of or datetime.now())))
+    if forecast.count or not table.exists():
+        table.replace(forecast.rows.where(fits).withColumn("as_of_date", wall_clock(as_of or datetime.now())))
     return table.read()
 
 
@@ -85,15 +85,16 @@ def refresh_forecast(
     Series that no longer qualify are deleted in the same commit. Where it is known that only some
     ``made_parts`` (a column ``part_num``) can have changed, the history of the others is not computed.
     """
-    stored = table.read().select(*SERIES_KEY, F.col("digest").alias("stored_digest")).distinct()
+    stored = table.read().select(*SERIES_KEY, F.col("digest").alias("stored_digest"))
     if made_parts is not None:
-        tables = Tables(tables.spark, tables, job_head=lookup(tables.job_head, made_parts, ["part_num"], "left_semi"))
-        stored = lookup(stored, made_parts, ["part_num"], "left_semi")
-    compared = _digested_series(tables).join(stored, SERIES_KEY, "full")
-    changed, count = materialize_and_count(compared.where("digest IS DISTINCT FROM stored_digest"))
-    if count:
-        refitted = _stamped_forecast(changed.where(F.isnotnull("digest")), as_of)
-        withdrawn = changed.select(SERIES_KEY)
+        scope = measure(made_parts)
+        tables = Tables(tables.spark, tables, job_head=materialize(matching(tables.job_head, scope, ["part_num"])))
+        stored = matching(stored, scope, ["part_num"])
+    compared = _digested_series(tables).join(stored.distinct(), SERIES_KEY, "full")
+    changed = measure(compared.where("digest IS DISTINCT FROM stored_digest"))
+    if changed.count:
+        refitted = _stamped_forecast(changed.rows.where(F.isnotnull("digest")), as_of)
+        withdrawn = changed.rows.select(SERIES_KEY)
         table.upsert(union_all([refitted, withdrawn]), SERIES_KEY, delete_if=F.isnull("forecast_date"))
 
 
@@ -116,7 +117,7 @@ def weekly_forecast_incremental_refresh(
     # A series depends only on the jobs that make its part, as they were or as a change left them.
     as_they_were = tables.job_head.join(tables.job_changes.select(JOB_KEY).distinct(), JOB_KEY, "left_semi")
     made_parts = as_they_were.select("part_num").union(tables.job_changes.select("part_num")).distinct()
-    refresh_forecast(after_changes(tables), table, as_of, materialize(made_parts))
+    refresh_forecast(after_changes(tables), table, as_of, made_parts)
     return table.read().drop("digest")
 
 

@@ -29,7 +29,7 @@ def label_dictionaries(
 ) -> DataFrame:
     """Build and store the codes of programs, test areas and results."""
     dictionary = label_dictionary(read_runs(spark, source), CATEGORIES)
-    typed = dictionary.withColumn("label_code", F.col("label_code").cast("int"))
+    typed = dictionary.rows.withColumn("label_code", F.col("label_code").cast("int"))
     return store(typed, target or scratch_folder(spark, "label_dictionaries"))
 
 

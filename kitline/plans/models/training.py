@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kitline.functions.numbers import ratio
 from kitline.operators.forest import Forest, ForestSpec, error_metrics, is_held_out
-from kitline.operators.frames import materialize, union_all
+from kitline.operators.frames import Measured, materialize, union_all
 from kitline.sources.csv_files import publish_csv
 
 
@@ -24,7 +24,7 @@ def train_and_evaluate(
     spec: ForestSpec,
     identity: Sequence[str],
     folder: str | os.PathLike,
-    dictionary: DataFrame | None = None,
+    dictionary: Measured | None = None,
 ) -> DataFrame:
     """Train on four fifths of the rows, told apart by ``identity``, and save the forest and its errors.
 

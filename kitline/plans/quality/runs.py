@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampNTZType
 
 from kitline.functions.dates import parse_tester_time, seconds_between
+from kitline.operators.frames import with_columns_once
 from kitline.sources.csv_files import read_csv
 from kitline.sources.schemas import SCHEMAS, TEXT, schema_of
 from kitline.sources.tables import Source, Tables
@@ -35,7 +36,7 @@ def read_runs(spark: SparkSession, source: Source) -> DataFrame:
 
 def with_times(raw_runs: DataFrame) -> DataFrame:
     """Parse the start and end times."""
-    return raw_runs.withColumns({name: parse_tester_time(name) for name in TIMES})
+    return with_columns_once(raw_runs, {name: parse_tester_time(name) for name in TIMES})
 
 
 def start_periods(start: Column) -> dict[str, Column]:

@@ -1,4 +1,4 @@
-"""Session set-up and the two things jobs ask of a cluster: shared scratch space and concurrent actions."""
+"""Session set-up, the settings that jobs read, shared scratch space and concurrent actions."""
 
 import tempfile
 import uuid
@@ -30,6 +30,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast: ``spark.sql.autoBroadcastJoinThreshold``, negative if none."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def hot_group_rows(spark: SparkSession) -> int:
+    """The number of rows beyond which a group is split over tasks: ``spark.kitline.hotGroupRows``."""
+    return int(spark.conf.get("spark.kitline.hotGroupRows", "100000"))
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kitline.operators.frames import union_all
-from kitline.operators.joins import lookup
+from kitline.operators.frames import Measured, union_all
+from kitline.operators.joins import lookup, matching
 from kitline.sources.versions import Manifest, Versions
 
 # Upserts that a read has to reconcile before the table is rewritten in one piece.
@@ -65,6 +65,10 @@ class StoredTable:
         untouched = lookup(settled, upserts.select(manifest["key"]), manifest["key"], "left_anti")
         return union_all([untouched, newest.select(settled.columns)])
 
+    def read_matching(self, batch_rows: Measured, key: Sequence[str]) -> DataFrame:
+        """Read the rows whose ``key`` occurs in a batch. If the batch is small, the table is not shuffled."""
+        return matching(self.read(), batch_rows, key)
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the table's only rows."""
         previous = self.versions.latest()
@@ -107,15 +111,11 @@ class StoredTable:
         if upserts >= MAX_PENDING_UPSERTS:
             self.replace(self.read())
 
-    def add_totals(self, changes: DataFrame, key: Sequence[str], count: str, batch: int) -> None:
-        """Add signed ``changes`` to the stored sums of their keys, and delete keys whose ``count`` reaches 0.
-
-        ``changes`` is read twice, so materialize it unless it is cheap.
-        """
-        stored = self.read()
-        affected = lookup(stored, changes.select(*key), key, "left_semi")
-        sums = [F.sum(name).alias(name) for name in stored.columns if name not in key]
-        self.upsert(affected.unionByName(changes).groupBy(*key).agg(*sums), key, F.col(count) == 0, batch)
+    def add_totals(self, changes: Measured, key: Sequence[str], count: str, batch: int) -> None:
+        """Add signed ``changes`` to the stored sums of their keys; delete keys whose ``count`` reaches 0."""
+        sums = [F.sum(name).alias(name) for name in changes.rows.columns if name not in key]
+        totals = self.read_matching(changes, key).unionByName(changes.rows).groupBy(*key).agg(*sums)
+        self.upsert(totals, key, F.col(count) == 0, batch)
 
     def _write(self, previous: Manifest, rows: DataFrame) -> str:
         part = self.versions.new_part(previous)

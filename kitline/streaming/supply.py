@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kitline.functions.numbers import or_zero
-from kitline.operators.frames import decimals_as_doubles, materialize, union_all
-from kitline.operators.joins import lookup
+from kitline.operators.frames import decimals_as_doubles, materialize, measure, union_all
+from kitline.operators.joins import lookup, matching
 from kitline.plans import jobs
 from kitline.plans.erp.changes import JobTable, signed_jobs
 from kitline.plans.supply.purchasing import COMPONENT_KEY
@@ -42,14 +42,13 @@ def follow_open_demand(changes: DataFrame, output: str | os.PathLike, tables: Ta
         demand.replace(_per_component(by_date.read()))
 
     def apply(arrivals: DataFrame, batch: int) -> None:
-        transitions = materialize(job_table.transitions(arrivals))
-        differences = materialize(_dated_demand(signed_jobs(transitions), tables.job_mtl))
+        transitions = measure(job_table.transitions(arrivals))
+        differences = measure(_dated_demand(signed_jobs(transitions), tables.job_mtl))
         by_date.add_totals(differences, _DATED_KEY, "job_count", batch)
 
-        touched = differences.select(COMPONENT_KEY)
-        current = _per_component(union_all([lookup(by_date.read(), touched, COMPONENT_KEY, "left_semi"), touched]))
-        demand.upsert(current, COMPONENT_KEY, delete_if=F.isnull("job_count"), batch=batch)
-        job_table.apply(transitions, batch)
+        dated = [by_date.read_matching(differences, COMPONENT_KEY), differences.rows.select(COMPONENT_KEY)]
+        demand.upsert(_per_component(union_all(dated)), COMPONENT_KEY, F.isnull("job_count"), batch)
+        job_table.apply(transitions.rows, batch)
 
     return for_each_batch(changes, output, apply)
 
@@ -65,10 +64,11 @@ def follow_release_fulfilment(receipts: DataFrame, output: str | os.PathLike, ta
     ordered = tables.po_rel.select(*RELEASE_KEY, "rel_qty", F.lit(True).alias("is_matched"))
 
     def book(arrivals: DataFrame, batch: int) -> None:
-        new = arrivals.distinct()
+        distinct = measure(arrivals.distinct())
+        unseen = distinct.rows
         if booked.exists():
-            new = new.join(booked.read(), "receipt_id", "left_anti")
-        new = materialize(lookup(new, ordered, RELEASE_KEY))
+            unseen = unseen.join(booked.read_matching(distinct, ["receipt_id"]), "receipt_id", "left_anti")
+        new = materialize(lookup(unseen, matching(ordered, distinct, RELEASE_KEY), RELEASE_KEY))
         quarantine.append(new.where(F.isnull("is_matched")).select(arrivals.columns), batch)
 
         amounts = new.where("is_matched").select(
@@ -79,8 +79,7 @@ def follow_release_fulfilment(receipts: DataFrame, output: str | os.PathLike, ta
             F.col("receipt_date").alias("last_receipt_date"),
         )
         if releases.exists():
-            touched = amounts.select(RELEASE_KEY).distinct()
-            amounts = union_all([amounts, releases.read().join(touched, RELEASE_KEY, "left_semi")])
+            amounts = union_all([amounts, releases.read_matching(distinct, RELEASE_KEY)])
         releases.upsert(_per_release(amounts), RELEASE_KEY, batch=batch)
         booked.append(new.select("receipt_id"), batch)
 

@@ -49,15 +49,24 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            originals.setdefault(name, spark.conf.get(name))
+            originals.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in originals.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def scattered(configure: Callable[[dict[str, str]], None]) -> None:
-    """Plan small data like large data: nothing is broadcast unasked and partitions are not merged."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    """Plan small data like large data: no broadcasts, no merged partitions, and many groups count as hot."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.kitline.hotGroupRows": "4",
+        }
+    )
