@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import json
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import Any
 
@@ -56,6 +57,8 @@ def _conversion(annotation: Any) -> dict[str, Any]:
         return {"action": argparse.BooleanOptionalAction}
     if typing.get_origin(annotation) is Sequence:
         return {"nargs": "+", **_conversion(typing.get_args(annotation)[0])}
+    if typing.get_origin(annotation) is Mapping:
+        return {"type": json.loads, "metavar": "JSON"}
     if typing.get_origin(annotation) is typing.Literal:
         return {"choices": typing.get_args(annotation)}
     if alternatives := typing.get_args(annotation):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import math
-import os
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kitline.operators.frames import Measured, measure
 from kitline.operators.labels import code_column, encode_labels
+from kitline.sources.folder import Location
 from kitline.sources.schemas import require_columns
 from kitline.sources.versions import Versions
 
@@ -121,7 +121,7 @@ class Forest:
             return dict.fromkeys(self.spec.features, 0.0)
         return dict(zip(self.spec.features, self.model.featureImportances.toArray().tolist()))
 
-    def save(self, spark: SparkSession, folder: str | os.PathLike) -> None:
+    def save(self, spark: SparkSession, folder: Location) -> None:
         """Publish trees, label codes and feature list as one version, so they can never get out of step."""
         versions = Versions(spark, folder)
         previous = versions.latest()
@@ -133,7 +133,7 @@ class Forest:
         versions.publish(previous, [part], spec=asdict(self.spec), has_trees=self.model is not None)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str | os.PathLike) -> Forest:
+    def load(cls, spark: SparkSession, folder: Location) -> Forest:
         """Load the forest last saved in ``folder``."""
         versions = Versions(spark, folder)
         manifest = versions.current()

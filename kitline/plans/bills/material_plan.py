@@ -9,7 +9,6 @@
 Levels are planned from the top down, so a part is planned once, after all its users.
 """
 
-import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +25,7 @@ from kitline.plans.supply.sources import stock_on_hand
 from kitline.plans.supply.stock import dated_flows
 from kitline.plans.supply.suppliers import best_suppliers
 from kitline.session import scratch_folder
+from kitline.sources.folder import Location
 from kitline.sources.schemas import PART_KEY
 from kitline.sources.stored import Target, store
 from kitline.sources.tables import Source, Tables
@@ -37,7 +37,7 @@ _PLANNED_QTY = "decimal(28,4)"
 def time_phased_material_plan(
     spark: SparkSession,
     source: Source,
-    target: Target | str | os.PathLike | None = None,
+    target: Target | Location | None = None,
     as_of: date | None = None,
     horizon_months: int = HORIZON_MONTHS,
     default_lead_days: int = 30,

@@ -1,6 +1,5 @@
 """Checks for the flaws in planning data that make reports drop or multiply rows without any error."""
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +10,7 @@ from kitline.functions.text import fold_part_number
 from kitline.operators.frames import union_all
 from kitline.operators.joins import lookup
 from kitline.session import scratch_folder
+from kitline.sources.folder import Location
 from kitline.sources.schemas import JOB_KEY, ORDER_LINE_KEY, PART_KEY, RELEASE_KEY
 from kitline.sources.stored import Target, store
 from kitline.sources.tables import Source, Tables
@@ -24,9 +24,7 @@ _ROW_KEYS = {
 }
 
 
-def erp_integrity_audit(
-    spark: SparkSession, source: Source, target: Target | str | os.PathLike | None = None
-) -> DataFrame:
+def erp_integrity_audit(spark: SparkSession, source: Source, target: Target | Location | None = None) -> DataFrame:
     """Count the rows that break each integrity rule, and store their keys (as JSON) with the rule."""
     tables = Tables(spark, source)
     rules = _offenders_by_table_and_rule(tables)

@@ -4,7 +4,6 @@ A change carries the whole job, or deletes it. Its ``change_id`` gives the true
 highest id decides whenever it arrives.
 """
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from kitline.operators.frames import Measured, measure, union_all
 from kitline.operators.running import with_preceding
 from kitline.session import scratch_folder
+from kitline.sources.folder import Location
 from kitline.sources.schemas import JOB_ATTRIBUTES, JOB_KEY
 from kitline.sources.stored import StoredTable, Target, store
 from kitline.sources.tables import Source, Tables
@@ -40,7 +40,7 @@ class JobTable:
     Deleted jobs stay behind as markers with their change id, so that an older change cannot revive them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
+    def __init__(self, spark: SparkSession, folder: Location) -> None:
         self._table = StoredTable(spark, folder)
 
     def start_from(self, job_head: DataFrame) -> None:
@@ -82,9 +82,7 @@ def signed_jobs(transitions: Measured) -> DataFrame:
     return transitions.for_join(before.union(_unpack(transitions.rows, "job", [F.lit(1).alias("sign")])))
 
 
-def job_version_history(
-    spark: SparkSession, source: Source, target: Target | str | os.PathLike | None = None
-) -> DataFrame:
+def job_version_history(spark: SparkSession, source: Source, target: Target | Location | None = None) -> DataFrame:
     """Store every version of each job with its period of validity. A change that alters nothing starts none."""
     tables = Tables(spark, source)
     changed_jobs = measure(tables.job_changes.select(JOB_KEY).distinct())

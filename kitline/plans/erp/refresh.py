@@ -4,8 +4,6 @@ A batch is numbered by the arrival time at which it ends. A run therefore takes
 finished batch left it, whether it follows a crash or just finds that more changes have arrived.
 """
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +13,13 @@ from kitline.plans.demand.monthly import MONTH_KEY, demand_and_cost, month_total
 from kitline.plans.erp.changes import JobTable, signed_jobs
 from kitline.session import scratch_folder
 from kitline.sources.feeds import Feed
+from kitline.sources.folder import Location
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Source, Tables
 
 
 def job_change_merge(
-    spark: SparkSession, source: Source, target: str | os.PathLike | None = None, batches: int = 3
+    spark: SparkSession, source: Source, target: Location | None = None, batches: int = 3
 ) -> DataFrame:
     """Merge the job changes, batch by batch, into a stored copy of the job table and return it."""
     tables = Tables(spark, source)
@@ -32,7 +31,7 @@ def job_change_merge(
 
 
 def monthly_demand_incremental_refresh(
-    spark: SparkSession, source: Source, output: str | os.PathLike | None = None, batches: int = 2
+    spark: SparkSession, source: Source, output: Location | None = None, batches: int = 2
 ) -> DataFrame:
     """Update stored monthly demand and cost from the job changes, and return it.
 

@@ -1,6 +1,5 @@
 """A typed copy of the planning tables, so that reports read files instead of the live database."""
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from kitline.functions.numbers import sum_or_zero
 from kitline.operators.frames import materialize, union_all
 from kitline.session import map_concurrently, scratch_folder
+from kitline.sources.folder import Location
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Source, Tables
 
@@ -29,7 +29,7 @@ class SnapshotMismatchError(RuntimeError):
 def erp_snapshot_extract(
     spark: SparkSession,
     source: Source,
-    output: str | os.PathLike | None = None,
+    output: Location | None = None,
     column_types: Mapping[str, Mapping[str, str]] | None = None,
 ) -> DataFrame:
     """Copy the five planning tables into a snapshot and return the control totals that prove it complete.
@@ -63,13 +63,13 @@ def erp_snapshot_extract(
     return published.read()
 
 
-def open_snapshot(spark: SparkSession, folder: str | os.PathLike) -> dict[str, DataFrame]:
+def open_snapshot(spark: SparkSession, folder: Location) -> dict[str, DataFrame]:
     """Return the tables of a published snapshot, ready to be the source of any job that reads only these."""
     _published_totals(spark, folder).versions.current()
     return {name: StoredTable(spark, f"{folder}/{name}").read() for name in CONTROL_COLUMNS}
 
 
-def _published_totals(spark: SparkSession, folder: str | os.PathLike) -> StoredTable:
+def _published_totals(spark: SparkSession, folder: Location) -> StoredTable:
     return StoredTable(spark, f"{folder}/control_totals")
 
 

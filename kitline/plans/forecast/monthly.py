@@ -1,6 +1,5 @@
 """The twelve-month demand forecast per component, and what is derived from its model."""
 
-import os
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -15,6 +14,7 @@ from kitline.plans.demand.monthly import demand_and_cost, month_totals, monthly_
 from kitline.plans.forecast.checks import check_input, require_passed
 from kitline.session import scratch_folder, shuffle_partitions
 from kitline.sources.csv_files import publish_csv, publish_csvs
+from kitline.sources.folder import Location
 from kitline.sources.stored import Target, as_target
 from kitline.sources.tables import Source, Tables
 
@@ -54,8 +54,8 @@ def coming_month_ends() -> Column:
 def monthly_demand_forecast(
     spark: SparkSession,
     source: Source,
-    output: str | os.PathLike | None = None,
-    target: Target | str | os.PathLike | None = None,
+    output: Location | None = None,
+    target: Target | Location | None = None,
 ) -> DataFrame:
     """Forecast twelve months per component, with fitted history, 80% bounds and unit cost.
 
@@ -109,7 +109,7 @@ def demand_trend_and_seasonality(spark: SparkSession, source: Source) -> DataFra
 
 
 def monthly_forecast_backtest(
-    spark: SparkSession, source: Source, output: str | os.PathLike | None = None, as_of: date | None = None
+    spark: SparkSession, source: Source, output: Location | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Forecast the twelve full months before ``as_of`` (by default today) from the months before those.
 

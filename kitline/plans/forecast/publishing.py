@@ -1,6 +1,5 @@
 """The published weekly forecast table: loading it, producing it end to end, and refreshing part of it."""
 
-import os
 from datetime import date, datetime
 from typing import Literal
 
@@ -16,6 +15,8 @@ from kitline.plans.forecast.weekly import FORECAST_SCHEMA, fit_weekly, forecast_
 from kitline.plans.forecast.weekly_series import weekly_series
 from kitline.session import scratch_folder
 from kitline.sources.csv_files import is_published, publish_csv, read_csv
+from kitline.sources.database import Database, DatabaseTable
+from kitline.sources.folder import Location
 from kitline.sources.schemas import JOB_KEY
 from kitline.sources.stored import StoredTable, Target, as_target
 from kitline.sources.tables import Source, Tables
@@ -24,11 +25,16 @@ from kitline.sources.tables import Source, Tables
 MAX_TEXT_LENGTH = 50
 
 
+def published_table(spark: SparkSession, database: Database, name: str) -> DatabaseTable:
+    """The published forecast table in a database, as a ``target`` for the jobs below."""
+    return DatabaseTable(spark, database, name, [*FORECAST_SCHEMA.names, "as_of_date"], MAX_TEXT_LENGTH)
+
+
 def load_forecast(
     spark: SparkSession,
-    source: str | os.PathLike,
-    target: Target | str | os.PathLike,
-    set_aside: str | os.PathLike,
+    source: Location,
+    target: Target | Location,
+    set_aside: Location,
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Replace the published table by the forecast CSV ``source``, all or nothing, and return the table.
@@ -50,8 +56,8 @@ def load_forecast(
 def weekly_forecast_end_to_end(
     spark: SparkSession,
     source: Source,
-    work: str | os.PathLike | None = None,
-    target: Target | str | os.PathLike | None = None,
+    work: Location | None = None,
+    target: Target | Location | None = None,
     as_of: datetime | None = None,
     stop_after: Literal["export", "forecast"] | None = None,
 ) -> DataFrame | None:
@@ -76,9 +82,7 @@ def weekly_forecast_end_to_end(
     return load_forecast(spark, f"{run}/forecast", target or f"{work}/published", f"{run}/set_aside", as_of)
 
 
-def refresh_forecast(
-    tables: Tables, table: StoredTable, as_of: datetime, made_parts: DataFrame | None = None
-) -> None:
+def refresh_forecast(tables: Tables, table: StoredTable, as_of: datetime, made_parts: DataFrame | None = None) -> None:
     """Refit the series whose points differ from those behind the stored forecast, and merge them in.
 
     Each stored row carries a digest of its series' points, so no history needs to be kept for comparison.
@@ -101,7 +105,7 @@ def refresh_forecast(
 def weekly_forecast_incremental_refresh(
     spark: SparkSession,
     source: Source,
-    target: str | os.PathLike | None = None,
+    target: Location | None = None,
     as_of: datetime | None = None,
     first_as_of: datetime | None = None,
 ) -> DataFrame:

@@ -1,7 +1,5 @@
 """The forest that learns lead times from finished jobs to tell when the unfinished ones will deliver."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from kitline.operators.forest import ForestSpec
 from kitline.plans import jobs
 from kitline.plans.models.training import load_model, train_and_evaluate
 from kitline.session import scratch_folder
+from kitline.sources.folder import Location
 from kitline.sources.schemas import JOB_KEY
 from kitline.sources.tables import Source, Tables
 
@@ -18,9 +17,7 @@ COMPLETION_FOREST = ForestSpec(
 )
 
 
-def open_job_completion_forecast(
-    spark: SparkSession, source: Source, model: str | os.PathLike | None = None
-) -> DataFrame:
+def open_job_completion_forecast(spark: SparkSession, source: Source, model: Location | None = None) -> DataFrame:
     """Predict the completion date of every open job, saving the forest and its errors in ``model``."""
     model = model or scratch_folder(spark, "completion_model")
     features = {

@@ -1,6 +1,5 @@
 """The forest that predicts a job's quantity from component, lead time, cost, status and creation date."""
 
-import os
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -18,6 +17,7 @@ from kitline.plans.models.demand_features import CUTOFF, LABELS, NUMBERS, OPEN_U
 from kitline.plans.models.training import load_model, train_and_evaluate
 from kitline.session import map_concurrently, scratch_folder
 from kitline.sources.csv_files import publish_csv
+from kitline.sources.folder import Location
 from kitline.sources.tables import Source, Tables
 
 DEMAND_FOREST = ForestSpec(target="quantity", labels=LABELS, numbers=NUMBERS, max_depth=7)
@@ -26,7 +26,7 @@ DEMAND_FOREST = ForestSpec(target="quantity", labels=LABELS, numbers=NUMBERS, ma
 def demand_model_train(
     spark: SparkSession,
     source: Source,
-    model: str | os.PathLike | None = None,
+    model: Location | None = None,
     cutoff: date = CUTOFF,
     open_until: date = OPEN_UNTIL,
     max_depth: int = DEMAND_FOREST.max_depth,
@@ -48,8 +48,8 @@ def demand_model_train(
 def demand_model_score(
     spark: SparkSession,
     source: Source,
-    model: str | os.PathLike | None = None,
-    output: str | os.PathLike | None = None,
+    model: Location | None = None,
+    output: Location | None = None,
     cutoff: date = CUTOFF,
     open_until: date = OPEN_UNTIL,
 ) -> DataFrame:

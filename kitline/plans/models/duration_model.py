@@ -1,7 +1,5 @@
 """The forest that predicts how long a test takes from its program, area, result and start date."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from kitline.plans.models.training import load_model, train_and_evaluate
 from kitline.plans.quality.durations import publish_distributions
 from kitline.plans.quality.runs import CATEGORIES, PERIODS, read_runs, start_periods, with_durations
 from kitline.session import scratch_folder
+from kitline.sources.folder import Location
 from kitline.sources.schemas import require_columns
 from kitline.sources.stored import StoredTable, Target, store
 from kitline.sources.tables import Source, Tables
@@ -24,16 +23,14 @@ _EXAMPLE = ["test_id", *DURATION_FOREST.features, DURATION_FOREST.target]
 _IDENTITY = [*_EXAMPLE, "copy_no"]
 
 
-def label_dictionaries(
-    spark: SparkSession, source: Source, target: Target | str | os.PathLike | None = None
-) -> DataFrame:
+def label_dictionaries(spark: SparkSession, source: Source, target: Target | Location | None = None) -> DataFrame:
     """Build and store the codes of programs, test areas and results."""
     dictionary = label_dictionary(read_runs(spark, source), CATEGORIES)
     typed = dictionary.rows.withColumn("label_code", F.col("label_code").cast("int"))
     return store(typed, target or scratch_folder(spark, "label_dictionaries"))
 
 
-def duration_model_train(spark: SparkSession, source: Source, model: str | os.PathLike | None = None) -> DataFrame:
+def duration_model_train(spark: SparkSession, source: Source, model: Location | None = None) -> DataFrame:
     """Train on the runs with two readable times; return them, with predictions for those held out.
 
     Besides forest and metrics, the ``model`` folder receives the other runs as ``quarantine`` and the
@@ -51,7 +48,7 @@ def duration_model_train(spark: SparkSession, source: Source, model: str | os.Pa
     return evaluated.select("test_id", "duration_minutes", "held_out", F.col("predicted").alias("predicted_minutes"))
 
 
-def saved_duration_model(spark: SparkSession, model: str | os.PathLike | None, source: Source) -> Forest:
+def saved_duration_model(spark: SparkSession, model: Location | None, source: Source) -> Forest:
     """Load the saved ``model``; without one, train and save one from the source's test runs first."""
     if model is None:
         model = scratch_folder(spark, "duration_model")
@@ -68,15 +65,13 @@ def score_requests(forest: Forest, requests: DataFrame) -> DataFrame:
     return scored.select(*requests.columns, status.alias("status"), predicted_minutes.alias("predicted_minutes"))
 
 
-def duration_model_score(spark: SparkSession, source: Source, model: str | os.PathLike | None = None) -> DataFrame:
+def duration_model_score(spark: SparkSession, source: Source, model: Location | None = None) -> DataFrame:
     """Predict the minutes of every planned test. Given a saved ``model``, no test runs are read."""
     scored = score_requests(saved_duration_model(spark, model, source), Tables(spark, source).test_requests)
     return scored.select("request_id", "status", "predicted_minutes")
 
 
-def duration_feature_importance(
-    spark: SparkSession, source: Source, model: str | os.PathLike | None = None
-) -> DataFrame:
+def duration_feature_importance(spark: SparkSession, source: Source, model: Location | None = None) -> DataFrame:
     """Rank the inputs of a saved ``model``, or of a freshly trained one, by the squared error they remove."""
     if model is None:
         runs = materialize(with_durations(read_runs(spark, source)).select(*_EXAMPLE, "duration_seconds"))

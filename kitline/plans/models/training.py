@@ -3,7 +3,6 @@
 A model folder holds the ``forest`` with its label codes, and its held-out ``metrics`` as CSV.
 """
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from kitline.functions.numbers import ratio
 from kitline.operators.forest import Forest, ForestSpec, error_metrics, is_held_out
 from kitline.operators.frames import Measured, materialize, union_all
 from kitline.sources.csv_files import publish_csv
+from kitline.sources.folder import Location
 
 
 class ModelMismatchError(ValueError):
@@ -23,7 +23,7 @@ def train_and_evaluate(
     rows: DataFrame,
     spec: ForestSpec,
     identity: Sequence[str],
-    folder: str | os.PathLike,
+    folder: Location,
     dictionary: Measured | None = None,
 ) -> DataFrame:
     """Train on four fifths of the rows, told apart by ``identity``, and save the forest and its errors.
@@ -46,7 +46,7 @@ def train_and_evaluate(
     return evaluated
 
 
-def load_model(spark: SparkSession, folder: str | os.PathLike, expected: ForestSpec) -> Forest:
+def load_model(spark: SparkSession, folder: Location, expected: ForestSpec) -> Forest:
     """Load the forest of a model folder, making sure that it has the expected features and target."""
     forest = Forest.load(spark, f"{folder}/forest")
     if (forest.spec.target, forest.spec.features) != (expected.target, expected.features):

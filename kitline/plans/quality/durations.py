@@ -1,7 +1,5 @@
 """How long tests take. Zero and negative durations count, and so does every repeat of a row."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from kitline.operators.quantiles import exact_quantiles
 from kitline.plans.quality.runs import CATEGORIES, PERIODS, read_runs, with_durations
 from kitline.session import scratch_folder
 from kitline.sources.csv_files import publish_csvs
+from kitline.sources.folder import Location
 from kitline.sources.tables import Source
 
 # The sketch misplaces a percentile by at most one in this many runs.
@@ -30,7 +29,7 @@ def in_minutes(sums: DataFrame) -> DataFrame:
     return sums.withColumns(presented).drop("total_seconds")
 
 
-def publish_distributions(runs: DataFrame, folder: str | os.PathLike) -> DataFrame:
+def publish_distributions(runs: DataFrame, folder: Location) -> DataFrame:
     """Publish the ``yearly``, ``quarterly`` and ``monthly`` distributions and return them in one table.
 
     The runs are summed once, by month. ``unreadable_times`` reports how many had no duration to contribute.
@@ -65,7 +64,7 @@ def publish_distributions(runs: DataFrame, folder: str | os.PathLike) -> DataFra
     return distributions
 
 
-def duration_distributions(spark: SparkSession, source: Source, output: str | os.PathLike | None = None) -> DataFrame:
+def duration_distributions(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Publish the count, mean and total of test durations per year, quarter and month as CSV."""
     runs = with_durations(read_runs(spark, source))
     return publish_distributions(runs, output or scratch_folder(spark, "duration_distributions"))

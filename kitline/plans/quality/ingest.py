@@ -1,7 +1,5 @@
 """Loading an outside lab's CSV exports, where every file has a header of its own and any line may be broken."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,18 +10,19 @@ from kitline.operators.joins import lookup
 from kitline.operators.running import with_position
 from kitline.plans.quality.runs import EXPORT_COLUMNS, TIMES
 from kitline.session import map_concurrently, scratch_folder
+from kitline.sources.folder import Location
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Source, Tables
 
 _LINE_KEY = ["file_name", "line_no"]
 
 
-def ingest_csv_lines(spark: SparkSession, source: Source, output: str | os.PathLike | None = None) -> DataFrame:
+def ingest_csv_lines(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Load the exports held line by line in the source's table ``test_csv_lines``; see :func:`ingest`."""
     return ingest(Tables(spark, source).test_csv_lines, output or scratch_folder(spark, "lab_runs"))
 
 
-def ingest_csv_files(spark: SparkSession, source: str | os.PathLike, output: str | os.PathLike) -> DataFrame:
+def ingest_csv_files(spark: SparkSession, source: Location, output: Location) -> DataFrame:
     """Load the exports in the folder ``source``; see :func:`ingest`. Large files are read in parallel."""
     lines = spark.read.text(str(source)).select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
@@ -35,7 +34,7 @@ def ingest_csv_files(spark: SparkSession, source: str | os.PathLike, output: str
     return ingest(numbered.select("file_name", (F.col("position") + 1).alias("line_no"), "line_text"), output)
 
 
-def ingest(lines: DataFrame, output: str | os.PathLike) -> DataFrame:
+def ingest(lines: DataFrame, output: Location) -> DataFrame:
     """Sort raw lines into three stored tables under ``output``, and return every data line with its status.
 
     ``runs`` takes the typed good lines, ``quarantine`` the others with their raw text, and ``files`` one row

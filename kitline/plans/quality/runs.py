@@ -1,7 +1,5 @@
 """The log of test runs, typed. A time that cannot be read becomes null and never stops a job."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampNTZType
@@ -9,6 +7,7 @@ from pyspark.sql.types import LongType, StructField, TimestampNTZType
 from kitline.functions.dates import parse_tester_time, seconds_between
 from kitline.operators.frames import with_columns_once
 from kitline.sources.csv_files import read_csv
+from kitline.sources.folder import Location
 from kitline.sources.schemas import SCHEMAS, TEXT, schema_of
 from kitline.sources.tables import Source, Tables
 
@@ -28,7 +27,7 @@ EXPORT_COLUMNS = {
 
 def read_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Read the raw runs of a source, or of a tester's export if ``source`` is a path ending in ``.csv``."""
-    if isinstance(source, str | os.PathLike) and str(source).endswith(".csv"):
+    if isinstance(source, Location) and str(source).endswith(".csv"):
         export = read_csv(spark, source, schema_of(**dict.fromkeys(EXPORT_COLUMNS, TEXT)))
         return export.withColumnsRenamed(EXPORT_COLUMNS).to(SCHEMAS["test_runs"])
     return Tables(spark, source).test_runs

@@ -5,8 +5,6 @@ and so does supply that arrives late. Undated demand and undated supply come las
 job's part takes no part in this, so that a job never supplies itself; it is short in full.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from kitline.operators.frames import decimals_as_doubles, materialize, union_all
 from kitline.plans import jobs
 from kitline.plans.supply.sources import INVENTORY, JOB, SOURCES, demand_lines, supplies
 from kitline.session import scratch_folder
+from kitline.sources.folder import Location
 from kitline.sources.schemas import JOB_KEY, PART_KEY
 from kitline.sources.stored import Target, store
 from kitline.sources.tables import Source, Tables
@@ -86,9 +85,7 @@ def material_netting(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def components_to_order(
-    spark: SparkSession, source: Source, target: Target | str | os.PathLike | None = None
-) -> DataFrame:
+def components_to_order(spark: SparkSession, source: Source, target: Target | Location | None = None) -> DataFrame:
     """Store the list of demand lines that no source covers, in place of the previous list."""
     shortages = Netting(Tables(spark, source)).shortages()
     order_list = shortages.select(

@@ -1,7 +1,5 @@
 """What buyers should do about the result of netting."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from kitline.plans.supply.netting import Netting, net_positions
 from kitline.plans.supply.sources import PURCHASE_ORDER, open_releases
 from kitline.plans.supply.suppliers import best_suppliers
 from kitline.session import scratch_folder
+from kitline.sources.folder import Location
 from kitline.sources.schemas import PART_KEY, RELEASE_KEY
 from kitline.sources.stored import StoredTable, Target, store
 from kitline.sources.tables import Source, Tables
@@ -32,9 +31,7 @@ def purchasing_targets(spark: SparkSession, source: Source) -> DataFrame:
     return decimals_as_doubles(targets)
 
 
-def purchase_order_proposals(
-    spark: SparkSession, source: Source, target: Target | str | os.PathLike | None = None
-) -> DataFrame:
+def purchase_order_proposals(spark: SparkSession, source: Source, target: Target | Location | None = None) -> DataFrame:
     """Propose an order line per uncovered component, with its best supplier and the date by which to order.
 
     The proposals replace those stored before. A component that has no ranked supplier is proposed without one.
@@ -107,7 +104,7 @@ def update_order_quantities(table: StoredTable, tables: Tables) -> DataFrame:
     return decimals_as_doubles(differences.withColumn("action", action))
 
 
-def order_list_net_change(spark: SparkSession, source: Source, target: str | os.PathLike | None = None) -> DataFrame:
+def order_list_net_change(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """Show how the stored order quantities change once the job changes are applied, and merge the changes in.
 
     On the first run the stored quantities are those of the unchanged jobs.

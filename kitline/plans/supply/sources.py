@@ -22,10 +22,10 @@ def stock_on_hand(tables: Tables) -> DataFrame:
 
 
 def open_releases(tables: Tables) -> DataFrame:
-    """Purchase releases still to be delivered, with the ``part_num`` of their order line."""
+    """Purchase releases still to be delivered, with the ``part_num`` and ``supplier_id`` of their order line."""
     open_lines = tables.po_detail.where("open_line = 1 AND part_num IS NOT NULL")
     releases = tables.po_rel.where("open_release = 1 AND rel_qty > 0")
-    return releases.join(open_lines.select(*ORDER_LINE_KEY, "part_num"), ORDER_LINE_KEY)
+    return releases.join(open_lines.select(*ORDER_LINE_KEY, "part_num", "supplier_id"), ORDER_LINE_KEY)
 
 
 def demand_lines(tables: Tables) -> DataFrame:

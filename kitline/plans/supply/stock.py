@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitline.functions.dates import sunday_on_or_after, sunday_on_or_before
-from kitline.functions.numbers import or_zero, sum_or_zero
+from kitline.functions.numbers import extended_cost, or_zero, sum_or_zero
 from kitline.operators.frames import decimals_as_doubles, union_all
 from kitline.plans import jobs
 from kitline.plans.supply.sources import JOB, PURCHASE_ORDER, demand_lines, scheduled_receipts, stock_on_hand
@@ -21,21 +21,40 @@ SERVICE_FACTOR = 1.645
 
 def component_supply_position(spark: SparkSession, source: Source) -> DataFrame:
     """Set each part's open demand against its stock, purchases and production. A negative net means short."""
+    return decimals_as_doubles(_supply_position(Tables(spark, source)))
+
+
+def excess_stock(spark: SparkSession, source: Source) -> DataFrame:
+    """List the stock that no open job needs, valued at the last purchase price, and what is still on order.
+
+    ``last_used_date`` is when the latest manufacturing job that needed the part was created. An old or missing
+    date points to obsolete stock, and a quantity on order to a purchase worth cancelling.
+    """
     tables = Tables(spark, source)
-    quantity = F.col("quantity")
-    incoming = scheduled_receipts(tables).select(
-        *PART_KEY,
-        F.when(F.col("source") == PURCHASE_ORDER, quantity).alias("on_order_qty"),
-        F.when(F.col("source") == JOB, quantity).alias("in_production_qty"),
+    last_used = (
+        jobs.job_lines(jobs.manufacturing_jobs(tables.job_head), tables.job_mtl.where("required_qty > 0"))
+        .groupBy("company", F.col("mtl_part_num").alias("part_num"))
+        .agg(F.max("create_date").alias("last_used_date"))
     )
-    needs = demand_lines(tables).select(*PART_KEY, quantity.alias("demand_qty"))
-    totals = ["demand_qty", "on_hand_qty", "on_order_qty", "in_production_qty"]
-    return decimals_as_doubles(
-        union_all([needs, tables.part_qty, incoming])
+    last_price = (
+        tables.po_detail.dropna(subset=["order_date", "unit_cost"])
         .groupBy(PART_KEY)
-        .agg(*[sum_or_zero(name).alias(name) for name in totals])
-        .where(F.greatest(*map(F.abs, totals)) > 0)
-        .withColumn("net_qty", F.expr("on_hand_qty + on_order_qty + in_production_qty - demand_qty"))
+        .agg(F.max_by("unit_cost", F.struct("order_date", "po_num", "po_line")).alias("price"))
+    )
+    excess = F.col("on_hand_qty") - F.col("demand_qty")
+    return decimals_as_doubles(
+        _supply_position(tables)
+        .where(excess > 0)
+        .join(last_used, PART_KEY, "left")
+        .join(last_price, PART_KEY, "left")
+        .select(
+            *PART_KEY,
+            "on_hand_qty",
+            excess.alias("excess_qty"),
+            extended_cost(excess, "price").alias("excess_value"),
+            "on_order_qty",
+            "last_used_date",
+        )
     )
 
 
@@ -94,6 +113,24 @@ def reorder_points(spark: SparkSession, source: Source, as_of: date | None = Non
     )
 
 
+def _supply_position(tables: Tables) -> DataFrame:
+    quantity = F.col("quantity")
+    incoming = scheduled_receipts(tables).select(
+        *PART_KEY,
+        F.when(F.col("source") == PURCHASE_ORDER, quantity).alias("on_order_qty"),
+        F.when(F.col("source") == JOB, quantity).alias("in_production_qty"),
+    )
+    needs = demand_lines(tables).select(*PART_KEY, quantity.alias("demand_qty"))
+    totals = ["demand_qty", "on_hand_qty", "on_order_qty", "in_production_qty"]
+    return (
+        union_all([needs, tables.part_qty, incoming])
+        .groupBy(PART_KEY)
+        .agg(*[sum_or_zero(name).alias(name) for name in totals])
+        .where(F.greatest(*map(F.abs, totals)) > 0)
+        .withColumn("net_qty", F.expr("on_hand_qty + on_order_qty + in_production_qty - demand_qty"))
+    )
+
+
 def _weekly_usage(tables: Tables, as_of: date) -> DataFrame:
     """Mean and standard deviation of each part's weekly usage; idle weeks count without being listed."""
     last_day = sunday_on_or_before(F.lit(as_of))

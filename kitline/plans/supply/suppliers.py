@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kitline.functions.numbers import exact_mean, ratio, sum_or_zero
+from kitline.functions.numbers import exact_mean, or_zero, ratio, sum_or_zero
+from kitline.operators.joins import lookup
+from kitline.plans.supply.sources import open_releases
 from kitline.sources.schemas import ORDER_LINE_KEY, QUANTITY, RELEASE_KEY
 from kitline.sources.tables import Source, Tables
 
@@ -61,6 +63,36 @@ def supplier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def expected_release_arrivals(spark: SparkSession, source: Source) -> DataFrame:
+    """Shift each open release's promise by how late its supplier has been: typically, and nine times in ten.
+
+    Netting takes promises at their word; this shows which of them to doubt. The dates are null for a release
+    without a promise or a supplier without promised deliveries.
+    """
+    tables = Tables(spark, source)
+    days_late = F.datediff("receipt_date", "promise_dt")
+    lateness = (
+        _deliveries(tables)
+        .join(tables.po_rel.where(F.isnotnull("promise_dt")), RELEASE_KEY)
+        .groupBy("supplier_id")
+        .agg(F.count("*").alias("receipts"), F.percentile(days_late, [0.5, 0.9]).alias("days_late"))
+    )
+
+    def shifted_promise(percentile: int) -> Column:
+        # Interpolating between whole days gives tenths, so rounding first only removes floating-point residue.
+        return F.date_add("promise_dt", F.ceil(F.round(F.col("days_late")[percentile], 3)).cast("int"))
+
+    return lookup(open_releases(tables), lateness, ["supplier_id"]).select(
+        *RELEASE_KEY,
+        "part_num",
+        "supplier_id",
+        "promise_dt",
+        or_zero("receipts").alias("past_receipts"),
+        shifted_promise(0).alias("expected_date"),
+        shifted_promise(1).alias("cautious_date"),
+    )
+
+
 def _deliveries(tables: Tables) -> DataFrame:
     """Each dated receipt of goods once, with its order line. A receipt before its order has no delivery time."""
     receipts = tables.po_receipts.where("received_qty > 0 AND receipt_date IS NOT NULL").drop("posted_at")

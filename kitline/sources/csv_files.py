@@ -1,15 +1,14 @@
 """CSV files with a header, written and read so that every value survives the trip."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from kitline.session import map_concurrently
-from kitline.sources.schemas import require_columns
+from kitline.sources.folder import Location
+from kitline.sources.schemas import TEXT, require_columns, respell, schema_of
 from kitline.sources.versions import Versions
 
-_DIALECT = {"header": True, "quote": '"', "escape": '"'}
+_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Null is written as nothing and empty text as "". Spark reads both as null unless its null marker is
@@ -17,24 +16,25 @@ _WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\ufdd0\ufdd1", "mode": "FAILFAST"}
 
 
-def read_csv(spark: SparkSession, path: str | os.PathLike, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: Location, schema: StructType) -> DataFrame:
     """Read the columns of ``schema`` by header name, from a file, a folder of files or a published output.
 
-    Other columns are ignored. A missing column, a value of the wrong type, or a file whose header differs
-    from that of the others is an error.
+    Case and underscores in the names don't matter, and other columns are ignored. A missing column, a value
+    of the wrong type, or a file whose header differs from that of the others is an error.
     """
     versions = Versions(spark, path)
     manifest = versions.latest()
     location = versions.locate(manifest["parts"][0]) if manifest else str(path)
 
     header = spark.read.options(**_READ_OPTIONS).csv(location).columns
-    require_columns(header, schema.names, str(path))
-    in_file_order = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    reader = spark.read.schema(StructType(in_file_order)).options(**_READ_OPTIONS, enforceSchema=False)
-    return reader.csv(location).select(schema.names)
+    names = respell(header, schema.names)
+    require_columns(names, schema.names, str(path))
+    types = [schema[name].dataType if name in schema.names else TEXT for name in names]
+    reader = spark.read.schema(schema_of(**dict(zip(header, types))))
+    return reader.options(**_READ_OPTIONS, enforceSchema=False).csv(location).toDF(*names).select(schema.names)
 
 
-def publish_csv(rows: DataFrame, folder: str | os.PathLike) -> None:
+def publish_csv(rows: DataFrame, folder: Location) -> None:
     """Publish ``rows`` as CSV in place of the folder's earlier output. No rows still give a header."""
     versions = Versions(rows.sparkSession, folder)
     previous = versions.latest()
@@ -43,12 +43,12 @@ def publish_csv(rows: DataFrame, folder: str | os.PathLike) -> None:
     versions.publish(previous, [part])
 
 
-def publish_csvs(folder: str | os.PathLike, **outputs: DataFrame) -> None:
+def publish_csvs(folder: Location, **outputs: DataFrame) -> None:
     """Publish several outputs side by side, each in the subfolder of its name."""
     spark = next(iter(outputs.values())).sparkSession
     map_concurrently(spark, lambda name: publish_csv(outputs[name], f"{folder}/{name}"), outputs)
 
 
-def is_published(spark: SparkSession, folder: str | os.PathLike) -> bool:
+def is_published(spark: SparkSession, folder: Location) -> bool:
     """Tell whether the folder holds a completely written output."""
     return bool(Versions(spark, folder).latest())

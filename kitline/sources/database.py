@@ -8,8 +8,11 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from kitline.sources.schemas import respell
+
 # Names of the planning tables in the ERP database.
 ERP_TABLE_NAMES = {
     "job_head": "erp.JobHead",
@@ -20,16 +23,6 @@ ERP_TABLE_NAMES = {
 }
 
 
-def _respell(rows: DataFrame, spellings: Sequence[str]) -> DataFrame:
-    """Rename columns that match a spelling apart from case and underscores: ``PONum`` to ``po_num``."""
-
-    def plain(name: str) -> str:
-        return name.replace("_", "").lower()
-
-    wanted = {plain(name): name for name in spellings}
-    return rows.toDF(*[wanted.get(plain(name), name) for name in rows.columns])
-
-
 @dataclass(frozen=True)
 class Database:
     """Connection settings. They come from the caller and are never printed, logged or stored.
@@ -49,7 +42,11 @@ class Database:
     connections: int = 16
 
     def read(self, spark: SparkSession, name: str, columns: Sequence[str] = ()) -> DataFrame:
-        """Read a table, spelling its columns like ``columns``. Spark pushes filters into the database."""
+        """Read a table, spelling its columns like ``columns``.
+
+        Filters on numbers and dates run in the database. Those on text are kept in Spark, by passing text
+        through an expression, because the database's collation may ignore case and trailing spaces.
+        """
         table = self.table_names.get(name, name)
         reader = self._reader(spark).option("dbtable", table)
         if column := self.split_by.get(name):
@@ -62,7 +59,9 @@ class Database:
                     upperBound=highest,
                     numPartitions=self.connections,
                 )
-        return _respell(reader.load(), columns)
+        rows = reader.load()
+        rows = rows.withColumns({text: F.concat(text, F.lit("")) for text in _text_columns(rows)})
+        return rows.toDF(*respell(rows.columns, columns))
 
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
@@ -115,7 +114,7 @@ class DatabaseTable:
         """
         if not self.exists():
             self._create(self.name, rows.limit(0))
-        rows = _respell(rows, self.database.read(self.spark, self.name).columns)
+        rows = rows.toDF(*respell(rows.columns, self.database.read(self.spark, self.name).columns))
         staging = f"{self.name}_staging_{uuid.uuid4().hex[:12]}"
         try:
             self._create(staging, rows)
@@ -138,8 +137,7 @@ class DatabaseTable:
 
     def _create(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.options(numPartitions=self.database.connections, batchsize=10_000)
-        texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
-        if self.text_length and texts:
+        if self.text_length and (texts := _text_columns(rows)):
             types = ", ".join(f"{column} VARCHAR({self.text_length})" for column in texts)
             writer = writer.option("createTableColumnTypes", types)
         writer.jdbc(self.database.url, name, properties=dict(self.database.properties))
@@ -151,3 +149,7 @@ class DatabaseTable:
             except Py4JJavaError:
                 return False
         return True
+
+
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [column.name for column in rows.schema if isinstance(column.dataType, StringType)]

@@ -1,12 +1,12 @@
 """Feeds: tables whose rows arrive over time, read in batches or as streams."""
 
-import os
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.functions.dates import wall_clock
+from kitline.sources.folder import Location
 from kitline.sources.schemas import SCHEMAS
 from kitline.sources.tables import Tables
 
@@ -50,7 +50,7 @@ class Feed:
         return wall_clock(_EPOCH + mark * _MICROSECOND) if self._is_timed else F.lit(mark)
 
 
-def read_stream(spark: SparkSession, name: str, inbox: str | os.PathLike, files_per_batch: int = 10_000) -> DataFrame:
+def read_stream(spark: SparkSession, name: str, inbox: Location, files_per_batch: int = 10_000) -> DataFrame:
     """Stream the Parquet files that land anywhere under ``inbox``, with the declared schema of feed ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(str(inbox))

@@ -5,11 +5,13 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+Location = str | os.PathLike
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
+    def __init__(self, spark: SparkSession, path: Location) -> None:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()

@@ -26,6 +26,16 @@ def require_columns(present: Iterable[str], needed: Iterable[str], subject: str)
         raise MissingColumnsError(f"{subject} lacks required columns: {', '.join(missing)}")
 
 
+def respell(names: Iterable[str], spellings: Iterable[str]) -> list[str]:
+    """Give each name the spelling it matches apart from case and underscores: ``PONum`` becomes ``po_num``."""
+
+    def plain(name: str) -> str:
+        return name.replace("_", "").lower()
+
+    wanted = {plain(name): name for name in spellings}
+    return [wanted.get(plain(name), name) for name in names]
+
+
 def schema_of(**columns: T.DataType) -> T.StructType:
     """Build a schema of nullable columns."""
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])

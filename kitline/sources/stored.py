@@ -1,6 +1,5 @@
 """Parquet tables that jobs replace, append to or upsert into, each change taking effect as a whole."""
 
-import os
 from collections.abc import Sequence
 from typing import Protocol
 
@@ -10,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from kitline.operators.frames import Measured, union_all
 from kitline.operators.joins import lookup, matching
+from kitline.sources.folder import Location
 from kitline.sources.versions import Manifest, Versions
 
 # Upserts that a read has to reconcile before the table is rewritten in one piece.
@@ -37,7 +37,7 @@ class StoredTable:
     it has already taken, which is what makes replays and restarts harmless.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
+    def __init__(self, spark: SparkSession, folder: Location) -> None:
         self.spark = spark
         self.versions = Versions(spark, folder)
 
@@ -138,12 +138,12 @@ class StoredTable:
         )
 
 
-def as_target(spark: SparkSession, target: Target | str | os.PathLike) -> Target:
+def as_target(spark: SparkSession, target: Target | Location) -> Target:
     """Take a path to mean the stored table in that folder."""
-    return StoredTable(spark, target) if isinstance(target, str | os.PathLike) else target
+    return StoredTable(spark, target) if isinstance(target, Location) else target
 
 
-def store(rows: DataFrame, target: Target | str | os.PathLike) -> DataFrame:
+def store(rows: DataFrame, target: Target | Location) -> DataFrame:
     """Replace the rows of ``target`` and return them as stored."""
     table = as_target(rows.sparkSession, target)
     table.replace(rows)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from kitline.sources.database import Database
+from kitline.sources.folder import Location
 from kitline.sources.schemas import SCHEMAS, require_columns
 
 
@@ -31,9 +31,7 @@ class Tables:
             raise AttributeError(f"There is no input table named {name}.")
         return self.read(name)
 
-    def read(
-        self, name: str, types: Mapping[str, DataType | str] | None = None, verify: bool = False
-    ) -> DataFrame:
+    def read(self, name: str, types: Mapping[str, DataType | str] | None = None, verify: bool = False) -> DataFrame:
         """Read a table with its declared schema, except for the column ``types`` given.
 
         Parquet folders are trusted to match the declaration, which saves a Spark job per table. With
@@ -58,4 +56,4 @@ class Tables:
         return rows.select([F.col(column).cast(data_type) for column, data_type in declared.items()])
 
 
-Source = str | os.PathLike | Database | Mapping[str, DataFrame] | Tables
+Source = Location | Database | Mapping[str, DataFrame] | Tables

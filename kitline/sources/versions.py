@@ -6,13 +6,12 @@ overwritten or deleted, which also keeps queries that are still reading an older
 """
 
 import json
-import os
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from kitline.sources.folder import Folder
+from kitline.sources.folder import Folder, Location
 
 Manifest = dict[str, Any]
 
@@ -24,7 +23,7 @@ class NotPublishedError(FileNotFoundError):
 class Versions:
     """The published versions of one output. It takes one writer at a time and any number of readers."""
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
+    def __init__(self, spark: SparkSession, path: Location) -> None:
         self._folder = Folder(spark, path)
 
     def latest(self) -> Manifest:

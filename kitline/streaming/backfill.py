@@ -1,6 +1,5 @@
 """Bringing a streaming job up to date from the recorded history of its feed."""
 
-import os
 import uuid
 from collections.abc import Callable
 
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kitline.session import scratch_folder
 from kitline.sources.feeds import Feed, read_stream
-from kitline.sources.folder import Folder
+from kitline.sources.folder import Folder, Location
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Source, Tables
 
@@ -20,8 +19,8 @@ def backfill(
     spark: SparkSession,
     source: Source,
     feed_name: str,
-    follow: Callable[[DataFrame, str | os.PathLike], DataStreamWriter],
-    output: str | os.PathLike | None,
+    follow: Callable[[DataFrame, Location], DataStreamWriter],
+    output: Location | None,
     result_table: str,
     deliveries: int = 3,
 ) -> DataFrame:

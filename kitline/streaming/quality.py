@@ -1,6 +1,5 @@
 """Streams over test runs and planned tests."""
 
-import os
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from kitline.operators.joins import lookup
 from kitline.plans.models.duration_model import saved_duration_model, score_requests
 from kitline.plans.quality.durations import duration_sums, in_minutes
 from kitline.plans.quality.runs import CATEGORIES, TIMES, with_durations, with_times
+from kitline.sources.folder import Location
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Source
 from kitline.streaming.backfill import backfill
@@ -27,14 +27,14 @@ IDLE_SECONDS = 30 * 60
 _PRECEDENCE = ["logged_at", "test_result", "program", "test_area", *TIMES]
 
 
-def follow_monthly_durations(runs: DataFrame, output: str | os.PathLike) -> DataStreamWriter:
+def follow_monthly_durations(runs: DataFrame, output: Location) -> DataStreamWriter:
     """Keep each test area's monthly duration distribution in ``output/months``."""
     key = ["test_area", "test_year", "test_month"]
     months = with_durations(runs).where(F.isnotnull("start_time")).groupBy(key).agg(*duration_sums())
     return upsert_totals(in_minutes(months), output, "months", key)
 
 
-def follow_failure_rates(runs: DataFrame, output: str | os.PathLike) -> DataStreamWriter:
+def follow_failure_rates(runs: DataFrame, output: Location) -> DataStreamWriter:
     """Keep each program's failure rate over seven-day windows, one from every midnight, in ``output/windows``."""
     windows = (
         with_times(runs)
@@ -46,7 +46,7 @@ def follow_failure_rates(runs: DataFrame, output: str | os.PathLike) -> DataStre
     return upsert_totals(windows, output, "windows", ["program", "window_start"])
 
 
-def follow_latest_runs(runs: DataFrame, output: str | os.PathLike) -> DataStreamWriter:
+def follow_latest_runs(runs: DataFrame, output: Location) -> DataStreamWriter:
     """Keep the latest version of each run in ``output/runs``, and rows without a start in ``output/quarantine``."""
 
     def merge(raw: DataFrame, batch: int) -> None:
@@ -65,9 +65,7 @@ def follow_latest_runs(runs: DataFrame, output: str | os.PathLike) -> DataStream
     return for_each_batch(runs, output, merge)
 
 
-def follow_station_sessions(
-    runs: DataFrame, output: str | os.PathLike, idle_seconds: int = IDLE_SECONDS
-) -> DataStreamWriter:
+def follow_station_sessions(runs: DataFrame, output: Location, idle_seconds: int = IDLE_SECONDS) -> DataStreamWriter:
     """Keep each station's working sessions, which end after ``idle_seconds`` of rest, in ``output/sessions``.
 
     A batch reopens only the stored sessions within reach of its runs, so a late run can still join two.
@@ -90,7 +88,7 @@ def follow_station_sessions(
     return for_each_batch(intervals.where("station IS NOT NULL AND seconds >= 0"), output, merge)
 
 
-def follow_duration_scoring(requests: DataFrame, output: str | os.PathLike, forest: Forest) -> DataStreamWriter:
+def follow_duration_scoring(requests: DataFrame, output: Location, forest: Forest) -> DataStreamWriter:
     """Append the predicted duration of each planned test to ``output/predictions``."""
 
     def append(arrivals: DataFrame, batch: int) -> None:
@@ -100,22 +98,22 @@ def follow_duration_scoring(requests: DataFrame, output: str | os.PathLike, fore
     return for_each_batch(requests, output, append)
 
 
-def stream_monthly_durations(spark: SparkSession, source: Source, output: str | os.PathLike | None = None) -> DataFrame:
+def stream_monthly_durations(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Stream the recorded runs into the monthly duration distribution per test area."""
     return backfill(spark, source, "test_runs", follow_monthly_durations, output, "months")
 
 
-def stream_failure_rates(spark: SparkSession, source: Source, output: str | os.PathLike | None = None) -> DataFrame:
+def stream_failure_rates(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Stream the recorded runs into sliding seven-day failure rates per program."""
     return backfill(spark, source, "test_runs", follow_failure_rates, output, "windows")
 
 
-def stream_latest_runs(spark: SparkSession, source: Source, output: str | os.PathLike | None = None) -> DataFrame:
+def stream_latest_runs(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Stream the recorded runs into a typed table that holds each run once."""
     return backfill(spark, source, "test_runs", follow_latest_runs, output, "runs")
 
 
-def stream_station_sessions(spark: SparkSession, source: Source, output: str | os.PathLike | None = None) -> DataFrame:
+def stream_station_sessions(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Stream the recorded runs into working sessions per test station."""
     return backfill(spark, source, "test_runs", follow_station_sessions, output, "sessions").select(
         "station",
@@ -129,8 +127,8 @@ def stream_station_sessions(spark: SparkSession, source: Source, output: str | o
 def stream_duration_scoring(
     spark: SparkSession,
     source: Source,
-    output: str | os.PathLike | None = None,
-    model: str | os.PathLike | None = None,
+    output: Location | None = None,
+    model: Location | None = None,
 ) -> DataFrame:
     """Stream the planned tests through a saved duration ``model``; without one, it is trained beforehand."""
     follow = partial(follow_duration_scoring, forest=saved_duration_model(spark, model, source))

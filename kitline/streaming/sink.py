@@ -1,17 +1,15 @@
 """The sink that all streaming jobs share."""
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from kitline.sources.folder import Location
 from kitline.sources.stored import StoredTable
 
 
-def for_each_batch(
-    stream: DataFrame, output: str | os.PathLike, handle: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, output: Location, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each micro-batch and its number to ``handle``, which must tolerate seeing the last one again.
 
     The checkpoint is kept beside the job's tables, because the batch numbers they remember belong to it.
@@ -20,7 +18,7 @@ def for_each_batch(
     return writer.foreachBatch(handle)
 
 
-def upsert_totals(totals: DataFrame, output: str | os.PathLike, table: str, key: Sequence[str]) -> DataStreamWriter:
+def upsert_totals(totals: DataFrame, output: Location, table: str, key: Sequence[str]) -> DataStreamWriter:
     """Store the rows of a streaming aggregate as they change. They are whole totals, so a replay is harmless."""
     return for_each_batch(
         totals, output, lambda rows, _: StoredTable(rows.sparkSession, f"{output}/{table}").upsert(rows, key)

@@ -5,7 +5,6 @@ A batch that is replayed after a stop therefore works out the same changes again
 already taken it skip it.
 """
 
-import os
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from kitline.operators.joins import lookup, matching
 from kitline.plans import jobs
 from kitline.plans.erp.changes import JobTable, signed_jobs
 from kitline.plans.supply.purchasing import COMPONENT_KEY
+from kitline.sources.folder import Location
 from kitline.sources.schemas import RELEASE_KEY
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Source, Tables
@@ -27,7 +27,7 @@ from kitline.streaming.sink import for_each_batch
 _DATED_KEY = [*COMPONENT_KEY, "first_need_date"]
 
 
-def follow_open_demand(changes: DataFrame, output: str | os.PathLike, tables: Tables) -> DataStreamWriter:
+def follow_open_demand(changes: DataFrame, output: Location, tables: Tables) -> DataStreamWriter:
     """Keep each component's open demand in ``output/demand``, starting from the jobs in ``tables``.
 
     Quantities and job counts can be taken back by subtraction, but an earliest date cannot. So they are kept
@@ -53,7 +53,7 @@ def follow_open_demand(changes: DataFrame, output: str | os.PathLike, tables: Ta
     return for_each_batch(changes, output, apply)
 
 
-def follow_release_fulfilment(receipts: DataFrame, output: str | os.PathLike, tables: Tables) -> DataStreamWriter:
+def follow_release_fulfilment(receipts: DataFrame, output: Location, tables: Tables) -> DataStreamWriter:
     """Keep each release's accepted and outstanding quantity in ``output/releases``.
 
     A receipt counts once however late its repeat comes. Those without a release go to ``output/quarantine``.
@@ -86,17 +86,13 @@ def follow_release_fulfilment(receipts: DataFrame, output: str | os.PathLike, ta
     return for_each_batch(receipts, output, book)
 
 
-def stream_open_component_demand(
-    spark: SparkSession, source: Source, output: str | os.PathLike | None = None
-) -> DataFrame:
+def stream_open_component_demand(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Stream the recorded job changes into the open demand per component."""
     follow = partial(follow_open_demand, tables=Tables(spark, source))
     return decimals_as_doubles(backfill(spark, source, "job_changes", follow, output, "demand"))
 
 
-def stream_release_fulfilment(
-    spark: SparkSession, source: Source, output: str | os.PathLike | None = None
-) -> DataFrame:
+def stream_release_fulfilment(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Stream the recorded goods receipts into the fulfilment of each purchase release."""
     follow = partial(follow_release_fulfilment, tables=Tables(spark, source))
     return decimals_as_doubles(backfill(spark, source, "po_receipts", follow, output, "releases").drop("rel_qty"))

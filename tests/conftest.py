@@ -2,20 +2,23 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from kitline.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from kitline.sources.versions import Versions
+from tests.messy_plant import write_messy_plant
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "8g",
+        # On tables this small, the optimizing compiler takes far longer than the work it would speed up.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, so that any dependence on the session's zone shows.
@@ -42,6 +45,30 @@ def medium_plant(data_root: Path) -> Path:
     return data_root / "sf0.01"
 
 
+@pytest.fixture(scope="session")
+def messy_plant(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_messy_plant(tmp_path_factory.mktemp("messy"), seed=1)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch: pytest.MonkeyPatch) -> Callable[..., AbstractContextManager]:
+    """Make a job die when it has written the files of a table's version but not yet published them."""
+    publish = Versions.publish
+
+    @contextmanager
+    def stopping(table: str, version: int = 1) -> Iterator[None]:
+        def publish_or_stop(self, previous, parts, **details):
+            if self.locate("").endswith(f"/{table}/") and previous.get("version", 0) + 1 == version:
+                raise InterruptedError("stopped by the test")
+            publish(self, previous, parts, **details)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Versions, "publish", publish_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""

@@ -10,7 +10,7 @@ from itertools import product
 from pathlib import Path
 from typing import Any
 
-from tests.support import Record, job, line, write_tables
+from tests.records import Record, job, line, write_tables
 
 COMPANIES = ["C1", "C2", "c1"]
 MADE_PARTS = [f"ASSY-{number:02d}" for number in range(14)] + ["", "NA"]

@@ -1,90 +1,18 @@
-"""Building small input tables and comparing results."""
+"""Running SQL and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
-from datetime import date, datetime
-from decimal import Decimal
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
 import duckdb
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from kitline.definitions import expand_definitions, sql_definition
 from kitline.sources.schemas import SCHEMAS
 
-Record = dict[str, Any]
-
-
-def job(job_num: str, part_num: str | None = "PUMP-01", **values: Any) -> Record:
-    """An open manufacturing job for ten pieces."""
-    return {
-        "company": "C1",
-        "job_num": job_num,
-        "part_num": part_num,
-        "revision_num": "A",
-        "job_type": "MFG",
-        "job_closed": 0,
-        "job_released": 1,
-        "job_held": 0,
-        "prod_qty": 10,
-        "qty_completed": 0,
-        "create_date": date(2018, 6, 1),
-        "req_due_date": date(2018, 7, 20),
-    } | values
-
-
-def line(job_num: str, mtl_seq: int, part_num: str | None, required_qty: Any, **values: Any) -> Record:
-    """A material line of which nothing has been issued."""
-    key = {"company": "C1", "job_num": job_num, "mtl_seq": mtl_seq, "part_num": part_num}
-    return key | {"required_qty": required_qty, "issued_qty": 0, "shipped_qty": 0, "est_unit_cost": 2} | values
-
-
-def stock(part_num: str, on_hand_qty: Any, **values: Any) -> Record:
-    """Stock in the main warehouse."""
-    return {"company": "C1", "part_num": part_num, "warehouse_code": "MAIN", "on_hand_qty": on_hand_qty} | values
-
-
-def order_line(po_num: int, part_num: str | None, **values: Any) -> Record:
-    """The first line of a purchase order, still open."""
-    return {"company": "C1", "po_num": po_num, "po_line": 1, "part_num": part_num, "open_line": 1} | values
-
-
-def release(po_num: int, po_rel_num: int, rel_qty: Any, promise_dt: date | None, **values: Any) -> Record:
-    """An open release of an order's first line."""
-    key = {"company": "C1", "po_num": po_num, "po_line": 1, "po_rel_num": po_rel_num}
-    return key | {"open_release": 1, "rel_qty": rel_qty, "promise_dt": promise_dt} | values
-
-
-def change(change_id: int, change_type: str, received_day: int, changed_job: Record) -> Record:
-    """A change made in the first minutes of July 2018 and received on the given day of that month."""
-    times = {"changed_at": datetime(2018, 7, 1, 0, change_id), "received_at": datetime(2018, 7, received_day)}
-    return {"change_id": change_id, "change_type": change_type} | times | changed_job
-
-
-def logged_run(test_id: int, start_time: str | None, end_time: str | None, **values: Any) -> Record:
-    """A passed test run."""
-    labels = {"program": "P1", "test_area": "Optical", "test_result": "Pass", "station": "S1", "unit_serial": "U1"}
-    times = {"start_time": start_time, "end_time": end_time, "logged_at": datetime(2018, 7, 1)}
-    return {"test_id": test_id} | labels | times | values
-
-
-def write_tables(folder: Path, **records: Sequence[Record]) -> Path:
-    """Write a source folder. Tables that are not given are empty, and values that are not given are null."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, spark_schema in SCHEMAS.items():
-        schema, columns = to_arrow_schema(spark_schema), []
-        for field in schema:
-            values = [record.get(field.name) for record in records.get(name, [])]
-            if pa.types.is_decimal(field.type):
-                values = [None if value is None else Decimal(str(value)) for value in values]
-            columns.append(pa.array(values, field.type))
-        pq.write_table(pa.table(columns, schema=schema), folder / f"{name}.parquet")
-    return folder
-
 
 def run_sql(folder: Path, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL, which may use the library's ``{{definitions}}``, over a source folder."""
@@ -104,6 +32,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _in_order((result.select(*columns) if columns else result).collect())
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run the result and return the physical plan that adaptive execution ended up with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain()
+    return plan.getvalue()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare rows in any order; floating-point numbers may differ in their last digits."""
     actual, expected = _in_order(actual), _in_order(expected)

@@ -8,8 +8,8 @@ import kitline
 from kitline.catalog import JOBS
 from kitline.definitions import sql_definition
 from kitline.plans import snapshot_reports
-from tests.messy_plant import write_messy_plant
-from tests.support import assert_matches_definition, sql_rows, write_tables
+from tests.records import write_tables
+from tests.support import assert_matches_definition, sql_rows
 
 DEFINED_JOBS = sorted(path.stem for path in Path(kitline.__file__).parent.glob("**/*.sql") if path.stem in JOBS)
 
@@ -19,11 +19,6 @@ def job_as_defined(name):
     return getattr(snapshot_reports, name, JOBS[name])
 
 
-@pytest.fixture(scope="module")
-def messy_plant(tmp_path_factory):
-    return write_messy_plant(tmp_path_factory.mktemp("messy"), seed=1)
-
-
 @pytest.fixture(scope="module")
 def empty_plant(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
