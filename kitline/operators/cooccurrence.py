@@ -5,36 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitline.functions.numbers import or_zero
-from kitline.operators.frames import materialize, measure, union_all
+from kitline.functions.numbers import ColumnOrName, or_zero
+from kitline.operators.frames import materialize, measure
 from kitline.operators.joins import lookup
 
+# The largest basket of a tier is at most this many times the size of the smallest.
+_TIER_RATIO = 4.0
 
-def top_partners(
-    rows: DataFrame, basket: Sequence[str], item: str, count: int, small_basket: int = 256
-) -> DataFrame:
+
+def top_partners(rows: DataFrame, basket: Sequence[str], item: str, count: int, small_basket: int = 256) -> DataFrame:
     """Return up to ``count`` partners per item, ranked by falling ``shared`` baskets and then by name.
 
     The columns are ``item``, ``partner``, ``shared``, ``rank`` and ``baskets``, the number holding the item.
 
     Baskets of up to ``small_basket`` items are counted directly, at a bounded cost per row. Larger ones are
-    counted through classes of items (see :func:`_add_large_baskets`). The threshold only chooses between two
-    exact methods and never changes the result.
+    added in tiers of similar size (see :func:`_add_tier`). The threshold only chooses between two exact methods
+    and never changes the result.
     """
-    contents = rows.select(F.struct(*basket).alias("basket"), F.col(item).alias("item")).distinct()
-    large = contents.groupBy("basket").agg((F.count("*") > small_basket).alias("is_large")).where("is_large")
-    marked = measure(lookup(contents, large, ["basket"]), count_where=F.col("is_large"))
+    contents = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
+    tier = F.ceil(F.log(_TIER_RATIO, "count")).alias("tier")
+    large = measure(contents.groupBy(*basket).count().where(F.col("count") > small_basket).select(*basket, tier))
+    tiered = lookup(contents, large.for_join(), basket)
 
-    pairs = _count_small_baskets(marked.rows.where(F.isnull("is_large")))
-    if marked.count:
-        pairs = _add_large_baskets(pairs, marked.rows.where("is_large").drop("is_large"), count)
-    totals = marked.rows.groupBy("item").agg(F.count("*").alias("baskets"))
-    return _best(pairs, "item", count).join(totals, "item")
+    pairs = _count_small_baskets(tiered.where(F.isnull("tier")), basket)
+    for number in large.rows.agg(F.sort_array(F.collect_set("tier"))).first()[0]:
+        pairs = _add_tier(pairs, tiered.where(F.col("tier") >= number), basket, number, count)
+    totals = contents.groupBy("item").agg(F.count("*").alias("baskets"))
+    return _first(pairs, "item", [F.desc("shared"), "partner"], count).join(totals, "item")
 
 
-def _count_small_baskets(contents: DataFrame) -> DataFrame:
+def _count_small_baskets(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
     """Count shared baskets, expanding each different set of items once however many baskets repeat it."""
-    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    baskets = contents.groupBy(*basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
     return (
         baskets.groupBy("items")
         .agg(F.count("*").alias("copies"))
@@ -47,38 +49,36 @@ def _count_small_baskets(contents: DataFrame) -> DataFrame:
     )
 
 
-def _add_large_baskets(pairs: DataFrame, contents: DataFrame, count: int) -> DataFrame:
-    """Add the large baskets to the counts in ``pairs``, and add every other pair that could be among the best.
+def _add_tier(pairs: DataFrame, contents: DataFrame, basket: Sequence[str], tier: int, count: int) -> DataFrame:
+    """Add one tier's baskets to the counts in ``pairs``, and add every other pair that could be among the best.
 
-    Items that lie in the same large baskets form a class, and shared baskets are counted between classes: a
-    basket holding every item is one class, not a square of pairs. Partners known from large baskets alone tie
-    within their class, so only its first few names can win. One more than ``count`` is kept because an item
-    is not its own partner.
+    Items that lie in the same baskets, of this tier and all larger ones, form a class, and shared baskets are
+    counted between classes: a basket that holds every item is one class, not a square of pairs. Partners first
+    met in this tier tie within their class to the end, so only its first few names can win. One more than
+    ``count`` is kept because an item is not its own partner.
     """
     # A 128-bit digest stands for the set of baskets, which for a common item is too long to list.
-    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("low", "high")])
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), *basket)).alias(half) for half in ("low", "high")])
     classes = materialize(contents.groupBy("item").agg(digest.alias("item_class")))
     partner_classes = classes.toDF("partner", "partner_class")
 
-    present = lookup(contents, classes, ["item"]).select("basket", "item_class").distinct()
-    meetings = lookup(present, present.withColumnRenamed("item_class", "partner_class"), ["basket"], "inner")
-    between = materialize(meetings.groupBy("item_class", "partner_class").agg(F.count("*").alias("in_large")))
+    present = lookup(contents.where(F.col("tier") == tier), classes, ["item"]).select(*basket, "item_class").distinct()
+    meetings = lookup(present, present.withColumnRenamed("item_class", "partner_class"), basket, "inner")
+    between = materialize(meetings.groupBy("item_class", "partner_class").agg(F.count("*").alias("in_tier")))
 
     classified = lookup(lookup(pairs, classes, ["item"]), partner_classes, ["partner"])
-    completed = lookup(classified, between, ["item_class", "partner_class"]).select(
-        "item", "partner", (F.col("shared") + or_zero("in_large")).alias("shared")
-    )
+    known = lookup(classified, between, ["item_class", "partner_class"])
+    completed = known.select("item", "partner", (F.col("shared") + or_zero("in_tier")).alias("shared"))
 
-    first_names = _best(partner_classes.withColumn("shared", F.lit(0)), "partner_class", count + 1)
-    offers = lookup(between, first_names.select("partner_class", "partner"), ["partner_class"], "inner")
-    best_offers = _best(offers.withColumnRenamed("in_large", "shared"), "item_class", count + 1)
-    candidates = lookup(classes, best_offers, ["item_class"], "inner").where("item != partner")
+    first_names = _first(partner_classes, "partner_class", ["partner"], count + 1)
+    offers = lookup(between, first_names, ["partner_class"], "inner")
+    candidates = lookup(classes, offers, ["item_class"], "inner").where("item != partner")
 
-    both = union_all([completed, candidates.select("item", "partner", "shared")])
+    both = completed.union(candidates.select("item", "partner", "in_tier"))
     return both.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
 
 
-def _best(pairs: DataFrame, group: str, count: int) -> DataFrame:
-    """Keep each group's best partners. Spark applies the limit before the shuffle as well as after it."""
-    best_first = Window.partitionBy(group).orderBy(F.desc("shared"), "partner")
-    return pairs.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
+def _first(rows: DataFrame, group: str, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """Keep and ``rank`` each group's first rows. Spark applies the limit before the shuffle as well as after."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)

@@ -31,6 +31,7 @@ _UNKNOWN = -1e15
 # Every task keeps a histogram per tree node, which only pays off with enough rows to fill it.
 _MIN_ROWS_PER_TASK = 1_000
 _MAX_ROWS_PER_TASK = 500_000
+_HISTOGRAM_MEGABYTES = 24
 
 
 def is_held_out(identity: Sequence[str], share: float = HELD_OUT_SHARE, seed: int = SEED) -> Column:
@@ -97,6 +98,7 @@ class Forest:
             maxDepth=spec.max_depth,
             maxBins=spec.max_bins,
             cacheNodeIds=True,
+            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
         )
         laid_out = examples.rows.repartition(tasks, "_place").sortWithinPartitions("_place")
         return cls(spec, dictionary, regressor.fit(laid_out))

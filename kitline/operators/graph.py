@@ -148,7 +148,9 @@ def _components(links: Measured) -> DataFrame:
             ["scope", "child", "ancestor", "descendant"],
             "left_semi",
         )
-        links = measure(alike.select(LINK))
+        # Spark sizes a join as the product of its sides, and checkpoints keep that guess. Taking the links from a
+        # semi join stops its number of digits from multiplying with every search until planning stalls.
+        links = measure(links.rows.join(links.for_join(alike), LINK, "left_semi"))
     return union_all(found)
 
 

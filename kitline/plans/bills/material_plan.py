@@ -50,23 +50,15 @@ def time_phased_material_plan(
     """
     tables, as_of = Tables(spark, source), as_of or date.today()
     links = graph.without_loops(bill_links(tables))
-    levels = as_parts(graph.parent_levels(links))
-    made = materialize(levels.join(production_lead_days(tables), PART_KEY, "left"))
-    bought = best_suppliers(tables).withColumnRenamed("mean_delivery_days", "mean_lead_days")
+    made = materialize(as_parts(graph.parent_levels(links)).join(production_lead_days(tables), PART_KEY, "left"))
     forecast = end_product_forecast(tables, made.where("level = 0"), as_of, horizon_months)
     needs = materialize(_independent_needs(tables, forecast, as_of))
+    make_orders = _plan_made_parts(made, needs, links, as_of, default_lead_days)
 
-    made_needs = materialize(needs.join(made, PART_KEY, "left_semi"))
-    make_orders = []
-    for level in range((made.agg(F.max("level")).first()[0] or 0) + 1):
-        level_needs = _add_component_needs(made_needs, make_orders, links, as_of)
-        level_parts = made.where(F.col("level") == level).select(*PART_KEY, "mean_lead_days")
-        orders = _plan_orders(level_needs.join(level_parts, PART_KEY), default_lead_days)
-        make_orders.append(materialize(orders.withColumn("action", F.lit("make"))))
-
+    suppliers = best_suppliers(tables).withColumnRenamed("mean_delivery_days", "mean_lead_days")
     bought_needs = _add_component_needs(needs, make_orders, links, as_of).join(made, PART_KEY, "left_anti")
-    buy_orders = _plan_orders(bought_needs.join(bought, "part_num", "left"), default_lead_days)
-    plan = union_all([*make_orders, buy_orders.withColumn("action", F.lit("buy"))]).select(
+    buy_orders = _plan_orders(bought_needs.join(suppliers, "part_num", "left"), "buy", default_lead_days)
+    plan = union_all([*make_orders, buy_orders]).select(
         *PART_KEY,
         "due_date",
         "action",
@@ -127,6 +119,23 @@ def _independent_needs(tables: Tables, forecast: DataFrame, as_of: date) -> Data
     return union_all(rows.toDF(*PART_KEY, "due_date", "quantity") for rows in needs)
 
 
+def _plan_made_parts(
+    made: DataFrame, needs: DataFrame, links: DataFrame, as_of: date, default_lead_days: int
+) -> list[DataFrame]:
+    """The orders to make, level by level. A level touches only its own needs and the links that enter it."""
+    levels = made.select(*PART_KEY, "level")
+    made_needs = materialize(needs.join(levels, PART_KEY))
+    made_links = materialize(graph.join_at(links, "child", as_nodes(levels)))
+    orders = []
+    for level in range(levels.agg(or_zero(F.max("level") + 1)).first()[0]):
+        level_parts, level_needs, level_links = (
+            rows.where(F.col("level") == level).drop("level") for rows in (made, made_needs, made_links)
+        )
+        daily_needs = _add_component_needs(level_needs, orders, level_links, as_of).join(level_parts, PART_KEY)
+        orders.append(materialize(_plan_orders(daily_needs, "make", default_lead_days)))
+    return orders
+
+
 def _add_component_needs(needs: DataFrame, make_orders: list[DataFrame], links: DataFrame, as_of: date) -> DataFrame:
     """Add what the orders need of their components, and sum per part and day."""
     if make_orders:
@@ -140,7 +149,7 @@ def _add_component_needs(needs: DataFrame, make_orders: list[DataFrame], links:
     return needs.groupBy(*PART_KEY, "due_date").agg(F.sum("quantity").alias("quantity"))
 
 
-def _plan_orders(daily_needs: DataFrame, default_lead_days: int) -> DataFrame:
+def _plan_orders(daily_needs: DataFrame, action: str, default_lead_days: int) -> DataFrame:
     """Order, on each day, the amount by which a part's cumulative need passes its earlier peak."""
     by_date = Window.partitionBy(PART_KEY).orderBy("due_date")
     earlier_peak = F.max("deficit").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
@@ -148,6 +157,7 @@ def _plan_orders(daily_needs: DataFrame, default_lead_days: int) -> DataFrame:
         daily_needs.withColumn("deficit", F.sum("quantity").over(by_date))
         .withColumn("order_qty", F.col("deficit") - F.greatest(earlier_peak, F.lit(0)))
         .where("order_qty > 0")
+        .withColumn("action", F.lit(action))
         .withColumn("lead_days", F.coalesce(F.ceil("mean_lead_days").cast("int"), F.lit(default_lead_days)))
         .withColumn("release_date", F.date_sub("due_date", "lead_days"))
         .drop("quantity", "deficit", "mean_lead_days")

@@ -75,7 +75,7 @@ def _published_totals(spark: SparkSession, folder: Location) -> StoredTable:
 
 def _control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     values = union_all(
-        tables[name].select(F.lit(name).alias("table_name"), "company", F.col(column).cast("decimal(28,5)").alias("value"))
+        tables[name].selectExpr(f"'{name}' AS table_name", "company", f"CAST({column} AS DECIMAL(28, 5)) AS value")
         for name, column in CONTROL_COLUMNS.items()
     )
     return materialize(

@@ -17,7 +17,7 @@ from kitline.session import scratch_folder
 from kitline.sources.csv_files import is_published, publish_csv, read_csv
 from kitline.sources.database import Database, DatabaseTable
 from kitline.sources.folder import Location
-from kitline.sources.schemas import JOB_KEY
+from kitline.sources.schemas import JOB_KEY, require_columns
 from kitline.sources.stored import StoredTable, Target, as_target
 from kitline.sources.tables import Source, Tables
 
@@ -89,6 +89,7 @@ def refresh_forecast(tables: Tables, table: StoredTable, as_of: datetime, made_p
     Series that no longer qualify are deleted in the same commit. Where it is known that only some
     ``made_parts`` (a column ``part_num``) can have changed, the history of the others is not computed.
     """
+    require_columns(table.read().columns, ["digest"], "A forecast table that is refreshed in part")
     stored = table.read().select(*SERIES_KEY, F.col("digest").alias("stored_digest"))
     if made_parts is not None:
         scope = measure(made_parts)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitline.functions.text import significant_length
+from kitline.operators.joins import lookup
 from kitline.sources.schemas import JOB_KEY
 from kitline.sources.tables import Tables
 
@@ -50,7 +51,7 @@ def open_jobs(job_head: DataFrame) -> DataFrame:
 
 def job_lines(jobs: DataFrame, job_mtl: DataFrame) -> DataFrame:
     """Each job with its material lines, whose component is named ``mtl_part_num``."""
-    return job_mtl.withColumnRenamed("part_num", "mtl_part_num").join(jobs, JOB_KEY)
+    return lookup(job_mtl.withColumnRenamed("part_num", "mtl_part_num"), jobs, JOB_KEY, "inner")
 
 
 def outstanding_lines(jobs: DataFrame, job_mtl: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def product_pairs(job_head: DataFrame, job_mtl: DataFrame, within_company: bool
         "required_qty",
         "est_unit_cost",
     )
-    pairs = lines.join(jobs, "job_num")
+    pairs = lookup(lines, jobs, ["job_num"], "inner")
     return pairs.where("job_company = line_company") if within_company else pairs
 
 

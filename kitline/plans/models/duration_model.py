@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.functions.dates import parse_tester_time
-from kitline.operators.forest import Forest, ForestSpec, is_held_out
+from kitline.operators.forest import Forest, ForestSpec
 from kitline.operators.frames import materialize
 from kitline.operators.labels import label_dictionary
 from kitline.operators.running import with_position
-from kitline.plans.models.training import load_model, train_and_evaluate
+from kitline.plans.models.training import load_model, train_and_evaluate, with_holdout
 from kitline.plans.quality.durations import publish_distributions
 from kitline.plans.quality.runs import CATEGORIES, PERIODS, read_runs, start_periods, with_durations
 from kitline.session import scratch_folder
@@ -41,7 +41,7 @@ def duration_model_train(spark: SparkSession, source: Source, model: Location |
     is_unreadable = parse_tester_time("start_time").isNull() | parse_tester_time("end_time").isNull()
     StoredTable(spark, f"{model}/quarantine").replace(raw.where(is_unreadable))
 
-    runs = materialize(with_durations(raw).select(*_EXAMPLE, "duration_seconds"))
+    runs = _parsed(raw)
     publish_distributions(runs, f"{model}/distributions")
     dictionary = label_dictionary(runs, CATEGORIES)
     evaluated = train_and_evaluate(_examples(runs), DURATION_FOREST, _IDENTITY, model, dictionary)
@@ -74,8 +74,8 @@ def duration_model_score(spark: SparkSession, source: Source, model: Location |
 def duration_feature_importance(spark: SparkSession, source: Source, model: Location | None = None) -> DataFrame:
     """Rank the inputs of a saved ``model``, or of a freshly trained one, by the squared error they remove."""
     if model is None:
-        runs = materialize(with_durations(read_runs(spark, source)).select(*_EXAMPLE, "duration_seconds"))
-        training = _examples(runs).where(~is_held_out(_IDENTITY))
+        runs = _parsed(read_runs(spark, source))
+        training = with_holdout(_examples(runs), _IDENTITY).where("NOT held_out")
         forest = Forest.train(training, DURATION_FOREST, _IDENTITY, label_dictionary(runs, CATEGORIES))
     else:
         forest = load_model(spark, model, DURATION_FOREST)
@@ -88,6 +88,10 @@ def duration_feature_importance(spark: SparkSession, source: Source, model: Loca
     return spark.createDataFrame(rows, "feature_name string, importance double, importance_rank int")
 
 
+def _parsed(raw_runs: DataFrame) -> DataFrame:
+    return materialize(with_durations(raw_runs).select(*_EXAMPLE, "duration_seconds"))
+
+
 def _examples(runs: DataFrame) -> DataFrame:
     """The runs with a duration. Equal rows are numbered so that each is held out or not on its own."""
     timed = runs.where(F.isnotnull("duration_minutes")).withColumn("row_id", F.monotonically_increasing_id())

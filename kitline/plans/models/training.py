@@ -19,6 +19,12 @@ class ModelMismatchError(ValueError):
     """A saved model was trained on other features, or for another target, than the job expects."""
 
 
+def with_holdout(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Mark a fifth of the rows as ``held_out``; none if there are so few that this would leave nothing to train on."""
+    can_spare_rows = not rows.where(~is_held_out(identity)).isEmpty()
+    return rows.withColumn("held_out", is_held_out(identity) & can_spare_rows)
+
+
 def train_and_evaluate(
     rows: DataFrame,
     spec: ForestSpec,
@@ -30,7 +36,7 @@ def train_and_evaluate(
 
     Returns all rows with ``held_out`` and, for those held out, the value ``predicted``.
     """
-    rows = rows.withColumn("held_out", is_held_out(identity))
+    rows = with_holdout(rows, identity)
     training = rows.where("NOT held_out")
     forest = Forest.train(training, spec, identity, dictionary)
     forest.save(rows.sparkSession, f"{folder}/forest")

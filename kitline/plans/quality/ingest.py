@@ -66,10 +66,12 @@ def ingest(lines: DataFrame, output: Location) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Read each line by its file's header, giving it a ``status`` and, if that is ok, its typed values."""
     headers = lines.where("line_no = 1").groupBy("file_name").agg(F.min("line_text").alias("header_text"))
-    headers = headers.withColumn("header", split_csv_line("header_text"))
-    present = F.coalesce("header", F.array())
-    fielded = lookup(lines, headers, ["file_name"]).withColumns(
-        {"missing_columns": F.array_except(F.lit(list(EXPORT_COLUMNS)), present), "fields": split_csv_line("line_text")}
+    needed = F.lit(list(EXPORT_COLUMNS))
+    layouts = headers.withColumn("header", split_csv_line("header_text")).withColumn(
+        "missing_columns", F.array_except(needed, "header")
+    )
+    fielded = lookup(lines, layouts, ["file_name"]).withColumns(
+        {"missing_columns": F.coalesce("missing_columns", needed), "fields": split_csv_line("line_text")}
     )
     valued = fielded.withColumns({f"raw_{column}": _field(name) for name, column in EXPORT_COLUMNS.items()})
     typed = valued.withColumns(

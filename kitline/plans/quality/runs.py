@@ -1,12 +1,15 @@
 """The log of test runs, typed. A time that cannot be read becomes null and never stops a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampNTZType
 
 from kitline.functions.dates import parse_tester_time, seconds_between
 from kitline.operators.frames import with_columns_once
-from kitline.sources.csv_files import read_csv
+from kitline.session import scratch_folder
+from kitline.sources.csv_files import publish_csv, read_csv
 from kitline.sources.folder import Location
 from kitline.sources.schemas import SCHEMAS, TEXT, schema_of
 from kitline.sources.tables import Source, Tables
@@ -33,9 +36,9 @@ def read_runs(spark: SparkSession, source: Source) -> DataFrame:
     return Tables(spark, source).test_runs
 
 
-def with_times(raw_runs: DataFrame) -> DataFrame:
-    """Parse the start and end times."""
-    return with_columns_once(raw_runs, {name: parse_tester_time(name) for name in TIMES})
+def with_times(raw_runs: DataFrame, columns: Sequence[str] = TIMES) -> DataFrame:
+    """Parse the start and end times, or just the ``columns`` given."""
+    return with_columns_once(raw_runs, {name: parse_tester_time(name) for name in columns})
 
 
 def start_periods(start: Column) -> dict[str, Column]:
@@ -60,8 +63,9 @@ def run_preview(spark: SparkSession, source: Source, rows: int = 5) -> DataFrame
     return with_times(read_runs(spark, source)).limit(rows)
 
 
-def run_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the values and the different values in each column of the typed runs, in one pass."""
+def run_profile(spark: SparkSession, source: Source, preview: Location | None = None) -> DataFrame:
+    """Count the values and the different values in each column of the typed runs, and publish a ``preview``."""
+    publish_csv(run_preview(spark, source), preview or scratch_folder(spark, "run_preview"))
     runs = with_times(read_runs(spark, source))
     profiles = [
         F.struct(

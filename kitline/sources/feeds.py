@@ -21,7 +21,10 @@ _MICROSECOND = timedelta(microseconds=1)
 
 
 class Feed:
-    """A feed cut at marks: whole numbers that rise with arrival, and so can number batches across restarts."""
+    """A feed cut at marks: whole numbers that rise with arrival, and so can number batches across restarts.
+
+    A later run starts beyond the last mark, so a feed must be complete up to its latest time of arrival.
+    """
 
     def __init__(self, tables: Tables, name: str) -> None:
         self.rows = tables.read(name)

@@ -109,7 +109,11 @@ class StoredTable:
         upserts = previous["upserts"] + 1
         self._publish(previous, [*previous["parts"], part], _schema(previous), batch, key, upserts)
         if upserts >= MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table in one piece. Upserts do this now and then; for appends it is the owner's choice."""
+        self.replace(self.read())
 
     def add_totals(self, changes: Measured, key: Sequence[str], count: str, batch: int) -> None:
         """Add signed ``changes`` to the stored sums of their keys; delete keys whose ``count`` reaches 0."""

@@ -21,6 +21,18 @@ class Tables:
     on a what-if version of its input.
     """
 
+    job_head: DataFrame
+    job_mtl: DataFrame
+    part_qty: DataFrame
+    po_detail: DataFrame
+    po_rel: DataFrame
+    po_receipts: DataFrame
+    supplier_master: DataFrame
+    job_changes: DataFrame
+    test_runs: DataFrame
+    test_requests: DataFrame
+    test_csv_lines: DataFrame
+
     def __init__(self, spark: SparkSession, source: Source, **replacements: DataFrame) -> None:
         self.spark = spark
         self._source = source

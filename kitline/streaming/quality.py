@@ -37,7 +37,7 @@ def follow_monthly_durations(runs: DataFrame, output: Location) -> DataStreamWri
 def follow_failure_rates(runs: DataFrame, output: Location) -> DataStreamWriter:
     """Keep each program's failure rate over seven-day windows, one from every midnight, in ``output/windows``."""
     windows = (
-        with_times(runs)
+        with_times(runs, ["start_time"])
         .groupBy("program", F.window("start_time", "7 days", "1 day"))
         .agg(F.count("*").alias("run_count"), F.count_if(is_word("test_result", "fail")).alias("fail_count"))
         .select("program", F.to_date("window.start").alias("window_start"), "run_count", "fail_count")

@@ -6,11 +6,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from kitline.operators.forest import is_held_out
 from kitline.plans.jobs import PAIR_KEY
 from kitline.plans.models import demand_model, duration_model
 from kitline.plans.models.completion_model import open_job_completion_forecast
 from kitline.plans.models.demand_features import feature_rows, holdout_split
-from kitline.plans.models.training import ModelMismatchError, load_model
+from kitline.plans.models.training import ModelMismatchError, load_model, with_holdout
 from kitline.sources.csv_files import is_published, read_csv
 from kitline.sources.schemas import DOUBLE, MissingColumnsError, schema_of
 from kitline.sources.stored import StoredTable
@@ -163,6 +164,11 @@ def test_larger_jobs_are_expected_to_take_longer(spark, medium_plant, tmp_path):
     assert is_published(spark, tmp_path / "metrics") and is_published(spark, tmp_path / "forest")
 
 
+def test_a_lone_row_is_not_held_out(spark):
+    lone = spark.range(100).where(is_held_out(["id"])).limit(1)
+    assert rows_of(with_holdout(lone, ["id"]), "held_out") == [(False,)]
+
+
 def test_without_finished_jobs_nothing_is_predicted(spark, tmp_path):
     forecast = open_job_completion_forecast(spark, write_tables(tmp_path, job_head=[job("J1")]))
     assert rows_of(forecast, "predicted_lead_days", "predicted_completion_date") == [(None, None)]

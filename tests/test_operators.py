@@ -120,9 +120,12 @@ def test_top_partners_do_not_depend_on_which_baskets_count_as_large(spark, small
 
 
 def test_a_basket_with_very_many_items_is_not_paired_up(spark):
-    rows = spark.range(100_000).withColumn("job", F.lit(1))
-    partners = top_partners(rows, ["job"], "id", 2).where("item IN (1, 99999)")
-    assert rows_of(partners, "item", "partner") == [(1, 0), (1, 2), (99_999, 0), (99_999, 1)]
+    # One basket holds everything; sixty more are the first rows and columns of a 300 by 300 grid.
+    rows = spark.range(90_000).selectExpr("id", "explode(array(-1, id div 300, 300 + id % 300)) AS job")
+    rows = rows.where("job < 30 OR job BETWEEN 300 AND 329")
+    partners = top_partners(rows, ["job"], "id", 2).where("item IN (301, 89999)")
+    expected = [(301, 1, 2), (301, 300, 2), (89_999, 0, 1), (89_999, 1, 1)]
+    assert rows_of(partners, "item", "partner", "shared") == expected
 
 
 def test_loops_are_the_mutually_reachable_nodes(spark):

@@ -121,6 +121,11 @@ def test_open_jobs_use_up_the_forecast_of_their_end_product(spark, tmp_path):
     ]
 
 
+def test_without_jobs_nothing_is_required_or_planned(spark, tmp_path):
+    assert multi_level_net_requirements(spark, write_tables(tmp_path)).isEmpty()
+    assert time_phased_material_plan(spark, tmp_path).isEmpty()
+
+
 def test_the_plan_keeps_every_component_in_stock_without_ordering_extra(spark, small_plant):
     bills, flows = defaultdict(list), defaultdict(lambda: defaultdict(float))
     for company, part, component, qty_per, *_ in sql_rows(small_plant, "FROM {{acyclic_links}}"):
