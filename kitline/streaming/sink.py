@@ -1,5 +1,6 @@
 """The sink that all streaming jobs share."""
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from kitline.sources.folder import Location
 from kitline.sources.stored import StoredTable
 
+# PySpark sets up its callbacks into Python on first use, and not in a thread-safe way.
+_CALLBACK_SETUP = threading.Lock()
+
 
 def for_each_batch(stream: DataFrame, output: Location, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each micro-batch and its number to ``handle``, which must tolerate seeing the last one again.
@@ -15,7 +19,8 @@ def for_each_batch(stream: DataFrame, output: Location, handle: Callable[[DataFr
     The checkpoint is kept beside the job's tables, because the batch numbers they remember belong to it.
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
-    return writer.foreachBatch(handle)
+    with _CALLBACK_SETUP:
+        return writer.foreachBatch(handle)
 
 
 def upsert_totals(totals: DataFrame, output: Location, table: str, key: Sequence[str]) -> DataStreamWriter:

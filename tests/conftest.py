@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from kitline.session import build_session
 from kitline.sources.versions import Versions
 from tests.messy_plant import write_messy_plant
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "8g",
         # On tables this small, the optimizing compiler takes far longer than the work it would speed up.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, so that any dependence on the session's zone shows.
@@ -89,11 +92,5 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def scattered(configure: Callable[[dict[str, str]], None]) -> None:
-    """Plan small data like large data: no broadcasts, no merged partitions, and many groups count as hot."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.kitline.hotGroupRows": "4",
-        }
-    )
+    """Plan small data like large data for the length of one test."""
+    configure(AS_IF_LARGE)

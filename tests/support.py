@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame
 from kitline.definitions import expand_definitions, sql_definition
 from kitline.sources.schemas import SCHEMAS
 
+# Settings that plan small data like large data: no broadcasts, no merged partitions, and many hot groups.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.kitline.hotGroupRows": "4",
+}
+
 
 def run_sql(folder: Path, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL, which may use the library's ``{{definitions}}``, over a source folder."""

@@ -1,5 +1,6 @@
 """Every job with a SQL definition returns what the definition does, on sample, messy and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,32 +10,40 @@ from kitline.catalog import JOBS
 from kitline.definitions import sql_definition
 from kitline.plans import snapshot_reports
 from tests.records import write_tables
-from tests.support import assert_matches_definition, sql_rows
+from tests.support import AS_IF_LARGE, assert_matches_definition, sql_rows
 
 DEFINED_JOBS = sorted(path.stem for path in Path(kitline.__file__).parent.glob("**/*.sql") if path.stem in JOBS)
 
 
-def job_as_defined(name):
-    """The definitions of date-dependent jobs are written for the snapshot date."""
-    return getattr(snapshot_reports, name, JOBS[name])
-
-
 @pytest.fixture(scope="module")
-def empty_plant(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_sample_tables(spark, medium_plant, name):
-    assert_matches_definition(job_as_defined(name)(spark, medium_plant), name, medium_plant)
+def comparisons(request, spark, medium_plant, messy_plant, tmp_path_factory):
+    """The selected comparisons as futures. On small tables a job mostly waits, so several run at once."""
+    scattered = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        scattered.conf.set(setting, value)
+    inputs = {
+        "sample": (spark, medium_plant),
+        "messy": (scattered, messy_plant),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }
+
+    def compare(tables, name):
+        session, plant = inputs[tables]
+        # The definitions of date-dependent jobs are written for the snapshot date.
+        job = getattr(snapshot_reports, name, JOBS[name])
+        assert_matches_definition(job(session, plant), name, plant)
+
+    cases = [item.callspec.params for item in request.session.items if item.function is test_job_matches_definition]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_messy_tables_spread_over_many_partitions(spark, scattered, messy_plant, name):
-    assert sql_rows(messy_plant, sql_definition(name)), "the tables should give the job something to do"
-    assert_matches_definition(job_as_defined(name)(spark, messy_plant), name, messy_plant)
+@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
+def test_job_matches_definition(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_empty_tables(spark, empty_plant, name):
-    assert_matches_definition(job_as_defined(name)(spark, empty_plant), name, empty_plant)
+def test_the_messy_tables_give_every_job_something_to_do(messy_plant):
+    assert [name for name in DEFINED_JOBS if not sql_rows(messy_plant, sql_definition(name))] == []
