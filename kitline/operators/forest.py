@@ -12,6 +12,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitline.functions.numbers import exact_mean
 from kitline.operators.frames import Measured, measure
 from kitline.operators.labels import code_column, encode_labels
 from kitline.sources.folder import Location
@@ -28,6 +29,12 @@ HELD_OUT_SHARE = 0.2
 # Stands in for a null number. It lies below every real value, so trees can split the unknown ones off.
 _UNKNOWN = -1e15
 
+# Rows with equal features become at most this many examples. Nearly every bootstrap sample holds one of them.
+_EXAMPLES_PER_FEATURE_SET = 8
+
+# With fewer examples a bootstrap sample may be empty, and its tree would pull every prediction toward zero.
+_MIN_BOOTSTRAP_EXAMPLES = 20
+
 # Every task keeps a histogram per tree node, which only pays off with enough rows to fill it.
 _MIN_ROWS_PER_TASK = 1_000
 _MAX_ROWS_PER_TASK = 500_000
@@ -76,11 +83,11 @@ class Forest:
     ) -> Forest:
         """Train on all ``rows``, coding labels by ``dictionary``.
 
-        MLlib draws its bootstrap samples partition by partition. Rows are therefore laid out by a hash of
-        their ``identity``, and the same rows give the same forest however their files are arranged.
+        MLlib draws its bootstrap samples partition by partition. Examples are therefore laid out by a hash of
+        their values, and rows of the same ``identity`` give the same forest however their files are arranged.
         """
-        columns = ["_features", F.col(spec.target).cast("double"), F.xxhash64(*identity).alias("_place")]
-        examples = measure(_with_features(rows, spec, dictionary).select(columns))
+        examples = _with_features(_condense(rows, spec, identity), spec, dictionary)
+        examples = measure(examples.select("_features", spec.target, "_rows", "_place"))
         count = examples.count
         if not count:
             logger.warning("There are no rows to learn %s from; all predictions will be null.", spec.target)
@@ -92,7 +99,9 @@ class Forest:
             featuresCol="_features",
             labelCol=spec.target,
             predictionCol="_prediction",
+            weightCol="_rows",
             numTrees=TREES,
+            bootstrap=count >= _MIN_BOOTSTRAP_EXAMPLES,
             seed=SEED,
             featureSubsetStrategy="all",
             maxDepth=spec.max_depth,
@@ -145,6 +154,20 @@ class Forest:
         return cls(spec, dictionary, model)
 
 
+def _condense(rows: DataFrame, spec: ForestSpec, identity: Sequence[str]) -> DataFrame:
+    """Replace rows with equal features by a few examples that hold their mean target and number of ``_rows``.
+
+    No split can part such rows, and the error that a split removes depends only on their count and mean. The
+    cost of training thus follows the number of different feature sets instead of the number of rows.
+    """
+    target = F.col(spec.target).cast("double")
+    # A decimal sum is the same in any order; the bounds take back what its rounding may add.
+    mean = F.greatest(F.min(target), F.least(F.max(target), exact_mean(target.cast("decimal(28,10)"))))
+    share = F.pmod(F.xxhash64(*identity), F.lit(_EXAMPLES_PER_FEATURE_SET)).alias("_share")
+    examples = rows.groupBy(*spec.features, share).agg(mean.alias(spec.target), F.count("*").alias("_rows"))
+    return examples.withColumn("_place", F.xxhash64(F.to_json(F.struct(*spec.features, "_share"))))
+
+
 def _with_features(rows: DataFrame, spec: ForestSpec, dictionary: Measured | None) -> DataFrame:
     sources = [*map(code_column, spec.labels), *spec.numbers]
     inputs = {f"_input_{name}": F.coalesce(F.col(name).cast("double"), F.lit(_UNKNOWN)) for name in sources}

@@ -1,11 +1,13 @@
 -- Estimated cost against the last price known when each job was created.
-WITH priced AS (
+WITH prices AS (
+    FROM po_detail
+    WHERE unit_cost IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY company, part_num, order_date ORDER BY po_num DESC, po_line DESC) = 1
+), priced AS (
     SELECT line.*, unit_cost AS price, required_qty::DECIMAL(28, 4) AS quantity
     FROM {{manufacturing_lines}} line
-    JOIN po_detail ON po_detail.company = line.company AND po_detail.part_num = mtl_part_num
-    WHERE required_qty > 0 AND est_unit_cost IS NOT NULL AND unit_cost IS NOT NULL AND order_date <= create_date
-    QUALIFY row_number() OVER (
-        PARTITION BY line.company, job_num, mtl_seq ORDER BY order_date DESC, po_num DESC, po_line DESC) = 1
+    ASOF JOIN prices ON prices.company = line.company AND prices.part_num = mtl_part_num AND create_date >= order_date
+    WHERE required_qty > 0 AND est_unit_cost IS NOT NULL
 )
 SELECT company, mtl_part_num AS part_num, year(create_date)::INT AS created_year, count(*) AS line_count,
        sum(quantity * est_unit_cost)::DOUBLE AS estimated_cost, sum(quantity * price)::DOUBLE AS purchase_cost,

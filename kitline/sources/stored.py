@@ -1,13 +1,13 @@
 """Parquet tables that jobs replace, append to or upsert into, each change taking effect as a whole."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kitline.operators.frames import Measured, union_all
+from kitline.operators.frames import Measured
 from kitline.operators.joins import lookup, matching
 from kitline.sources.folder import Location
 from kitline.sources.versions import Manifest, Versions
@@ -51,23 +51,14 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """Read the current version. Later changes do not affect the DataFrame returned."""
-        manifest = self.versions.current()
-        folders = [self.versions.locate(part) for part in manifest["parts"]]
-        settled_count = len(folders) - manifest["upserts"]
-        settled = self.spark.read.schema(_schema(manifest)).parquet(*folders[:settled_count])
-        if not manifest["upserts"]:
-            return settled
-
-        reader = self.spark.read.schema(_schema(manifest).add("_deleted", "boolean").add("_after", "long"))
-        upserts = reader.parquet(*folders[settled_count:])
-        newest_first = Window.partitionBy(*manifest["key"]).orderBy(F.desc("_after"))
-        newest = upserts.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1 AND NOT _deleted")
-        untouched = lookup(settled, upserts.select(manifest["key"]), manifest["key"], "left_anti")
-        return union_all([untouched, newest.select(settled.columns)])
+        return self._read(lambda rows: rows)
 
     def read_matching(self, batch_rows: Measured, key: Sequence[str]) -> DataFrame:
-        """Read the rows whose ``key`` occurs in a batch. If the batch is small, the table is not shuffled."""
-        return matching(self.read(), batch_rows, key)
+        """Read the rows whose ``key``, which is part or all of the upsert key, occurs in a batch.
+
+        If the batch is small, the table is filtered as it is scanned and never shuffled.
+        """
+        return self._read(lambda rows: matching(rows, batch_rows, key))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the table's only rows."""
@@ -121,6 +112,22 @@ class StoredTable:
         totals = self.read_matching(changes, key).unionByName(changes.rows).groupBy(*key).agg(*sums)
         self.upsert(totals, key, F.col(count) == 0, batch)
 
+    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Lay the pending upserts over the settled rows, having narrowed both."""
+        manifest = self.versions.current()
+        folders = [self.versions.locate(part) for part in manifest["parts"]]
+        settled_count = len(folders) - manifest["upserts"]
+        settled = narrow(self.spark.read.schema(_schema(manifest)).parquet(*folders[:settled_count]))
+        if not manifest["upserts"]:
+            return settled
+
+        reader = self.spark.read.schema(_schema(manifest).add("_deleted", "boolean").add("_after", "long"))
+        upserts = narrow(reader.parquet(*folders[settled_count:]))
+        newest_first = Window.partitionBy(*manifest["key"]).orderBy(F.desc("_after"))
+        newest = upserts.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1 AND NOT _deleted")
+        untouched = lookup(settled, upserts.select(manifest["key"]), manifest["key"], "left_anti")
+        return untouched.union(newest.select(settled.columns))
+
     def _write(self, previous: Manifest, rows: DataFrame) -> str:
         part = self.versions.new_part(previous)
         rows.write.parquet(self.versions.locate(part))

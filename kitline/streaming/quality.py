@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from kitline.functions.dates import parse_tester_time, seconds_between
 from kitline.functions.text import is_word
 from kitline.operators.forest import Forest
-from kitline.operators.frames import materialize, union_all
+from kitline.operators.frames import materialize, measure, union_all
 from kitline.operators.intervals import merge_intervals
 from kitline.operators.joins import lookup
 from kitline.plans.models.duration_model import saved_duration_model, score_requests
@@ -57,8 +57,9 @@ def follow_latest_runs(runs: DataFrame, output: Location) -> DataStreamWriter:
         readable = with_times(raw).where(F.isnotnull("start_time"))
         latest = readable.groupBy("test_id").agg(F.max(version).alias("version"))
         if table.exists():
-            stored = table.read().select("test_id", version.alias("stored"))
-            latest = latest.join(stored, "test_id", "left").where("stored IS NULL OR version > stored")
+            arrived = measure(latest)
+            stored = table.read_matching(arrived, ["test_id"]).select("test_id", version.alias("stored"))
+            latest = arrived.rows.join(stored, "test_id", "left").where("stored IS NULL OR version > stored")
         columns = [f"version.{name}" for name in (*CATEGORIES, *TIMES, "logged_at")]
         table.upsert(latest.select("test_id", *columns), ["test_id"], batch=batch)
 
@@ -71,9 +72,9 @@ def follow_station_sessions(runs: DataFrame, output: Location, idle_seconds: int
     A batch reopens only the stored sessions within reach of its runs, so a late run can still join two.
     """
 
-    def merge(arrivals: DataFrame, batch: int) -> None:
-        table, arrivals = StoredTable(arrivals.sparkSession, f"{output}/sessions"), materialize(arrivals)
-        reopened = _within_reach(table.read(), arrivals, idle_seconds) if table.exists() else arrivals.limit(0)
+    def merge(new_runs: DataFrame, batch: int) -> None:
+        table, arrivals = StoredTable(new_runs.sparkSession, f"{output}/sessions"), materialize(new_runs)
+        reopened = _within_reach(table, arrivals, idle_seconds) if table.exists() else arrivals.limit(0)
         merged = merge_intervals(arrivals.unionByName(reopened), ["station"], idle_seconds, ["runs", "seconds"])
         changes = union_all([merged, reopened.select("station", "start")])
         table.upsert(changes, ["station", "start"], delete_if=F.isnull("end"), batch=batch)
@@ -135,8 +136,9 @@ def stream_duration_scoring(
     return backfill(spark, source, "test_requests", follow, output, "predictions")
 
 
-def _within_reach(sessions: DataFrame, arrivals: DataFrame, idle_seconds: int) -> DataFrame:
-    spans = arrivals.groupBy("station").agg(F.min("start").alias("first_start"), F.max("end").alias("last_end"))
-    gap = F.greatest(seconds_between("end", "first_start"), seconds_between("last_end", "start"))
-    near = lookup(sessions, spans, ["station"], "inner").where(gap <= idle_seconds)
-    return materialize(near.select(sessions.columns))
+def _within_reach(table: StoredTable, arrivals: DataFrame, idle_seconds: int) -> DataFrame:
+    """The stored sessions that lie near the stretch of time in which their station has new runs."""
+    spans = measure(arrivals.groupBy("station").agg(F.min("start").alias("first"), F.max("end").alias("last")))
+    sessions = lookup(table.read_matching(spans, ["station"]), spans.for_join(), ["station"])
+    gap = F.greatest(seconds_between("end", "first"), seconds_between("last", "start"))
+    return materialize(sessions.where(gap <= idle_seconds).drop("first", "last"))

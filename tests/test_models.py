@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from kitline.operators.forest import is_held_out
+from kitline.operators.forest import Forest, ForestSpec, is_held_out
 from kitline.plans.jobs import PAIR_KEY
 from kitline.plans.models import demand_model, duration_model
 from kitline.plans.models.completion_model import open_job_completion_forecast
@@ -164,6 +164,14 @@ def test_larger_jobs_are_expected_to_take_longer(spark, medium_plant, tmp_path):
     assert is_published(spark, tmp_path / "metrics") and is_published(spark, tmp_path / "forest")
 
 
+@pytest.mark.parametrize("row_count", [1, 3, 60_000])
+def test_rows_with_equal_features_are_predicted_by_their_mean(spark, row_count):
+    rows = spark.range(row_count).selectExpr("id", "id % 4 AS kind", "100 * (id % 4 + 1) + id % 7 AS minutes")
+    forest = Forest.train(rows, ForestSpec("minutes", [], ["kind"], max_depth=3), ["id"])
+    for row in forest.predict(rows.groupBy("kind").agg(F.avg("minutes").alias("mean")), "predicted").collect():
+        assert row.predicted == pytest.approx(row.mean, rel=0.02)
+
+
 def test_a_lone_row_is_not_held_out(spark):
     lone = spark.range(100).where(is_held_out(["id"])).limit(1)
     assert rows_of(with_holdout(lone, ["id"]), "held_out") == [(False,)]
