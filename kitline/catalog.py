@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from kitline.plans.bills import material_plan, requirements, structure
 from kitline.plans.demand import backlog, components, monthly, shortage, trends
-from kitline.plans.erp import audit, changes, refresh, snapshot
+from kitline.plans.erp import audit, changes, refresh, snapshot, spellings
 from kitline.plans.forecast import budget, checks, publishing, weekly, weekly_series
 from kitline.plans.forecast import monthly as monthly_forecast
 from kitline.plans.models import completion_model, demand_features, demand_model, duration_model
@@ -39,7 +39,7 @@ JOBS_BY_SUBJECT = {
     "Forecasts": _jobs_of(weekly_series, weekly, publishing, checks, monthly_forecast, budget),
     "Models": _jobs_of(demand_features, demand_model, duration_model, completion_model),
     "Test floor": _jobs_of(ingest, runs, durations, floor),
-    "Planning data": _jobs_of(snapshot, audit, changes, refresh),
+    "Planning data": _jobs_of(snapshot, audit, spellings, changes, refresh),
     "Streams": _jobs_of(quality_streams, supply_streams),
 }
 

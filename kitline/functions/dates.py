@@ -69,4 +69,4 @@ def sunday_count(first: ColumnOrName, last: ColumnOrName) -> Column:
 
 def weeks_from(day: ColumnOrName, count: Column | int) -> Column:
     """Array of ``count`` dates, at least one, a week apart and starting with ``day``."""
-    return F.transform(F.sequence(F.lit(0), F.lit(count) - 1), lambda step: F.date_add(day, step * 7))
+    return F.sequence(day, F.date_add(day, (count - 1) * 7), F.expr("INTERVAL 7 DAYS"))

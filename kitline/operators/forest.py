@@ -136,6 +136,8 @@ class Forest:
         """Publish trees, label codes and feature list as one version, so they can never get out of step."""
         versions = Versions(spark, folder)
         previous = versions.latest()
+        if self.model is None and previous.get("has_trees"):
+            raise ValueError(f"There were no rows to train on, so the forest in {folder} is kept.")
         part = versions.new_part(previous)
         if self.model is not None:
             self.model.save(f"{versions.locate(part)}/trees")

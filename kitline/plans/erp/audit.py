@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.functions.numbers import sum_or_zero
-from kitline.functions.text import fold_part_number
 from kitline.operators.frames import union_all
 from kitline.operators.joins import lookup
 from kitline.session import scratch_folder
@@ -42,27 +41,6 @@ def erp_integrity_audit(spark: SparkSession, source: Source, target: Target | Lo
     return outcomes.agg(sum_or_zero("count").alias("rows_checked"), F.count("table_name").alias("rows_failing"))
 
 
-def part_number_variants(spark: SparkSession, source: Source) -> DataFrame:
-    """Find part numbers that differ only in case or trailing spaces, and suggest the commonest spelling.
-
-    A database with a lenient collation treats these as one part, while every report here keeps them apart.
-    """
-    tables = Tables(spark, source)
-    uses = union_all(tables.read(name).select("part_num") for name in ("job_head", "job_mtl", "part_qty", "po_detail"))
-    spellings = (
-        uses.where(F.isnotnull("part_num"))
-        .groupBy("part_num")
-        .agg(fold_part_number("part_num").alias("folded_part_num"), F.count("*").alias("row_count"))
-    )
-    commonest = F.min_by("part_num", F.struct(-F.col("row_count"), "part_num"))
-    ambiguous = (
-        spellings.groupBy("folded_part_num")
-        .agg(commonest.alias("preferred_part_num"), F.count("*").alias("spellings"))
-        .where("spellings > 1")
-    )
-    return lookup(spellings, ambiguous.drop("spellings"), ["folded_part_num"], "inner")
-
-
 def _offenders_by_table_and_rule(tables: Tables) -> dict[str, dict[str, DataFrame]]:
     job_head, job_mtl, po_detail, po_rel = tables.job_head, tables.job_mtl, tables.po_detail, tables.po_rel
     with_supplier = po_detail.where(F.isnotnull("supplier_id"))

@@ -31,7 +31,7 @@ EXPORT_COLUMNS = {
 def read_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Read the raw runs of a source, or of a tester's export if ``source`` is a path ending in ``.csv``."""
     if isinstance(source, Location) and str(source).endswith(".csv"):
-        export = read_csv(spark, source, schema_of(**dict.fromkeys(EXPORT_COLUMNS, TEXT)))
+        export = read_csv(spark, source, schema_of(**dict.fromkeys(EXPORT_COLUMNS, TEXT)), multi_line=False)
         return export.withColumnsRenamed(EXPORT_COLUMNS).to(SCHEMAS["test_runs"])
     return Tables(spark, source).test_runs
 

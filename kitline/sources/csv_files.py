@@ -13,25 +13,27 @@ _WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 
 # Null is written as nothing and empty text as "". Spark reads both as null unless its null marker is
 # something else, so the marker is set to Unicode noncharacters, which interchanged text never holds.
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\ufdd0\ufdd1", "mode": "FAILFAST"}
+_READ_OPTIONS = {**_DIALECT, "nullValue": "\ufdd0\ufdd1", "mode": "FAILFAST"}
 
 
-def read_csv(spark: SparkSession, path: Location, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: Location, schema: StructType, multi_line: bool = True) -> DataFrame:
     """Read the columns of ``schema`` by header name, from a file, a folder of files or a published output.
 
     Case and underscores in the names don't matter, and other columns are ignored. A missing column, a value
-    of the wrong type, or a file whose header differs from that of the others is an error.
+    of the wrong type, or a file whose header differs from that of the others is an error. Where no value
+    holds a line break, turn ``multi_line`` off so that a large file is read by many tasks.
     """
     versions = Versions(spark, path)
     manifest = versions.latest()
     location = versions.locate(manifest["parts"][0]) if manifest else str(path)
 
-    header = spark.read.options(**_READ_OPTIONS).csv(location).columns
+    options = {**_READ_OPTIONS, "multiLine": multi_line}
+    header = spark.read.options(**options).csv(location).columns
     names = respell(header, schema.names)
     require_columns(names, schema.names, str(path))
     types = [schema[name].dataType if name in schema.names else TEXT for name in names]
     reader = spark.read.schema(schema_of(**dict(zip(header, types))))
-    return reader.options(**_READ_OPTIONS, enforceSchema=False).csv(location).toDF(*names).select(schema.names)
+    return reader.options(**options, enforceSchema=False).csv(location).toDF(*names).select(schema.names)
 
 
 def publish_csv(rows: DataFrame, folder: Location) -> None:

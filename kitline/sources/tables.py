@@ -67,5 +67,10 @@ class Tables:
         require_columns(rows.columns, declared, name)
         return rows.select([F.col(column).cast(data_type) for column, data_type in declared.items()])
 
+    def create_views(self, *names: str) -> None:
+        """Make the named tables available to ``spark.sql`` for ad-hoc questions."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
 
 Source = Location | Database | Mapping[str, DataFrame] | Tables

@@ -111,8 +111,10 @@ def test_a_restarted_run_reuses_finished_stages_and_ignores_half_written_ones(
         assert rows_of(published) == expected
 
 
-def test_without_any_series_the_published_table_is_empty(spark, tmp_path):
-    published = snapshot_reports.weekly_forecast_end_to_end(spark, write_tables(tmp_path))
+@pytest.mark.parametrize("lines", [[], [line("J1", 10, "SCREW-M4", 1)]])
+def test_without_a_long_enough_series_the_published_table_is_empty(spark, tmp_path, lines):
+    plant = write_tables(tmp_path, job_head=[job("J1")], job_mtl=lines)
+    published = snapshot_reports.weekly_forecast_end_to_end(spark, plant)
     assert published.isEmpty() and published.columns == [*FORECAST_COLUMNS, "as_of_date"]
 
 

@@ -172,6 +172,11 @@ def test_rows_with_equal_features_are_predicted_by_their_mean(spark, row_count):
         assert row.predicted == pytest.approx(row.mean, rel=0.02)
 
 
+def test_an_empty_source_does_not_replace_a_trained_model(spark, demand_rows, models, tmp_path):
+    with pytest.raises(ValueError, match="no rows to train on"):
+        demand_model.demand_model_train(spark, write_tables(tmp_path), models / "demand")
+
+
 def test_a_lone_row_is_not_held_out(spark):
     lone = spark.range(100).where(is_held_out(["id"])).limit(1)
     assert rows_of(with_holdout(lone, ["id"]), "held_out") == [(False,)]

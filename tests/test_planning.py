@@ -9,8 +9,10 @@ import pytest
 
 from kitline.plans.bills.material_plan import time_phased_material_plan
 from kitline.plans.bills.requirements import multi_level_net_requirements
+from kitline.plans.erp.spellings import with_preferred_spellings
 from kitline.plans.supply import netting, purchasing
 from kitline.sources.stored import StoredTable
+from kitline.sources.tables import Tables
 from tests.records import change, job, line, order_line, release, stock, write_tables
 from tests.support import assert_same_rows, rows_of, sql_rows
 
@@ -60,6 +62,15 @@ def test_dropped_components_leave_the_stored_order_quantities(spark, gear_shop,
     assert purchasing.order_list_net_change(spark, gear_shop, tmp_path / "quantities").isEmpty()
 
 
+def test_stock_under_another_spelling_counts_once_spellings_are_merged(spark, tmp_path):
+    plant = write_tables(
+        tmp_path, job_head=[job("J1")], job_mtl=[line("J1", 10, "GEAR", 8)], part_qty=[stock("gear ", 5)]
+    )
+    merged = with_preferred_spellings(Tables(spark, plant))
+    assert rows_of(netting.components_to_order(spark, plant), "short_qty") == [(8,)]
+    assert rows_of(netting.components_to_order(spark, merged), "short_qty") == [(3,)]
+
+
 def requirements_by_recursion(plant):
     def by_part(sql):
         return {(company, part): float(quantity) for company, part, quantity in sql_rows(plant, sql)}

@@ -13,7 +13,7 @@ from kitline.sources.schemas import DATE, DOUBLE, TEXT, MissingColumnsError, sch
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Tables
 from kitline.sources.versions import NotPublishedError, Versions
-from tests.support import rows_of
+from tests.support import rows_of, sql_rows
 
 
 @pytest.fixture
@@ -31,6 +31,12 @@ def test_a_column_type_can_be_overridden(spark, small_plant):
     assert lines.first().mtl_seq.isdigit()
 
 
+def test_tables_can_be_queried_with_sql(spark, small_plant):
+    question = "SELECT company, count(*) FROM job_head JOIN job_mtl USING (company, job_num) GROUP BY company"
+    Tables(spark, small_plant).create_views("job_head", "job_mtl")
+    assert rows_of(spark.sql(question)) == sorted(sql_rows(small_plant, question))
+
+
 def test_missing_columns_are_named(spark, small_plant, tmp_path):
     stock = Tables(spark, small_plant).part_qty.drop("company", "on_hand_qty")
     stock.write.parquet(str(tmp_path / "part_qty.parquet"))
