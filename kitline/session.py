@@ -1,6 +1,5 @@
 """Session set-up, the settings that jobs read, shared scratch space and concurrent actions."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -50,15 +49,15 @@ def hot_group_rows(spark: SparkSession) -> int:
 def checkpoint_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
-    A session on one machine falls back to a temporary folder. A cluster cannot, because its executors would
-    each see a different one.
+    A session on one machine falls back to a folder in its warehouse. A cluster does not, because the default
+    warehouse is a local folder that its executors cannot see.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if shared is None and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="kitline-"))
+        context.setCheckpointDir(shared or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
     return context.getCheckpointDir()
 
 

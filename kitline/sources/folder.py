@@ -17,6 +17,15 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its scheme and host, as a process without Spark's settings needs it."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or an entry of it, exists."""
+        return self._files.exists(self._hadoop_path(self.locate(name)))
+
     def locate(self, name: str) -> str:
         """Return the full path of an entry."""
         return f"{self.path}/{name}"
