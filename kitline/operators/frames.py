@@ -22,12 +22,17 @@ class Measured:
     """Materialized rows with their count and size, of which Spark itself has only a guess after a checkpoint.
 
     Attributes:
-        is_small: Whether the rows fit ``spark.sql.autoBroadcastJoinThreshold``.
+        size: A generous estimate of the bytes that the rows take in memory.
     """
 
     rows: DataFrame
     count: int
-    is_small: bool
+    size: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows fit ``spark.sql.autoBroadcastJoinThreshold``."""
+        return self.size <= broadcast_limit(self.rows.sparkSession)
 
     def for_join(self, derived: DataFrame | None = None) -> DataFrame:
         """Return the rows, or a frame no larger ``derived`` from them, to be broadcast only if small."""
@@ -42,7 +47,7 @@ def measure(rows: DataFrame, count_where: Column | None = None) -> Measured:
     size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
     stored = materialize(rows.observe(observation, count.alias("count"), F.expr(f"sum({size}) AS size")))
     figures = observation.get
-    return Measured(stored, figures["count"], (figures["size"] or 0) <= broadcast_limit(rows.sparkSession))
+    return Measured(_without_estimate(stored), figures["count"], figures["size"] or 0)
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -56,6 +61,14 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.withColumn("_computed", computed).withColumns(fields).drop("_computed")
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """Return a column name like ``name`` that ``rows`` does not have."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name, filling the columns that one of them lacks with null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -67,6 +80,17 @@ def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
 
 
+def _without_estimate(stored: DataFrame) -> DataFrame:
+    """Make Spark forget its guess at the size of materialized rows.
+
+    It sizes a join as the product of its sides, and a checkpoint keeps that guess. In a loop that joins its own
+    result the number of digits multiplies with every pass, until planning stalls.
+    """
+    spark, frame = stored.sparkSession, stored._jdf
+    afresh = spark._jsparkSession.internalCreateDataFrame(frame.queryExecution().toRdd(), frame.schema(), False)
+    return DataFrame(afresh, spark)
+
+
 def _size_sql(value: str, data_type: T.DataType) -> str:
     """SQL for a generous estimate of the bytes that a value takes in memory."""
     if isinstance(data_type, T.StructType):

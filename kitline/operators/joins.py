@@ -1,11 +1,16 @@
 """Joins on keys that may be null or hot."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
-from kitline.operators.frames import Measured
+from kitline.operators.frames import Measured, unused_name
+
+_LISTED_KEYS = 100
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -16,7 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     rules out a plain join next to an aggregate on the same keys. A null-safe join hashes on expressions of
     its own and therefore always qualifies.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: unused_name(rows, f"_lookup_{key}") for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
@@ -25,3 +30,21 @@ def matching(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFram
     """Keep the rows whose ``keys`` occur in ``wanted``. If that is small, ``rows`` is filtered where it lies."""
     wanted_keys = wanted.rows.select(*keys)
     return lookup(rows, F.broadcast(wanted_keys) if wanted.is_small else wanted_keys.distinct(), keys, "left_semi")
+
+
+def within_keys_of(batch: Measured, keys: Sequence[str]) -> Column:
+    """A filter that lets all rows with the batch's ``keys`` pass, and by which a scan can skip most others.
+
+    A join cannot be pushed into a scan, but this can: it lists the values of a small batch and gives the range
+    of a larger one, for each text or integer key. Files that are sorted by the keys are then mostly not read.
+    """
+    names = [name for name in keys if isinstance(batch.rows.schema[name].dataType, StringType | IntegralType)]
+    first_rows = batch.rows.select(names).head(_LISTED_KEYS + 1)
+    if names and len(first_rows) > _LISTED_KEYS:
+        ranges = batch.rows.agg(*[F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name))) for name in names])
+        tests = [(F.col(name).between(*ends), nulls) for name, (*ends, nulls) in zip(names, ranges.first())]
+    else:
+        listed = [{row[name] for row in first_rows} for name in names]
+        tests = [(F.col(name).isin(sorted(values - {None})), None in values) for name, values in zip(names, listed)]
+    admitted = [test | F.isnull(name) if nulls else test for name, (test, nulls) in zip(names, tests)]
+    return reduce(operator.and_, admitted, F.lit(True))
