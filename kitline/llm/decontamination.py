@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitline.llm.frames import let, unused_name, with_fields
+from kitline.llm.frames import let, with_fields
 from kitline.llm.words import BY_PUNCTUATION, in_chunks, word_bounds
-from kitline.operators.frames import materialize, measure, union_all
+from kitline.operators.frames import materialize, measure, union_all, unused_name
 from kitline.operators.joins import lookup
 
 WINDOW_WORDS = 10

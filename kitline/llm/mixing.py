@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitline.llm.frames import SPACED_WORD, in_few_tasks, unused_name, with_fields
-from kitline.operators.frames import Measured, materialize, measure
+from kitline.llm.frames import SPACED_WORD, in_few_tasks, with_fields
+from kitline.operators.frames import Measured, materialize, measure, unused_name
 from kitline.operators.joins import lookup
 from kitline.operators.labels import label_dictionary
 

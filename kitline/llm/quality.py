@@ -1,7 +1,7 @@
 """Quality rules that compare each document with the usual text of its language, in DataFrame functions alone."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,8 +26,8 @@ class QualityRules:
     Attributes:
         min_words: Shorter documents fail outright.
         max_repeat_percent: So do those with more of their words in repeated three-word windows.
-        max_character_distance: How far the character classes may be from the language's.
-        max_word_distance: How far the use of common words may be from the language's.
+        max_distance: How far character classes and common words together may be from the language's. Their
+            divergences, the squares of the distances, add up; what chance explains in a short text is taken off.
         min_words_for_word_distance: Shorter documents hold too few common words to be judged by them.
         common_words: The number of words that make a language's histogram; all others share one bin.
         min_reference_documents: A language with fewer sound documents has no reference.
@@ -35,9 +35,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.22
-    max_word_distance: float = 0.35
-    min_words_for_word_distance: int = 100
+    max_distance: float = 0.3
+    min_words_for_word_distance: int = 64
     common_words: int = 16
     min_reference_documents: int = 5
 
@@ -49,10 +48,10 @@ def judge_quality(
 
     The findings are those of :func:`base_measures`, ``base_failed`` (too short or too repetitive), ``kept``, the
     Jensen-Shannon ``character_distance`` and ``word_distance`` from the language's references, and the first
-    ``reason`` for rejection: ``short``, ``repetitive``, ``characters`` or ``words``.
+    ``reason`` for rejection: ``short``, ``repetitive`` or ``divergent``.
 
     References come from all documents. That for characters is the median over those that pass the base rules,
-    which junk cannot shift. That for words pools the documents that pass the character rule too.
+    which junk cannot shift. That for words pools those of them whose characters are close to it.
 
     A null text is empty. A distance is null, and rejects nothing, if the document is too short for it or its
     language has no reference. Documents without a language are compared with each other by characters only.
@@ -80,20 +79,18 @@ def judge_quality(
     profiles = with_reference(profiles, sound, "usual_characters", [F.median(F.rint(share)) for share in shares])
     character_distance = F.when(~short, jensen_shannon_distance(characters, F.col("usual_characters")))
     profiles = profiles.withColumn("character_distance", character_distance)
-    odd_characters = F.col("character_distance") > rules.max_character_distance
 
     pooled = [F.sum(F.coalesce(F.get("words", index), F.lit(0))) for index in range(rules.common_words + 1)]
-    profiles = with_reference(profiles, sound & ~odd_characters, "usual_words", pooled)
+    ordinary = sound & (F.col("character_distance") <= rules.max_distance / 2)
+    profiles = with_reference(profiles, ordinary, "usual_words", pooled)
     long_enough = measures["n_words"] >= rules.min_words_for_word_distance
     word_distance = F.when(long_enough, jensen_shannon_distance(F.col("words"), F.col("usual_words")))
     profiles = profiles.withColumn("word_distance", word_distance)
 
-    reason = (
-        F.when(short, "short")
-        .when(repetitive, "repetitive")
-        .when(odd_characters, "characters")
-        .when(F.col("word_distance") > rules.max_word_distance, "words")
-    )
+    # The mean divergence of a sample from its own distribution (Grosse et al., 2002).
+    by_chance = F.try_divide(F.lit(rules.common_words / (8 * math.log(2))), measures["n_words"])
+    divergence = F.col("character_distance") ** 2 + F.greatest(F.col("word_distance") ** 2 - by_chance, F.lit(0.0))
+    reason = F.when(short, "short").when(repetitive, "repetitive").when(divergence > rules.max_distance**2, "divergent")
     verdict = ["base_failed", reason.isNull().alias("kept"), "character_distance", "word_distance"]
     findings = profiles.select("carried", "measures.*", *verdict, reason.alias("reason"))
     names = findings.columns[1:]
@@ -135,7 +132,8 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 def _common_words(rows: DataFrame, count: int) -> DataFrame:
     """List the words that the most documents of each language use. Tasks send only their own best on."""
-    uses = rows.where("lang IS NOT NULL").select("lang", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    vocabulary = F.array_distinct(_words(F.col("text")))
+    uses = rows.where("lang IS NOT NULL").select("lang", F.explode(vocabulary).alias("word"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     best = uses.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= count)
     return best.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
@@ -172,20 +170,33 @@ def _word_histogram(words: Column, common: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the three-word windows, so that repeats are neighbours, and count the positions that these cover."""
+    """Count the positions that repeated three-word windows cover.
+
+    Numbers sort much faster than texts, so a window is first a 32-bit hash with its start in the low bits. Only
+    those that share their hash are compared word by word.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start)
+    suspects = F.transform(_twins(hashed, lambda own: F.shiftright(own, 32)), lambda own: own.bitwiseAND(2**31 - 1))
+    spelled = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at")))
+    positions = F.transform(_twins(spelled, lambda own: own["words"]), lambda own: F.sequence(own["at"], own["at"] + 2))
+    return F.size(F.array_distinct(F.flatten(positions)))
+
 
-    def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, 3)).alias("words"), start.alias("start"))
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Keep the values that share their key, by which they sort first, with another."""
 
-    def covered(windows: Column) -> Column:
+    def keep(ordered: Column) -> Column:
         def has_twin(own: Column, index: Column) -> Column:
-            before, after = F.get(windows, index - 1), F.get(windows, index + 1)
-            return (own["words"] == before["words"]) | (own["words"] == after["words"])
+            return (key(own) == key(F.get(ordered, index - 1))) | (key(own) == key(F.get(ordered, index + 1)))
 
-        positions = F.transform(F.filter(windows, has_twin), lambda own: F.sequence(own["start"], own["start"] + 2))
-        return F.size(F.array_distinct(F.flatten(positions)))
+        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)), covered)
+    return let(F.sort_array(values), keep)
 
 
 def _words(text: Column) -> Column:

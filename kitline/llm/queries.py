@@ -53,7 +53,7 @@ def document_licenses(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, source: Location) -> DataFrame:
-    """Tell how much of each document, and which of its passages, come from benchmark items."""
+    """Tell how many words of each document come from benchmark items, with a digest of those items' ids."""
     found = find_benchmark_passages(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
     n_items = F.size("item_ids").cast("long").alias("n_items")
     digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")

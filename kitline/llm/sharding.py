@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitline.llm.frames import unused_name
-from kitline.operators.frames import Measured, materialize, measure, union_all
+from kitline.operators.frames import Measured, materialize, measure, union_all, unused_name
 from kitline.sources.folder import Location
 
 SHARD_BYTES = 32 << 20
