@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitline.llm.frames import let, with_fields
+from kitline.llm.frames import let, limit_arrow_batches, with_fields
 from kitline.llm.words import BY_PUNCTUATION, in_chunks, word_bounds
 from kitline.operators.frames import materialize, measure, union_all, unused_name
 from kitline.operators.joins import lookup
@@ -48,6 +48,7 @@ def find_benchmark_passages(
     listed. A benchmark of more than ``automaton_text_bytes`` is dealt into parts of about that size, which cost a
     scan each; only then may spans overlap.
     """
+    limit_arrow_batches(documents.sparkSession)
     texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
     texts = texts.where("text IS NOT NULL")
     total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1

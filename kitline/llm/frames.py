@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.operators.frames import Measured, unused_name
@@ -13,6 +13,7 @@ from kitline.operators.joins import lookup
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
 _NARROW_ROWS_PER_TASK = 100_000
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLOOM_WORDS = 1 << 19
 
 
@@ -21,6 +22,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand Python workers 2 MiB of rows at a time, unless the session has chosen a size.
+
+    Spark's default lets a batch of texts grow to 64 MiB. It is copied several times on each side, outside the
+    heap, and the allocators keep that memory for as long as the executor lives.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "2m")
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a costly struct as columns. It is computed once, however they are filtered later."""
     name = unused_name(rows, "_record")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitline.llm.components import connected_components
-from kitline.llm.frames import sparse_join
+from kitline.llm.frames import limit_arrow_batches, sparse_join
 from kitline.llm.shingles import BAND_MASK, COUNTERS, Similarity, band_keys, commonness, shingle_sets, tile_links
 from kitline.operators.frames import Measured, materialize, measure
 from kitline.operators.joins import lookup
@@ -99,6 +99,7 @@ class _Join:
     """The cells of one corpus, and the ways to tile and compare them."""
 
     def __init__(self, documents: DataFrame, similarity: Similarity, block_documents: int) -> None:
+        limit_arrow_batches(documents.sparkSession)
         self._texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         self._similarity = similarity
         by_shingles = F.ceil(F.lit(_BLOCK_SHINGLES) / F.pow(2, "band"))

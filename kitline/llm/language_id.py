@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitline.llm.frames import with_fields
+from kitline.llm.frames import limit_arrow_batches, with_fields
 from kitline.llm.linear_svm import fit_svm
 from kitline.llm.words import folding, in_chunks
 
@@ -88,6 +88,7 @@ def train_language_model(
     or partitioning.
     """
     spark = labelled.sparkSession
+    limit_arrow_batches(spark)
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     rows = rows.where(F.isnotnull("lang") & has_letter(F.col("text"))).withColumn("draw", F.xxhash64("text"))
     counts = dict(rows.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(_MAX_MACHINES + 1).collect())
@@ -125,6 +126,7 @@ def identify_languages(documents: DataFrame, model: list[Family]) -> DataFrame:
     The score is the confidence in the family times that in the language; a toss-up in either halves it. A text
     that is null or has no letter, and any text under an empty model, is ``und`` with no family and a score of 0.
     """
+    limit_arrow_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast([vars(family) for family in model])
 
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

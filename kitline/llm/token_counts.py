@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitline.llm.frames import with_fields
+from kitline.llm.frames import limit_arrow_batches, with_fields
 from kitline.sources.folder import Location
 
 # SentencePiece's mark for a space, and how far below the worst piece it scores an unknown character.
@@ -106,6 +106,7 @@ def count_tokens(documents: DataFrame, model_file: Location) -> DataFrame:
     tokenizer's. A BPE model is read as a unigram vocabulary (:func:`unigram_scores`), which comes within a few
     percent of what its merges would give.
     """
+    limit_arrow_batches(documents.sparkSession)
     model = documents.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
