@@ -1,7 +1,7 @@
 """Small operations on whole DataFrames."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -47,7 +47,18 @@ def measure(rows: DataFrame, count_where: Column | None = None) -> Measured:
     size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
     stored = materialize(rows.observe(observation, count.alias("count"), F.expr(f"sum({size}) AS size")))
     figures = observation.get
-    return Measured(_without_estimate(stored), figures["count"], figures["size"] or 0)
+    return Measured(stored, figures["count"], figures["size"] or 0)
+
+
+def measure_pass(rows: DataFrame, count_where: Column | None = None) -> Measured:
+    """Like :func:`measure`, for a pass of a loop that joins its own result.
+
+    Spark sizes a join as the product of its sides, and a checkpoint keeps that guess. Its number of digits would
+    multiply with every pass until planning stalls, so the stored rows are wrapped in a frame that has no guess.
+    """
+    measured, spark = measure(rows, count_where), rows.sparkSession
+    stored = measured.rows._jdf
+    return replace(measured, rows=DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark))
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -80,17 +91,6 @@ def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
 
 
-def _without_estimate(stored: DataFrame) -> DataFrame:
-    """Make Spark forget its guess at the size of materialized rows.
-
-    It sizes a join as the product of its sides, and a checkpoint keeps that guess. In a loop that joins its own
-    result the number of digits multiplies with every pass, until planning stalls.
-    """
-    spark, frame = stored.sparkSession, stored._jdf
-    afresh = spark._jsparkSession.internalCreateDataFrame(frame.queryExecution().toRdd(), frame.schema(), False)
-    return DataFrame(afresh, spark)
-
-
 def _size_sql(value: str, data_type: T.DataType) -> str:
     """SQL for a generous estimate of the bytes that a value takes in memory."""
     if isinstance(data_type, T.StructType):

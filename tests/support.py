@@ -11,7 +11,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from kitline.definitions import expand_definitions, sql_definition
-from kitline.sources.schemas import SCHEMAS
 
 # Settings that plan small data like large data: no broadcasts, no merged partitions, and many hot groups.
 AS_IF_LARGE = {
@@ -24,8 +23,8 @@ AS_IF_LARGE = {
 def run_sql(folder: Path, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL, which may use the library's ``{{definitions}}``, over a source folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder / name}.parquet'")
+    for path in folder.glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection.execute(expand_definitions(sql))
 
 
@@ -47,6 +46,12 @@ def executed_plan(result: DataFrame) -> str:
     return plan.getvalue()
 
 
+def rows_scanned(filtered: DataFrame) -> int:
+    """Run a filtered scan and return how many rows it took from its files."""
+    filtered.collect()
+    return filtered._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare rows in any order; floating-point numbers may differ in their last digits."""
     actual, expected = _in_order(actual), _in_order(expected)
