@@ -36,10 +36,10 @@ class BiLstm:
         return self._forward(features, *_schedule(lengths))[0]
 
     def gradients(self, features: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Return the gradient of the mean cross-entropy for each weight matrix. A label of NaN is unknown."""
+        """Return the gradient of the mean cross-entropy for each weight matrix."""
         order, steps = _schedule(lengths)
         probabilities, gates, cells, outputs = self._forward(features, order, steps)
-        errors = (np.nan_to_num(probabilities - labels) / len(labels)).astype(features.dtype)
+        errors = ((probabilities - labels) / len(labels)).astype(features.dtype)
 
         by_output = errors[order][..., None] * self.readout.mT
         by_cell, by_gate, by_recurrent = np.zeros_like(cells), np.zeros_like(gates), np.zeros_like(self.recurrent)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitline.llm.frames import in_few_tasks
-from kitline.operators.frames import Measured, measure
+from kitline.operators.frames import Measured, measure, measure_pass
 from kitline.operators.joins import lookup
 
 
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> Measured:
     edge_count = edges.count
     while edges.count:
         stepped = _small_star(_large_star(in_few_tasks(edges.rows, edge_count)))
-        edges = measure(in_few_tasks(stepped, edge_count), count_where=F.col("moved"))
+        edges = measure_pass(in_few_tasks(stepped, edge_count), count_where=F.col("moved"))
     return measure(edges.rows.select("doc_id", "other_id"))
 
 

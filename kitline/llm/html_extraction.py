@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitline.llm.bilstm import Batch, BiLstm
-from kitline.llm.frames import with_fields
+from kitline.llm.frames import limit_arrow_batches, with_fields
 from kitline.llm.html_layouts import LayoutComposer
 from kitline.llm.html_leaves import CUE_BITS, FEATURES, Block, leaf_features, parse_blocks
 from kitline.llm.words import in_chunks
 
 _UNITS = 24
 _PAGES_PER_STEP = 24
+_WORDS_PER_PAGE = 500
 _FALLBACK_WORDS = "a page without any words of its own is set in these".split()
 # The shares of cues that are hidden from the labeller in a training page, drawn with equal chances.
 _HIDDEN_SHARES = (0.0, 0.0, 0.5, 1.0)
@@ -30,8 +31,8 @@ def train_block_labeller(
     pages: DataFrame,
     sample_pages: int = 300,
     sample_page_bytes: int = 1 << 17,
-    composed_pages: int = 1500,
-    steps: int = 300,
+    composed_pages: int = 2500,
+    steps: int = 500,
     seed: int = 0,
 ) -> BiLstm:
     """Train a labeller for ``pages`` (``html``), which need no labels.
@@ -49,10 +50,13 @@ def train_block_labeller(
     sample = [row.html for row in fitting.where(draw <= F.lit(last)).distinct().orderBy(draw).collect()]
 
     random, generator = Random(seed), np.random.default_rng(seed)
-    words = [word for page in sample for block in parse_blocks(page) for word in block.text.split()]
+    parsed = [parse_blocks(page) for page in sample]
+    words = [word for blocks in parsed for word in " ".join(block.text for block in blocks).split()[:_WORDS_PER_PAGE]]
     composer = LayoutComposer(words or _FALLBACK_WORDS, random)
-    examples = [_example(page, random) for page in [*sample, *(composer.page() for _ in range(composed_pages))]]
-    examples = [example for example in examples if np.any(example[2] == 1)]
+    examples = [_example(page, _labels(blocks), random) for page, blocks in zip(sample, parsed)]
+    for page in (composer.page() for _ in range(composed_pages)):
+        examples.append(_example(page, _labels(parse_blocks(page), all_clutter_is_named=True), random))
+    examples = [example for example in examples if example[2].any()]
 
     labeller = BiLstm.untrained(FEATURES, _UNITS, generator)
     batches = (tuple(map(np.concatenate, zip(*random.choices(examples, k=_PAGES_PER_STEP)))) for _ in count())
@@ -73,6 +77,7 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
         counts = [(name, pa.int64()) for name in ("n_chars", "n_blocks", "n_kept_blocks")]
         return pa.array(rows, pa.struct([("text", pa.string()), *counts]))
 
+    limit_arrow_batches(pages.sparkSession)
     extractor = F.arrow_udf(extract, "text string, n_chars long, n_blocks long, n_kept_blocks long")
     return with_fields(pages, extractor(F.col("html").cast("string")))
 
@@ -87,14 +92,14 @@ def _main_texts(chunk: list[bytes], labeller: BiLstm) -> Iterator[tuple[str, int
         yield text, len(text), len(blocks), len(kept)
 
 
-def _example(html: str, random: Random) -> Batch:
-    """A page's features with some cues hidden, its length, and the labels that all its cues give."""
+def _example(html: str, labels: np.ndarray, random: Random) -> Batch:
+    """A page's features with some of its cues hidden, its length and its labels."""
     share = random.choice(_HIDDEN_SHARES)
-    blocks = parse_blocks(html)
-    features, lengths = leaf_features([parse_blocks(html, lambda: random.random() < share) if share else blocks])
-    return features, lengths, _labels(blocks)
+    return *leaf_features([parse_blocks(html, lambda: random.random() < share)]), labels
 
 
-def _labels(blocks: list[Block]) -> np.ndarray:
+def _labels(blocks: list[Block], all_clutter_is_named: bool = False) -> np.ndarray:
+    """Mark the leaves that the markup shows to be the article's."""
     elements = [element for block in blocks for _, element in block.leaves]
-    return np.array([element.path & CUE_BITS["content"] and not element.in_clutter for element in elements], np.float32)
+    in_content = [all_clutter_is_named or element.path & CUE_BITS["content"] for element in elements]
+    return np.logical_and(in_content, [not element.in_clutter for element in elements]).astype(np.float32)

@@ -1,7 +1,7 @@
 """Training pages for the block labeller: a corpus's own words, set in many kinds of layout.
 
 A sample of real pages shows only the layouts that it happens to hold. These pages add the others, and their
-markup names every part, so each leaf's label is certain.
+markup names all their clutter, so each leaf's label is certain.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,32 +18,37 @@ class LayoutComposer:
     def page(self) -> str:
         """An article with clutter before, inside and after it."""
         random = self._random
-        before = self._some([self._notice, self._header, self._menu, self._advert, self._form], 0.55)
-        after = self._some([self._advert, self._form, self._menu, self._footer, self._notice], 0.55)
-        column = self._some([self._menu, self._advert], 0.15) + self._article()
-        column += self._some([self._trimmings, self._advert, self._sidebar, self._comments], 0.4)
-        columns = [self._maybe_in(random.choice(["main", "div"]), column), self._some([self._sidebar], 0.5)]
+        busy = random.choice([0, 0.3, 0.5, 0.5, 0.7, 0.7, 0.9])
+        before = self._some([self._notice, self._header, self._menu, self._advert, self._form], busy)
+        after = self._some([self._advert, self._form, self._menu, self._footer, self._notice], busy)
+        column = self._some([self._menu, self._advert], busy / 3) + self._article(busy)
+        column += self._some([self._trimmings, self._advert, self._sidebar], busy / 2)
+        column += self._some([self._comments], busy)
+        columns = [self._maybe_in(random.choice(["main", "div"]), column), self._some([self._sidebar], busy)]
         random.shuffle(columns)
         if random.random() < 0.1:
             columns = [_element("table", _element("tr", "".join(_element("td", column) for column in columns)))]
         return self._maybe_in("div", before + self._maybe_in("div", "".join(columns)) + after)
 
-    def _article(self) -> str:
+    def _article(self, busy: float) -> str:
         random = self._random
         parts = [self._paragraph()]
-        richness, interruptions = random.choice([0, 0.2, 0.5]), random.choice([0, 0, 0.15])
+        richness, interruptions = random.choice([0, 0.2, 0.5]), random.choice([0, busy / 3])
         for _ in range(random.choice([0, 1, 2, 3, 4, 6, 9, 14, 25])):
             if random.random() < interruptions:
-                parts.append(random.choice([self._advert, self._advert, self._sidebar, self._form, self._notice])())
+                parts.append(random.choice([self._advert, self._aside, self._sidebar, self._form, self._notice])())
             parts.append(self._rich_block() if random.random() < richness else self._paragraph())
         body = "".join(parts)
         if random.random() < 0.3:
             body = _element(random.choice(["div", "section", 'div class="entry"']), body)
 
         title = _element(random.choice(["h1", "h1", "h1", "h1", "h2"]), self._phrase(1, 12))
+        title *= random.random() < 0.88
+        if random.random() < 0.15:
+            return title + body
         if random.random() < 0.25:
-            title = _element("header", title + self._some([self._trimmings], 0.5))
-        inside = title * (random.random() < 0.9) + body + self._some([self._trimmings, self._comments], 0.12)
+            title = _element("header", title + self._some([self._trimmings], busy))
+        inside = title + body + self._some([self._trimmings, self._comments, self._footer], busy / 4)
         return _element(random.choice(["article", "article", 'div class="post"']), inside)
 
     def _paragraph(self) -> str:
@@ -100,6 +105,11 @@ class LayoutComposer:
     def _advert(self) -> str:
         return _element('div class="ad"', self._remark() + self._some([lambda: self._links(1, 1, 5)], 0.4))
 
+    def _aside(self) -> str:
+        """Clutter that looks like any other paragraph but for its attributes."""
+        start = self._random.choice(["p hidden", 'p class="ad"', 'p class="notice"', 'p class="comment"'])
+        return _element(start, self._sentence(3, 80))
+
     def _notice(self) -> str:
         button = self._some([lambda: _element("button", self._phrase(1, 2))], 0.5)
         return _element(self._random.choice(['div class="notice"'] * 3 + ["div hidden"]), self._remark() + button)

@@ -38,7 +38,7 @@ _CUE_WORDS = {
     "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle adslot sponsor sponsored promo",
     "notice": "cookie cookies consent gdpr notice alert alertdialog dialog modal popup overlay banner disclaimer",
     "menu": "nav navbar navigation menu menubar topnav breadcrumb breadcrumbs crumbs pagination pager toolbar skip",
-    "sidebar": "sidebar side aside rail widget complementary related recommended popular trending teaser",
+    "sidebar": "sidebar side aside rail widget complementary related recommended popular trending",
     "footer": "footer foot contentinfo colophon copyright legal",
     "form": "form search login signup subscribe newsletter",
     "trimmings": "share sharing social tags byline meta",
@@ -51,6 +51,7 @@ _WORD_CUES = {word: cue for cue, words in _CUE_WORDS.items() for word in words.s
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names that describe a page's state or topic, like "has-sidebar", and not the element itself.
 _MODIFIER = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[-_]\S+")
+_ARTICLE_HEADER = re.compile(r"(?:article|post|entry|story)[-_]+header")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -102,7 +103,7 @@ def parse_blocks(html: str, hides_cue: Callable[[], bool] | None = None) -> list
     """Cut a page of any quality into blocks of rendered text.
 
     As in a browser, a tag or comment that never ends takes the rest of the page with it. One ``<br>`` is a space,
-    and two in a row end a block. For training, ``hides_cue`` may turn any element with a cue into a plain div.
+    and two in a row end a block. For training, ``hides_cue`` may turn any container with a cue into a plain div.
     """
     parser = _BlockParser(hides_cue)
     parser.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")) + "<hr>")
@@ -153,7 +154,7 @@ class _BlockParser(HTMLParser):
         cue = _cue(tag, attrs)
         parent = self._top
         self._top = element = Element(tag, parent, cue, parent.depth + is_block, path=_TAG_BITS.get(tag, 0))
-        if cue and self._hides_cue and cue != "hidden" and self._hides_cue():
+        if cue and self._hides_cue and cue != "hidden" and tag != "p" and self._hides_cue():
             element.cue, element.path = None, element.path & ~_TAG_BITS["article"]
         element.box = element if is_block else parent.box
         self.elements.append(element)
@@ -209,7 +210,8 @@ def _cue(tag: str, attributes: list[tuple[str, str | None]]) -> str | None:
         if name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
             cues.append("hidden")
         elif value and (name in ("class", "role") or (name == "id" and tag not in _TAG_BITS)) and tag not in _INLINE:
-            cues += [_WORD_CUES.get(word.lower()) for word in _NAME_WORD.findall(_MODIFIER.sub("", value))]
+            names = _ARTICLE_HEADER.sub("article", _MODIFIER.sub("", value))
+            cues += [_WORD_CUES.get(word.lower()) for word in _NAME_WORD.findall(names)]
     return min(filter(None, cues), key=CUES.index, default=None) if len(cues) > 1 else cues[0]
 
 

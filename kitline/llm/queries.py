@@ -49,7 +49,7 @@ def source_mix(spark: SparkSession, source: Location) -> DataFrame:
 
 def document_licenses(spark: SparkSession, source: Location) -> DataFrame:
     """List the license statements in each document."""
-    return scan_licenses(read_table(spark, source, "documents").select("doc_id", "text")).drop("text")
+    return scan_licenses(read_table(spark, source, "documents").select("doc_id", "text")).drop("text", "detections")
 
 
 def benchmark_overlap(spark: SparkSession, source: Location) -> DataFrame:

@@ -4,12 +4,12 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from kitline.definitions import sql_definition
+from tests.support import sql_rows
 
 DOCUMENT_FIELDS = "doc_id long, text string, lang string, source string"
 
@@ -71,7 +71,4 @@ def write_corpus(folder: Path, **tables: dict[str, list]) -> Path:
 
 def defined_rows(folder: Path, definition: str) -> list[tuple]:
     """The rows that a SQL definition gives over a source folder."""
-    connection = duckdb.connect()
-    for path in folder.glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-    return connection.execute(sql_definition(definition)).fetchall()
+    return sql_rows(folder, sql_definition(definition))
