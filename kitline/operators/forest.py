@@ -12,8 +12,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitline.functions.numbers import exact_mean
-from kitline.operators.frames import Measured, measure
+from kitline.operators.frames import Measured, materialize, measure
 from kitline.operators.labels import code_column, encode_labels
 from kitline.sources.folder import Location
 from kitline.sources.schemas import require_columns
@@ -29,15 +28,11 @@ HELD_OUT_SHARE = 0.2
 # Stands in for a null number. It lies below every real value, so trees can split the unknown ones off.
 _UNKNOWN = -1e15
 
-# Rows with equal features become at most this many examples. Nearly every bootstrap sample holds one of them.
-_EXAMPLES_PER_FEATURE_SET = 8
-
-# With fewer examples a bootstrap sample may be empty, and its tree would pull every prediction toward zero.
-_MIN_BOOTSTRAP_EXAMPLES = 20
-
-# Every task keeps a histogram per tree node, which only pays off with enough rows to fill it.
+# Every task keeps a histogram per tree node, which only pays off with enough rows to fill it. The layout decides
+# the bootstrap samples, so it follows the number of rows alone and never the cluster.
 _MIN_ROWS_PER_TASK = 1_000
-_MAX_ROWS_PER_TASK = 500_000
+_MAX_ROWS_PER_TASK = 200_000
+_TASKS_FOR_FEW_ROWS = 8
 _HISTOGRAM_MEGABYTES = 24
 
 
@@ -55,7 +50,13 @@ def error_metrics(actual: str, predicted: str) -> list[Column]:
 
 @dataclass(frozen=True)
 class ForestSpec:
-    """What a forest predicts, and from which text (``labels``) and numeric (``numbers``) columns."""
+    """What a forest predicts, and from which text (``labels``) and numeric (``numbers``) columns.
+
+    Attributes:
+        max_depth: The most splits from a tree's root to a leaf, up to 30.
+        max_bins: The most ranges that a feature is cut into. Labels whose codes share a range cannot be told
+            apart; training time grows with it.
+    """
 
     target: str
     labels: Sequence[str]
@@ -69,39 +70,69 @@ class ForestSpec:
         return [*self.labels, *self.numbers]
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """All training rows as feature vectors, stored once for any number of forests with these features and target.
+
+    Attributes:
+        bounds: The smallest and the largest target, or two None if there are no rows.
+    """
+
+    examples: DataFrame
+    dictionary: Measured | None
+    count: int
+    bounds: Sequence[float | None]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, spec: ForestSpec, identity: Sequence[str], dictionary: Measured | None = None
+    ) -> TrainingSet:
+        """Prepare ``rows``, coding labels by ``dictionary``.
+
+        MLlib draws its bootstrap samples partition by partition. Rows are therefore laid out by their
+        ``identity``, and give the same forest however their files are arranged and on any number of cores.
+        """
+        target = F.col(spec.target).cast("double").alias("_target")
+        featured = _with_features(rows, spec, dictionary)
+        examples = materialize(featured.select("_features", target, F.struct(*identity).alias("_identity")))
+        count, *bounds = examples.agg(F.count("*"), F.min("_target"), F.max("_target")).first()
+        tasks = max(min(count // _MIN_ROWS_PER_TASK + 1, _TASKS_FOR_FEW_ROWS), math.ceil(count / _MAX_ROWS_PER_TASK))
+        laid_out = examples.repartition(tasks, "_identity").sortWithinPartitions("_identity").drop("_identity")
+        return cls(materialize(laid_out), dictionary, count, bounds)
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest. One that had no rows to learn from has no ``model`` and predicts null."""
+    """A trained forest. One that had no rows to learn from has no ``model`` and predicts null.
+
+    Attributes:
+        bounds: The range of the training targets, to which predictions are held. With very few rows a tree's
+            bootstrap sample may be empty, and that tree would pull them toward zero.
+    """
 
     spec: ForestSpec
     dictionary: Measured | None
     model: RandomForestRegressionModel | None
+    bounds: Sequence[float | None]
 
     @classmethod
     def train(
         cls, rows: DataFrame, spec: ForestSpec, identity: Sequence[str], dictionary: Measured | None = None
     ) -> Forest:
-        """Train on all ``rows``, coding labels by ``dictionary``.
+        """Train on all ``rows``; see :meth:`TrainingSet.of`."""
+        return cls.fit(TrainingSet.of(rows, spec, identity, dictionary), spec)
 
-        MLlib draws its bootstrap samples partition by partition. Examples are therefore laid out by a hash of
-        their values, and rows of the same ``identity`` give the same forest however their files are arranged.
-        """
-        examples = _with_features(_condense(rows, spec, identity), spec, dictionary)
-        examples = measure(examples.select("_features", spec.target, "_rows", "_place"))
-        count = examples.count
-        if not count:
+    @classmethod
+    def fit(cls, training: TrainingSet, spec: ForestSpec) -> Forest:
+        """Grow each tree on its own bootstrap sample of a training set."""
+        if not training.count:
             logger.warning("There are no rows to learn %s from; all predictions will be null.", spec.target)
-            return cls(spec, dictionary, None)
-
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(count / _MIN_ROWS_PER_TASK)), math.ceil(count / _MAX_ROWS_PER_TASK))
+            return cls(spec, training.dictionary, None, training.bounds)
         regressor = RandomForestRegressor(
             featuresCol="_features",
-            labelCol=spec.target,
+            labelCol="_target",
             predictionCol="_prediction",
-            weightCol="_rows",
             numTrees=TREES,
-            bootstrap=count >= _MIN_BOOTSTRAP_EXAMPLES,
             seed=SEED,
             featureSubsetStrategy="all",
             maxDepth=spec.max_depth,
@@ -109,8 +140,7 @@ class Forest:
             cacheNodeIds=True,
             maxMemoryInMB=_HISTOGRAM_MEGABYTES,
         )
-        laid_out = examples.rows.repartition(tasks, "_place").sortWithinPartitions("_place")
-        return cls(spec, dictionary, regressor.fit(laid_out))
+        return cls(spec, training.dictionary, regressor.fit(training.examples), training.bounds)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction as ``output``, and ``has_unseen_label`` for rows that get none because of one."""
@@ -119,7 +149,9 @@ class Forest:
         if self.model is None:
             scored = featured.withColumn("_prediction", F.lit(None).cast("double"))
         else:
-            scored = self.model.transform(featured)
+            lowest, highest = map(F.lit, self.bounds)
+            held = F.least(F.greatest("_prediction", lowest), highest)
+            scored = self.model.transform(featured).withColumn("_prediction", held)
         unseen = F.lit(False)
         for label in self.spec.labels:
             unseen |= F.isnull(code_column(label))
@@ -143,7 +175,7 @@ class Forest:
             self.model.save(f"{versions.locate(part)}/trees")
         if self.spec.labels:
             self.dictionary.rows.write.parquet(f"{versions.locate(part)}/labels")
-        versions.publish(previous, [part], spec=asdict(self.spec), has_trees=self.model is not None)
+        versions.publish(previous, [part], spec=asdict(self.spec), bounds=self.bounds, has_trees=self.model is not None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: Location) -> Forest:
@@ -153,21 +185,7 @@ class Forest:
         location, spec = versions.locate(manifest["parts"][0]), ForestSpec(**manifest["spec"])
         dictionary = measure(spark.read.parquet(f"{location}/labels")) if spec.labels else None
         model = RandomForestRegressionModel.load(f"{location}/trees") if manifest["has_trees"] else None
-        return cls(spec, dictionary, model)
-
-
-def _condense(rows: DataFrame, spec: ForestSpec, identity: Sequence[str]) -> DataFrame:
-    """Replace rows with equal features by a few examples that hold their mean target and number of ``_rows``.
-
-    No split can part such rows, and the error that a split removes depends only on their count and mean. The
-    cost of training thus follows the number of different feature sets instead of the number of rows.
-    """
-    target = F.col(spec.target).cast("double")
-    # A decimal sum is the same in any order; the bounds take back what its rounding may add.
-    mean = F.greatest(F.min(target), F.least(F.max(target), exact_mean(target.cast("decimal(28,10)"))))
-    share = F.pmod(F.xxhash64(*identity), F.lit(_EXAMPLES_PER_FEATURE_SET)).alias("_share")
-    examples = rows.groupBy(*spec.features, share).agg(mean.alias(spec.target), F.count("*").alias("_rows"))
-    return examples.withColumn("_place", F.xxhash64(F.to_json(F.struct(*spec.features, "_share"))))
+        return cls(spec, dictionary, model, manifest.get("bounds", [None, None]))
 
 
 def _with_features(rows: DataFrame, spec: ForestSpec, dictionary: Measured | None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.functions.numbers import exact_mean
-from kitline.operators.forest import Forest, ForestSpec, error_metrics
+from kitline.operators.forest import Forest, ForestSpec, TrainingSet, error_metrics
 from kitline.operators.frames import materialize, union_all
 from kitline.operators.labels import label_dictionary
 from kitline.plans.jobs import PAIR_KEY
@@ -30,15 +30,17 @@ def demand_model_train(
     cutoff: date = CUTOFF,
     open_until: date = OPEN_UNTIL,
     max_depth: int = DEMAND_FOREST.max_depth,
+    max_bins: int = DEMAND_FOREST.max_bins,
 ) -> DataFrame:
     """Train on the jobs created before ``cutoff``, saving the forest and its errors in the ``model`` folder.
 
-    Returns every old row; those held out from training carry their prediction.
+    Returns every old row; those held out from training carry their prediction. ``max_depth`` and ``max_bins``
+    are those of :class:`ForestSpec`.
     """
     rows = _old_rows(Tables(spark, source), cutoff, open_until)
     return train_and_evaluate(
         rows,
-        replace(DEMAND_FOREST, max_depth=max_depth),
+        replace(DEMAND_FOREST, max_depth=max_depth, max_bins=max_bins),
         PAIR_KEY,
         model or scratch_folder(spark, "demand_model"),
         label_dictionary(rows, LABELS),
@@ -76,6 +78,7 @@ def demand_model_tuning(
     validation_years: Sequence[int] = (2016, 2017),
     cutoff: date = CUTOFF,
     open_until: date = OPEN_UNTIL,
+    max_bins: int = DEMAND_FOREST.max_bins,
 ) -> DataFrame:
     """Compare tree depths by training on the years before each validation year, and mark the best depth.
 
@@ -85,17 +88,23 @@ def demand_model_tuning(
     rows = _old_rows(Tables(spark, source), cutoff, open_until)
     dictionary = label_dictionary(rows, LABELS)
 
+    def prepare(year: int) -> tuple[TrainingSet, float | None]:
+        earlier = rows.where(F.col("created_year") < year)
+        mean = earlier.agg(exact_mean("quantity")).first()[0]
+        return TrainingSet.of(earlier, DEMAND_FOREST, PAIR_KEY, dictionary), mean
+
+    prepared = dict(zip(validation_years, map_concurrently(spark, prepare, validation_years)))
+
     def validate(trial: tuple[int, int]) -> DataFrame:
         depth, year = trial
-        training = rows.where(F.col("created_year") < year)
-        forest = Forest.train(training, replace(DEMAND_FOREST, max_depth=depth), PAIR_KEY, dictionary)
-        train_rows, mean = training.agg(F.count("*"), exact_mean("quantity")).first()
+        training, mean = prepared[year]
+        forest = Forest.fit(training, replace(DEMAND_FOREST, max_depth=depth, max_bins=max_bins))
         return (
             forest.predict(rows.where(F.col("created_year") == year), "predicted")
             .agg(
                 F.lit(depth).alias("max_depth"),
                 F.lit(year).alias("validation_year"),
-                F.lit(train_rows).cast("long").alias("train_rows"),
+                F.lit(training.count).cast("long").alias("train_rows"),
                 F.count("*").alias("validation_rows"),
                 F.avg(F.abs(F.col("quantity") - F.lit(mean).cast("double"))).alias("baseline_mae"),
                 *error_metrics("quantity", "predicted"),

@@ -20,9 +20,8 @@ class ModelMismatchError(ValueError):
 
 
 def with_holdout(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Mark a fifth of the rows as ``held_out``; none if there are so few that this would leave nothing to train on."""
-    can_spare_rows = not rows.where(~is_held_out(identity)).isEmpty()
-    return rows.withColumn("held_out", is_held_out(identity) & can_spare_rows)
+    """Mark a fifth of the rows as ``held_out``."""
+    return rows.withColumn("held_out", is_held_out(identity))
 
 
 def train_and_evaluate(
