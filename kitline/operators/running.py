@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from kitline.functions.numbers import ColumnOrName, or_zero
 from kitline.operators.frames import materialize, measure
@@ -74,12 +75,19 @@ def _in_blocks(
     carried = summaries.withColumns(over_blocks).select(*block_key, F.struct(*over_blocks).alias("_carried"))
 
     own = _aggregates(_preceding(block_key, order), sums, lasts)
-    combined = {name: own[name] + F.col("_carried")[name] for name in sums}
+    combined = {name: _add(own[name], F.col("_carried")[name], summaries.schema[name].dataType) for name in sums}
     combined |= {name: F.coalesce(own[name], F.col("_carried")[name]) for name in lasts}
     joined = lookup(blocks, measure(carried).for_join(), block_key)
     return joined.withColumns(combined).drop("_block", "_carried")
 
 
+def _add(first: Column, second: Column, sum_type: DataType) -> Column:
+    """Add two parts of a sum. Decimals leave a digit free for the carry, or Spark would round off their last place."""
+    is_decimal = isinstance(sum_type, DecimalType)
+    term_type = DecimalType(sum_type.precision - 1, sum_type.scale) if is_decimal else sum_type
+    return first.cast(term_type) + second.cast(term_type)
+
+
 def _aggregates(window: WindowSpec, sums: Expressions, lasts: Expressions) -> dict[str, Column]:
     totals = {name: or_zero(F.sum(value).over(window)) for name, value in sums.items()}
     return totals | {name: F.last(value, ignorenulls=True).over(window) for name, value in lasts.items()}
