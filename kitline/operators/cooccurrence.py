@@ -27,11 +27,14 @@ def top_partners(rows: DataFrame, basket: Sequence[str], item: str, count: int,
     large = measure(contents.groupBy(*basket).count().where(F.col("count") > small_basket).select(*basket, tier))
     tiered = lookup(contents, large.for_join(), basket)
 
-    pairs = _count_small_baskets(tiered.where(F.isnull("tier")), basket)
-    for number in large.rows.agg(F.sort_array(F.collect_set("tier"))).first()[0]:
-        pairs = _add_tier(pairs, tiered.where(F.col("tier") >= number), basket, number, count)
     totals = contents.groupBy("item").agg(F.count("*").alias("baskets"))
-    return _first(pairs, "item", [F.desc("shared"), "partner"], count).join(totals, "item")
+    pairs = _count_small_baskets(tiered.where(F.isnull("tier")), basket)
+    if large.count:
+        pairs = materialize(pairs)
+        bounds = materialize(_with_bars(totals, pairs, tiered.where(F.isnotnull("tier")), basket, count))
+        for number in large.rows.agg(F.sort_array(F.collect_set("tier"))).first()[0]:
+            pairs = _add_tier(pairs, tiered.where(F.col("tier") >= number), bounds, basket, number, count)
+    return _first(pairs, ["item"], [F.desc("shared"), "partner"], count).join(totals, "item")
 
 
 def _count_small_baskets(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
@@ -49,28 +52,50 @@ def _count_small_baskets(contents: DataFrame, basket: Sequence[str]) -> DataFram
     )
 
 
-def _add_tier(pairs: DataFrame, contents: DataFrame, basket: Sequence[str], tier: int, count: int) -> DataFrame:
+def _with_bars(totals: DataFrame, pairs: DataFrame, large: DataFrame, basket: Sequence[str], count: int) -> DataFrame:
+    """Add each item's ``bar``: a number of shared baskets that ``count`` of its partners are known to reach.
+
+    What is known are the small baskets' ``pairs``, and each item's meetings with the few commonest items of each
+    ``large`` basket. A partner that lies in fewer baskets than the bar cannot rank.
+    """
+    commonest = _first(lookup(large, totals, ["item"]), basket, [F.desc("baskets"), "item"], count + 1)
+    met = lookup(large, commonest.select(*basket, F.col("item").alias("partner")), basket).where("item != partner")
+    known = pairs.union(met.select("item", "partner", F.lit(1))).groupBy("item", "partner")
+    best = _first(known.agg(F.sum("shared").alias("bar")), ["item"], [F.desc("bar")], count)
+    return totals.join(best.where(F.col("rank") == count).select("item", "bar"), "item", "left").fillna({"bar": 0})
+
+
+def _add_tier(
+    pairs: DataFrame, contents: DataFrame, bounds: DataFrame, basket: Sequence[str], tier: int, count: int
+) -> DataFrame:
     """Add one tier's baskets to the counts in ``pairs``, and add every other pair that could be among the best.
 
     Items that lie in the same baskets, of this tier and all larger ones, form a class, and shared baskets are
     counted between classes: a basket that holds every item is one class, not a square of pairs. Partners first
     met in this tier tie within their class to the end, so only its first few names can win. One more than
-    ``count`` is kept because an item is not its own partner.
+    ``count`` is kept because an item is not its own partner. Two classes are counted once, and only if an item
+    of one could pass the bar of an item of the other.
     """
     # A 128-bit digest stands for the set of baskets, which for a common item is too long to list.
     digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), *basket)).alias(half) for half in ("low", "high")])
     classes = materialize(contents.groupBy("item").agg(digest.alias("item_class")))
     partner_classes = classes.toDF("partner", "partner_class")
 
+    limits = classes.join(bounds, "item").groupBy("item_class").agg(F.max("baskets"), F.min("bar"))
     present = lookup(contents.where(F.col("tier") == tier), classes, ["item"]).select(*basket, "item_class").distinct()
-    meetings = lookup(present, present.withColumnRenamed("item_class", "partner_class"), basket, "inner")
-    between = materialize(meetings.groupBy("item_class", "partner_class").agg(F.count("*").alias("in_tier")))
+    present = lookup(present, limits, ["item_class"]).toDF(*basket, "item_class", "baskets", "bar")
+    others = present.toDF(*basket, "partner_class", "partner_baskets", "partner_bar")
+    meetings = lookup(present, others, basket, "inner").where("item_class <= partner_class")
+    promising = meetings.where("partner_baskets >= bar OR baskets >= partner_bar")
+    counted = materialize(promising.groupBy("item_class", "partner_class").agg(F.count("*").alias("in_tier")))
+    mirrored = counted.where("item_class != partner_class").select("partner_class", "item_class", "in_tier")
+    between = counted.union(mirrored)
 
     classified = lookup(lookup(pairs, classes, ["item"]), partner_classes, ["partner"])
     known = lookup(classified, between, ["item_class", "partner_class"])
     completed = known.select("item", "partner", (F.col("shared") + or_zero("in_tier")).alias("shared"))
 
-    first_names = _first(partner_classes, "partner_class", ["partner"], count + 1)
+    first_names = _first(partner_classes, ["partner_class"], ["partner"], count + 1)
     offers = lookup(between, first_names, ["partner_class"], "inner")
     candidates = lookup(classes, offers, ["item_class"], "inner").where("item != partner")
 
@@ -78,7 +103,7 @@ def _add_tier(pairs: DataFrame, contents: DataFrame, basket: Sequence[str], tier
     return both.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
 
 
-def _first(rows: DataFrame, group: str, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+def _first(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Keep and ``rank`` each group's first rows. Spark applies the limit before the shuffle as well as after."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)

@@ -12,8 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitline.operators.frames import Measured, materialize, measure, union_all
-from kitline.operators.joins import lookup
+from kitline.operators.frames import Measured, materialize, measure, measure_pass, union_all
+from kitline.operators.joins import lookup, matching
+from kitline.session import broadcast_limit
 
 NODE = ["scope", "node"]
 LINK = ["scope", "parent", "child"]
@@ -98,15 +99,21 @@ def parent_levels(links: DataFrame) -> DataFrame:
 def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     """For each node that leads to a target, the fewest ``hops`` to one and the smallest ``target`` that near.
 
-    Targets are 0 hops from themselves. The graph may have cycles.
+    Targets are 0 hops from themselves. The graph may have cycles. Once the nodes reached are too many to broadcast,
+    each hop picks out the few that it meets again, so they are never all shuffled.
     """
     nearest = [(F.min("hops") + 1).alias("hops"), F.min("target").alias("target")]
     frontier = measure(targets.selectExpr(*NODE, "0 AS hops", "node AS target"))
-    reached = frontier.rows
+    reached, reached_size = frontier.rows, frontier.size
     while frontier.count:
         candidates = step_up(frontier.for_join(), links).groupBy(NODE).agg(*nearest)
-        frontier = measure(candidates.join(reached, NODE, "left_anti"))
-        reached = reached.unionByName(frontier.rows)
+        if reached_size <= broadcast_limit(links.sparkSession):
+            known = F.broadcast(reached)
+        else:
+            stored = measure(candidates)
+            candidates, known = stored.rows, stored.for_join(matching(reached, stored, NODE))
+        frontier = measure(candidates.join(known, NODE, "left_anti"))
+        reached, reached_size = reached.unionByName(frontier.rows), reached_size + frontier.size
     return reached
 
 
@@ -148,9 +155,7 @@ def _components(links: Measured) -> DataFrame:
             ["scope", "child", "ancestor", "descendant"],
             "left_semi",
         )
-        # Spark sizes a join as the product of its sides, and checkpoints keep that guess. Taking the links from a
-        # semi join stops its number of digits from multiplying with every search until planning stalls.
-        links = measure(links.rows.join(links.for_join(alike), LINK, "left_semi"))
+        links = measure_pass(alike.select(LINK))
     return union_all(found)
 
 
@@ -171,20 +176,32 @@ def _trim(links: Measured) -> Measured:
 
 
 def _smallest_relatives(links: Measured) -> Measured:
-    """Label each node with its smallest ``ancestor`` and smallest ``descendant``, counting itself as both."""
+    """Label each node with its smallest ``ancestor`` and smallest ``descendant``, counting itself as both.
+
+    Only labels that have just changed travel along the links. A node also takes over its ancestor's ancestor and
+    its descendant's descendant, so the reach of a label doubles with each pass.
+    """
     smallest = [F.min(name).alias(name) for name in ("ancestor", "descendant", "before")]
     has_changed = F.expr("before IS DISTINCT FROM struct(ancestor, descendant)")
     neighbours = links.rows.selectExpr(
         "scope", "stack(2, parent, child, true, child, parent, false) AS (node, neighbour, is_below)"
     )
-    current = nodes(links.rows).selectExpr(*NODE, "node AS ancestor", "node AS descendant")
-    join_side = links.for_join(current)
-    while True:
-        offers = lookup(neighbours, join_side, NODE, "inner").selectExpr(
+    news = current = nodes(links.rows).selectExpr(*NODE, "node AS ancestor", "node AS descendant")
+    labels = links
+
+    def offers(routes: DataFrame, senders: DataFrame) -> DataFrame:
+        return lookup(routes, labels.for_join(senders), NODE, "inner").selectExpr(
             "scope", "neighbour", "if(is_below, ancestor, NULL)", "if(is_below, NULL, descendant)", "NULL"
         )
+
+    while True:
+        relatives = current.selectExpr(
+            "scope", "stack(2, ancestor, node, true, descendant, node, false) AS (relative, neighbour, is_below)"
+        )
+        jumps = offers(relatives.where("relative != neighbour").withColumnRenamed("relative", "node"), current)
         own = current.selectExpr(*NODE, "ancestor", "descendant", "struct(ancestor, descendant) AS before")
-        labels = measure(own.union(offers).groupBy(NODE).agg(*smallest), has_changed)
+        offered = own.union(offers(neighbours, news)).union(jumps)
+        labels = measure_pass(offered.groupBy(NODE).agg(*smallest), has_changed)
         if not labels.count:
             return labels
-        current, join_side = labels.rows, labels.for_join()
+        current, news = labels.rows, labels.rows.where(has_changed)

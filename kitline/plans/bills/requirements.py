@@ -1,11 +1,9 @@
 """Net requirements over all bill levels: shortages of made parts become demand for their components."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitline.functions.numbers import sum_or_zero
+from kitline.functions.numbers import or_zero, sum_or_zero
 from kitline.operators import graph
 from kitline.operators.frames import materialize, measure, union_all
 from kitline.plans.bills.structure import as_nodes, as_parts, bill_links
@@ -22,45 +20,47 @@ def multi_level_net_requirements(spark: SparkSession, source: Source) -> DataFra
     """Work out everything to make or buy for the open jobs, using up leftover supply at every level.
 
     A part's net quantity is its own shortage, plus whatever its parents' net quantities need of it beyond its
-    spare supply. Each pass recomputes the assemblies from their parents and so settles one more level.
+    spare supply. Levels are netted from the top down, so each assembly passes its needs on once.
     """
     tables = Tables(spark, source)
     links = graph.without_loops(bill_links(tables))
-    made = graph.parents(links)
+    made = materialize(graph.parent_levels(links))
     positions = materialize(
         as_nodes(net_positions(tables)).select(
             *graph.NODE,
             F.col("short_qty").cast("double").alias("direct_qty"),
+            F.lit(0.0).alias("dependent_qty"),
             F.col("spare_qty").cast("double"),
-            F.when(F.col("short_qty") > 0, 0).alias("depth"),
+            (F.col("short_qty") > 0).alias("is_needed"),
         )
     )
 
-    sub_assemblies = graph.inner_links(links)
-    made_positions = materialize(positions.join(made, graph.NODE, "left_semi"))
-    assemblies = made_positions.where("depth = 0").withColumn("net_qty", F.col("direct_qty"))
-    for depth in count(1):
-        netted = measure(_net(made_positions, assemblies, sub_assemblies), count_where=F.col("depth") == depth)
-        assemblies = netted.for_join()
-        if not netted.count:
-            break
+    # The links into sub-assemblies, like the needs that they pass on, carry the level of the sub-assembly.
+    into_assemblies = materialize(graph.join_at(links, "child", made))
+    needs, assemblies = [materialize(positions.join(made, graph.NODE))], []
+    for level in range(made.agg(or_zero(F.max("level"))).first()[0] + 1):
+        if assemblies:
+            needs.append(materialize(_needs_of(assemblies[-1].for_join(), into_assemblies, "level")))
+        assemblies.append(measure(_net(union_all(needs).where(F.col("level") == level))))
 
-    parts = _net(positions, assemblies, links).join(made.withColumn("action", F.lit("make")), graph.NODE, "left")
-    return as_parts(parts.select(*graph.NODE, *_QUANTITIES, "net_qty", "action").fillna({"action": "buy"}))
+    parts = _net(union_all([positions, _needs_of(union_all(netted.rows for netted in assemblies), links)]))
+    action = F.when(F.isnull("level"), "buy").otherwise("make").alias("action")
+    return as_parts(parts.join(made, graph.NODE, "left").select(*graph.NODE, *_QUANTITIES, "net_qty", action))
 
 
-def _net(positions: DataFrame, assemblies: DataFrame, links: DataFrame) -> DataFrame:
-    """Net each part that is short or needed by ``assemblies``; ``depth`` is its longest way from a shortage."""
-    needs = graph.step_down(assemblies.select(*graph.NODE, "net_qty", "depth"), links).select(
-        *graph.NODE,
-        (F.col("net_qty") * F.col("weight")).alias("dependent_qty"),
-        (F.col("depth") + 1).alias("depth"),
-    )
+def _needs_of(assemblies: DataFrame, links: DataFrame, *link_columns: str) -> DataFrame:
+    """What the net quantities of ``assemblies`` need of each of their components."""
+    components = graph.step_down(assemblies.select(*graph.NODE, "net_qty"), links)
+    dependent_qty = (F.col("net_qty") * F.col("weight")).alias("dependent_qty")
+    return components.select(*graph.NODE, dependent_qty, F.lit(True).alias("is_needed"), *link_columns)
+
+
+def _net(needs: DataFrame) -> DataFrame:
+    """Net each part that is short, or that lies below a part that is."""
     return (
-        union_all([positions, needs])
-        .groupBy(graph.NODE)
-        .agg(*[sum_or_zero(name).alias(name) for name in _QUANTITIES], F.max("depth").alias("depth"))
-        .where(F.isnotnull("depth"))
+        needs.groupBy(graph.NODE)
+        .agg(*[sum_or_zero(name).alias(name) for name in _QUANTITIES], F.bool_or("is_needed").alias("is_needed"))
+        .where("is_needed")
         .withColumn("net_qty", F.col("direct_qty") + _beyond_spare())
     )
 

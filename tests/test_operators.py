@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kitline.operators import graph
 from kitline.operators.allocation import Allocation
 from kitline.operators.cooccurrence import top_partners
-from kitline.operators.frames import measure
+from kitline.operators.frames import measure, measure_pass
 from kitline.operators.joins import lookup
 from kitline.operators.quantiles import exact_quantiles
 from kitline.operators.running import with_position, with_preceding
@@ -119,6 +119,26 @@ def test_top_partners_do_not_depend_on_which_baskets_count_as_large(spark, small
     assert rows_of(result, "item", "rank", "partner", "shared") == expected
 
 
+def test_pruning_many_large_different_baskets_loses_no_partner(spark):
+    dice = random.Random(5)
+    baskets = [{int(dice.paretovariate(0.4)) for _ in range(dice.choice([20, 200]))} for _ in range(25)]
+    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    partners = defaultdict(list)
+    for (item, partner), count in sorted(shared.items(), key=lambda entry: (-entry[1], entry[0])):
+        partners[item].append((item, partner, count))
+
+    rows = spark.createDataFrame([(job, item) for job, basket in enumerate(baskets) for item in basket], ["job", "id"])
+    result = rows_of(top_partners(rows, ["job"], "id", 3, small_basket=12), "item", "partner", "shared")
+    assert result == sorted(row for ranked in partners.values() for row in ranked[:3])
+
+
+def test_a_long_chain_is_searched_for_loops_in_few_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(graph, "measure_pass", lambda *arguments: passes.append(1) or measure_pass(*arguments))
+    assert graph.loops(links_of(spark, [(node, node + 1) for node in range(200)])).isEmpty()
+    assert len(passes) < 12
+
+
 def test_a_basket_with_very_many_items_is_not_paired_up(spark):
     # One basket holds everything; sixty more are the first rows and columns of a 300 by 300 grid.
     rows = spark.range(90_000).selectExpr("id", "explode(array(-1, id div 300, 300 + id % 300)) AS job")
@@ -144,7 +164,9 @@ def test_path_totals_do_not_enumerate_paths(spark):
     assert rows_of(deepest, "total", "min_depth", "max_depth") == [(4.0**19 * 2**20, 20, 20)]
 
 
-def test_nearest_target_is_found_through_cycles(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_nearest_target_is_found_through_cycles(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     links = links_of(spark, [(1, 9), (1, 8), (2, 1), (1, 2), (3, 2), (3, 9), (9, 8), (4, 5), (5, 4)])
     targets = spark.createDataFrame([("C1", 8), ("C1", 9)], "scope string, node int")
     reached = rows_of(graph.nearest_targets(links, targets), "node", "hops", "target")
