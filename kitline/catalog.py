@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from kitline.plans.bills import material_plan, requirements, structure
 from kitline.plans.demand import backlog, components, monthly, shortage, trends
 from kitline.plans.erp import audit, changes, refresh, snapshot, spellings
-from kitline.plans.forecast import budget, checks, publishing, weekly, weekly_series
+from kitline.plans.forecast import budget, checks, publishing, schedule, weekly, weekly_series
 from kitline.plans.forecast import monthly as monthly_forecast
-from kitline.plans.models import completion_model, demand_features, demand_model, duration_model
-from kitline.plans.quality import durations, floor, ingest, runs
-from kitline.plans.supply import netting, prices, purchasing, stock, suppliers
+from kitline.plans.models import completion_model, demand_features, demand_model, drift, duration_model
+from kitline.plans.quality import durations, exports, floor, ingest, runs
+from kitline.plans.supply import netting, ordering, parameters, prices, purchasing, stock, suppliers
 from kitline.streaming import quality as quality_streams
 from kitline.streaming import supply as supply_streams
 
@@ -34,11 +34,11 @@ def _jobs_of(*modules: ModuleType) -> dict[str, Job]:
 
 JOBS_BY_SUBJECT = {
     "Demand": _jobs_of(shortage, monthly, trends, components, backlog),
-    "Supply": _jobs_of(netting, purchasing, stock, suppliers, prices),
+    "Supply": _jobs_of(netting, purchasing, parameters, ordering, stock, suppliers, prices),
     "Bills of materials": _jobs_of(structure, requirements, material_plan),
-    "Forecasts": _jobs_of(weekly_series, weekly, publishing, checks, monthly_forecast, budget),
-    "Models": _jobs_of(demand_features, demand_model, duration_model, completion_model),
-    "Test floor": _jobs_of(ingest, runs, durations, floor),
+    "Forecasts": _jobs_of(weekly_series, weekly, publishing, checks, monthly_forecast, budget, schedule),
+    "Models": _jobs_of(demand_features, demand_model, drift, duration_model, completion_model),
+    "Test floor": _jobs_of(ingest, runs, durations, floor, exports),
     "Planning data": _jobs_of(snapshot, audit, spellings, changes, refresh),
     "Streams": _jobs_of(quality_streams, supply_streams),
 }

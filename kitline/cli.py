@@ -1,4 +1,8 @@
-"""Run a job from the command line: ``python -m kitline JOB SOURCE [options]``."""
+"""Run a job from the command line: ``python -m kitline JOB SOURCE [options]``.
+
+Where a job can use a database, write ``db:FILE`` for a source and ``db:FILE#TABLE`` for a target. FILE holds the
+connection settings as JSON, so that they appear neither in the command nor in any log.
+"""
 
 import argparse
 import inspect
@@ -8,10 +12,13 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from kitline.catalog import JOBS
 from kitline.session import build_session
 from kitline.sources.csv_files import publish_csv
-from kitline.sources.stored import StoredTable
+from kitline.sources.database import Database, DatabaseTable
+from kitline.sources.stored import Target, as_target
 
 _CONVERTERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, float: float}
 
@@ -19,15 +26,17 @@ _CONVERTERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show its first rows or publish all of them."""
     options = vars(build_parser().parse_args(arguments))
-    job, csv_folder, table_folder = JOBS[options.pop("job")], options.pop("to_csv"), options.pop("to_table")
-    spark = build_session()
+    job, csv_folder, table = JOBS[options.pop("job")], options.pop("to_csv"), options.pop("to_table")
+    spark, parameters = build_session(), inspect.signature(job).parameters
+    table = _connected(spark, table, Target)
+    options = {name: _connected(spark, value, parameters[name].annotation) for name, value in options.items()}
     result = job(spark, **options)
     if result is None:
         return
     if csv_folder:
         publish_csv(result, csv_folder)
-    elif table_folder:
-        StoredTable(spark, table_folder).replace(result)
+    elif table:
+        as_target(spark, table).replace(result)
     else:
         result.show(truncate=False)
 
@@ -47,10 +56,21 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, default=default, **_conversion(parameter.annotation))
         destination = command.add_mutually_exclusive_group()
         destination.add_argument("--to-csv", metavar="FOLDER", help="publish the result as CSV")
-        destination.add_argument("--to-table", metavar="FOLDER", help="publish the result as a Parquet table")
+        destination.add_argument("--to-table", metavar="TARGET", help="publish the result to a folder or database")
     return parser
 
 
+def _connected(spark: SparkSession, value: Any, annotation: Any) -> Any:
+    """Turn ``db:FILE`` or ``db:FILE#TABLE`` into the database or table, for a parameter of this type."""
+    if not (isinstance(value, str) and value.startswith("db:")):
+        return value
+    settings, _, table = value.removeprefix("db:").partition("#")
+    if (Target if table else Database) not in (annotation, *typing.get_args(annotation)):
+        raise SystemExit(f"{value} does not fit here; see the job's --help for what it reads and writes.")
+    database = Database.from_file(settings)
+    return DatabaseTable(spark, database, table) if table else database
+
+
 def _conversion(annotation: Any) -> dict[str, Any]:
     """How argparse is to read a parameter of this type. Paths and everything else stay text."""
     if annotation is bool:

@@ -33,11 +33,14 @@ def split_csv_line(line: ColumnOrName) -> Column:
 
     Unlike ``from_csv`` this needs no schema, so it works when every file has a header of its own.
     """
-    terminated = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),"))
-    return F.when(~as_column(line).contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{_CSV_FIELD}),)*+\z"), F.transform(fields, _unquote)
-    )
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
+    unquoted = F.when(~has_open_quote(line), F.transform(fields, _unquote))
+    return F.when(as_column(line).contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
+def has_open_quote(line: ColumnOrName) -> Column:
+    """Whether a line of CSV ends inside a quoted field."""
+    return as_column(line).contains('"') & ~F.concat(line, F.lit(",")).rlike(rf"\A(?:(?:{_CSV_FIELD}),)*+\z")
 
 
 def _unquote(field: Column) -> Column:

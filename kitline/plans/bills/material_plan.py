@@ -20,7 +20,7 @@ from kitline.operators import graph
 from kitline.operators.frames import materialize, union_all
 from kitline.plans import jobs
 from kitline.plans.bills.structure import as_nodes, as_parts, bill_links
-from kitline.plans.forecast.monthly import HORIZON_MONTHS, MIN_MONTHS, fit_monthly
+from kitline.plans.forecast.monthly import HORIZON_MONTHS, MIN_MONTHS, fit_monthly, with_every_month
 from kitline.plans.supply.sources import stock_on_hand
 from kitline.plans.supply.stock import dated_flows
 from kitline.plans.supply.suppliers import best_suppliers
@@ -74,7 +74,7 @@ def time_phased_material_plan(
 def production_lead_days(tables: Tables) -> DataFrame:
     """Each made part's ``mean_lead_days`` from creation to completion of its finished jobs."""
     days = F.datediff("job_completion_date", "create_date")
-    finished = jobs.producing_jobs(tables.job_head).where(days >= 0)
+    finished = jobs.producing_jobs(tables.manufacturing_jobs).where(days >= 0)
     return finished.groupBy(PART_KEY).agg(exact_mean(days).alias("mean_lead_days"))
 
 
@@ -86,18 +86,15 @@ def end_product_forecast(tables: Tables, end_products: DataFrame, as_of: date, h
     """
     this_month = as_of.replace(day=1)
     history = (
-        jobs.producing_jobs(tables.job_head)
+        jobs.producing_jobs(tables.manufacturing_jobs)
         .where(F.col("req_due_date") < this_month)
         .groupBy(*PART_KEY, month_start("req_due_date").alias("month"))
         .agg(F.sum("prod_qty").cast("double").alias("quantity"))
         .join(end_products, PART_KEY, "left_semi")
         .groupBy(PART_KEY)
-        .agg(
-            F.sequence(F.min("month"), F.add_months(F.lit(this_month), -1), F.expr("INTERVAL 1 MONTH")).alias("dates"),
-            F.map_from_entries(F.collect_list(F.struct("month", "quantity"))).alias("by_month"),
-        )
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "quantity"))).alias("by_month"))
+        .transform(with_every_month, as_of)
         .where(F.size("dates") >= MIN_MONTHS)
-        .withColumn("values", F.transform("dates", lambda month: or_zero(F.try_element_at("by_month", month))))
     )
     months = fit_monthly(history, month_ends_from(F.lit(as_of), horizon_months)).select(*PART_KEY, F.inline("forecast"))
     quantity = F.round(F.col("trend") + F.col("seasonal")).alias("quantity")

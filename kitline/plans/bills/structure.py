@@ -19,7 +19,7 @@ from kitline.sources.tables import Source, Tables
 def current_bill_of_materials(spark: SparkSession, source: Source) -> DataFrame:
     """Derive each made part's single-level bill from its latest job that has usable lines."""
     tables = Tables(spark, source)
-    dated_jobs = jobs.producing_jobs(tables.job_head).where(F.isnotnull("create_date"))
+    dated_jobs = jobs.producing_jobs(tables.manufacturing_jobs).where(F.isnotnull("create_date"))
 
     def usable_lines(of_jobs: DataFrame) -> DataFrame:
         return jobs.job_lines(of_jobs, tables.job_mtl).where("required_qty > 0 AND mtl_part_num != part_num")

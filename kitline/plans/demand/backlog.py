@@ -15,7 +15,7 @@ def job_on_time_completion(spark: SparkSession, source: Source, as_of: date | No
     """Count per month how many jobs due before ``as_of`` (by default today) were on time, late or unfinished."""
     days_late = F.datediff("job_completion_date", "req_due_date")
     return (
-        jobs.manufacturing_jobs(Tables(spark, source).job_head)
+        Tables(spark, source).manufacturing_jobs
         .where(F.col("req_due_date") < (as_of or date.today()))
         .groupBy("company", month_start("req_due_date").alias("due_month"))
         .agg(
@@ -48,7 +48,7 @@ def open_job_backlog(spark: SparkSession, source: Source, as_of: date | None = N
         _change(overdue_until, overdue=-1),
     )
     daily = (
-        jobs.producing_jobs(Tables(spark, source).job_head)
+        jobs.producing_jobs(Tables(spark, source).manufacturing_jobs)
         .where(start <= last_day)
         .select("company", "prod_qty", F.inline(changes))
         .where(F.col("day") <= last_day)

@@ -56,14 +56,14 @@ def monthly_demand(tables: Tables) -> DataFrame:
 def monthly_demand_and_cost(spark: SparkSession, source: Source, within_company: bool = False) -> DataFrame:
     """Total demand and average unit cost per component and month, newest month first."""
     tables = Tables(spark, source)
-    totals = month_totals(jobs.product_pairs(tables.job_head, tables.job_mtl, within_company))
+    totals = month_totals(jobs.product_pairs(tables.manufacturing_jobs, tables.job_mtl, within_company))
     return demand_and_cost(totals).orderBy("product_id", F.desc("demand_year"), F.desc("demand_month"))
 
 
 def monthly_demand_by_company(spark: SparkSession, source: Source) -> DataFrame:
     """Total monthly demand with companies kept apart and the spellings of a part number merged."""
     tables = Tables(spark, source)
-    dated_jobs = jobs.producing_jobs(tables.job_head).where(F.isnotnull("create_date"))
+    dated_jobs = jobs.producing_jobs(tables.manufacturing_jobs).where(F.isnotnull("create_date"))
     return decimals_as_doubles(
         jobs.job_lines(dated_jobs, tables.job_mtl)
         .withColumn("product_id", fold_part_number("mtl_part_num"))
@@ -85,7 +85,7 @@ def average_lead_time(spark: SparkSession, source: Source, as_of: date | None =
     tables = Tables(spark, source)
     end = F.coalesce("job_completion_date", F.lit(as_of or date.today()))
     return (
-        with_demand_month(jobs.product_pairs(tables.job_head, tables.job_mtl))
+        with_demand_month(jobs.product_pairs(tables.manufacturing_jobs, tables.job_mtl))
         .withColumn("lead_time", F.datediff(end, "create_date"))
         .groupBy("product_id", "job_status", "demand_year", "demand_month")
         .agg(

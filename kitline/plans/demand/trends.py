@@ -24,7 +24,7 @@ MIN_PATTERN_MONTHS = 10
 def moving_demand_by_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Smooth each made part's remaining quantity over its last 7 and 30 due dates, however far apart."""
     daily = (
-        jobs.unfinished_jobs(Tables(spark, source).job_head)
+        jobs.unfinished_jobs(Tables(spark, source).manufacturing_jobs)
         .groupBy("part_num", "req_due_date")
         .agg(F.sum(jobs.remaining_qty()).alias("remaining_qty"))
     )
@@ -41,7 +41,7 @@ def moving_demand_by_days(spark: SparkSession, source: Source) -> DataFrame:
     """Give each component, at each need date, its outstanding demand over the last 7 and 30 calendar days."""
     tables = Tables(spark, source)
     daily = (
-        jobs.outstanding_lines(jobs.unfinished_jobs(tables.job_head), tables.job_mtl)
+        jobs.outstanding_lines(jobs.unfinished_jobs(tables.manufacturing_jobs), tables.job_mtl)
         .where("mtl_part_num IS NOT NULL AND need_date IS NOT NULL")
         .groupBy("mtl_part_num", "need_date")
         .agg(F.sum("outstanding_qty").alias("outstanding_qty"))
@@ -60,7 +60,7 @@ def demand_span_days(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     first, last = F.min("req_due_date"), F.max("req_due_date")
     return (
-        jobs.outstanding_lines(jobs.unfinished_jobs(tables.job_head), tables.job_mtl)
+        jobs.outstanding_lines(jobs.unfinished_jobs(tables.manufacturing_jobs), tables.job_mtl)
         .groupBy(SERIES_KEY)
         .agg(
             first.alias("first_due_date"),

@@ -47,7 +47,8 @@ class JobTable:
         """Fill the table from a snapshot, unless it exists already."""
         if not self._table.exists():
             never_changed = F.lit(None).cast("long").alias("change_id")
-            self._table.replace(job_head.select(*JOB_KEY, never_changed, F.struct(*JOB_ATTRIBUTES).alias("job")))
+            rows = job_head.select(*JOB_KEY, never_changed, F.struct(*JOB_ATTRIBUTES).alias("job"))
+            self._table.replace(rows, key=JOB_KEY)
 
     def read(self) -> DataFrame:
         """The surviving jobs, each with the ``last_change_id`` that decided it."""

@@ -1,18 +1,19 @@
 """Stored tables that are kept current from job changes instead of being rebuilt.
 
-A batch is numbered by the arrival time at which it ends. A run therefore takes up the feed where the last
-finished batch left it, whether it follows a crash or just finds that more changes have arrived.
+Changes pass through an inbox beside the tables, which numbers the batches. A run first finishes the batches that
+wait there after a crash, and then takes whatever the feed has gained.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.operators.frames import measure
+from kitline.operators.joins import within_keys_of
 from kitline.plans import jobs
 from kitline.plans.demand.monthly import MONTH_KEY, demand_and_cost, month_totals, pair_measures
 from kitline.plans.erp.changes import JobTable, signed_jobs
 from kitline.session import scratch_folder
-from kitline.sources.feeds import Feed
+from kitline.sources.feeds import Inbox
 from kitline.sources.folder import Location
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Source, Tables
@@ -22,10 +23,10 @@ def job_change_merge(
     spark: SparkSession, source: Source, target: Location | None = None, batches: int = 3
 ) -> DataFrame:
     """Merge the job changes, batch by batch, into a stored copy of the job table and return it."""
-    tables = Tables(spark, source)
-    job_table = JobTable(spark, target or scratch_folder(spark, "jobs"))
+    tables, target = Tables(spark, source), target or scratch_folder(spark, "jobs")
+    job_table, inbox = JobTable(spark, target), Inbox(spark, f"{target}/inbox", "job_changes")
     job_table.start_from(tables.job_head)
-    for batch, changes in Feed(tables, "job_changes").batches(batches, after=job_table.last_batch()):
+    for batch, changes in inbox.batches(tables.job_changes, batches, after=job_table.last_batch()):
         job_table.merge(changes, batch)
     return job_table.read()
 
@@ -42,17 +43,15 @@ def monthly_demand_incremental_refresh(
     months, job_table = StoredTable(spark, f"{output}/months"), JobTable(spark, f"{output}/jobs")
     job_table.start_from(tables.job_head)
     if not months.exists():
-        months.replace(month_totals(jobs.product_pairs(tables.job_head, tables.job_mtl)))
-
-    feed = Feed(tables, "job_changes")
-    # Months are committed before jobs, so a stop between the two leaves the jobs one batch behind.
-    if job_table.last_batch() != months.last_batch():
-        job_table.merge(feed.between(job_table.last_batch(), months.last_batch()), months.last_batch())
+        months.replace(month_totals(jobs.product_pairs(tables.manufacturing_jobs, tables.job_mtl)), key=MONTH_KEY)
 
+    # Months are committed before jobs. After a stop between the two, the months skip the repeated batch.
+    inbox = Inbox(spark, f"{output}/inbox", "job_changes")
     signed_measures = {name: value * F.col("sign") for name, value in pair_measures().items()}
-    for batch, changes in feed.batches(batches, after=months.last_batch()):
+    for batch, changes in inbox.batches(tables.job_changes, batches, after=job_table.last_batch()):
         transitions = measure(job_table.transitions(changes))
-        pairs = jobs.product_pairs(signed_jobs(transitions), tables.job_mtl)
+        lines = tables.job_mtl.where(within_keys_of(transitions, ["job_num"]))
+        pairs = jobs.product_pairs(signed_jobs(transitions), lines)
         months.add_totals(measure(month_totals(pairs, **signed_measures)), MONTH_KEY, "pair_count", batch)
         job_table.apply(transitions.rows, batch)
     return demand_and_cost(months.read())

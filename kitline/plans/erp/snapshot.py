@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kitline.functions.numbers import sum_or_zero
 from kitline.operators.frames import materialize, union_all
 from kitline.session import map_concurrently, scratch_folder
+from kitline.sources.database import Database
 from kitline.sources.folder import Location
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Source, Tables
@@ -44,7 +45,7 @@ def erp_snapshot_extract(
         return published.read()
 
     def read_source(name: str) -> DataFrame:
-        return Tables(spark, source).read(name, (column_types or {}).get(name), verify=True)
+        return Tables(spark, source).read(name, (column_types or {}).get(name))
 
     def copy(name: str) -> DataFrame:
         table = StoredTable(spark, f"{output}/{name}")
@@ -54,10 +55,14 @@ def erp_snapshot_extract(
 
     originals = dict(zip(CONTROL_COLUMNS, map_concurrently(spark, read_source, CONTROL_COLUMNS)))
     copies = dict(zip(CONTROL_COLUMNS, map_concurrently(spark, copy, CONTROL_COLUMNS)))
-    expected, actual = map_concurrently(spark, _control_totals, [originals, copies])
-
-    differences = expected.exceptAll(actual).union(actual.exceptAll(expected))
-    if mismatched := differences.agg(F.sort_array(F.collect_set("table_name"))).first()[0]:
+    if isinstance(source, Database):
+        actual = _control_totals(copies)
+        mismatched = _differing_from_database(actual, source)
+    else:
+        expected, actual = map_concurrently(spark, _control_totals, [originals, copies])
+        differences = expected.exceptAll(actual).union(actual.exceptAll(expected))
+        mismatched = differences.agg(F.sort_array(F.collect_set("table_name"))).first()[0]
+    if mismatched:
         raise SnapshotMismatchError(f"The copies of {', '.join(mismatched)} differ from the source.")
     published.replace(actual)
     return published.read()
@@ -69,6 +74,17 @@ def open_snapshot(spark: SparkSession, folder: Location) -> dict[str, DataFrame]
     return {name: StoredTable(spark, f"{folder}/{name}").read() for name in CONTROL_COLUMNS}
 
 
+def _differing_from_database(totals: DataFrame, database: Database) -> list[str]:
+    """The database adds up its own tables, so they cross the network once.
+
+    It does so over all companies, since its collation may not tell them apart as the copy does.
+    """
+    sums = [sum_or_zero(name) for name in ("row_count", "control_total", "null_count")]
+    copied = {name: tuple(totals.where(F.col("table_name") == name).agg(*sums).first()) for name in CONTROL_COLUMNS}
+    spark = totals.sparkSession
+    return [name for name, column in CONTROL_COLUMNS.items() if copied[name] != database.totals(spark, name, column)]
+
+
 def _published_totals(spark: SparkSession, folder: Location) -> StoredTable:
     return StoredTable(spark, f"{folder}/control_totals")
 

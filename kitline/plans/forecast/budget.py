@@ -5,29 +5,44 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kitline.functions.numbers import or_zero, sum_or_zero
+from kitline.functions.numbers import or_zero, ratio, sum_or_zero
 from kitline.operators.frames import union_all
-from kitline.plans.forecast.monthly import MIN_MONTHS, coming_month_ends, fit_monthly, product_months, product_series
+from kitline.plans import jobs
+from kitline.plans.forecast.monthly import (
+    HORIZON_MONTHS,
+    MIN_MONTHS,
+    coming_month_ends,
+    fit_monthly,
+    product_months,
+    product_series,
+)
 from kitline.plans.supply.sources import open_releases
 from kitline.sources.tables import Source, Tables
 
 
-def forecast_purchase_budget(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
-    """Budget the forecast demand from ``as_of`` (by default today) on that stock and open orders leave open."""
+def forecast_purchase_budget(
+    spark: SparkSession, source: Source, as_of: date | None = None, horizon_months: int = HORIZON_MONTHS
+) -> DataFrame:
+    """Budget the forecast demand from ``as_of`` (by default today) on that stock and open orders leave open.
+
+    The forecast counts units made. ``usage_ratio``, what past jobs required of the component per unit of that
+    demand, turns it into the units in which the component is stocked and priced.
+    """
     tables, as_of = Tables(spark, source), as_of or date.today()
+    dates = F.concat("dates", coming_month_ends(horizon_months))
+    past_demand = F.aggregate("values", F.lit(0.0), lambda total, value: total + value)
     series = (
         product_series(product_months(tables))
-        .withColumn("wanted", F.filter(F.concat("dates", coming_month_ends()), lambda day: day >= as_of))
+        .withColumn("wanted", F.filter(dates, lambda day: day >= as_of))
         .where((F.col("month_count") >= MIN_MONTHS) & (F.size("wanted") > 0))
-        .join(_supply(tables), "product_id", "left")
+        .join(_supply_and_usage(tables), "product_id", "left")
+        .withColumns({"usage_ratio": ratio(or_zero("used_qty"), past_demand), "supply_qty": or_zero("supply_qty")})
     )
-    months = fit_monthly(series, F.col("wanted")).select("product_id", "unit_cost", "supply_qty", F.inline("forecast"))
+    figures = ["unit_cost", "usage_ratio", "supply_qty"]
+    months = fit_monthly(series, F.col("wanted")).select("product_id", *figures, F.inline("forecast"))
+    demand = F.greatest(F.col("trend") + F.col("seasonal"), F.lit(0.0)) * F.col("usage_ratio")
     expected = months.select(
-        "product_id",
-        F.col("date").alias("forecast_date"),
-        "unit_cost",
-        or_zero("supply_qty").alias("supply_qty"),
-        F.greatest(F.col("trend") + F.col("seasonal"), F.lit(0.0)).alias("expected_demand"),
+        "product_id", F.col("date").alias("forecast_date"), *figures, demand.alias("expected_demand")
     )
     earlier = Window.partitionBy("product_id").orderBy("forecast_date").rowsBetween(Window.unboundedPreceding, -1)
     supply_left = F.greatest(F.col("supply_qty") - or_zero(F.sum("expected_demand").over(earlier)), F.lit(0.0))
@@ -35,8 +50,14 @@ def forecast_purchase_budget(spark: SparkSession, source: Source, as_of: date |
     return expected.withColumns({"buy_qty": buy_qty, "budget": buy_qty * F.col("unit_cost")})
 
 
-def _supply(tables: Tables) -> DataFrame:
-    """Stock, counting as none if negative overall, plus open releases per product, across companies."""
-    total = F.greatest(sum_or_zero("on_hand_qty"), F.lit(0)) + sum_or_zero("rel_qty")
-    products = union_all([tables.part_qty, open_releases(tables)]).groupBy(F.col("part_num").alias("product_id"))
-    return products.agg(total.cast("double").alias("supply_qty"))
+def _supply_and_usage(tables: Tables) -> DataFrame:
+    """Per product, across companies: its stock (none if negative) plus open releases, and what jobs required."""
+    dated_jobs = jobs.producing_jobs(tables.manufacturing_jobs).where(F.isnotnull("create_date"))
+    lines = jobs.job_lines(dated_jobs, tables.job_mtl.where("required_qty > 0"))
+    required = lines.select(F.col("mtl_part_num").alias("part_num"), "required_qty")
+    supply = F.greatest(sum_or_zero("on_hand_qty"), F.lit(0)) + sum_or_zero("rel_qty")
+    return (
+        union_all([tables.part_qty, open_releases(tables), required])
+        .groupBy(F.col("part_num").alias("product_id"))
+        .agg(supply.cast("double").alias("supply_qty"), F.sum("required_qty").alias("used_qty"))
+    )

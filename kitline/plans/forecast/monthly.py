@@ -1,4 +1,4 @@
-"""The twelve-month demand forecast per component, and what is derived from its model."""
+"""The monthly demand forecast per component, by default for twelve months, and what is derived from its model."""
 
 from datetime import date
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.functions.dates import date_of_month, month_ends_from, months_apart
-from kitline.functions.numbers import exact_mean
+from kitline.functions.numbers import exact_mean, or_zero
 from kitline.operators.forecasting import with_forecast
 from kitline.operators.frames import materialize, union_all
 from kitline.plans import jobs
@@ -34,9 +34,20 @@ def fit_monthly(series: DataFrame, wanted_dates: Column) -> DataFrame:
     return with_forecast(series, F.when(span >= SEASONAL_FROM_DAYS, MONTHLY_HARMONICS).otherwise(0), wanted_dates)
 
 
+def with_every_month(series: DataFrame, before: date) -> DataFrame:
+    """Turn a map ``by_month`` of quantities into ``dates`` and ``values`` without gaps.
+
+    They run from the map's first month through the one ``before`` that date's, and a month not in the map is 0.
+    """
+    first, last = F.array_min(F.map_keys("by_month")), F.add_months(F.lit(before.replace(day=1)), -1)
+    dates = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array())
+    values = F.transform("dates", lambda month: or_zero(F.try_element_at("by_month", month)).cast("double"))
+    return series.withColumn("dates", dates).withColumn("values", values)
+
+
 def product_months(tables: Tables) -> DataFrame:
     """Monthly demand and cost with ``month_start``, which is null for undated jobs."""
-    months = demand_and_cost(month_totals(jobs.product_pairs(tables.job_head, tables.job_mtl)))
+    months = demand_and_cost(month_totals(jobs.product_pairs(tables.manufacturing_jobs, tables.job_mtl)))
     return months.withColumn("month_start", date_of_month("demand_year", "demand_month"))
 
 
@@ -46,9 +57,9 @@ def product_series(months: DataFrame) -> DataFrame:
     return _unzip(products.agg(F.avg("unit_cost").alias("unit_cost"), _points().alias("points")))
 
 
-def coming_month_ends() -> Column:
-    """The twelve forecast dates of a series. The first is the end of its last month of history."""
-    return month_ends_from(F.element_at("dates", -1), HORIZON_MONTHS)
+def coming_month_ends(horizon_months: int) -> Column:
+    """The forecast dates of a series. The first is the end of its last month of history."""
+    return month_ends_from(F.element_at("dates", -1), horizon_months)
 
 
 def monthly_demand_forecast(
@@ -56,8 +67,9 @@ def monthly_demand_forecast(
     source: Source,
     output: Location | None = None,
     target: Target | Location | None = None,
+    horizon_months: int = HORIZON_MONTHS,
 ) -> DataFrame:
-    """Forecast twelve months per component, with fitted history, 80% bounds and unit cost.
+    """Forecast ``horizon_months`` per component, with fitted history, 80% bounds and unit cost.
 
     Under ``output`` it publishes, as CSV, the ``forecast``, the ``skipped`` products and the ``undated``
     demand that was set aside. With a ``target``, the forecast also creates or replaces that table.
@@ -67,7 +79,7 @@ def monthly_demand_forecast(
 
     series = product_series(months)
     is_long_enough = F.col("month_count") >= MIN_MONTHS
-    fitted = fit_monthly(series.where(is_long_enough), F.concat("dates", coming_month_ends()))
+    fitted = fit_monthly(series.where(is_long_enough), F.concat("dates", coming_month_ends(horizon_months)))
     fitted = materialize(fitted.drop("dates", "values"))
     predicted = F.col("trend") + F.col("seasonal")
     forecast = fitted.select("product_id", "unit_cost", F.inline("forecast")).select(
@@ -109,14 +121,18 @@ def demand_trend_and_seasonality(spark: SparkSession, source: Source) -> DataFra
 
 
 def monthly_forecast_backtest(
-    spark: SparkSession, source: Source, output: Location | None = None, as_of: date | None = None
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    as_of: date | None = None,
+    horizon_months: int = HORIZON_MONTHS,
 ) -> DataFrame:
-    """Forecast the twelve full months before ``as_of`` (by default today) from the months before those.
+    """Forecast the last full months before ``as_of`` (by default today) from the months before those.
 
     Each product's past mean serves as the baseline. The errors of both are published per product as CSV.
     """
     end = (as_of or date.today()).replace(day=1)
-    is_training = F.col("month_start") < F.add_months(F.lit(end), -HORIZON_MONTHS)
+    is_training = F.col("month_start") < F.add_months(F.lit(end), -horizon_months)
     products = (
         _by_product(monthly_demand(Tables(spark, source)).where(F.col("month_start") < end))
         .agg(

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.functions.dates import wall_clock
@@ -12,12 +12,12 @@ from kitline.operators.joins import matching
 from kitline.plans.demand.shortage import SERIES_KEY, demand_history, publish_demand_history
 from kitline.plans.erp.changes import after_changes
 from kitline.plans.forecast.weekly import FORECAST_SCHEMA, fit_weekly, forecast_history_file, forecast_rows
-from kitline.plans.forecast.weekly_series import weekly_series
+from kitline.plans.forecast.weekly_series import HORIZON_WEEKS, weekly_series
 from kitline.session import scratch_folder
 from kitline.sources.csv_files import is_published, publish_csv, read_csv
 from kitline.sources.database import Database, DatabaseTable
 from kitline.sources.folder import Location
-from kitline.sources.schemas import JOB_KEY, require_columns
+from kitline.sources.schemas import JOB_KEY
 from kitline.sources.stored import StoredTable, Target, as_target
 from kitline.sources.tables import Source, Tables
 
@@ -36,20 +36,22 @@ def load_forecast(
     target: Target | Location,
     set_aside: Location,
     as_of: datetime | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Replace the published table by the forecast CSV ``source``, all or nothing, and return the table.
 
     Every row is stamped ``as_of``, by default now. Rows with text too long for the table are written to
     ``set_aside`` and never cut. A file with nothing to load leaves the table as it is, and so does a file
-    with a value of the wrong type, which raises an error.
+    with a value of the wrong type, which raises an error. ``multi_line`` is that of :func:`read_csv`.
     """
-    fits = F.greatest(F.lit(0), *map(F.length, SERIES_KEY)) <= MAX_TEXT_LENGTH
-    forecast = measure(read_csv(spark, source, FORECAST_SCHEMA), count_where=fits)
-    publish_csv(forecast.rows.where(~fits), set_aside)
+    forecast = measure(read_csv(spark, source, FORECAST_SCHEMA, multi_line), count_where=_fits())
+    publish_csv(forecast.rows.where(~_fits()), set_aside)
 
     table = as_target(spark, target)
+    if isinstance(table, DatabaseTable):
+        table = published_table(spark, table.database, table.name)
     if forecast.count or not table.exists():
-        table.replace(forecast.rows.where(fits).withColumn("as_of_date", wall_clock(as_of or datetime.now())))
+        table.replace(forecast.rows.where(_fits()).withColumn("as_of_date", wall_clock(as_of or datetime.now())))
     return table.read()
 
 
@@ -60,6 +62,7 @@ def weekly_forecast_end_to_end(
     target: Target | Location | None = None,
     as_of: datetime | None = None,
     stop_after: Literal["export", "forecast"] | None = None,
+    horizon_weeks: int = HORIZON_WEEKS,
 ) -> DataFrame | None:
     """Export the history, forecast it and publish the forecast; return the published table.
 
@@ -76,54 +79,63 @@ def weekly_forecast_end_to_end(
     if stop_after == "export":
         return None
     if not is_published(spark, f"{run}/forecast"):
-        forecast_history_file(spark, f"{run}/history", run)
+        forecast_history_file(spark, f"{run}/history", run, horizon_weeks)
     if stop_after == "forecast":
         return None
     return load_forecast(spark, f"{run}/forecast", target or f"{work}/published", f"{run}/set_aside", as_of)
 
 
-def refresh_forecast(tables: Tables, table: StoredTable, as_of: datetime, made_parts: DataFrame | None = None) -> None:
-    """Refit the series whose points differ from those behind the stored forecast, and merge them in.
-
-    Each stored row carries a digest of its series' points, so no history needs to be kept for comparison.
-    Series that no longer qualify are deleted in the same commit. Where it is known that only some
-    ``made_parts`` (a column ``part_num``) can have changed, the history of the others is not computed.
-    """
-    require_columns(table.read().columns, ["digest"], "A forecast table that is refreshed in part")
-    stored = table.read().select(*SERIES_KEY, F.col("digest").alias("stored_digest"))
-    if made_parts is not None:
-        scope = measure(made_parts)
-        tables = Tables(tables.spark, tables, job_head=materialize(matching(tables.job_head, scope, ["part_num"])))
-        stored = matching(stored, scope, ["part_num"])
-    compared = _digested_series(tables).join(stored.distinct(), SERIES_KEY, "full")
-    changed = measure(compared.where("digest IS DISTINCT FROM stored_digest"))
-    if changed.count:
-        refitted = _stamped_forecast(changed.rows.where(F.isnotnull("digest")), as_of)
-        withdrawn = changed.rows.select(SERIES_KEY)
-        table.upsert(union_all([refitted, withdrawn]), SERIES_KEY, delete_if=F.isnull("forecast_date"))
-
-
 def weekly_forecast_incremental_refresh(
     spark: SparkSession,
     source: Source,
     target: Location | None = None,
     as_of: datetime | None = None,
     first_as_of: datetime | None = None,
+    horizon_weeks: int = HORIZON_WEEKS,
 ) -> DataFrame:
     """Refresh the published forecast for the job changes, stamping refitted series ``as_of`` (by default now).
 
-    If the table does not exist, the forecast of the unchanged jobs is published first, stamped ``first_as_of``.
+    ``target`` holds the forecast of the source's unchanged jobs, or an earlier refresh of it. If it does not
+    exist, that forecast is published first, stamped ``first_as_of``. Series whose points differ are refitted, and
+    those that no longer qualify are deleted in the same commit. To tell which, a digest of each series' points
+    is kept in ``target/digests``, marked with the version of the forecast that it describes.
     """
     tables, as_of = Tables(spark, source), as_of or datetime.now()
-    table = StoredTable(spark, target or scratch_folder(spark, "weekly_forecast"))
+    target = target or scratch_folder(spark, "weekly_forecast")
+    table, digests = StoredTable(spark, target), StoredTable(spark, f"{target}/digests")
     if not table.exists():
-        table.replace(_stamped_forecast(_digested_series(tables), first_as_of or as_of))
+        fitted = materialize(fit_weekly(_digested_series(tables), horizon_weeks))
+        table.replace(_stamped(fitted, first_as_of or as_of), key=SERIES_KEY)
+        digests.replace(fitted.select(*SERIES_KEY, "digest"), table.version(), SERIES_KEY)
+    elif digests.last_batch() != table.version():
+        digests.replace(_derived_digests(tables, table.read()), table.version(), SERIES_KEY)
 
+    changed = measure(_changed_series(tables, digests))
+    if changed.count:
+        refitted = _stamped(fit_weekly(changed.rows.where(F.isnotnull("digest")), horizon_weeks), as_of)
+        withdrawn = changed.rows.select(SERIES_KEY)
+        table.upsert(union_all([refitted, withdrawn]), SERIES_KEY, delete_if=F.isnull("forecast_date"))
+        digests.upsert(changed.rows, SERIES_KEY, F.isnull("digest"), table.version())
+    return table.read()
+
+
+def _changed_series(tables: Tables, digests: StoredTable) -> DataFrame:
+    """The series that the job changes alter, with their new points, or with a null digest if they are gone."""
     # A series depends only on the jobs that make its part, as they were or as a change left them.
     as_they_were = tables.job_head.join(tables.job_changes.select(JOB_KEY).distinct(), JOB_KEY, "left_semi")
-    made_parts = as_they_were.select("part_num").union(tables.job_changes.select("part_num")).distinct()
-    refresh_forecast(after_changes(tables), table, as_of, made_parts)
-    return table.read().drop("digest")
+    parts = measure(as_they_were.select("part_num").union(tables.job_changes.select("part_num")).distinct())
+    job_head = materialize(matching(after_changes(tables).job_head, parts, ["part_num"]))
+    stored = digests.read_matching(parts, ["part_num"]).withColumnRenamed("digest", "stored_digest")
+    compared = _digested_series(Tables(tables.spark, tables, job_head=job_head)).join(stored, SERIES_KEY, "full")
+    return compared.where("digest IS DISTINCT FROM stored_digest")
+
+
+def _derived_digests(tables: Tables, published: DataFrame) -> DataFrame:
+    """The digests of the unchanged jobs' series that still stand as a full load left them: stamped or set aside."""
+    loaded = published.where(F.col("as_of_date") == published.agg(F.min("as_of_date")).scalar())
+    standing = loaded.select(*SERIES_KEY, F.lit(True).alias("stands")).distinct()
+    series = _digested_series(tables).join(standing, SERIES_KEY, "left")
+    return series.where(F.col("stands") | ~_fits()).select(*SERIES_KEY, "digest")
 
 
 def _digested_series(tables: Tables) -> DataFrame:
@@ -131,5 +143,9 @@ def _digested_series(tables: Tables) -> DataFrame:
     return weekly_series(demand_history(tables)).where("status = 'ok'").withColumn("digest", F.sha2(points, 256))
 
 
-def _stamped_forecast(series: DataFrame, as_of: datetime) -> DataFrame:
-    return forecast_rows(fit_weekly(series), "digest").withColumn("as_of_date", wall_clock(as_of))
+def _stamped(fitted: DataFrame, as_of: datetime) -> DataFrame:
+    return forecast_rows(fitted).withColumn("as_of_date", wall_clock(as_of))
+
+
+def _fits() -> Column:
+    return F.greatest(F.lit(0), *map(F.length, SERIES_KEY)) <= MAX_TEXT_LENGTH

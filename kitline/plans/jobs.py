@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from kitline.functions.text import significant_length
 from kitline.operators.joins import lookup
-from kitline.sources.schemas import JOB_KEY
+from kitline.session import always_splits_skew
+from kitline.sources.schemas import JOB_KEY, MANUFACTURING
 from kitline.sources.tables import Tables
 
 # Components with shorter numbers are shop supplies such as glue; they are neither forecast nor modelled.
@@ -31,7 +32,7 @@ def need_date() -> Column:
 
 def manufacturing_jobs(job_head: DataFrame) -> DataFrame:
     """Jobs that make something, as opposed to service and maintenance."""
-    return job_head.where(F.col("job_type") == "MFG")
+    return job_head.where(F.col("job_type") == MANUFACTURING)
 
 
 def producing_jobs(job_head: DataFrame) -> DataFrame:
@@ -50,8 +51,13 @@ def open_jobs(job_head: DataFrame) -> DataFrame:
 
 
 def job_lines(jobs: DataFrame, job_mtl: DataFrame) -> DataFrame:
-    """Each job with its material lines, whose component is named ``mtl_part_num``."""
-    return lookup(job_mtl.withColumnRenamed("part_num", "mtl_part_num"), jobs, JOB_KEY, "inner")
+    """Each job with its material lines, whose component is named ``mtl_part_num``.
+
+    A plain join lets tables that are bucketed by job meet without a shuffle. It is used if the session will still
+    split a job with very many lines; otherwise the join takes the form that can always be split.
+    """
+    lines = job_mtl.withColumnRenamed("part_num", "mtl_part_num")
+    return lines.join(jobs, JOB_KEY) if always_splits_skew(jobs.sparkSession) else lookup(lines, jobs, JOB_KEY, "inner")
 
 
 def outstanding_lines(jobs: DataFrame, job_mtl: DataFrame) -> DataFrame:
@@ -84,4 +90,4 @@ def product_pairs(job_head: DataFrame, job_mtl: DataFrame, within_company: bool
 
 def dated_product_pairs(tables: Tables) -> DataFrame:
     """The product pairs whose job has a creation date."""
-    return product_pairs(tables.job_head, tables.job_mtl).where(F.isnotnull("create_date"))
+    return product_pairs(tables.manufacturing_jobs, tables.job_mtl).where(F.isnotnull("create_date"))

@@ -1,5 +1,7 @@
 """The forest that learns lead times from finished jobs to tell when the unfinished ones will deliver."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +19,27 @@ COMPLETION_FOREST = ForestSpec(
 )
 
 
-def open_job_completion_forecast(spark: SparkSession, source: Source, model: Location | None = None) -> DataFrame:
-    """Predict the completion date of every open job, saving the forest and its errors in ``model``."""
+def open_job_completion_forecast(
+    spark: SparkSession,
+    source: Source,
+    model: Location | None = None,
+    max_depth: int = COMPLETION_FOREST.max_depth,
+    max_bins: int = COMPLETION_FOREST.max_bins,
+) -> DataFrame:
+    """Predict the completion date of every open job, saving the forest and its errors in ``model``.
+
+    ``max_depth`` and ``max_bins`` are those of :class:`ForestSpec`.
+    """
+    spec = replace(COMPLETION_FOREST, max_depth=max_depth, max_bins=max_bins)
     model = model or scratch_folder(spark, "completion_model")
     features = {
         "lead_days": F.datediff("job_completion_date", "create_date"),
         "planned_days": F.datediff("req_due_date", "create_date"),
         "created_month": F.month("create_date"),
     }
-    dated = jobs.producing_jobs(Tables(spark, source).job_head).where(F.isnotnull("create_date")).withColumns(features)
-    train_and_evaluate(dated.where("lead_days >= 0"), COMPLETION_FOREST, JOB_KEY, model)
+    producing = jobs.producing_jobs(Tables(spark, source).manufacturing_jobs)
+    dated = producing.where(F.isnotnull("create_date")).withColumns(features)
+    train_and_evaluate(dated.where("lead_days >= 0"), spec, JOB_KEY, model)
 
     unfinished = dated.where("job_completion_date IS NULL AND job_closed = 0")
     predicted = load_model(spark, model, COMPLETION_FOREST).predict(unfinished, "predicted_lead_days")

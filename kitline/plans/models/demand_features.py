@@ -27,7 +27,7 @@ _EXTRACTED = ["product_id", "create_date", "completion_date", "lead_time", "quan
 def feature_rows(tables: Tables, cutoff: date = CUTOFF, open_until: date = OPEN_UNTIL) -> DataFrame:
     """Every product pair with its features, its ``quantity`` and its ``data_slice``, null if it is undated."""
     completion_date = F.coalesce("job_completion_date", F.lit(open_until))
-    return jobs.product_pairs(tables.job_head, tables.job_mtl).select(
+    return jobs.product_pairs(tables.manufacturing_jobs, tables.job_mtl).select(
         *PAIR_KEY,
         *LABELS,
         "create_date",

@@ -1,5 +1,7 @@
 """The forest that predicts how long a test takes from its program, area, result and start date."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from kitline.operators.labels import label_dictionary
 from kitline.operators.running import with_position
 from kitline.plans.models.training import load_model, train_and_evaluate, with_holdout
 from kitline.plans.quality.durations import publish_distributions
-from kitline.plans.quality.runs import CATEGORIES, PERIODS, read_runs, start_periods, with_durations
+from kitline.plans.quality.runs import CATEGORIES, PERIODS, read_runs, start_periods, time_of, with_durations
 from kitline.session import scratch_folder
 from kitline.sources.folder import Location
 from kitline.sources.schemas import require_columns
@@ -30,21 +32,27 @@ def label_dictionaries(spark: SparkSession, source: Source, target: Target | Loc
     return store(typed, target or scratch_folder(spark, "label_dictionaries"))
 
 
-def duration_model_train(spark: SparkSession, source: Source, model: Location | None = None) -> DataFrame:
+def duration_model_train(
+    spark: SparkSession,
+    source: Source,
+    model: Location | None = None,
+    max_depth: int = DURATION_FOREST.max_depth,
+    max_bins: int = DURATION_FOREST.max_bins,
+) -> DataFrame:
     """Train on the runs with two readable times; return them, with predictions for those held out.
 
     Besides forest and metrics, the ``model`` folder receives the other runs as ``quarantine`` and the
-    duration ``distributions``.
+    duration ``distributions``. ``max_depth`` and ``max_bins`` are those of :class:`ForestSpec`.
     """
     model = model or scratch_folder(spark, "duration_model")
     raw = read_runs(spark, source)
-    is_unreadable = parse_tester_time("start_time").isNull() | parse_tester_time("end_time").isNull()
+    is_unreadable = time_of(raw, "start_time").isNull() | time_of(raw, "end_time").isNull()
     StoredTable(spark, f"{model}/quarantine").replace(raw.where(is_unreadable))
 
     runs = _parsed(raw)
     publish_distributions(runs, f"{model}/distributions")
-    dictionary = label_dictionary(runs, CATEGORIES)
-    evaluated = train_and_evaluate(_examples(runs), DURATION_FOREST, _IDENTITY, model, dictionary)
+    spec = replace(DURATION_FOREST, max_depth=max_depth, max_bins=max_bins)
+    evaluated = train_and_evaluate(_examples(runs), spec, _IDENTITY, model, label_dictionary(runs, CATEGORIES))
     return evaluated.select("test_id", "duration_minutes", "held_out", F.col("predicted").alias("predicted_minutes"))
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from kitline.functions.dates import parse_tester_time
 from kitline.functions.text import split_csv_line
-from kitline.operators.frames import materialize
-from kitline.operators.joins import lookup
+from kitline.operators.frames import materialize, measure, union_all
+from kitline.operators.joins import lookup, matching
 from kitline.operators.running import with_position
 from kitline.plans.quality.runs import EXPORT_COLUMNS, TIMES
 from kitline.session import map_concurrently, scratch_folder
@@ -14,7 +14,13 @@ from kitline.sources.folder import Location
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Source, Tables
 
-_LINE_KEY = ["file_name", "line_no"]
+LINE_KEY = ["file_name", "line_no"]
+
+_NAMED_FILES = 20
+
+
+class ChangedFileError(ValueError):
+    """A file that was loaded before now has other content."""
 
 
 def ingest_csv_lines(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
@@ -22,45 +28,53 @@ def ingest_csv_lines(spark: SparkSession, source: Source, output: Location | Non
     return ingest(Tables(spark, source).test_csv_lines, output or scratch_folder(spark, "lab_runs"))
 
 
-def ingest_csv_files(spark: SparkSession, source: Location, output: Location) -> DataFrame:
-    """Load the exports in the folder ``source``; see :func:`ingest`. Large files are read in parallel."""
-    lines = spark.read.text(str(source)).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+def ingest_csv_files(
+    spark: SparkSession, source: Location, output: Location, reload_changed: bool = False
+) -> DataFrame:
+    """Load the exports in and below the folder or glob ``source``; see :func:`ingest`."""
+    return ingest(export_lines(spark, source), output, reload_changed)
+
+
+def export_lines(spark: SparkSession, *paths: Location) -> DataFrame:
+    """Number the lines of all files under the ``paths``, in parallel. A file is named by its whole path."""
+    lines = spark.read.text(list(map(str, paths)), recursiveFileLookup=True).select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("value").alias("line_text"),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
     )
     numbered = with_position(lines, ["file_name"], ["file_block_start", "read_order"], "position")
-    return ingest(numbered.select("file_name", (F.col("position") + 1).alias("line_no"), "line_text"), output)
+    return numbered.select("file_name", (F.col("position") + 1).alias("line_no"), "line_text")
 
 
-def ingest(lines: DataFrame, output: Location) -> DataFrame:
+def ingest(lines: DataFrame, output: Location, reload_changed: bool = False) -> DataFrame:
     """Sort raw lines into three stored tables under ``output``, and return every data line with its status.
 
     ``runs`` takes the typed good lines, ``quarantine`` the others with their raw text, and ``files`` one row
-    per file with the columns its header lacks. A file that was loaded before adds no rows.
+    per file with the columns its header lacks. A file that was loaded before adds no rows. If its content has
+    changed, that is an error and nothing is loaded; with ``reload_changed`` its rows replace the earlier ones.
     """
     spark = lines.sparkSession
     classified = materialize(classify_lines(lines))
     records = classified.where("line_no != 1")
-    loaded_files = StoredTable(spark, f"{output}/files")
+    content = F.sum(F.xxhash64("line_no", "line_text").cast("decimal(20,0)")).alias("checksum")
+    files = classified.groupBy("file_name", "missing_columns").agg(F.count("*").alias("line_count"), content)
+    listed = StoredTable(spark, f"{output}/files")
+    pending = measure(_not_loaded(files, listed.read(), reload_changed) if listed.exists() else files)
     outputs = {
-        "runs": records.where("status = 'ok'").select(*_LINE_KEY, *EXPORT_COLUMNS.values()),
-        "quarantine": records.where("status != 'ok'").select(*_LINE_KEY, "line_text", "status"),
-        "files": classified.groupBy("file_name", "missing_columns").agg(F.count("*").alias("line_count")),
+        "runs": records.where("status = 'ok'").select(*LINE_KEY, *EXPORT_COLUMNS.values()),
+        "quarantine": records.where("status != 'ok'").select(*LINE_KEY, "line_text", "status"),
     }
 
-    def add_new_files(name: str) -> None:
-        # A table is also checked against itself, in case an earlier load stopped before listing its files.
-        rows, table = outputs[name], StoredTable(spark, f"{output}/{name}")
-        for known in (loaded_files, table):
-            if known.exists():
-                rows = lookup(rows, known.read().select("file_name").distinct(), ["file_name"], "left_anti")
-        table.append(rows)
+    def replace_files(name: str) -> None:
+        rows = union_all([matching(outputs[name], pending, ["file_name"]), pending.rows.select("file_name")])
+        StoredTable(spark, f"{output}/{name}").upsert(rows, ["file_name"], delete_if=F.isnull("line_no"))
 
-    map_concurrently(spark, add_new_files, ["runs", "quarantine"])
-    add_new_files("files")
-    return records.select(*_LINE_KEY, "status", *EXPORT_COLUMNS.values())
+    # Files are listed last. A load that stopped before that replaces their rows again.
+    if pending.count or not listed.exists():
+        map_concurrently(spark, replace_files, outputs)
+        listed.upsert(pending.rows, ["file_name"])
+    return records.select(*LINE_KEY, "status", *EXPORT_COLUMNS.values())
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -81,7 +95,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         }
     )
     values = [F.when(F.col("status") == "ok", F.col(column)).alias(column) for column in EXPORT_COLUMNS.values()]
-    return typed.withColumn("status", _status()).select(*_LINE_KEY, "line_text", "missing_columns", "status", *values)
+    return typed.withColumn("status", _status()).select(*LINE_KEY, "line_text", "missing_columns", "status", *values)
+
+
+def _not_loaded(files: DataFrame, loaded: DataFrame, reload_changed: bool) -> DataFrame:
+    pending = files.join(loaded, ["file_name", "checksum"], "left_anti").select(files.columns)
+    changed = pending.join(loaded, "file_name", "left_semi").orderBy("file_name")
+    if not reload_changed and (names := [row.file_name for row in changed.head(_NAMED_FILES)]):
+        raise ChangedFileError(f"Files have changed since they were loaded, among them: {', '.join(names)}")
+    return pending
 
 
 def _field(header_name: str) -> Column:

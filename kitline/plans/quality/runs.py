@@ -10,8 +10,9 @@ from kitline.functions.dates import parse_tester_time, seconds_between
 from kitline.operators.frames import with_columns_once
 from kitline.session import scratch_folder
 from kitline.sources.csv_files import publish_csv, read_csv
-from kitline.sources.folder import Location
-from kitline.sources.schemas import SCHEMAS, TEXT, schema_of
+from kitline.sources.folder import Folder, Location
+from kitline.sources.schemas import SCHEMAS, TEXT, TIME, schema_of
+from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Source, Tables
 
 CATEGORIES = ["program", "test_area", "test_result"]
@@ -29,16 +30,34 @@ EXPORT_COLUMNS = {
 
 
 def read_runs(spark: SparkSession, source: Source) -> DataFrame:
-    """Read the raw runs of a source, or of a tester's export if ``source`` is a path ending in ``.csv``."""
-    if isinstance(source, Location) and str(source).endswith(".csv"):
-        export = read_csv(spark, source, schema_of(**dict.fromkeys(EXPORT_COLUMNS, TEXT)), multi_line=False)
-        return export.withColumnsRenamed(EXPORT_COLUMNS).to(SCHEMAS["test_runs"])
-    return Tables(spark, source).test_runs
+    """Read the runs of a source, with their times as it holds them.
+
+    Besides a source with the table ``test_runs``, this takes a tester's CSV export, a folder of exports with equal
+    headers, and exports that have been loaded by :mod:`kitline.plans.quality.ingest`.
+    """
+    if not isinstance(source, Location) or Folder(spark, source).exists("test_runs.parquet"):
+        return Tables(spark, source).test_runs
+    if loaded := loaded_runs(spark, source):
+        types = {field.name: field.dataType for field in SCHEMAS["test_runs"]}
+        return loaded.read().to(schema_of(**types | dict.fromkeys(TIMES, TIME)))
+    export = read_csv(spark, source, schema_of(**dict.fromkeys(EXPORT_COLUMNS, TEXT)))
+    return export.withColumnsRenamed(EXPORT_COLUMNS).to(SCHEMAS["test_runs"])
+
+
+def loaded_runs(spark: SparkSession, folder: Location) -> StoredTable | None:
+    """The typed table of loaded exports, given its folder or the output folder of the load; None if it is neither."""
+    tables = (StoredTable(spark, path) for path in (f"{folder}/runs", folder))
+    return next((table for table in tables if table.exists()), None)
+
+
+def time_of(runs: DataFrame, column: str) -> Column:
+    """A time column of ``runs``, parsed if it is still text."""
+    return parse_tester_time(column) if runs.schema[column].dataType == TEXT else F.col(column)
 
 
 def with_times(raw_runs: DataFrame, columns: Sequence[str] = TIMES) -> DataFrame:
     """Parse the start and end times, or just the ``columns`` given."""
-    return with_columns_once(raw_runs, {name: parse_tester_time(name) for name in columns})
+    return with_columns_once(raw_runs, {name: time_of(raw_runs, name) for name in columns})
 
 
 def start_periods(start: Column) -> dict[str, Column]:

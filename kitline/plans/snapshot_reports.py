@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitline.plans.bills import material_plan
 from kitline.plans.demand import backlog, monthly, shortage
-from kitline.plans.forecast import budget, publishing
+from kitline.plans.forecast import budget, publishing, schedule
 from kitline.plans.forecast import monthly as monthly_forecast
-from kitline.plans.supply import stock
+from kitline.plans.supply import ordering, stock
 from kitline.session import scratch_folder
 from kitline.sources.tables import Source
 
@@ -66,6 +66,16 @@ def forecast_purchase_budget(spark: SparkSession, source: Source) -> DataFrame:
     return budget.forecast_purchase_budget(spark, source, as_of=SNAPSHOT_DATE)
 
 
+def master_demand_schedule(spark: SparkSession, source: Source) -> DataFrame:
+    """Customer demand for the twelve months from the snapshot on."""
+    return schedule.master_demand_schedule(spark, source, as_of=SNAPSHOT_DATE)
+
+
+def purchase_order_creation(spark: SparkSession, source: Source) -> DataFrame:
+    """The purchase orders to place on the day of the snapshot."""
+    return ordering.purchase_order_creation(spark, source, as_of=SNAPSHOT_DATE)
+
+
 def weekly_forecast_end_to_end(spark: SparkSession, source: Source) -> DataFrame:
     """The published weekly forecast, run in two sittings: the export, and later the rest."""
     work = scratch_folder(spark, "weekly_run")

@@ -115,7 +115,7 @@ def job_material_readiness(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     lines = netting.lines().select(*JOB_KEY, (F.col("short_qty") > 0).alias("is_short"))
-    facts = union_all([jobs.open_jobs(tables.job_head).select(JOB_KEY), lines, deliveries])
+    facts = union_all([jobs.open_jobs(tables.manufacturing_jobs).select(JOB_KEY), lines, deliveries])
     is_waiting = _readiness().isin("late", "incoming")
     return facts.groupBy(JOB_KEY).agg(
         F.count("is_short").alias("line_count"),

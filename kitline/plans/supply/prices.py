@@ -19,7 +19,7 @@ def purchase_price_variance(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     estimated_lines = tables.job_mtl.where("required_qty > 0 AND est_unit_cost IS NOT NULL")
     usage = (
-        jobs.job_lines(jobs.manufacturing_jobs(tables.job_head), estimated_lines)
+        jobs.job_lines(tables.manufacturing_jobs, estimated_lines)
         .groupBy("company", F.col("mtl_part_num").alias("part_num"), F.col("create_date").alias("day"))
         .agg(
             F.count("*").alias("lines"),

@@ -36,7 +36,12 @@ def purchase_order_proposals(spark: SparkSession, source: Source, target: Target
 
     The proposals replace those stored before. A component that has no ranked supplier is proposed without one.
     """
-    tables = Tables(spark, source)
+    proposals = decimals_as_doubles(exact_proposals(Tables(spark, source)))
+    return store(proposals, target or scratch_folder(spark, "purchase_order_proposals"))
+
+
+def exact_proposals(tables: Tables) -> DataFrame:
+    """The order proposals, with quantity and cost as decimals."""
     shortages = Netting(tables).shortages()
     needs = shortages.groupBy(PART_KEY).agg(
         F.sum("short_qty").alias("order_qty"),
@@ -44,7 +49,7 @@ def purchase_order_proposals(spark: SparkSession, source: Source, target: Target
         _shortage_cost().alias("est_cost"),
     )
     suppliers = best_suppliers(tables).join(tables.supplier_master, "supplier_id")
-    proposals = needs.join(suppliers, "part_num", "left").select(
+    return needs.join(suppliers, "part_num", "left").select(
         "company",
         F.col("part_num").alias("mtl_part_num"),
         "order_qty",
@@ -54,7 +59,6 @@ def purchase_order_proposals(spark: SparkSession, source: Source, target: Target
         "supplier_name",
         F.date_sub("need_date", F.ceil("mean_delivery_days").cast("int")).alias("order_by_date"),
     )
-    return store(decimals_as_doubles(proposals), target or scratch_folder(spark, "purchase_order_proposals"))
 
 
 def purchase_release_actions(spark: SparkSession, source: Source) -> DataFrame:

@@ -33,7 +33,7 @@ def demand_lines(tables: Tables) -> DataFrame:
 
     ``needs_own_part`` marks lines that ask for the very part their job makes, as rework does.
     """
-    lines = jobs.outstanding_lines(jobs.open_jobs(tables.job_head), tables.job_mtl)
+    lines = jobs.outstanding_lines(jobs.open_jobs(tables.manufacturing_jobs), tables.job_mtl)
     return lines.where(F.isnotnull("mtl_part_num")).select(
         "company",
         F.col("mtl_part_num").alias("part_num"),
@@ -57,7 +57,7 @@ def scheduled_receipts(tables: Tables) -> DataFrame:
         "po_line",
         "po_rel_num",
     )
-    production = jobs.open_jobs(tables.job_head.where(F.isnotnull("part_num"))).select(
+    production = jobs.open_jobs(tables.manufacturing_jobs.where(F.isnotnull("part_num"))).select(
         *PART_KEY,
         jobs.remaining_qty().alias("quantity"),
         F.lit(JOB).alias("source"),

@@ -32,7 +32,7 @@ def excess_stock(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     last_used = (
-        jobs.job_lines(jobs.manufacturing_jobs(tables.job_head), tables.job_mtl.where("required_qty > 0"))
+        jobs.job_lines(tables.manufacturing_jobs, tables.job_mtl.where("required_qty > 0"))
         .groupBy("company", F.col("mtl_part_num").alias("part_num"))
         .agg(F.max("create_date").alias("last_used_date"))
     )
@@ -135,7 +135,7 @@ def _weekly_usage(tables: Tables, as_of: date) -> DataFrame:
     """Mean and standard deviation of each part's weekly usage; idle weeks count without being listed."""
     last_day = sunday_on_or_before(F.lit(as_of))
     weeks = (
-        jobs.job_lines(jobs.manufacturing_jobs(tables.job_head), tables.job_mtl.where("required_qty > 0"))
+        jobs.job_lines(tables.manufacturing_jobs, tables.job_mtl.where("required_qty > 0"))
         .where(jobs.need_date().between(F.date_sub(last_day, USAGE_WEEKS * 7 - 1), last_day))
         .groupBy("company", F.col("mtl_part_num").alias("part_num"), sunday_on_or_after(jobs.need_date()))
         .agg(F.sum("required_qty").cast("double").alias("usage"))

@@ -41,6 +41,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def always_splits_skew(spark: SparkSession) -> bool:
+    """Whether a skewed join is split even if a later step then needs another shuffle."""
+    return spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin").lower() == "true"
+
+
 def hot_group_rows(spark: SparkSession) -> int:
     """The number of rows beyond which a group is split over tasks: ``spark.kitline.hotGroupRows``."""
     return int(spark.conf.get("spark.kitline.hotGroupRows", "100000"))

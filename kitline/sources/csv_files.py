@@ -1,8 +1,10 @@
 """CSV files with a header, written and read so that every value survives the trip."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kitline.functions.text import has_open_quote
 from kitline.session import map_concurrently
 from kitline.sources.folder import Location
 from kitline.sources.schemas import TEXT, require_columns, respell, schema_of
@@ -16,19 +18,28 @@ _WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 _READ_OPTIONS = {**_DIALECT, "nullValue": "\ufdd0\ufdd1", "mode": "FAILFAST"}
 
 
-def read_csv(spark: SparkSession, path: Location, schema: StructType, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: Location, schema: StructType, multi_line: bool | None = None) -> DataFrame:
     """Read the columns of ``schema`` by header name, from a file, a folder of files or a published output.
 
     Case and underscores in the names don't matter, and other columns are ignored. A missing column, a value
-    of the wrong type, or a file whose header differs from that of the others is an error. Where no value
-    holds a line break, turn ``multi_line`` off so that a large file is read by many tasks.
+    of the wrong type, or a file whose header differs from that of the others is an error.
+
+    A large file is read by many tasks, unless a value holds a line break. A published output records whether
+    one does; other files are searched for it first, in parallel. ``multi_line=True`` skips the search and gives
+    each file one task. With ``multi_line=False``, a record that spans lines is an error.
     """
     versions = Versions(spark, path)
     manifest = versions.latest()
     location = versions.locate(manifest["parts"][0]) if manifest else str(path)
 
-    options = {**_READ_OPTIONS, "multiLine": multi_line}
-    header = spark.read.options(**options).csv(location).columns
+    spans_lines = multi_line or manifest.get("multi_line")
+    if spans_lines is None:
+        spans_lines = spark.read.text(location).where(has_open_quote("value")).count() > 0
+    if spans_lines and multi_line is False:
+        raise ValueError(f"A record in {path} spans lines, or a quote is never closed.")
+
+    options = {**_READ_OPTIONS, "multiLine": spans_lines}
+    header = manifest.get("header") or spark.read.options(**options).csv(location).columns
     names = respell(header, schema.names)
     require_columns(names, schema.names, str(path))
     types = [schema[name].dataType if name in schema.names else TEXT for name in names]
@@ -40,9 +51,11 @@ def publish_csv(rows: DataFrame, folder: Location) -> None:
     """Publish ``rows`` as CSV in place of the folder's earlier output. No rows still give a header."""
     versions = Versions(rows.sparkSession, folder)
     previous = versions.latest()
-    part = versions.new_part(previous)
-    rows.write.options(**_WRITE_OPTIONS).csv(versions.locate(part))
-    versions.publish(previous, [part])
+    part, observation = versions.new_part(previous), Observation()
+    texts = F.concat_ws("", *[F.col(f"`{name}`") for name, data_type in rows.dtypes if data_type == "string"])
+    observed = rows.observe(observation, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("broken"))
+    observed.write.options(**_WRITE_OPTIONS).csv(versions.locate(part))
+    versions.publish(previous, [part], header=rows.columns, multi_line=bool(observation.get.get("broken")))
 
 
 def publish_csvs(folder: Location, **outputs: DataFrame) -> None:

@@ -1,16 +1,21 @@
 """Relational databases over JDBC: parallel reads, and replacing a table's rows in one transaction."""
 
+import json
+import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
+from numbers import Number
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
+from kitline.sources.folder import Location
 from kitline.sources.schemas import respell
 
 # Names of the planning tables in the ERP database.
@@ -22,6 +27,22 @@ ERP_TABLE_NAMES = {
     "po_rel": "erp.PORel",
 }
 
+# For each of them, the column whose range is read in parallel.
+ERP_SPLIT_COLUMNS = {
+    "job_head": "create_date",
+    "job_mtl": "req_date",
+    "part_qty": "on_hand_qty",
+    "po_detail": "po_num",
+    "po_rel": "po_num",
+}
+
+# How databases create an empty table with the columns, types and collations of another.
+_EMPTY_COPY = "CREATE TABLE {copy} AS SELECT {columns} FROM {table} WHERE 1 = 0"
+_EMPTY_COPY_BY_VENDOR = {
+    "sqlserver": "SELECT {columns} INTO {copy} FROM {table} WHERE 1 = 0",
+    "derby": f"{_EMPTY_COPY} WITH NO DATA",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -38,30 +59,55 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=ERP_TABLE_NAMES.copy)
-    split_by: Mapping[str, str] = field(default_factory=dict)
+    split_by: Mapping[str, str] = field(default_factory=ERP_SPLIT_COLUMNS.copy)
     connections: int = 16
 
-    def read(self, spark: SparkSession, name: str, columns: Sequence[str] = ()) -> DataFrame:
+    @classmethod
+    def from_file(cls, path: Location) -> "Database":
+        """Read the settings from a local JSON file whose keys are the attributes above."""
+        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+
+    @property
+    def vendor(self) -> str:
+        """The kind of database, as the URL names it."""
+        return self.url.split(":")[1]
+
+    def read(
+        self, spark: SparkSession, name: str, columns: Sequence[str] = (), having: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Read a table, spelling its columns like ``columns``.
 
         Filters on numbers and dates run in the database. Those on text are kept in Spark, by passing text
-        through an expression, because the database's collation may ignore case and trailing spaces.
+        through an expression, because the database's collation may ignore case and trailing spaces. ``having``
+        names text values that the database is to preselect all the same; it may let their near misses through.
         """
         table = self.table_names.get(name, name)
         reader = self._reader(spark).option("dbtable", table)
-        if column := self.split_by.get(name):
-            extent = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-            lowest, highest = self._reader(spark).option("query", extent).load().first()
-            if lowest is not None:
-                reader = reader.options(
-                    partitionColumn=column,
-                    lowerBound=lowest,
-                    upperBound=highest,
-                    numPartitions=self.connections,
-                )
+        if name in self.split_by:
+            column = self._quoted_column(spark, table, self.split_by[name])
+            extent = self._first_row(spark, f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}")
+            if extent[0] is not None:
+                lowest, highest = (math.floor(end) if isinstance(end, Number) else end for end in extent)
+                bounds = {"lowerBound": lowest, "upperBound": highest}
+                reader = reader.options(partitionColumn=column, numPartitions=self.connections, **bounds)
         rows = reader.load()
-        rows = rows.withColumns({text: F.concat(text, F.lit("")) for text in _text_columns(rows)})
-        return rows.toDF(*respell(rows.columns, columns))
+        rows = rows.toDF(*respell(rows.columns, columns))
+        # From an equality the optimizer would conclude that an exact test of the same value is needless.
+        for column, value in (having or {}).items():
+            rows = rows.where(F.col(column).between(value, value))
+        return rows.withColumns({text: F.concat(text, F.lit("")) for text in _text_columns(rows)})
+
+    def totals(self, spark: SparkSession, name: str, column: str) -> tuple[int, Number, int]:
+        """Have the database count a table's rows, sum a ``column`` to five places, and count its nulls."""
+        table = self.table_names.get(name, name)
+        value = self._quoted_column(spark, table, column)
+        figures = f"COUNT(*) AS all_rows, SUM(CAST({value} AS DECIMAL(28, 5))) AS total, COUNT({value}) AS filled"
+        rows, total, filled = self._first_row(spark, f"SELECT {figures} FROM {table}")
+        return rows, total or 0, rows - filled
+
+    def quoted(self, spark: SparkSession, column: str) -> str:
+        """Quote a column's name for this kind of database."""
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
@@ -78,6 +124,13 @@ class Database:
                 raise
             connection.commit()
 
+    def _quoted_column(self, spark: SparkSession, table: str, column: str) -> str:
+        (spelled,) = respell([column], self._reader(spark).option("dbtable", table).load().columns)
+        return self.quoted(spark, spelled)
+
+    def _first_row(self, spark: SparkSession, query: str) -> tuple:
+        return self._reader(spark).option("query", query).load().first()
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True, **self.properties}
         return spark.read.format("jdbc").options(**options)
@@ -112,35 +165,49 @@ class DatabaseTable:
         Spark commits a JDBC write task by task, so the executors fill a staging table and a single
         transaction then moves its rows over. The table itself, with its grants and indexes, stays.
         """
+        with self.staged(rows) as insert, self.database.transaction(self.spark) as statement:
+            statement.executeUpdate(f"DELETE FROM {self.name}")
+            insert(statement)
+
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[Callable[[JavaObject], None]]:
+        """Fill a staging table that has this table's own column types; yield the step that inserts its rows."""
         if not self.exists():
-            self._create(self.name, rows.limit(0))
+            self._create(rows.limit(0))
         rows = rows.toDF(*respell(rows.columns, self.database.read(self.spark, self.name).columns))
-        staging = f"{self.name}_staging_{uuid.uuid4().hex[:12]}"
-        try:
-            self._create(staging, rows)
-            self._move_in(staging, rows.columns, rows.count())
-        finally:
-            if self._can_query(staging):
-                with self.database.transaction(self.spark) as statement:
-                    statement.executeUpdate(f"DROP TABLE {staging}")
+        columns = ", ".join(self.database.quoted(self.spark, name) for name in rows.columns)
+        staging, expected_rows = f"{self.name}_staging_{uuid.uuid4().hex[:12]}", rows.count()
 
-    def _move_in(self, staging: str, columns: Sequence[str], expected_rows: int) -> None:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.database.url)
-        names = ", ".join(dialect.quoteIdentifier(name) for name in columns)
-        with self.database.transaction(self.spark) as statement:
-            statement.executeUpdate(f"DELETE FROM {self.name}")
-            insert = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}"
-            moved = statement.executeLargeUpdate(insert)
+        def insert(statement: JavaObject) -> None:
+            moved = statement.executeLargeUpdate(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
             # A task that is retried after it has committed stages its rows twice.
             if moved != expected_rows:
                 raise RuntimeError(f"Staged {moved} rows instead of {expected_rows}; {self.name} is unchanged.")
 
-    def _create(self, name: str, rows: DataFrame) -> None:
-        writer = rows.write.options(numPartitions=self.database.connections, batchsize=10_000)
-        if self.text_length and (texts := _text_columns(rows)):
-            types = ", ".join(f"{column} VARCHAR({self.text_length})" for column in texts)
-            writer = writer.option("createTableColumnTypes", types)
-        writer.jdbc(self.database.url, name, properties=dict(self.database.properties))
+        empty_copy = _EMPTY_COPY_BY_VENDOR.get(self.database.vendor, _EMPTY_COPY)
+        self._execute(empty_copy.format(copy=staging, columns=columns, table=self.name))
+        try:
+            self._fill(staging, rows)
+            yield insert
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
+    def _fill(self, name: str, rows: DataFrame, **options: str) -> None:
+        writer = rows.write.options(numPartitions=self.database.connections, batchsize=10_000, **options)
+        writer.jdbc(self.database.url, name, mode="append", properties=dict(self.database.properties))
+
+    def _create(self, no_rows: DataFrame) -> None:
+        texts = _text_columns(no_rows) if self.text_length else []
+        types = ", ".join(f"{column} VARCHAR({self.text_length})" for column in texts)
+        self._fill(self.name, no_rows, **({"createTableColumnTypes": types} if texts else {}))
+        # Spark cannot name SQL Server's Unicode text type, and its VARCHAR replaces letters outside a code page.
+        for column in texts if self.database.vendor == "sqlserver" else []:
+            quoted = self.database.quoted(self.spark, column)
+            self._execute(f"ALTER TABLE {self.name} ALTER COLUMN {quoted} NVARCHAR({self.text_length})")
+
+    def _execute(self, sql: str) -> None:
+        with self.database.transaction(self.spark) as statement:
+            statement.executeUpdate(sql)
 
     def _can_query(self, name: str) -> bool:
         with self.database.transaction(self.spark) as statement:
@@ -151,5 +218,33 @@ class DatabaseTable:
         return True
 
 
+@dataclass(frozen=True)
+class DatabaseTables:
+    """The tables of a database, appended to together in one transaction, in place of ``StoredTables``."""
+
+    spark: SparkSession
+    database: Database
+
+    def exists(self, name: str) -> bool:
+        """Tell whether a table has been created."""
+        return self._table(name).exists()
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """Read a table. Every action on the result asks the database again."""
+        rows = self.database.read(self.spark, name, schema.names)
+        return rows.select([F.col(column.name).cast(column.dataType) for column in schema])
+
+    def append(self, additions: Mapping[str, DataFrame]) -> None:
+        """Add rows to each named table. A missing table is created first, and stays empty if the rest fails."""
+        with ExitStack() as stack:
+            inserts = [stack.enter_context(self._table(name).staged(rows)) for name, rows in additions.items()]
+            with self.database.transaction(self.spark) as statement:
+                for insert in inserts:
+                    insert(statement)
+
+    def _table(self, name: str) -> DatabaseTable:
+        return DatabaseTable(self.spark, self.database, self.database.table_names.get(name, name))
+
+
 def _text_columns(rows: DataFrame) -> list[str]:
     return [column.name for column in rows.schema if isinstance(column.dataType, StringType)]

@@ -1,59 +1,94 @@
-"""Feeds: tables whose rows arrive over time, read in batches or as streams."""
+"""Feeds: tables whose rows arrive over time, handed on in numbered deliveries or read as streams."""
 
-from datetime import datetime, timedelta
+import uuid
+from collections.abc import Iterator
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.functions.dates import wall_clock
-from kitline.sources.folder import Location
+from kitline.operators.frames import materialize, measure
+from kitline.operators.joins import matching
+from kitline.sources.folder import Folder, Location
 from kitline.sources.schemas import SCHEMAS
-from kitline.sources.tables import Tables
 
 # Each feed's time of arrival.
 ARRIVAL_COLUMNS = {"job_changes": "received_at", "po_receipts": "posted_at", "test_runs": "logged_at"}
 
-# Planned tests carry no such time; they arrive in the order of their ids.
+# Planned tests carry no such time; they are delivered in the order of their ids.
 SEQUENCE_COLUMNS = {"test_requests": "request_id"}
 
-_EPOCH = datetime(1970, 1, 1)
-_MICROSECOND = timedelta(microseconds=1)
+_PREFIX = "delivery-"
+_IDS_PER_STRETCH = 1 << 16
 
 
-class Feed:
-    """A feed cut at marks: whole numbers that rise with arrival, and so can number batches across restarts.
+class Inbox:
+    """A folder in which every row of a feed lands exactly once, in deliveries that are numbered from 1.
 
-    A later run starts beyond the last mark, so a feed must be complete up to its latest time of arrival.
+    What is new is decided by comparing the feed with what has landed, not by a time or an id. So a row may turn
+    up at any time, with any time of arrival, and a further copy of a delivered row is new as well.
     """
 
-    def __init__(self, tables: Tables, name: str) -> None:
-        self.rows = tables.read(name)
-        self._is_timed = name in ARRIVAL_COLUMNS
-        self._position = F.col((ARRIVAL_COLUMNS | SEQUENCE_COLUMNS)[name])
-
-    def between(self, after: int | None, through: int | None) -> DataFrame:
-        """The rows beyond one mark and up to another; None leaves that side open."""
-        rows = self.rows
-        if after is not None:
-            rows = rows.where(self._position > self._literal(after))
-        if through is not None:
-            rows = rows.where(self._position <= self._literal(through))
-        return rows
-
-    def batches(self, count: int, after: int | None = None) -> list[tuple[int, DataFrame]]:
-        """Cut the rows beyond ``after`` into ``count`` equal stretches, each with the mark at its end."""
-        extent = self.between(after, None).agg(F.min(self._position), F.max(self._position)).first()
-        if extent[0] is None:
-            return []
-        first, last = ((value - _EPOCH) // _MICROSECOND if self._is_timed else value for value in extent)
-        marks = sorted({first + (last - first) * step // count for step in range(1, count + 1)})
-        return [(mark, self.between(previous, mark)) for previous, mark in zip([after, *marks], marks)]
-
-    def _literal(self, mark: int) -> Column:
-        return wall_clock(_EPOCH + mark * _MICROSECOND) if self._is_timed else F.lit(mark)
+    def __init__(self, spark: SparkSession, folder: Location, feed_name: str) -> None:
+        self._spark, self._folder, self._name = spark, Folder(spark, folder), feed_name
+        self._is_timed = feed_name in ARRIVAL_COLUMNS
+        self._position = F.col((ARRIVAL_COLUMNS | SEQUENCE_COLUMNS)[feed_name])
+
+    def deliver(self, feed: DataFrame, count: int) -> Iterator[int]:
+        """Land the feed's new rows in ``count`` equal stretches of arrival, yielding each one's number in turn."""
+        rows = self._undelivered(feed)
+        first, last = rows.agg(F.min(self._position), F.max(self._position)).first()
+        if first is None:
+            return
+        for end in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
+            is_due = self._position <= (wall_clock(end) if self._is_timed else F.lit(end))
+            yield self.land(rows.where(is_due))
+            rows = rows.where(~is_due)
+
+    def batches(self, feed: DataFrame, count: int, after: int | None) -> Iterator[tuple[int, DataFrame]]:
+        """Yield the number and rows of each delivery beyond ``after``: first those that wait, then new ones."""
+        waiting = range((after or 0) + 1, self._count() + 1)
+        for number in chain(waiting, self.deliver(feed, count)):
+            yield number, self._read(number)
+
+    def land(self, rows: DataFrame) -> int:
+        """Make ``rows`` the next delivery, all or nothing, and return its number."""
+        # Spark's file source ignores names that begin with an underscore.
+        draft, number = f"_{uuid.uuid4().hex}", self._count() + 1
+        rows.write.parquet(self._folder.locate(draft))
+        self._folder.reveal(draft, _delivery(number))
+        return number
+
+    def stream(self) -> DataFrame:
+        """All deliveries, past and future, as a stream."""
+        return read_stream(self._spark, self._name, self._folder.path)
+
+    def _count(self) -> int:
+        return sum(name.startswith(_PREFIX) for name in self._folder.names())
+
+    def _read(self, *numbers: int) -> DataFrame:
+        folders = [self._folder.locate(_delivery(number)) for number in numbers]
+        return self._spark.read.schema(SCHEMAS[self._name]).parquet(*folders)
+
+    def _undelivered(self, feed: DataFrame) -> DataFrame:
+        """The feed without what has landed. Only days, or runs of ids, whose checksums differ are compared by row."""
+        if not (landed := self._count()):
+            return feed
+        stretch = F.to_date(self._position) if self._is_timed else F.floor(self._position / _IDS_PER_STRETCH)
+        offered, taken = (rows.withColumn("_stretch", stretch) for rows in (feed, self._read(*range(1, landed + 1))))
+        checksum = F.xxhash64(F.to_json(F.struct(*feed.columns)), self._position).cast("decimal(20,0)")
+        signed = offered.select("_stretch", checksum.alias("sum")).union(taken.select("_stretch", -checksum))
+        unequal = measure(signed.groupBy("_stretch").agg(F.sum("sum").alias("sum")).where("sum != 0"))
+        offered, taken = (matching(rows, unequal, ["_stretch"]).drop("_stretch") for rows in (offered, taken))
+        return materialize(offered.exceptAll(taken))
 
 
 def read_stream(spark: SparkSession, name: str, inbox: Location, files_per_batch: int = 10_000) -> DataFrame:
     """Stream the Parquet files that land anywhere under ``inbox``, with the declared schema of feed ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(str(inbox))
+
+
+def _delivery(number: int) -> str:
+    return f"{_PREFIX}{number:09d}"

@@ -51,3 +51,11 @@ class Folder:
         source, target = self._hadoop_path(self.locate(draft)), self._hadoop_path(self.locate(name))
         if self._files.exists(target) or not self._files.rename(source, target):
             raise FileExistsError(f"{self.locate(name)} was created by another writer.")
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> set[str]:
+    """Read the names of the top-level columns from the footer of one Parquet file."""
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    with closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(settings, path)) as reader:
+        return {column.getName() for column in reader.getFileMetaData().getSchema().getFields().toArray()}

@@ -41,6 +41,9 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
 
 
+# The type of the jobs that make something, as opposed to service and maintenance.
+MANUFACTURING = "MFG"
+
 JOB_KEY = ["company", "job_num"]
 PART_KEY = ["company", "part_num"]
 ORDER_LINE_KEY = ["company", "po_num", "po_line"]
@@ -130,4 +133,17 @@ SCHEMAS = {
         request_id=LONG, program=TEXT, test_area=TEXT, test_result=TEXT, start_time=TEXT
     ),
     "test_csv_lines": schema_of(line_id=LONG, file_name=TEXT, line_no=LONG, line_text=TEXT),
+    "part_master": schema_of(
+        company=TEXT, part_num=TEXT, make_or_buy=TEXT, lot_size=QUANTITY, min_order_qty=QUANTITY, lead_time_days=INT
+    ),
+    "sales_orders": schema_of(
+        order_line_id=LONG,
+        company=TEXT,
+        part_num=TEXT,
+        order_date=DATE,
+        need_by_date=DATE,
+        order_qty=QUANTITY,
+        shipped_qty=QUANTITY,
+        line_status=TEXT,
+    ),
 }

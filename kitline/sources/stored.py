@@ -1,20 +1,23 @@
 """Parquet tables that jobs replace, append to or upsert into, each change taking effect as a whole."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kitline.operators.frames import Measured
-from kitline.operators.joins import lookup, matching
+from kitline.operators.joins import lookup, matching, within_keys_of
 from kitline.sources.folder import Location
 from kitline.sources.versions import Manifest, Versions
 
-# Upserts that a read has to reconcile before the table is rewritten in one piece.
+# Upserts that a read has to reconcile before they are folded into the files that they touch.
 MAX_PENDING_UPSERTS = 16
 
+# This many appends are merged into one part, this many of those again, and so on.
+APPENDS_PER_MERGE = 16
+
 
 class Target(Protocol):
     """A table that a result can be published to."""
@@ -33,8 +36,11 @@ class StoredTable:
     """A versioned Parquet table.
 
     Appends and upserts write only the rows they are given, so their cost follows the batch and not the
-    table. A change may carry a rising ``batch`` number. The table remembers the last one and ignores a batch
-    it has already taken, which is what makes replays and restarts harmless.
+    table. Rows are stored in key order, so a lookup skips most files by Parquet's statistics, and folding
+    upserts in rewrites only the files that hold their keys.
+
+    A change may carry a rising ``batch`` number. The table remembers the last one and ignores a batch it has
+    already taken, which is what makes replays and restarts harmless.
     """
 
     def __init__(self, spark: SparkSession, folder: Location) -> None:
@@ -45,6 +51,10 @@ class StoredTable:
         """Tell whether anything has been published."""
         return bool(self.versions.latest())
 
+    def version(self) -> int:
+        """Return the number of the current version, which every change raises."""
+        return self.versions.current()["version"]
+
     def last_batch(self) -> int | None:
         """Return the number of the last batch that has taken effect, if any."""
         return self.versions.latest().get("batch")
@@ -56,26 +66,32 @@ class StoredTable:
     def read_matching(self, batch_rows: Measured, key: Sequence[str]) -> DataFrame:
         """Read the rows whose ``key``, which is part or all of the upsert key, occurs in a batch.
 
-        If the batch is small, the table is filtered as it is scanned and never shuffled.
+        Only the parts of the table near those keys are read. If the batch is small, they are never shuffled.
         """
-        return self._read(lambda rows: matching(rows, batch_rows, key))
+        is_near = within_keys_of(batch_rows, key)
+        return self._read(lambda rows: matching(rows.where(is_near), batch_rows, key))
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make ``rows`` the table's only rows."""
+    def replace(self, rows: DataFrame, batch: int | None = None, key: Sequence[str] = ()) -> None:
+        """Make ``rows`` the table's only rows. Name the ``key`` if they will be looked up or upserted by it."""
         previous = self.versions.latest()
         if not _has_batch(previous, batch):
-            self._publish(previous, [self._write(previous, rows)], rows.schema, batch)
+            self._publish(previous, [self._write(previous, _in_key_order(rows, key))], rows.schema, batch)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows``, creating the table if needed."""
-        previous = self.versions.latest()
-        if _has_batch(previous, batch):
-            return
-        if previous.get("upserts"):
-            self.replace(self.read().unionByName(rows), batch)
+    def append(self, rows: DataFrame, batch: int | None = None, key: Sequence[str] = ()) -> None:
+        """Add ``rows``, creating the table if needed. Name the ``key`` if they will be looked up by it."""
+        if _has_batch(self.versions.latest(), batch):
             return
-        parts = [*previous.get("parts", []), self._write(previous, _conform(rows, previous))]
-        self._publish(previous, parts, _schema(previous) if previous else rows.schema, batch)
+        self.compact()
+        previous = self.versions.latest()
+        schema = _schema(previous) if previous else rows.schema
+        parts = [*previous.get("parts", []), self._write(previous, _in_key_order(_conform(rows, previous), key))]
+
+        appends = carry = previous.get("appends", 0) + 1
+        while carry % APPENDS_PER_MERGE == 0:
+            merged = _in_key_order(self._scan(schema, parts[-APPENDS_PER_MERGE:]), key)
+            parts[-APPENDS_PER_MERGE:] = [self._write(previous, merged)]
+            carry //= APPENDS_PER_MERGE
+        self._publish(previous, parts, schema, batch, appends=appends)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], delete_if: Column | None = None, batch: int | None = None
@@ -90,21 +106,29 @@ class StoredTable:
             return
         deleted = F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False))
         if not previous:
-            self.replace(rows.where(~deleted), batch)
+            self.replace(rows.where(~deleted), batch, key)
             return
         if previous["upserts"] and previous["key"] != list(key):
             raise ValueError(f"The table is keyed by {previous['key']}, not by {list(key)}.")
 
         marks = {"_deleted": deleted, "_after": F.lit(previous["version"]).cast("long")}
-        part = self._write(previous, _conform(rows, previous).withColumns(marks))
+        part = self._write(previous, _conform(rows, previous).withColumns(marks).sortWithinPartitions(*key))
         upserts = previous["upserts"] + 1
         self._publish(previous, [*previous["parts"], part], _schema(previous), batch, key, upserts)
         if upserts >= MAX_PENDING_UPSERTS:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the table in one piece. Upserts do this now and then; for appends it is the owner's choice."""
-        self.replace(self.read())
+        """Fold the pending upserts into the files that hold their keys. All other files stay as they are."""
+        manifest = self.versions.latest()
+        if not manifest.get("upserts"):
+            return
+        key, (settled, upserts) = manifest["key"], self._layers(manifest)
+        located = settled.select(*key, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
+        touched = lookup(located, upserts.select(key), key, "left_semi").agg(F.collect_set("_file")).first()[0]
+        kept = sorted({"/".join(path.split("/")[-2:]) for path in settled.inputFiles()} - set(touched))
+        folded = _overlay(self._scan(_schema(manifest), touched), upserts, key)
+        self._publish(manifest, [*kept, self._write(manifest, _in_key_order(folded, key))], _schema(manifest), None)
 
     def add_totals(self, changes: Measured, key: Sequence[str], count: str, batch: int) -> None:
         """Add signed ``changes`` to the stored sums of their keys; delete keys whose ``count`` reaches 0."""
@@ -115,18 +139,18 @@ class StoredTable:
     def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Lay the pending upserts over the settled rows, having narrowed both."""
         manifest = self.versions.current()
-        folders = [self.versions.locate(part) for part in manifest["parts"]]
-        settled_count = len(folders) - manifest["upserts"]
-        settled = narrow(self.spark.read.schema(_schema(manifest)).parquet(*folders[:settled_count]))
         if not manifest["upserts"]:
-            return settled
+            return narrow(self._scan(_schema(manifest), manifest["parts"]))
+        return _overlay(*map(narrow, self._layers(manifest)), manifest["key"])
+
+    def _layers(self, manifest: Manifest) -> tuple[DataFrame, DataFrame]:
+        """The settled rows, and the pending upserts with their marks."""
+        parts, pending = manifest["parts"], manifest["upserts"]
+        marked = _schema(manifest).add("_deleted", "boolean").add("_after", "long")
+        return self._scan(_schema(manifest), parts[:-pending]), self._scan(marked, parts[-pending:])
 
-        reader = self.spark.read.schema(_schema(manifest).add("_deleted", "boolean").add("_after", "long"))
-        upserts = narrow(reader.parquet(*folders[settled_count:]))
-        newest_first = Window.partitionBy(*manifest["key"]).orderBy(F.desc("_after"))
-        newest = upserts.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1 AND NOT _deleted")
-        untouched = lookup(settled, upserts.select(manifest["key"]), manifest["key"], "left_anti")
-        return untouched.union(newest.select(settled.columns))
+    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self.versions.locate, parts))
 
     def _write(self, previous: Manifest, rows: DataFrame) -> str:
         part = self.versions.new_part(previous)
@@ -141,12 +165,40 @@ class StoredTable:
         batch: int | None,
         key: Sequence[str] = (),
         upserts: int = 0,
+        appends: int = 0,
     ) -> None:
-        """Publish ``parts``, of which the last ``upserts`` override the earlier ones by ``key``."""
+        """Publish ``parts``, folders or files, of which the last ``upserts`` override the earlier ones by ``key``."""
         last_batch = previous.get("batch") if batch is None else batch
-        self.versions.publish(
-            previous, parts, schema=schema.jsonValue(), batch=last_batch, key=list(key), upserts=upserts
-        )
+        layout = {"key": list(key), "upserts": upserts, "appends": appends}
+        self.versions.publish(previous, parts, schema=schema.jsonValue(), batch=last_batch, **layout)
+
+
+class StoredTables:
+    """Several Parquet tables in one folder that are appended to together, all or nothing."""
+
+    def __init__(self, spark: SparkSession, folder: Location) -> None:
+        self.spark = spark
+        self.versions = Versions(spark, folder)
+
+    def exists(self, name: str) -> bool:
+        """Tell whether a table has been created."""
+        return bool(self._folders(name))
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """Read a table's current rows."""
+        return self.spark.read.schema(schema).parquet(*self._folders(name))
+
+    def append(self, additions: Mapping[str, DataFrame]) -> None:
+        """Add rows to each named table, creating it if needed."""
+        previous = self.versions.latest()
+        part = self.versions.new_part(previous)
+        for name, rows in additions.items():
+            rows.write.parquet(self.versions.locate(f"{part}/{name}"))
+        self.versions.publish(previous, [*previous.get("parts", []), *(f"{part}/{name}" for name in additions)])
+
+    def _folders(self, name: str) -> list[str]:
+        parts = self.versions.latest().get("parts", [])
+        return [self.versions.locate(part) for part in parts if part.endswith(f"/{name}")]
 
 
 def as_target(spark: SparkSession, target: Target | Location) -> Target:
@@ -161,6 +213,18 @@ def store(rows: DataFrame, target: Target | Location) -> DataFrame:
     return table.read()
 
 
+def _overlay(settled: DataFrame, upserts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Replace the rows of each key by those of its newest upsert. One key may own very many, so no window is used."""
+    latest = upserts.groupBy(*key).agg(F.max("_after").alias("_after"))
+    newest = lookup(upserts.where("NOT _deleted"), latest, [*key, "_after"], "left_semi")
+    return lookup(settled, latest.drop("_after"), key, "left_anti").union(newest.select(settled.columns))
+
+
+def _in_key_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each file a range of keys of its own. The hash lets the rows of one crowded key fill several files."""
+    return rows.orderBy(*key, F.xxhash64(*rows.columns)) if key else rows
+
+
 def _has_batch(manifest: Manifest, batch: int | None) -> bool:
     return batch is not None and manifest.get("batch") is not None and batch <= manifest["batch"]
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from kitline.sources.database import Database
-from kitline.sources.folder import Location
-from kitline.sources.schemas import SCHEMAS, require_columns
+from kitline.sources.folder import Location, parquet_columns
+from kitline.sources.schemas import MANUFACTURING, SCHEMAS, require_columns
 
 
 class Tables:
@@ -32,6 +32,8 @@ class Tables:
     test_runs: DataFrame
     test_requests: DataFrame
     test_csv_lines: DataFrame
+    part_master: DataFrame
+    sales_orders: DataFrame
 
     def __init__(self, spark: SparkSession, source: Source, **replacements: DataFrame) -> None:
         self.spark = spark
@@ -43,34 +45,51 @@ class Tables:
             raise AttributeError(f"There is no input table named {name}.")
         return self.read(name)
 
-    def read(self, name: str, types: Mapping[str, DataType | str] | None = None, verify: bool = False) -> DataFrame:
+    @property
+    def manufacturing_jobs(self) -> DataFrame:
+        """The rows of ``job_head`` that make something. A database is asked for these alone."""
+        return self.read("job_head", having={"job_type": MANUFACTURING})
+
+    def read(
+        self, name: str, types: Mapping[str, DataType | str] | None = None, having: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Read a table with its declared schema, except for the column ``types`` given.
 
-        Parquet folders are trusted to match the declaration, which saves a Spark job per table. With
-        ``verify`` they are checked like every other source, and missing columns are named in an error.
+        ``having`` keeps the rows whose text columns hold exactly these values. Missing columns are named in an error.
         """
-        schema = SCHEMAS[name]
+        schema, having = SCHEMAS[name], having or {}
         if name in self._replacements:
             rows = self._replacements[name]
         elif isinstance(self._source, Tables):
-            return self._source.read(name, types, verify)
+            return self._source.read(name, types, having)
         elif isinstance(self._source, Database):
-            rows = self._source.read(self.spark, name, schema.names)
+            rows = self._source.read(self.spark, name, schema.names, having)
         elif isinstance(self._source, Mapping):
             rows = self._source[name]
-        elif verify or types:
-            rows = self.spark.read.parquet(f"{self._source}/{name}.parquet")
         else:
-            return self.spark.read.schema(schema).parquet(f"{self._source}/{name}.parquet")
+            rows = self._read_parquet(name, as_declared=not types)
 
-        declared = {field.name: field.dataType for field in schema} | dict(types or {})
-        require_columns(rows.columns, declared, name)
-        return rows.select([F.col(column).cast(data_type) for column, data_type in declared.items()])
+        if types or rows.schema != schema:
+            declared = {field.name: field.dataType for field in schema} | dict(types or {})
+            require_columns(rows.columns, declared, name)
+            rows = rows.select([F.col(column).cast(data_type) for column, data_type in declared.items()])
+        for column, value in having.items():
+            rows = rows.where(F.col(column) == value)
+        return rows
 
     def create_views(self, *names: str) -> None:
         """Make the named tables available to ``spark.sql`` for ad-hoc questions."""
         for name in names:
             self.read(name).createOrReplaceTempView(name)
 
+    def _read_parquet(self, name: str, as_declared: bool) -> DataFrame:
+        """Skip the Spark job that infers a schema if the file that it would look at has every declared column."""
+        path, schema = f"{self._source}/{name}.parquet", SCHEMAS[name]
+        if as_declared:
+            rows = self.spark.read.schema(schema).parquet(path)
+            if all(set(schema.names) <= parquet_columns(self.spark, file) for file in rows.inputFiles()[:1]):
+                return rows
+        return self.spark.read.parquet(path)
+
 
 Source = Location | Database | Mapping[str, DataFrame] | Tables

@@ -28,8 +28,14 @@ class Versions:
 
     def latest(self) -> Manifest:
         """Return the newest manifest, or an empty one if nothing is published."""
-        names = [name for name in self._folder.names("_versions") if name.endswith(".json")]
-        return json.loads(self._folder.read(f"_versions/{names[-1]}")) if names else {}
+        # Versions are numbered without gaps, so a few probes find the last however many there are.
+        found, step = 0, 1
+        while step:
+            if self._folder.exists(_manifest_name(found + step)):
+                found, step = found + step, 2 * step
+            else:
+                step //= 2
+        return json.loads(self._folder.read(_manifest_name(found))) if found else {}
 
     def current(self) -> Manifest:
         """Return the newest manifest, which must exist."""
@@ -52,10 +58,15 @@ class Versions:
         version = previous.get("version", 0) + 1
         draft = f"_versions/{uuid.uuid4().hex}.draft"
         self._folder.create(draft, json.dumps({"version": version, "parts": parts, **details}).encode())
-        self._folder.reveal(draft, f"_versions/{version:09d}.json")
+        self._folder.reveal(draft, _manifest_name(version))
 
     def superseded(self) -> list[str]:
         """List the data folders older than the current version and unused by it, for a retention policy."""
         manifest = self.current()
         older = [name for name in self._folder.names() if "v0" < name < f"v{manifest['version']:09d}"]
-        return [self.locate(name) for name in older if name not in manifest["parts"]]
+        in_use = {part.partition("/")[0] for part in manifest["parts"]}
+        return [self.locate(name) for name in older if name not in in_use]
+
+
+def _manifest_name(version: int) -> str:
+    return f"_versions/{version:09d}.json"

@@ -1,19 +1,16 @@
 """Bringing a streaming job up to date from the recorded history of its feed."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from kitline.session import scratch_folder
-from kitline.sources.feeds import Feed, read_stream
-from kitline.sources.folder import Folder, Location
+from kitline.sources.feeds import Inbox
+from kitline.sources.folder import Location
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Source, Tables
 
-_DELIVERY_PREFIX = "through-"
-
 
 def backfill(
     spark: SparkSession,
@@ -27,21 +24,21 @@ def backfill(
     """Run a recorded feed through the streaming job ``follow`` and return the table it keeps under ``output``.
 
     The history lands in ``output/inbox`` in order of arrival, one delivery at a time. For each, the job
-    resumes from its checkpoint, catches up and stops. Another backfill into the same folder goes on after the
-    last delivery, and a live stream on the inbox takes over from there.
+    resumes from its checkpoint, catches up and stops. Another backfill into the same folder delivers whatever
+    the feed has gained since, however late, and a live stream on the inbox can take over.
     """
     output = output or scratch_folder(spark, f"{feed_name}_{result_table}")
-    feed, inbox = Feed(Tables(spark, source), feed_name), Folder(spark, f"{output}/inbox")
-    marks = [int(name.removeprefix(_DELIVERY_PREFIX)) for name in inbox.names() if name.startswith(_DELIVERY_PREFIX)]
-    batches = feed.batches(deliveries, after=max(marks, default=None))
-    pending = {f"{_DELIVERY_PREFIX}{mark}": rows for mark, rows in batches}
+    feed, inbox = Tables(spark, source).read(feed_name), Inbox(spark, f"{output}/inbox", feed_name)
+
+    def catch_up() -> None:
+        follow(inbox.stream(), output).trigger(availableNow=True).start().awaitTermination()
 
+    is_idle = True
+    for _ in inbox.deliver(feed, deliveries):
+        catch_up()
+        is_idle = False
     # With nothing new, an empty delivery finishes an interrupted batch or creates the job's empty tables.
-    for name, rows in (pending or {f"empty-{uuid.uuid4().hex}": feed.rows.limit(0)}).items():
-        # Spark's file source ignores names that begin with an underscore.
-        draft = f"_{uuid.uuid4().hex}"
-        rows.write.parquet(inbox.locate(draft))
-        inbox.reveal(draft, name)
-        writer = follow(read_stream(spark, feed_name, inbox.path), output)
-        writer.trigger(availableNow=True).start().awaitTermination()
+    if is_idle:
+        inbox.land(feed.limit(0))
+        catch_up()
     return StoredTable(spark, f"{output}/{result_table}").read()

@@ -12,9 +12,11 @@ from kitline.operators.forest import Forest
 from kitline.operators.frames import materialize, measure, union_all
 from kitline.operators.intervals import merge_intervals
 from kitline.operators.joins import lookup
-from kitline.plans.models.duration_model import saved_duration_model, score_requests
+from kitline.plans.models.duration_model import duration_model_train, saved_duration_model, score_requests
 from kitline.plans.quality.durations import duration_sums, in_minutes
 from kitline.plans.quality.runs import CATEGORIES, TIMES, with_durations, with_times
+from kitline.session import scratch_folder
+from kitline.sources.csv_files import is_published
 from kitline.sources.folder import Location
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Source
@@ -131,7 +133,15 @@ def stream_duration_scoring(
     output: Location | None = None,
     model: Location | None = None,
 ) -> DataFrame:
-    """Stream the planned tests through a saved duration ``model``; without one, it is trained beforehand."""
+    """Stream the planned tests through a saved duration ``model``.
+
+    Without one, the first run trains a model into ``output/model``, and every restart uses that again.
+    """
+    output = output or scratch_folder(spark, "duration_scoring")
+    if model is None:
+        model = f"{output}/model"
+        if not is_published(spark, f"{model}/forest"):
+            duration_model_train(spark, source, model)
     follow = partial(follow_duration_scoring, forest=saved_duration_model(spark, model, source))
     return backfill(spark, source, "test_requests", follow, output, "predictions")
 

@@ -13,12 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kitline.functions.numbers import or_zero
 from kitline.operators.frames import decimals_as_doubles, materialize, measure, union_all
-from kitline.operators.joins import lookup, matching
+from kitline.operators.joins import lookup, matching, within_keys_of
 from kitline.plans import jobs
 from kitline.plans.erp.changes import JobTable, signed_jobs
 from kitline.plans.supply.purchasing import COMPONENT_KEY
 from kitline.sources.folder import Location
-from kitline.sources.schemas import RELEASE_KEY
+from kitline.sources.schemas import JOB_KEY, RELEASE_KEY
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Source, Tables
 from kitline.streaming.backfill import backfill
@@ -38,12 +38,13 @@ def follow_open_demand(changes: DataFrame, output: Location, tables: Tables) ->
     demand = StoredTable(tables.spark, f"{output}/demand")
     if not demand.exists():
         job_table.start_from(tables.job_head)
-        by_date.replace(_dated_demand(tables.job_head.withColumn("sign", F.lit(1)), tables.job_mtl))
-        demand.replace(_per_component(by_date.read()))
+        by_date.replace(_dated_demand(tables.job_head.withColumn("sign", F.lit(1)), tables.job_mtl), key=_DATED_KEY)
+        demand.replace(_per_component(by_date.read()), key=COMPONENT_KEY)
 
     def apply(arrivals: DataFrame, batch: int) -> None:
         transitions = measure(job_table.transitions(arrivals))
-        differences = measure(_dated_demand(signed_jobs(transitions), tables.job_mtl))
+        lines = tables.job_mtl.where(within_keys_of(transitions, JOB_KEY))
+        differences = measure(_dated_demand(signed_jobs(transitions), lines))
         by_date.add_totals(differences, _DATED_KEY, "job_count", batch)
 
         dated = [by_date.read_matching(differences, COMPONENT_KEY), differences.rows.select(COMPONENT_KEY)]
@@ -68,7 +69,8 @@ def follow_release_fulfilment(receipts: DataFrame, output: Location, tables: Tab
         unseen = distinct.rows
         if booked.exists():
             unseen = unseen.join(booked.read_matching(distinct, ["receipt_id"]), "receipt_id", "left_anti")
-        new = materialize(lookup(unseen, matching(ordered, distinct, RELEASE_KEY), RELEASE_KEY))
+        named = matching(ordered.where(within_keys_of(distinct, RELEASE_KEY)), distinct, RELEASE_KEY)
+        new = materialize(lookup(unseen, named, RELEASE_KEY))
         quarantine.append(new.where(F.isnull("is_matched")).select(arrivals.columns), batch)
 
         amounts = new.where("is_matched").select(
@@ -81,7 +83,7 @@ def follow_release_fulfilment(receipts: DataFrame, output: Location, tables: Tab
         if releases.exists():
             amounts = union_all([amounts, releases.read_matching(distinct, RELEASE_KEY)])
         releases.upsert(_per_release(amounts), RELEASE_KEY, batch=batch)
-        booked.append(new.select("receipt_id"), batch)
+        booked.append(new.select("receipt_id"), batch, key=["receipt_id"])
 
     return for_each_batch(receipts, output, book)
 

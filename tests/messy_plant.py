@@ -50,6 +50,8 @@ def write_messy_plant(folder: Path, seed: int) -> Path:
         job_changes=_changes(dice, job_head),
         test_runs=_runs(dice),
         **_purchasing(dice),
+        part_master=_part_master(dice),
+        sales_orders=[{"order_line_id": 1, "company": "C2", "part_num": "ONLY-SOLD"}],
     )
 
 
@@ -161,6 +163,20 @@ def _purchasing(dice: _Dice) -> dict[str, list[Record]]:
     }
 
 
+def _part_master(dice: _Dice) -> list[Record]:
+    return [
+        {
+            "company": company,
+            "part_num": part,
+            "make_or_buy": dice.maybe("M", "B", "B", "", "m"),
+            "lot_size": dice.maybe(*QUANTITIES),
+            "min_order_qty": dice.maybe(*QUANTITIES),
+            "lead_time_days": dice.maybe(-1, 0, 5, 999),
+        }
+        for company, part in dice.sample(list(product(COMPANIES, [*BOUGHT_PARTS, *MADE_PARTS, "UNUSED"])), 70)
+    ]
+
+
 def _runs(dice: _Dice) -> list[Record]:
     def written(time: datetime) -> str | None:
         padded = f"{time:%m/%d/%Y %I:%M:%S %p}"

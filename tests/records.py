@@ -68,6 +68,25 @@ def logged_run(test_id: int, start_time: str | None, end_time: str | None, **val
     return {"test_id": test_id} | labels | times | values
 
 
+def receipt(receipt_id: int, po_num: int, receipt_date: date | None, received_qty: Any, **values: Any) -> Record:
+    """Goods received for the first release of an order's first line."""
+    key = {"receipt_id": receipt_id, "company": "C1", "po_num": po_num, "po_line": 1, "po_rel_num": 1}
+    return key | {"receipt_date": receipt_date, "received_qty": received_qty} | values
+
+
+def plant_with_a_shortage(folder: Path, **further: Sequence[Record]) -> Path:
+    """A source in which a job lacks twelve screws. They come in lots of five, from a supplier who took two weeks."""
+    records = {
+        "job_head": [job("J1"), job("PADDED", job_type="MFG ", create_date=date(2018, 1, 1))],
+        "job_mtl": [line("J1", 10, "SCREW-M4", 12)],
+        "po_detail": [order_line(7, "SCREW-M4", open_line=0, supplier_id=3, order_date=date(2018, 1, 1), unit_cost=4)],
+        "po_receipts": [receipt(1, 7, date(2018, 1, 15), 100)],
+        "supplier_master": [{"supplier_id": 3, "supplier_name": "Acme", "approved": 1}],
+        "part_master": [{"company": "C1", "part_num": "SCREW-M4", "make_or_buy": "B", "lot_size": 5}],
+    }
+    return write_tables(folder, **{name: [*records.get(name, []), *further.get(name, [])] for name in SCHEMAS})
+
+
 def write_tables(folder: Path, **records: Sequence[Record]) -> Path:
     """Write a source folder. Tables that are not given are empty, and values that are not given are null."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from kitline.catalog import JOBS
 from kitline.cli import build_parser, main
 from kitline.sources.stored import StoredTable
@@ -29,3 +31,8 @@ def test_options_take_the_types_of_the_parameters():
 def test_a_job_publishes_its_result(spark, small_plant, tmp_path):
     main(["job_on_time_completion", str(small_plant), "--as-of", "2018-07-01", "--to-table", str(tmp_path)])
     assert_matches_definition(StoredTable(spark, tmp_path).read(), "job_on_time_completion", small_plant)
+
+
+def test_a_database_is_refused_where_only_a_folder_will_do(spark):
+    with pytest.raises(SystemExit, match="does not fit"):
+        main(["demand_history_export", "plant", "--output", "db:erp.json"])

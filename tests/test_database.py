@@ -1,5 +1,6 @@
 """JDBC reads and writes against Spark's embedded Derby: in memory, inside the test's JVM, without a server."""
 
+import json
 import uuid
 from dataclasses import replace
 from datetime import date, datetime
@@ -7,10 +8,14 @@ from datetime import date, datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from kitline.cli import main
+from kitline.plans.erp.snapshot import erp_snapshot_extract
 from kitline.plans.forecast.publishing import load_forecast, published_table
-from kitline.sources.database import Database, DatabaseTable
+from kitline.sources.database import ERP_TABLE_NAMES, Database, DatabaseTable, DatabaseTables
+from kitline.sources.schemas import SCHEMAS
 from kitline.sources.tables import Tables
-from tests.support import executed_plan, rows_of
+from tests.records import plant_with_a_shortage
+from tests.support import assert_matches_definition, executed_plan, rows_of
 
 HEADER = "forecast_date,forecast_remaining_qty,part_num,revision_num,mtl_part_num"
 
@@ -21,6 +26,15 @@ def database(spark, tmp_path):
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
+@pytest.fixture
+def erp(spark, database, tmp_path):
+    """The database, holding the tables of the folder ``plant``."""
+    tables = Tables(spark, plant_with_a_shortage(tmp_path / "plant"))
+    for name in SCHEMAS:
+        DatabaseTable(spark, database, ERP_TABLE_NAMES.get(name, name), text_length=50).replace(tables.read(name))
+    return database
+
+
 def execute(spark, database, *statements):
     with database.transaction(spark) as statement:
         for sql in statements:
@@ -82,9 +96,41 @@ def test_a_rejected_load_is_rolled_back_and_leaves_no_staging_table(spark, datab
 
 
 def test_rows_staged_twice_are_not_published(spark, database, monkeypatch):
-    table, create = DatabaseTable(spark, database, "Numbers"), DatabaseTable._create
+    table, fill = DatabaseTable(spark, database, "Numbers"), DatabaseTable._fill
     table.replace(spark.range(1))
-    monkeypatch.setattr(DatabaseTable, "_create", lambda _, name, rows: create(table, name, rows.union(rows)))
+    monkeypatch.setattr(DatabaseTable, "_fill", lambda _, name, rows: fill(table, name, rows.union(rows)))
     with pytest.raises(RuntimeError, match="Staged 6 rows instead of 3"):
         table.replace(spark.range(3))
     assert rows_of(table.read()) == [(0,)]
+
+
+def test_staging_has_the_column_types_of_its_table(spark, database):
+    execute(spark, database, "CREATE TABLE Notes (Note VARCHAR(200))")
+    table = DatabaseTable(spark, database, "Notes", text_length=5)
+    table.replace(spark.createDataFrame([("Prüfung 汉" * 20,)], "note string"))
+    assert rows_of(table.read()) == [("Prüfung 汉" * 20,)]
+
+
+def test_the_database_preselects_manufacturing_jobs_in_parallel(spark, erp, tmp_path):
+    jobs = Tables(spark, erp).manufacturing_jobs
+    assert rows_of(jobs, "job_num") == [("J1",)]
+    assert "GreaterThanOrEqual(job_type,MFG)" in executed_plan(jobs) and "numPartitions=16" in executed_plan(jobs)
+    assert_matches_definition(erp_snapshot_extract(spark, erp), "erp_snapshot_extract", tmp_path / "plant")
+
+
+def test_orders_go_from_the_command_line_into_the_database_once(spark, erp, tmp_path, capfd):
+    settings = tmp_path / "erp.json"
+    settings.write_text(json.dumps({"url": erp.url, "connections": 2}))
+    command = f"purchase_order_creation db:{settings} --target db:{settings} --to-table db:{settings}#Placed"
+    for _ in range(2):
+        main(command.split())
+    assert rows_of(Tables(spark, erp).po_rel, "po_num", "rel_qty") == [(8, 15)]
+    assert rows_of(erp.read(spark, "Placed"), "po_num", "part_num") == [(8, "SCREW-M4")]
+    assert erp.url not in "".join(capfd.readouterr())
+
+
+def test_tables_gain_rows_together_or_not_at_all(spark, database):
+    execute(spark, database, "CREATE TABLE Lines (Id BIGINT)", "CREATE TABLE Releases (Id BIGINT CHECK (Id < 1))")
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        DatabaseTables(spark, database).append({"Lines": spark.range(2), "Releases": spark.range(2)})
+    assert database.read(spark, "Lines").isEmpty()

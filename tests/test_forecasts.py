@@ -11,7 +11,7 @@ from kitline.operators.additive_model import Series, predict
 from kitline.plans import snapshot_reports
 from kitline.plans.demand.shortage import SERIES_KEY
 from kitline.plans.erp.changes import after_changes
-from kitline.plans.forecast import monthly, publishing, weekly
+from kitline.plans.forecast import monthly, publishing, schedule, weekly
 from kitline.plans.forecast.checks import ForecastInputError, monthly_forecast_input_checks
 from kitline.plans.forecast.weekly_series import weekly_demand_series
 from kitline.sources.csv_files import read_csv
@@ -57,7 +57,7 @@ def test_the_weekly_backtest_equals_fitting_each_shortened_series_alone(spark, s
     expected = []
     for *key, days, values in sql_rows(small_plant, series):
         known, actual = np.array(values[:-12]), np.array(values[-12:])
-        (fit,) = predict([Series(np.array(days[:-12]), known, 10, np.array(days[-12:]))])
+        (fit,) = predict([Series(np.array(days[:-12]), known, 10, np.array(days[-12:]), is_held=True)])
         errors = [np.abs(actual - guess).mean() for guess in (fit[:, 0] + fit[:, 1], known.mean(), known[-1])]
         expected.append((*key, len(known), *errors))
     assert_same_rows(weekly.weekly_forecast_backtest(spark, small_plant).collect(), expected)
@@ -136,6 +136,55 @@ def test_a_refresh_equals_a_full_run_and_restamps_only_changed_series(spark, sma
     assert StoredTable(spark, tmp_path).versions.current() == version
 
 
+def test_the_table_of_a_full_run_can_be_refreshed(spark, small_plant, tmp_path, stop_before_publishing):
+    def fitting(table):
+        return [row for row in rows_of(table) if max(map(len, row[2:5])) <= 50]
+
+    expected = fitting(snapshot_reports.weekly_forecast_incremental_refresh(spark, small_plant))
+    publishing.weekly_forecast_end_to_end(spark, small_plant, tmp_path / "work", tmp_path / "table", JULY)
+    with stop_before_publishing("digests", 2):
+        publishing.weekly_forecast_incremental_refresh(spark, small_plant, tmp_path / "table", AUGUST)
+    refreshed = publishing.weekly_forecast_incremental_refresh(spark, small_plant, tmp_path / "table", AUGUST)
+    assert fitting(refreshed) == expected
+    assert StoredTable(spark, tmp_path / "table").read().columns == [*FORECAST_COLUMNS, "as_of_date"]
+
+
+def test_the_horizon_is_a_setting(spark, tmp_path):
+    heads = [job(f"J{n}", create_date=date(2017, n, 1), req_due_date=date(2017, n, 1)) for n in range(1, 11)]
+    plant = write_tables(tmp_path, job_head=heads, job_mtl=[line(head["job_num"], 1, "SCREW-M4", 1) for head in heads])
+    sundays = rows_of(weekly.weekly_demand_forecast(spark, plant, horizon_weeks=2), "forecast_date")
+    assert sundays == [(date(2017, 10, 8),), (date(2017, 10, 15),)]
+    assert max(rows_of(monthly.monthly_demand_forecast(spark, plant, horizon_months=3)))[1] == date(2017, 12, 31)
+
+
+def test_booked_orders_use_up_the_sales_forecast(spark, tmp_path):
+    def sale(part, month, quantity, status="closed", shipped=None):
+        need = {"need_by_date": date(2018 + (month - 1) // 12, (month - 1) % 12 + 1, 9), "line_status": status}
+        return {"company": "C1", "part_num": part, "order_qty": quantity, "shipped_qty": shipped} | need
+
+    orders = [sale("STEADY", month, 20) for month in range(-3, 6)] + [sale("STEADY", 6, 20, "open", 17)]
+    orders += [sale("STEADY", 7, 5, "open"), sale("STEADY", 8, 30, "open", 31), sale("STEADY", 9, 99, "quote")]
+    orders += [sale("YOUNG", -2, 4), sale("NEW", 9, 6, "open"), sale(None, 7, 1), sale("RETURNED", 7, -1)]
+    plant = write_tables(tmp_path, sales_orders=orders)
+    months = schedule.master_demand_schedule(spark, plant, tmp_path / "skipped", date(2018, 7, 15), horizon_months=3)
+    expected = {
+        "STEADY": [(10, 20.0, 5, 8, 23.0), (10, 20.0, 30, 0, 0), (10, 20.0, 0, 0, 20.0)],
+        "YOUNG": [(9, 0, 0, 0, 0)] * 3,
+        "NEW": [(0, 0, 0, 0, 0), (0, 0, 0, 0, 0), (0, 0, 6, 6, 6)],
+    }
+    rows = [("C1", part, date(2018, 7 + n, 1), *row) for part, own in expected.items() for n, row in enumerate(own)]
+    assert_same_rows(months.collect(), rows)
+    skipped = read_csv(spark, tmp_path / "skipped", schema_of(part_num=TEXT, history_months=INT))
+    assert rows_of(skipped) == [("NEW", 0), ("YOUNG", 9)]
+
+
+def test_the_sales_forecast_is_of_the_size_of_last_years_sales(spark, medium_plant):
+    sold = """SELECT sum(order_qty)::DOUBLE FROM sales_orders WHERE line_status IN ('open', 'closed') AND order_qty > 0
+              AND part_num IS NOT NULL AND need_by_date BETWEEN '2017-07-01' AND '2018-06-30'"""
+    forecast = snapshot_reports.master_demand_schedule(spark, medium_plant).agg(F.sum("forecast_qty")).first()[0]
+    assert 0.5 < forecast / sql_rows(medium_plant, sold)[0][0] < 2
+
+
 def test_the_monthly_forecast_covers_the_history_and_twelve_month_ends(medium_plant, monthly_forecast):
     expected = """
         WITH dates AS (
@@ -213,9 +262,15 @@ def test_the_budget_uses_up_supply_month_by_month(spark, medium_plant, monthly_f
                   UNION ALL SELECT part_num, rel_qty FROM {{open_releases}}"""
     for part, quantity in sql_rows(medium_plant, supplies):
         supply[part] += float(quantity)
-    left, expected = supply.copy(), []
+    usage = """SELECT product_id, coalesce((
+                   SELECT sum(required_qty) FROM job_mtl JOIN job_head USING (company, job_num)
+                   WHERE job_mtl.part_num = product_id AND required_qty > 0 AND job_type = 'MFG' AND prod_qty > 0
+                   AND create_date IS NOT NULL), 0) / demand
+               FROM (SELECT product_id, sum(demand) AS demand FROM {{monthly_demand}} GROUP BY ALL)"""
+    ratios, left, expected = dict(sql_rows(medium_plant, usage)), supply.copy(), []
     for part, day, predicted, _, _, cost in rows_of(monthly_forecast.where("forecast_date >= '2018-07-01'")):
-        demand = max(predicted, 0.0)
+        demand = max(predicted, 0.0) * ratios[part]
         buy, left[part] = max(demand - left[part], 0.0), max(left[part] - demand, 0.0)
-        expected.append((part, day, cost, supply[part], demand, buy, None if cost is None else buy * cost))
+        budget = None if cost is None else buy * cost
+        expected.append((part, day, cost, ratios[part], supply[part], demand, buy, budget))
     assert_same_rows(snapshot_reports.forecast_purchase_budget(spark, medium_plant).collect(), expected)

@@ -12,6 +12,7 @@ from kitline.plans.models import demand_model, duration_model
 from kitline.plans.models.completion_model import open_job_completion_forecast
 from kitline.plans.models.demand_features import feature_rows, holdout_split
 from kitline.plans.models.training import ModelMismatchError, load_model, with_holdout
+from kitline.plans.quality.exports import exports_end_to_end
 from kitline.sources.csv_files import is_published, read_csv
 from kitline.sources.schemas import DOUBLE, MissingColumnsError, schema_of
 from kitline.sources.stored import StoredTable
@@ -92,10 +93,11 @@ def test_scoring_needs_only_the_new_jobs(spark, small_plant, demand_rows, models
 
 
 def test_tuning_validates_on_later_years_and_skips_years_without_data(spark, small_plant):
-    trials = demand_model.demand_model_tuning(spark, small_plant, [1, 4], [2012, 2017, 2025]).toPandas()
+    trials = demand_model.demand_model_tuning(spark, small_plant, validation_years=[2012, 2017, 2025]).toPandas()
     sizes = """SELECT 2017, count_if(year(create_date) < 2017), count_if(year(create_date) = 2017)
                FROM {{product_pairs}}"""
-    assert_same_rows(trials.values[:, 1:4], sql_rows(small_plant, sizes) * 2)
+    assert_same_rows(trials.values[:, 1:4], sql_rows(small_plant, sizes) * 3)
+    assert sorted(trials.max_depth) == [4, 7, 10]
     assert (trials.is_best == (trials.mae == trials.mae.min())).all()
     assert (trials.mae**2 <= trials.mse).all() and trials.mae.min() < trials.baseline_mae.min()
 
@@ -164,12 +166,72 @@ def test_larger_jobs_are_expected_to_take_longer(spark, medium_plant, tmp_path):
     assert is_published(spark, tmp_path / "metrics") and is_published(spark, tmp_path / "forest")
 
 
-@pytest.mark.parametrize("row_count", [1, 3, 60_000])
-def test_rows_with_equal_features_are_predicted_by_their_mean(spark, row_count):
-    rows = spark.range(row_count).selectExpr("id", "id % 4 AS kind", "100 * (id % 4 + 1) + id % 7 AS minutes")
+def kinds_of_test(spark, row_count):
+    return spark.range(row_count).selectExpr("id", "id % 4 AS kind", "100 * (id % 4 + 1) + id % 7 AS minutes")
+
+
+def test_many_rows_with_equal_features_are_bootstrapped_and_predicted_by_their_mean(spark):
+    rows = kinds_of_test(spark, 60_000)
     forest = Forest.train(rows, ForestSpec("minutes", [], ["kind"], max_depth=3), ["id"])
+    assert forest.model.getBootstrap()
     for row in forest.predict(rows.groupBy("kind").agg(F.avg("minutes").alias("mean")), "predicted").collect():
-        assert row.predicted == pytest.approx(row.mean, rel=0.02)
+        assert row.predicted == pytest.approx(row.mean, abs=0.01)
+
+
+@pytest.mark.parametrize("row_count", [1, 3])
+def test_predictions_from_very_few_rows_stay_in_their_range(spark, row_count):
+    rows = kinds_of_test(spark, row_count)
+    predicted = Forest.train(rows, ForestSpec("minutes", [], ["kind"], 3), ["id"]).predict(rows, "predicted").toPandas()
+    assert predicted.predicted.between(100, predicted.minutes.max()).all()
+
+
+def test_a_forest_does_not_depend_on_cores_or_partitions(spark, configure, monkeypatch):
+    def predictions(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure({"spark.sql.shuffle.partitions": str(cores)})
+        rows = kinds_of_test(spark, 5000).repartition(cores)
+        return rows_of(Forest.train(rows, ForestSpec("minutes", [], ["kind", "id"], 4), ["id"]).predict(rows, "guess"))
+
+    assert predictions(2) == predictions(7)
+
+
+def test_depth_and_bins_are_settings(spark, small_plant, tmp_path):
+    open_job_completion_forecast(spark, small_plant, tmp_path, max_depth=2, max_bins=100)
+    model = Forest.load(spark, tmp_path / "forest").model
+    assert (model.getMaxDepth(), model.getMaxBins()) == (2, 100)
+
+
+def test_planned_tests_take_longer_in_slower_areas(spark, small_plant, duration_rows, models):
+    past = """SELECT request_id, avg(duration_minutes) FROM test_requests JOIN {{duration_features}} USING (test_area)
+              GROUP BY ALL"""
+    scored = duration_model.duration_model_score(spark, small_plant, models / "duration").toPandas()
+    scored["past_minutes"] = scored.request_id.map(dict(sql_rows(small_plant, past)))
+    ranks = scored.dropna().rank()
+    assert ranks.predicted_minutes.corr(ranks.past_minutes) > 0.4
+
+
+def test_a_scoring_stream_keeps_its_model_through_a_stop_and_takes_late_ids(spark, tmp_path, stop_before_publishing):
+    def plant(name, minutes, ids):
+        runs = [logged_run(number, "1/2/2018 1:00:00 PM", f"1/2/2018 1:{minutes}:00 PM") for number in range(9)]
+        requests = [runs[0] | {"request_id": request_id} for request_id in ids]
+        return write_tables(tmp_path / name, test_runs=runs, test_requests=requests)
+
+    with stop_before_publishing("predictions", 2):
+        stream_duration_scoring(spark, plant("first", 30, [10, 20, 30]), tmp_path)
+    scored = stream_duration_scoring(spark, plant("later", 45, [10, 20, 30, 5, 15]), tmp_path)
+    assert rows_of(scored) == [(request_id, "ok", 30) for request_id in (5, 10, 15, 20, 30)]
+
+
+def test_exports_go_from_raw_lines_to_a_model(spark, medium_plant, tmp_path):
+    runs = exports_end_to_end(spark, medium_plant, tmp_path)
+    assert_beats_the_mean(runs, "duration_minutes", "predicted_minutes", tmp_path / "model", 0.8)
+    loaded = StoredTable(spark, tmp_path / "runs").read().dropna(subset=["start_time", "end_time"])
+    rows = loaded.toPandas().merge(runs.toPandas(), how="left")
+    months = rows.groupby(rows.start_time.dt.to_period("M")).duration_minutes
+    assert list(rows.duration_minutes) == list((rows.end_time - rows.start_time).dt.total_seconds() / 60)
+    assert list(rows.month_tests) == list(months.transform("count"))
+    assert list(rows.month_avg_minutes) == pytest.approx(list(months.transform("mean")))
+    assert rows_of(exports_end_to_end(spark, [tmp_path / "runs"])) == rows_of(runs)
 
 
 def test_an_empty_source_does_not_replace_a_trained_model(spark, demand_rows, models, tmp_path):
@@ -177,9 +239,9 @@ def test_an_empty_source_does_not_replace_a_trained_model(spark, demand_rows, mo
         demand_model.demand_model_train(spark, write_tables(tmp_path), models / "demand")
 
 
-def test_a_lone_row_is_not_held_out(spark):
+def test_a_lone_row_is_held_out_like_any_other(spark):
     lone = spark.range(100).where(is_held_out(["id"])).limit(1)
-    assert rows_of(with_holdout(lone, ["id"]), "held_out") == [(False,)]
+    assert rows_of(with_holdout(lone, ["id"]), "held_out") == [(True,)]
 
 
 def test_without_finished_jobs_nothing_is_predicted(spark, tmp_path):

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from kitline.plans.quality import durations, ingest, runs
+from kitline.plans.quality.exports import exports_end_to_end
 from kitline.sources.csv_files import read_csv
 from kitline.sources.schemas import INT, LONG, schema_of
 from kitline.sources.stored import StoredTable
@@ -38,7 +39,8 @@ def exports(tmp_path):
 
 def test_lines_are_read_by_their_files_header(spark, exports, tmp_path):
     one_pm, nothing = datetime(2018, 1, 2, 13), [None] * 5
-    assert rows_of(ingest.ingest_csv_files(spark, exports, tmp_path)) == [
+    lines = rows_of(ingest.ingest_csv_files(spark, exports, tmp_path))
+    assert [(path.removeprefix(f"file:{exports}/"), *rest) for path, *rest in lines] == [
         ("plain 100%+.csv", 2, "ok", "007", 'Leak, "B"', "NA ", one_pm, None),
         ("plain 100%+.csv", 3, "blank", *nothing),
         ("plain 100%+.csv", 4, "header", *nothing),
@@ -61,6 +63,35 @@ def test_loading_files_again_adds_no_rows_even_after_a_stop(spark, exports, tmp_
         assert stored_sizes(spark, tmp_path) == [4, 6, 4]
 
 
+def test_files_of_one_name_in_two_folders_load_by_their_own_headers(spark, tmp_path):
+    for folder, header in (("d1", HEADER), ("d2", "TestArea,Program,Result,StartTime,EndTime")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "export.csv").write_text(f"{header}\nfirst,second,Pass,{ONE_PM},{ONE_PM}\n")
+        ingest.ingest_csv_files(spark, tmp_path / folder, tmp_path / "in_turn")
+    ingest.ingest_csv_files(spark, tmp_path / "d*", tmp_path / "together")
+    exports_end_to_end(spark, [tmp_path / "d2", tmp_path / "d1"], tmp_path / "end_to_end")
+    for output in ("in_turn", "together", "end_to_end"):
+        loaded = runs.duration_features(spark, tmp_path / output)
+        assert rows_of(loaded, "program", "test_area") == [("first", "second"), ("second", "first")]
+
+
+def test_a_changed_file_is_reported_or_on_request_loaded_anew(spark, exports, tmp_path):
+    ingest.ingest_csv_files(spark, exports, tmp_path)
+    (exports / "short.csv").write_text(f"{HEADER}\nP,A,Pass,,\n")
+    with pytest.raises(ingest.ChangedFileError, match="short.csv"):
+        ingest.ingest_csv_files(spark, exports, tmp_path)
+    ingest.ingest_csv_files(spark, exports, tmp_path, reload_changed=True)
+    assert stored_sizes(spark, tmp_path) == [3, 5, 3]
+
+
+def test_a_note_that_spans_lines_loses_no_run(spark, tmp_path):
+    run = f"P,A,Pass,{ONE_PM},{ONE_PM}"
+    (tmp_path / "monday.csv").write_text(f'Note,{HEADER}\n"loose\ncable",{run}\nfine,{run}\n')
+    (tmp_path / "tuesday.csv").write_text(f"Note,{HEADER}\n,{run}\n")
+    for source, count in ((tmp_path / "monday.csv", 2), (tmp_path, 3)):
+        assert rows_of(durations.duration_distributions(spark, source), "total_tests") == [(count,)] * 3
+
+
 def test_a_file_read_in_many_pieces_keeps_its_line_numbers(spark, scattered, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "2k"})
     path = tmp_path / "long.csv"

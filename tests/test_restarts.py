@@ -4,12 +4,15 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from kitline.catalog import JOBS
+from kitline.operators.frames import materialize
 from kitline.plans.demand.shortage import job_shortage_report
 from kitline.plans.erp.audit import erp_integrity_audit
 from kitline.plans.erp.refresh import job_change_merge
 from kitline.plans.erp.snapshot import SnapshotMismatchError, erp_snapshot_extract, open_snapshot
+from kitline.sources.feeds import ARRIVAL_COLUMNS, Inbox
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Tables
 from kitline.sources.versions import NotPublishedError
@@ -27,7 +30,9 @@ QUARANTINED = {
 @pytest.mark.parametrize(
     "name, table, version",
     [
+        ("job_change_merge", "output", 3),
         ("monthly_demand_incremental_refresh", "jobs", 2),
+        ("stream_failure_rates", "windows", 2),
         ("stream_monthly_durations", "months", 2),
         ("stream_latest_runs", "runs", 2),
         ("stream_station_sessions", "sessions", 3),
@@ -39,14 +44,44 @@ QUARANTINED = {
 def test_a_stop_in_mid_batch_loses_and_doubles_nothing(
     spark, messy_plant, tmp_path, stop_before_publishing, name, table, version
 ):
+    output = tmp_path / "output"
     with stop_before_publishing(table, version):
-        JOBS[name](spark, messy_plant, tmp_path)
-    assert_matches_definition(JOBS[name](spark, messy_plant, tmp_path), name, messy_plant)
+        JOBS[name](spark, messy_plant, output)
+    assert_matches_definition(JOBS[name](spark, messy_plant, output), name, messy_plant)
     if name in QUARANTINED:
-        quarantine = StoredTable(spark, tmp_path / "quarantine").read()
+        quarantine = StoredTable(spark, output / "quarantine").read()
         assert rows_of(quarantine, quarantine.columns[0]) == sorted(sql_rows(messy_plant, QUARANTINED[name]))
 
 
+@pytest.mark.parametrize(
+    "name, feed",
+    [
+        ("job_change_merge", "job_changes"),
+        ("monthly_demand_incremental_refresh", "job_changes"),
+        ("stream_open_component_demand", "job_changes"),
+        ("stream_monthly_durations", "test_runs"),
+        ("stream_failure_rates", "test_runs"),
+        ("stream_latest_runs", "test_runs"),
+        ("stream_station_sessions", "test_runs"),
+        ("stream_release_fulfilment", "po_receipts"),
+    ],
+)
+def test_rows_that_turn_up_at_or_before_the_last_arrival_are_not_lost(spark, messy_plant, tmp_path, name, feed):
+    # The first run sees only one row of the feed's last moment; its copies and all earlier rows come afterwards.
+    last_row = Tables(spark, messy_plant).read(feed).orderBy(F.desc(ARRIVAL_COLUMNS[feed])).limit(1)
+    JOBS[name](spark, Tables(spark, messy_plant, **{feed: materialize(last_row)}), tmp_path)
+    assert_matches_definition(JOBS[name](spark, messy_plant, tmp_path), name, messy_plant)
+
+
+def test_an_inbox_takes_each_further_copy_and_tie_once(spark, tmp_path):
+    inbox, delivered = Inbox(spark, tmp_path / "inbox", "test_runs"), []
+    for number, ids in enumerate([[1], [1, 1, 2], [1, 1, 2], [2, 3]]):
+        plant = write_tables(tmp_path / str(number), test_runs=[logged_run(test_id, None, None) for test_id in ids])
+        batches = inbox.batches(Tables(spark, plant).test_runs, 3, after=len(delivered))
+        delivered += [(batch, rows_of(rows, "test_id")) for batch, rows in batches]
+    assert delivered == [(1, [(1,)]), (2, [(1,), (2,)]), (3, [(3,)])]
+
+
 def test_an_older_change_in_a_later_run_does_not_revive_a_job(spark, tmp_path):
     changes = [change(5, "D", 2, job("J1")), change(6, "U", 2, job("J2", prod_qty=7))]
     late_changes = [change(4, "U", 9, job("J1")), change(3, "U", 9, job("J2")), change(7, "I", 9, job("J3"))]

@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from kitline.operators.frames import measure
+from kitline.operators.joins import within_keys_of
 from kitline.sources import stored
 from kitline.sources.csv_files import publish_csv, read_csv
 from kitline.sources.schemas import DATE, DOUBLE, TEXT, MissingColumnsError, schema_of
-from kitline.sources.stored import StoredTable
+from kitline.sources.stored import StoredTable, StoredTables
 from kitline.sources.tables import Tables
 from kitline.sources.versions import NotPublishedError, Versions
-from tests.support import rows_of, sql_rows
+from tests.support import rows_of, rows_scanned, sql_rows
 
 
 @pytest.fixture
@@ -42,7 +44,7 @@ def test_missing_columns_are_named(spark, small_plant, tmp_path):
     stock.write.parquet(str(tmp_path / "part_qty.parquet"))
     for source in (tmp_path, {"part_qty": stock}):
         with pytest.raises(MissingColumnsError, match="part_qty lacks .*: company, on_hand_qty"):
-            Tables(spark, source).read("part_qty", verify=True)
+            Tables(spark, source).read("part_qty")
 
 
 def test_an_unpublished_table_cannot_be_read(table):
@@ -80,11 +82,51 @@ def test_pending_upserts_are_folded_into_the_table(table, pairs, monkeypatch):
     monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 2)
     for batch in range(3):
         table.upsert(pairs(("a", batch), (f"only-{batch}", batch)), ["key"], batch=batch)
-    assert len(table.versions.current()["parts"]) == 1
+    assert table.versions.current()["upserts"] == 0 and len(table.versions.current()["parts"]) == 1
     assert table.last_batch() == 2
     assert rows_of(table.read()) == [("a", 2), ("only-0", 0), ("only-1", 1), ("only-2", 2)]
 
 
+def test_a_small_batch_reads_and_rewrites_only_part_of_a_large_table(spark, table, scattered):
+    table.replace(spark.range(80_000).selectExpr("id * 7919 % 80000 AS key", "0 AS value"), key=["key"])
+    files = set(table.read().inputFiles())
+    for keys in ([5, 79_000], range(500)):
+        batch = measure(spark.createDataFrame([(key, 1) for key in keys], "key long, value int"))
+        assert rows_scanned(table.read().where(within_keys_of(batch, ["key"]))) < 30_000
+        assert rows_of(table.read_matching(batch, ["key"]), "key") == [(key,) for key in keys]
+    table.upsert(batch.rows, ["key"])
+    table.compact()
+    assert (len(files), len(files - set(table.read().inputFiles()))) == (8, 1)
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 79_500), (1, 500)]
+    assert not any(name in file for name in table.versions.superseded() for file in table.read().inputFiles())
+
+
+def test_upserts_of_new_keys_rewrite_nothing(table, pairs):
+    table.replace(pairs(("a", 1)))
+    files = set(table.read().inputFiles())
+    table.upsert(pairs((None, 2)), ["key"])
+    table.compact()
+    assert files < set(table.read().inputFiles())
+    assert rows_of(table.read_matching(measure(pairs((None, 0))), ["key"])) == [(None, 2)]
+
+
+def test_appended_parts_are_merged_in_tiers(spark, table, monkeypatch):
+    monkeypatch.setattr(stored, "APPENDS_PER_MERGE", 2)
+    part_counts = []
+    for number in range(5):
+        table.append(spark.range(number, number + 1))
+        part_counts.append(len(table.versions.current()["parts"]))
+    assert (part_counts, rows_of(table.read())) == ([1, 1, 2, 1, 2], rows_of(spark.range(5)))
+
+
+def test_tables_of_a_group_gain_rows_together_or_not_at_all(spark, pairs, tmp_path):
+    tables, broken = StoredTables(spark, tmp_path), pairs(("b", 0)).withColumn("value", F.expr("int(1 div value)"))
+    tables.append({"lines": pairs(("a", 1)), "releases": pairs(("a", 2))})
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        tables.append({"lines": pairs(("b", 1)), "releases": broken})
+    assert [rows_of(tables.read(name, broken.schema)) for name in ("lines", "releases")] == [[("a", 1)], [("a", 2)]]
+
+
 def test_a_replayed_batch_is_ignored(table, pairs):
     for batch in (0, 0, 1, 0):
         table.append(pairs(("a", batch)), batch)
@@ -100,10 +142,11 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert versions.current()["parts"] == ["first"]
 
 
-def test_every_value_survives_csv(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", ["", "\n\r"])
+def test_every_value_survives_csv(spark, tmp_path, line_breaks):
     dice = random.Random(6)
     texts = [None, "", " ", "00123", "NA", "null", "text", "#note", "\ufeffmark", "Ø\U0001f529", "x" * 20_000]
-    texts += ["".join(dice.choices('a ,"\\\n\r\t\0', k=dice.randint(1, 5))) for _ in range(2000)]
+    texts += ["".join(dice.choices('a ,"\\\t\0' + line_breaks, k=dice.randint(1, 5))) for _ in range(2000)]
     rows = [(text, dice.random() * 10 ** dice.randint(-9, 20), date(2018, 7, 1), text) for text in texts]
     schema = schema_of(text=TEXT, number=DOUBLE, day=DATE, last=TEXT)
     written = spark.createDataFrame([*rows, (None, None, None, None)], schema)
@@ -123,3 +166,14 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert rows_of(read_csv(spark, path, schema_of(part=TEXT, day=DATE))) == [("007", date(2018, 7, 1))]
     with pytest.raises(MissingColumnsError, match="quantity"):
         read_csv(spark, path, schema_of(part=TEXT, quantity=DOUBLE))
+
+
+def test_a_large_csv_is_read_by_many_tasks_unless_a_record_spans_lines(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    path, schema, lines = tmp_path / "parts.csv", schema_of(part=TEXT), "part\n" + '"1/2"", red"\n' * 9000
+    path.write_text(lines)
+    assert read_csv(spark, path, schema).rdd.getNumPartitions() > 4
+    path.write_text(lines + '"two\nlines"\n')
+    assert rows_of(read_csv(spark, path, schema).groupBy("part").count()) == [('1/2", red', 9000), ("two\nlines", 1)]
+    with pytest.raises(ValueError, match="spans lines"):
+        read_csv(spark, path, schema, multi_line=False)
