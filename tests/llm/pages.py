@@ -14,7 +14,7 @@ ARTICLE = "\n\n".join([TITLE, *PARAGRAPHS])
 
 _BODY = "".join(f"<p>{text}</p>\n" for text in PARAGRAPHS).replace("the quarry", '<a href="/q">the quarry</a>')
 _STORY = f"<h1>{TITLE}</h1>{_BODY}"
-_LINKS = "<ul>" + "".join(f"<li><a href='#'>{name}</a></li>" for name in ("Home", "News", "Sport", "About us")) + "</ul>"
+_LINKS = "<ul>" + "".join(f"<li><a href='#'>{name}</a></li>" for name in ("Home", "News", "Sport", "About")) + "</ul>"
 _COOKIES = "We use cookies to improve your visit. By going on you agree to our use of them."
 _ADVERT = "Garden sheds at half price, this week only."
 _COMMENT = "I crossed it this morning and must say that it looks better than it ever did. Well done, all of you."

@@ -12,8 +12,8 @@ def tangled_corpus(folder):
     """Texts of so few different words that windows overlap, nest and belong to several items."""
     dice = random.Random(1)
 
-    def text(words):
-        return "".join(dice.choice(["a", "A", "bé", "bé", "bÉ"]) + dice.choice([" ", ", ", "_\n"]) for _ in range(words))
+    def text(size):
+        return "".join(dice.choice(["a", "A", "bé", "bé", "bÉ"]) + dice.choice([" ", ", ", "_\n"]) for _ in range(size))
 
     items = [text(dice.choice([4, 6, 9, 10, 11, 25])) for _ in range(14)] + ["", "...", None]
     texts = [text(dice.randrange(80)) for _ in range(150)] + items * 2

@@ -74,7 +74,8 @@ def test_pairs_and_members_hold_every_link(spark, drifting_texts):
 
 def test_the_threshold_itself_links_and_only_ascii_is_folded(spark):
     words = [f"w{number}" for number in range(23)]
-    texts = [" ".join(words), " ".join(words[:20]), " ".join(words[4:]), "Café au\tLAIT", "café au lait", "CAFÉ au lait"]
+    texts = [" ".join(words), " ".join(words[:20]), " ".join(words[4:])]
+    texts += ["Café au\tLAIT", "café au lait", "CAFÉ au lait"]
     groups = near_copy_groups(documents_of(spark, texts), Similarity(4, 85))
     assert rows_of(groups) == [(0, 20, 0), (1, 17, 0), (2, 16, 2), (3, 1, 3), (4, 1, 3), (5, 1, 5)]
 

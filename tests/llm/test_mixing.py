@@ -52,7 +52,8 @@ def test_the_mix_repeats_whole_rows_alike_in_any_partitioning(uneven):
 
 def test_a_table_of_weights_and_a_smaller_budget(spark):
     documents = corpus_of(spark, dict.fromkeys(["books", "web", "spam", "unlisted"], [10] * 100))
-    weights = frame(spark, [("books", 0.75), ("web", 0.25), ("spam", 0.0), ("absent", 9.0)], "source string, weight double")
+    shares = [("books", 0.75), ("web", 0.25), ("spam", 0.0), ("absent", 9.0)]
+    weights = frame(spark, shares, "source string, weight double")
     taken = balance_sources(documents, weights, Mix(budget=0.5)).groupBy("source").sum("taken")
     assert rows_of(taken) == [("books", 1500), ("spam", 0), ("unlisted", 0), ("web", 500)]
 

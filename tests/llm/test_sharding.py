@@ -15,8 +15,11 @@ def split_one_by_one(entries, max_bytes, bucket=1, depth=0):
     size = sum(n_bytes for *_, n_bytes in entries)
     if size <= max_bytes or len({hashed for _, hashed, _ in entries}) == 1:
         return [(doc_id, bucket, depth, len(entries), size) for doc_id, *_ in entries]
-    halves = ([entry for entry in entries if entry[1] >> (63 - depth) & 1 == bit] for bit in (0, 1))
-    return [row for bit, half in enumerate(halves) for row in split_one_by_one(half, max_bytes, 2 * bucket + bit, depth + 1)]
+    rows = []
+    for bit in (0, 1):
+        half = [entry for entry in entries if entry[1] >> (63 - depth) & 1 == bit]
+        rows += split_one_by_one(half, max_bytes, 2 * bucket + bit, depth + 1)
+    return rows
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +31,7 @@ def documents(spark):
 @pytest.mark.parametrize("max_bytes", [1000, 30_000, 10**9])
 def test_only_oversized_buckets_split(scattered, documents, max_bytes):
     entries = documents.select("doc_id", F.xxhash64("doc_id"), F.octet_length("text")).collect()
-    sharded = rows_of(assign_shards(documents, max_bytes), "doc_id", "shard_id", "shard_depth", "shard_rows", "shard_bytes")
+    sharded = rows_of(assign_shards(documents, max_bytes).drop("text", "lang", "source", "n_bytes"))
     assert sharded == sorted(split_one_by_one(entries, max_bytes))
     assert all(n_bytes <= max_bytes or n_rows == 1 for *_, n_rows, n_bytes in sharded)
 
