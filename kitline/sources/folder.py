@@ -26,6 +26,10 @@ class Folder:
         """Whether the folder, or an entry of it, exists."""
         return self._files.exists(self._hadoop_path(self.locate(name)))
 
+    def make(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+
     def locate(self, name: str) -> str:
         """Return the full path of an entry."""
         return f"{self.path}/{name}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kitline.functions.dates import parse_tester_time, seconds_between
+from kitline.functions.dates import parse_tester_time, seconds_between, wall_clock
 from kitline.functions.text import is_word
 from kitline.operators.forest import Forest
 from kitline.operators.frames import materialize, measure, union_all
@@ -149,6 +149,12 @@ def stream_duration_scoring(
 def _within_reach(table: StoredTable, arrivals: DataFrame, idle_seconds: int) -> DataFrame:
     """The stored sessions that lie near the stretch of time in which their station has new runs."""
     spans = measure(arrivals.groupBy("station").agg(F.min("start").alias("first"), F.max("end").alias("last")))
-    sessions = lookup(table.read_matching(spans, ["station"]), spans.for_join(), ["station"])
+    if not spans.count:
+        return arrivals
+    # The whole batch's stretch of time reaches the scan, which then skips the stations' older sessions.
+    first, last = spans.rows.agg(F.min("first"), F.max("last")).first()
+    idle = F.make_dt_interval(secs=F.lit(idle_seconds))
+    is_near = (F.col("end") >= wall_clock(first) - idle) & (F.col("start") <= wall_clock(last) + idle)
+    sessions = lookup(table.read_matching(spans, ["station"]).where(is_near), spans.for_join(), ["station"])
     gap = F.greatest(seconds_between("end", "first"), seconds_between("last", "start"))
     return materialize(sessions.where(gap <= idle_seconds).drop("first", "last"))
