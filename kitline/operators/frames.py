@@ -1,6 +1,6 @@
 """Small operations on whole DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 from kitline.session import broadcast_limit, checkpoint_folder
 
+# By default Spark cuts no file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once onto shared storage, where the result outlives any executor."""
@@ -72,6 +75,13 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.withColumn("_computed", computed).withColumns(fields).drop("_computed")
 
 
+def over_all_cores(rows: DataFrame, unique_key: Sequence[str]) -> DataFrame:
+    """Deal out a table so small that a few tasks read it, ahead of work that costs much more per row than that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores, *unique_key) if size < cores * _SMALLEST_SPLIT_BYTES // 2 else rows
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """Return a column name like ``name`` that ``rows`` does not have."""
     taken = {column.lower() for column in rows.columns}
