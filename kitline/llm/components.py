@@ -12,7 +12,7 @@ def connected_components(links: DataFrame) -> Measured:
     """Point every linked node at the smallest node that it can reach.
 
     ``links`` has the columns ``doc_id`` and ``other_id``. So has the result, with one row for each node that is
-    not the smallest of its component. The rounds grow with the logarithm of the longest chain. Each is made
+    not the smallest of its component. The passes grow with the logarithm of the longest chain. Each is made
     of partial aggregates and splittable joins, so a hub's neighbours never gather in one task.
     """
     node, parent = F.col("doc_id"), F.col("other_id")

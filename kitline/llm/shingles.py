@@ -12,6 +12,8 @@ from kitline.llm.words import BY_WHITE_SPACE, in_chunks, mix, word_hashes
 COUNTERS = 1 << 20
 # The low bits of a key hold its size band: the bit length of the set sizes that it serves.
 BAND_MASK = 63
+# With fewer parts, a small set would too often need an empty one as a key, which unrelated sets share.
+_MIN_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ def band_keys(shingles: np.ndarray, grades: np.ndarray, similarity: Similarity)
     keys = []
     for band in range(smallest_partner.bit_length(), size.bit_length() + 1):
         largest = (1 << band) - 1
-        parts = 3 * (similarity.slack(largest) + 1) // 2
+        parts = max(3 * (similarity.slack(largest) + 1) // 2, _MIN_PARTS)
         part = (((shingles >> 32) * parts) >> 32).view(np.int64)
         starts = _run_starts(part)
         filled = part[starts]

@@ -115,6 +115,13 @@ def test_a_passage_that_many_share_gives_no_common_key():
     assert np.unique(keys, return_counts=True)[1].max() <= 3
 
 
+def test_unrelated_small_sets_share_no_key():
+    generator, grades = np.random.default_rng(4), np.zeros(COUNTERS, np.uint8)
+    sets = [np.sort(generator.integers(0, 2**64, size, np.uint64)) for size in range(1, 20) for _ in range(200)]
+    keys = np.concatenate([band_keys(shingles, grades, Similarity()) for shingles in sets])
+    assert len(np.unique(keys)) == len(keys)
+
+
 def test_a_long_chain_and_a_hub_are_each_one_component(spark, scattered):
     chain = random.Random(3).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *[(2000, spoke) for spoke in range(1000, 1500)], (5000, 5000), (6000, None)]
