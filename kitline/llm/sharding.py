@@ -20,15 +20,17 @@ _HASH_BITS = 62
 _LOOKAHEAD_BITS = 3
 
 
-def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+def assign_shards(
+    documents: DataFrame, max_bytes: int = SHARD_BYTES, keys: Sequence[str] = ("doc_id", "text")
+) -> DataFrame:
     """Give each row a shard whose ``text`` takes at most ``max_bytes`` in UTF-8.
 
     Adds the row's ``n_bytes`` and its shard's ``shard_id``, ``shard_depth`` (hash bits used), ``shard_rows`` and
     ``shard_bytes``. The result depends on the rows alone, not on their order or partitioning.
 
-    A null text has no bytes, and null is a key like any other. Rows with equal ``keys`` stay together. If they,
-    or one long text, exceed the limit, they get a shard to themselves, which ``shard_bytes`` shows to be
-    oversized; name more ``keys`` to part them.
+    A null text has no bytes, and null is a key like any other. Only rows that are equal in all ``keys`` cannot be
+    parted, so neither a crowded id nor a much-copied text fills a shard. If such rows, or one long text, exceed
+    the limit, they get a shard to themselves, which ``shard_bytes`` shows to be oversized.
     """
     if max_bytes < 1:
         raise ValueError("A shard must be allowed at least one byte.")

@@ -30,7 +30,7 @@ def documents(spark):
 
 @pytest.mark.parametrize("max_bytes", [1000, 30_000, 10**9])
 def test_only_oversized_buckets_split(scattered, documents, max_bytes):
-    entries = documents.select("doc_id", F.xxhash64("doc_id"), F.octet_length("text")).collect()
+    entries = documents.select("doc_id", F.xxhash64("doc_id", "text"), F.octet_length("text")).collect()
     sharded = rows_of(assign_shards(documents, max_bytes).drop("text", "lang", "source", "n_bytes"))
     assert sharded == sorted(split_one_by_one(entries, max_bytes))
     assert all(n_bytes <= max_bytes or n_rows == 1 for *_, n_rows, n_bytes in sharded)
@@ -45,11 +45,11 @@ def test_rows_move_only_into_halves_of_their_shard_as_the_corpus_grows(documents
     assert 0 < sum(after[doc_id] != shard for doc_id, shard in before.items()) < len(before) / 2
 
 
-def test_a_shard_may_be_exactly_full_and_a_hot_key_is_parted_by_more_keys(spark):
+def test_a_shard_may_be_exactly_full_and_a_crowded_id_is_parted_by_its_texts(spark):
     rows = frame(spark, [(7, f"{number:04d}") for number in range(100)], "doc_id long, text string")
-    assert set(rows_of(assign_shards(rows, 400, ["text"]), "shard_id")) == {(1,)}
-    assert set(rows_of(assign_shards(rows, 40), "shard_bytes")) == {(400,)}
-    assert max(rows_of(assign_shards(rows, 40, ["doc_id", "text"]), "shard_bytes")) <= (40,)
+    assert set(rows_of(assign_shards(rows, 400), "shard_id")) == {(1,)}
+    assert set(rows_of(assign_shards(rows, 40, ["doc_id"]), "shard_bytes")) == {(400,)}
+    assert max(rows_of(assign_shards(rows, 40), "shard_bytes")) <= (40,)
 
 
 def test_each_shard_is_written_as_one_file(spark, documents, tmp_path):
