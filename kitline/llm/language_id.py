@@ -89,7 +89,7 @@ def train_language_model(
     """
     spark = labelled.sparkSession
     limit_arrow_batches(spark)
-    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    rows = labelled.select(F.col("lang").cast("string"), _valid_text().alias("text"))
     rows = rows.where(F.isnotnull("lang") & has_letter(F.col("text"))).withColumn("draw", F.xxhash64("text"))
     counts = dict(rows.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(_MAX_MACHINES + 1).collect())
 
@@ -138,7 +138,7 @@ def identify_languages(documents: DataFrame, model: list[Family]) -> DataFrame:
                 predictions = pc.if_else(texts.is_valid(), pa.array(found, _PREDICTION), predictions)
             yield predictions
 
-    text = F.col("text").cast("string")
+    text = _valid_text()
     predict = F.arrow_udf(identify, "lang_pred string, family string, score double")
     return with_fields(documents, predict(F.when(has_letter(text), text)))
 
@@ -159,6 +159,10 @@ def has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def _sample(rows: DataFrame, counts: Mapping[str, int], size: int) -> DataFrame:
     """Return the ``features`` and ``place`` of each language's first ``size`` distinct texts by ``draw``."""
     # Only the low end of the hash range, with room to spare, is turned into features and ranked.

@@ -3,6 +3,7 @@
 import heapq
 import math
 import re
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitline.llm.frames import limit_arrow_batches, with_fields
+from kitline.llm.words import in_chunks
 from kitline.sources.folder import Location
 
 # SentencePiece's mark for a space, and how far below the worst piece it scores an unknown character.
@@ -55,8 +57,9 @@ class UnigramCounter:
 
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._automaton.add_word(piece, (len(piece), score))
+            self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
+        self._longest_piece = max(map(len, scores))
         self._alphabet = {piece for piece in scores if len(piece) == 1}
 
         # If no piece reaches from one word into the next, every path passes the word boundaries.
@@ -73,29 +76,33 @@ class UnigramCounter:
         return sum([short(word) if len(word) <= _LONGEST_REMEMBERED_WORD else long(word) for word in words])
 
     def _viterbi(self, text: str) -> int:
-        """Carry the best score up to each position and that path's piece count. No path is kept."""
-        scores, counts = [0.0] + [-float("inf")] * len(text), [0] * (len(text) + 1)
-        last_unknown = -1
-        for last, (length, score) in self._matches(text):
-            end = last + 1
-            start = end - length
-            candidate = scores[start] + (self._unknown_score if score is None else score)
-            if candidate > scores[end]:
-                scores[end] = candidate
-                if score is not None:
-                    counts[end] = counts[start] + 1
-                elif self._falls_back_to_bytes:
-                    counts[end] = counts[start] + len(text[last].encode())
-                else:
-                    counts[end], last_unknown = counts[start] + (last_unknown != start), end
-        return counts[-1]
-
-    def _matches(self, text: str) -> Iterator[tuple[int, tuple[int, float | None]]]:
-        """The pieces by last character, longest first. An unknown character follows them, with no score."""
+        """Carry the best score and that path's token count, for as many positions back as a piece can reach."""
+        scores, counts = deque([0.0], self._longest_piece), deque([0], self._longest_piece)
+        position, best, count, after_unknown = 0, -math.inf, 0, -1
+        for last, (length, score, tokens) in self._matches(text):
+            if last != position:
+                scores.append(best)
+                counts.append(count)
+                position, best = last, -math.inf
+            if (candidate := scores[-length] + score) > best:
+                best, count = candidate, counts[-length] + tokens
+                if not tokens:
+                    count, after_unknown = count + (after_unknown != last), last + 1
+        return count
+
+    def _matches(self, text: str) -> Iterator[tuple[int, tuple[int, float, int]]]:
+        """Yield the last position, length, score and tokens of each piece, by position and then longest first.
+
+        An unknown character follows the pieces that end with it. It has no tokens of its own if runs are fused.
+        """
         pieces = self._automaton.iter(text)
         if self._alphabet.issuperset(text):
             return pieces
-        unknown = ((index, (1, None)) for index, character in enumerate(text) if character not in self._alphabet)
+        unknown = (
+            (index, (1, self._unknown_score, len(character.encode()) if self._falls_back_to_bytes else 0))
+            for index, character in enumerate(text)
+            if character not in self._alphabet
+        )
         return heapq.merge(pieces, unknown, key=lambda match: match[0])
 
 
@@ -113,7 +120,8 @@ def count_tokens(documents: DataFrame, model_file: Location) -> DataFrame:
         counter = None
         for texts in batches:
             counter = counter or UnigramCounter(model.value)
-            yield pa.array([counter.count(text.as_py() or "") for text in texts], pa.int64())
+            counts = [counter.count(text.decode(errors="replace")) for chunk in in_chunks(texts) for text in chunk]
+            yield pa.array(counts, pa.int64())
 
     n_tokens = F.arrow_udf(count, "long")(F.col("text").cast("string"))
     return with_fields(documents, F.struct(n_tokens.alias("n_tokens")))
