@@ -12,9 +12,10 @@ from kitline.llm.words import BY_PUNCTUATION, word_hashes
 
 _UNRENDERED = {"script", "style", "title", "template", "noscript", "svg", "iframe", "select", "textarea", "datalist"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = set(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd link mark meta nobr picture q rp "
-    "rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+_BLOCKS = set(
+    "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr label legend li main menu nav ol p pre search section "
+    "summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements whose end tag may be left out when one of the same kind follows.
 _SIBLING_KINDS = {"li": "item", "dt": "term", "dd": "term", "td": "cell", "th": "cell"}
@@ -106,7 +107,7 @@ def parse_blocks(html: str, hides_cue: Callable[[], bool] | None = None) -> list
     and two in a row end a block. For training, ``hides_cue`` may turn any container with a cue into a plain div.
     """
     parser = _BlockParser(hides_cue)
-    parser.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")) + "<hr>")
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")) + "<hr>")
     parser.end_block()
     _trace_paths(parser.elements)
     return parser.blocks
@@ -137,7 +138,7 @@ class _BlockParser(HTMLParser):
         self._hides_cue = hides_cue
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = not (self._unrendered or tag in _INLINE or tag in _UNRENDERED)
+        is_block = tag in _BLOCKS and not self._unrendered
         if is_block:
             self.end_block()
             box = self._top.box.tag
@@ -162,7 +163,7 @@ class _BlockParser(HTMLParser):
         self._unrendered += tag in _UNRENDERED
 
     def handle_endtag(self, tag: str) -> None:
-        if not (self._unrendered or tag in _INLINE):
+        if tag in _BLOCKS and not self._unrendered:
             self.end_block()
         if self._open[tag]:
             self._close(tag)
@@ -209,7 +210,7 @@ def _cue(tag: str, attributes: list[tuple[str, str | None]]) -> str | None:
     for name, value in attributes:
         if name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
             cues.append("hidden")
-        elif value and (name in ("class", "role") or (name == "id" and tag not in _TAG_BITS)) and tag not in _INLINE:
+        elif value and (name in ("class", "role") or (name == "id" and tag not in _TAG_BITS)) and tag in _BLOCKS:
             names = _ARTICLE_HEADER.sub("article", _MODIFIER.sub("", value))
             cues += [_WORD_CUES.get(word.lower()) for word in _NAME_WORD.findall(names)]
     return min(filter(None, cues), key=CUES.index, default=None) if len(cues) > 1 else cues[0]

@@ -61,6 +61,7 @@ def normalise_archives(spark: SparkSession, source: Location, target: Location,
     whole, so a repeated task or run writes the same files again. ``level`` is that of gzip. A damaged archive
     fails the job by name. Returns ``source``, ``archive``, ``n_records`` and ``n_bytes`` for each file.
     """
+    Folder(spark, target).make()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(source))
     stem = F.regexp_extract("path", r"([^/.]*)[^/]*$", 1)
     folder = quote(Folder(spark, target).qualified_path, safe="/:@")
@@ -78,12 +79,7 @@ def normalise_archives(spark: SparkSession, source: Location, target: Location,
 
 
 def read_index(spark: SparkSession, folder: Location) -> DataFrame:
-    """List the records of normalised archives: ``archive``, ``offset``, ``length``, type, id and ``url``.
-
-    A folder that does not exist has none.
-    """
-    if not Folder(spark, folder).exists():
-        return spark.createDataFrame([], f"archive string, {_INDEX_FIELDS}")
+    """List the records of normalised archives: ``archive``, ``offset``, ``length``, type, id and ``url``."""
     entries = spark.read.json(str(folder), _INDEX_FIELDS, mode="FAILFAST", pathGlobFilter=f"*{INDEX_SUFFIX}")
     archive = F.regexp_replace("_metadata.file_path", rf"\{INDEX_SUFFIX}$", "")
     return entries.select(archive.alias("archive"), "*")
