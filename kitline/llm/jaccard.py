@@ -34,6 +34,8 @@ NEAR_COPIES = Similarity(words=5, percent=80)
 BLOCK_DOCUMENTS = 256
 
 _BLOCK_SHINGLES = 1 << 20
+# A chain copies each text twice however small its blocks are, and small ones spread more evenly over tasks.
+_CHAIN_BLOCKS_PER_BLOCK = 8
 _COUNTER_SLICES = 256
 _CELL = ["leader", "band"]
 _TILE = [*_CELL, "low_block", "high_block"]
@@ -121,7 +123,8 @@ class _Join:
         A large cell is first compared along a chain of overlapping tiles. That connects its near copies at a
         cost in proportion to their number. Only those left outside its largest component then meet all others.
         """
-        counted = self.cells.rows.groupBy(_CELL).count().withColumn("blocks", self._blocks(F.col("count")))
+        blocks = self._blocks(F.col("count") * _CHAIN_BLOCKS_PER_BLOCK)
+        counted = self.cells.rows.groupBy(_CELL).count().withColumn("blocks", blocks)
         large = measure(counted.where("blocks > 2").drop("count"))
         chained = self.compare(_chain_tiles(lookup(self.cells.rows, large.for_join(), _CELL)), spanning=True)
         copies = self.members.select("doc_id", F.col("representative_id").alias("other_id"))
