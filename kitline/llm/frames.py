@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from kitline.operators.frames import Measured, unused_name
 from kitline.operators.joins import lookup
 
-# A word between ASCII white space.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# A word between ASCII white space: in Java's regular expressions, exactly the space and U+0009 to U+000D.
+SPACED_WORD = r"\S+"
 
 _NARROW_ROWS_PER_TASK = 100_000
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"

@@ -7,16 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitline.llm.frames import SPACED_WORD, let, with_fields
+from kitline.llm.frames import SPACED_WORD, let
 from kitline.operators.frames import materialize, measure
 from kitline.operators.joins import lookup
 
 _SYMBOL = "[#*$%&|<>]"
-# Small and caseless letters with their marks: the bulk of any prose.
-_PLAIN_LETTERS = r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-# Capitals, digits and the punctuation of ordinary sentences. Plain letters, white space and all the rest
-# make three more classes.
-_CHARACTER_CLASSES = [r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，،।]"""]
+# Capitals, digits, the punctuation of ordinary sentences, and whatever else is neither a letter nor white space.
+# Other letters and white space make two more classes.
+_PUNCTUATION = r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，،।"""
+_CHARACTER_CLASSES = [r"[\p{Lu}\p{Lt}]", r"\p{N}", f"[{_PUNCTUATION}]", rf"[^\s\p{{L}}\p{{M}}\p{{N}}{_PUNCTUATION}]"]
 
 
 @dataclass(frozen=True)
@@ -30,6 +29,7 @@ class QualityRules:
             divergences, the squares of the distances, add up; what chance explains in a short text is taken off.
         min_words_for_word_distance: Shorter documents hold too few common words to be judged by them.
         common_words: The number of words that make a language's histogram; all others share one bin.
+        max_common_word_chars: Only words this short count as common, as a language's function words are.
         min_reference_documents: A language with fewer sound documents has no reference.
     """
 
@@ -38,6 +38,7 @@ class QualityRules:
     max_distance: float = 0.3
     min_words_for_word_distance: int = 64
     common_words: int = 16
+    max_common_word_chars: int = 4
     min_reference_documents: int = 5
 
 
@@ -46,9 +47,14 @@ def judge_quality(
 ) -> DataFrame:
     """Judge each row of ``documents`` (``text``, ``lang``) and return its ``carry`` columns with the findings.
 
-    The findings are those of :func:`base_measures`, ``base_failed`` (too short or too repetitive), ``kept``, the
-    Jensen-Shannon ``character_distance`` and ``word_distance`` from the language's references, and the first
-    ``reason`` for rejection: ``short``, ``repetitive`` or ``divergent``.
+    Words lie between ASCII white space. The findings are:
+
+    - ``n_words``, ``word_chars`` (their code points) and ``n_symbols`` (characters of ``#*$%&|<>``);
+    - ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words inside any
+      three-word window that occurs twice or more);
+    - ``base_failed`` (too short or too repetitive) and the verdict ``kept``;
+    - the Jensen-Shannon ``character_distance`` and ``word_distance`` from the language's references;
+    - the first ``reason`` for rejection: ``short``, ``repetitive`` or ``divergent``.
 
     References come from all documents. That for characters is the median over those that pass the base rules,
     which junk cannot shift. That for words pools those of them whose characters are close to it.
@@ -59,8 +65,7 @@ def judge_quality(
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select(F.struct(*carry).alias("carried"), F.col("lang").cast("string"), text.alias("text"))
-    rows = lookup(rows, measure(_common_words(rows, rules.common_words)).for_join(), ["lang"])
-    profiles = with_fields(rows, let(_words(F.col("text")), _profile)).drop("text", "common")
+    profiles = _profiles(lookup(rows, measure(_common_words(rows, rules)).for_join(), ["lang"]), rules)
 
     measures = F.col("measures")
     short = measures["n_words"] < rules.min_words
@@ -74,7 +79,7 @@ def judge_quality(
 
     # Shares are rounded to thousandths, so that an exact median keeps at most 1,001 counts per task.
     characters = F.col("characters")
-    shares = [F.try_divide(1000 * characters[kind], _total(characters)) for kind in range(len(_CHARACTER_CLASSES) + 3)]
+    shares = [F.try_divide(1000 * characters[kind], _total(characters)) for kind in range(len(_CHARACTER_CLASSES) + 2)]
     sound = ~F.col("base_failed")
     profiles = with_reference(profiles, sound, "usual_characters", [F.median(F.rint(share)) for share in shares])
     character_distance = F.when(~short, jensen_shannon_distance(characters, F.col("usual_characters")))
@@ -98,24 +103,6 @@ def judge_quality(
     return findings.select(*carried, *names)
 
 
-def base_measures(text: Column, words: Column) -> Column:
-    """Count what the base rules look at in a text and its words, which lie between ASCII white space.
-
-    Returns a struct of ``n_words``, ``word_chars`` (their code points), ``n_symbols`` (characters of ``#*$%&|<>``),
-    ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words inside any
-    three-word window that occurs twice or more).
-    """
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-        "n_dup_lines": let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-        "n_repeat_words": F.when(F.size(words) > 3, _repeat_words(words)).otherwise(0),
-    }
-    return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
-
-
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
     """The distance of two histograms, given as arrays of counts; null if either is null or all zero."""
 
@@ -130,77 +117,92 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(bits))
 
 
-def _common_words(rows: DataFrame, count: int) -> DataFrame:
-    """List the words that the most documents of each language use. Tasks send only their own best on."""
-    vocabulary = F.array_distinct(_words(F.col("text")))
-    uses = rows.where("lang IS NOT NULL").select("lang", F.explode(vocabulary).alias("word"))
+def _common_words(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """List the hashes of the words that most documents of each language use. Tasks send only their own best on."""
+    short_words = F.regexp_extract_all("text", F.lit(rf"(?<!\S)\S{{1,{rules.max_common_word_chars}}}+(?!\S)"), 0)
+    uses = rows.where("lang IS NOT NULL").select("lang", F.explode(F.array_distinct(short_words)).alias("word"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    best = uses.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= count)
-    return best.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
-
-
-def _profile(words: Column) -> Column:
-    text = F.col("text")
-    return F.struct(
-        base_measures(text, words).alias("measures"),
-        let(F.concat_ws("", words), lambda solid: _character_histogram(text, solid)).alias("characters"),
-        _word_histogram(words, F.col("common")).alias("words"),
-    )
-
+    best = uses.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
+    return best.groupBy("lang").agg(F.sort_array(F.collect_list(F.xxhash64("word"))).alias("common"))
 
-def _character_histogram(text: Column, solid: Column) -> Column:
-    """Count the characters of each class, given the text with and without its white space."""
 
-    def histogram(rest: Column) -> Column:
-        named = F.array(*[F.regexp_count(rest, F.lit(pattern)) for pattern in _CHARACTER_CLASSES])
-        plain, spaces = F.length(solid) - F.length(rest), F.length(text) - F.length(solid)
-        return let(named, lambda named: F.concat(F.array(plain, spaces, F.length(rest) - _total(named)), named))
+def _profiles(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """Replace each ``text`` by its ``measures`` and its histograms of ``characters`` and of ``words``.
 
-    return let(F.regexp_replace(solid, _PLAIN_LETTERS, ""), histogram)
-
-
-def _word_histogram(words: Column, common: Column) -> Column:
-    """Count the words that are not ``common``, and then each one that is."""
-
-    def histogram(hits: Column) -> Column:
-        counts = F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
-        return F.concat(F.array(F.size(words) - F.size(hits)), counts)
+    Spark interprets whatever stands inside a function with a lambda. Each array is therefore a column of its own,
+    and the work on it is compiled.
+    """
+    text, words, hashes = F.col("text"), F.col("words"), F.col("hashes")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
+    # Small Latin letters and spaces are the bulk of most texts, and belong to no class that is searched for.
+    rest = F.regexp_replace(text, "[a-z ]+", "")
+    staged = (
+        rows.withColumns({"words": F.regexp_extract_all(text, F.lit(SPACED_WORD), 0), "lines": lines, "rest": rest})
+        .withColumn("word_chars", F.length(F.concat_ws("", words)))
+        .withColumn("classes", F.array(*[_count_characters(F.col("rest"), kind) for kind in _CHARACTER_CLASSES]))
+        .withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+    )
 
-    return let(F.filter(words, lambda word: F.array_contains(common, word)), histogram)
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": _count_characters(F.col("rest"), _SYMBOL),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": F.when(F.size(words) > 3, _repeat_words(words, hashes)).otherwise(0),
+    }
+    uses = [F.size(hashes) - F.size(F.array_remove(hashes, F.get("common", n))) for n in range(rules.common_words)]
+    spaces = F.length(text) - F.col("word_chars")
+    return staged.select(
+        "carried",
+        "lang",
+        F.struct(*[count.cast("long").alias(name) for name, count in counts.items()]).alias("measures"),
+        F.array_append(_with_remainder(F.col("classes"), F.col("word_chars")), spaces).alias("characters"),
+        _with_remainder(F.when(F.isnotnull("common"), F.array_compact(F.array(*uses))), F.size(words)).alias("words"),
+    )
 
 
-def _repeat_words(words: Column) -> Column:
+def _repeat_words(words: Column, hashes: Column) -> Column:
     """Count the positions that repeated three-word windows cover.
 
     Numbers sort much faster than texts, so a window is first a 32-bit hash with its start in the low bits. Only
     those that share their hash are compared word by word.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [words[start], words[start + 1], words[start + 2]]
+    def hashed(first: Column, start: Column) -> Column:
+        second, third = (F.shiftleft(hashes[start + step], 16 * step) for step in (1, 2))
+        return first.bitwiseXOR(second).bitwiseXOR(third).bitwiseAND(-(2**32)).bitwiseOR(start)
 
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    hashed = F.transform(starts, lambda start: F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start)
-    suspects = F.transform(_twins(hashed, lambda own: F.shiftright(own, 32)), lambda own: own.bitwiseAND(2**31 - 1))
-    spelled = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at")))
-    positions = F.transform(_twins(spelled, lambda own: own["words"]), lambda own: F.sequence(own["at"], own["at"] + 2))
+    def spelled(window: Column) -> Column:
+        start = window.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *[words[start + step] for step in range(3)]).alias("text"), start.alias("at"))
+
+    windows = F.transform(F.slice(hashes, 1, F.size(hashes) - 2), hashed)
+    suspects = F.array_distinct(_twins(windows, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0))
+    repeats = _twins(F.transform(suspects, spelled), lambda one, other: one["text"] == other["text"])
+    positions = F.transform(F.array_distinct(repeats["at"]), lambda start: F.array(start, start + 1, start + 2))
     return F.size(F.array_distinct(F.flatten(positions)))
 
 
-def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
-    """Keep the values that share their key, by which they sort first, with another."""
+def _twins(values: Column, are_alike: Callable[[Column, Column], Column]) -> Column:
+    """Sort the values, and list both of every two neighbours that are alike."""
+
+    def pairs(ordered: Column) -> Column:
+        def pair(own: Column, index: Column) -> Column:
+            following = F.get(ordered, index + 1)
+            return F.when(are_alike(own, following), F.array(own, following))
+
+        return F.flatten(F.array_compact(F.transform(ordered, pair)))
 
-    def keep(ordered: Column) -> Column:
-        def has_twin(own: Column, index: Column) -> Column:
-            return (key(own) == key(F.get(ordered, index - 1))) | (key(own) == key(F.get(ordered, index + 1)))
+    return let(F.sort_array(values), pairs)
 
-        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(values), keep)
+def _count_characters(text: Column, kind: str) -> Column:
+    return F.length(text) - F.length(F.regexp_replace(text, f"{kind}+", ""))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(SPACED_WORD), 0)
+def _with_remainder(counts: Column, total: Column) -> Column:
+    """Put a bin for all that the ``counts`` leave of the ``total`` before them."""
+    return let(counts, lambda counts: F.array_prepend(counts, (total - _total(counts)).cast("int")))
 
 
 def _total(values: Column) -> Column:
