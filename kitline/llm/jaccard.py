@@ -5,15 +5,16 @@ with too few words is one shingle; a null or blank one has none and links with n
 
 1. Shingles are counted in a table of fixed size, to tell common ones from rare ones.
 2. Equal sets are reduced to one representative, which gets keys in its size bands (``band_keys``).
-3. A shared key is led by its smallest document. All who share a key with that leader form its cell in the
-   band, so linked documents meet in a cell, and a group of near copies needs only a few cells.
+3. A shared key is led by its most typical holder, the one with the fewest rare shingles. All who share a key
+   with that leader form its cell in the band. So linked documents meet in a cell, and a group of near copies
+   needs only a few cells.
 4. A cell is one tile, or is cut into blocks of bounded size of which two make a tile.
 5. Tasks compare the sets of each tile by size, by bitmap, and then exactly (``tile_links``).
 
 Only the texts of documents that share a key are shuffled. No step caps or samples partners.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -22,10 +23,21 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kitline.llm.components import connected_components
 from kitline.llm.frames import limit_arrow_batches, sparse_join
-from kitline.llm.shingles import BAND_MASK, COUNTERS, Similarity, band_keys, commonness, shingle_sets, tile_links
+from kitline.llm.shingles import (
+    BAND_MASK,
+    COUNTERS,
+    Similarity,
+    band_keys,
+    commonness,
+    counter_of,
+    shingle_sets,
+    tile_links,
+)
 from kitline.operators.frames import Measured, materialize, measure
 from kitline.operators.joins import lookup
 from kitline.session import shuffle_partitions
@@ -120,8 +132,9 @@ class _Join:
     def components(self) -> Measured:
         """Point each linked ``doc_id`` at the smallest of its component, ``other_id``.
 
-        A large cell is first compared along a chain of overlapping tiles. That connects its near copies at a
-        cost in proportion to their number. Only those left outside its largest component then meet all others.
+        A large cell is first compared along a chain of overlapping tiles, each with the leader. That connects its
+        near copies at a cost in proportion to their number. Those left outside its largest component then meet
+        all others, unless they have too many shingles of their own to link with anything.
         """
         blocks = self._blocks(F.col("count") * _CHAIN_BLOCKS_PER_BLOCK)
         counted = self.cells.rows.groupBy(_CELL).count().withColumn("blocks", blocks)
@@ -134,13 +147,11 @@ class _Join:
 
         crowd = lookup(lookup(self.cells.rows, large.for_join(), _CELL, "left_semi"), known.for_join(), ["doc_id"])
         crowd = materialize(crowd.select(*_CELL, "doc_id", F.coalesce("other_id", "doc_id").alias("group")))
-        by_cell = crowd.groupBy(*_CELL, "group").count().groupBy(_CELL)
-        main = by_cell.agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
-        divided = measure(main.where("groups > 1"))
-        if not divided.count:
+        if (crowd := _divided(crowd)).count:
+            crowd = _divided(materialize(self._linkable(crowd.rows)))
+        if not crowd.count:
             return known
-        crowd = lookup(crowd, divided.for_join(), _CELL, "inner").withColumn("settled", F.col("group") == F.col("main"))
-        missed = measure(self.compare(self.grid_tiles(crowd), spanning=True).drop("similarity"))
+        missed = measure(self.compare(self.grid_tiles(crowd.rows), spanning=True).drop("similarity"))
         return connected_components(known.rows.union(missed.rows)) if missed.count else known
 
     def grid_tiles(self, cells: DataFrame) -> DataFrame:
@@ -173,24 +184,49 @@ class _Join:
             "doc_id long, other_id long, similarity double",
         )
 
+    def _linkable(self, cells: DataFrame) -> DataFrame:
+        """Drop the members that provably link with no other, such as pages that only share a long template.
+
+        A set can share only its public shingles, those that another member of some cell has too. It differs from
+        a partner in its private ones, and in those of the partner that are private or exceed that number.
+        """
+        words, percent = self._similarity.words, self._similarity.percent
+        texts = sparse_join(self._texts, measure(cells.select("doc_id").distinct()), "doc_id", "left_semi")
+        members = materialize(lookup(cells, _private_shingles(texts, words), ["doc_id"]).fillna(0, ["private", "size"]))
+        least = members.groupBy(_CELL).agg(F.min("private").alias("least_private"), F.min("size").alias("least_size"))
+        differing = F.col("private") + F.greatest("least_private", F.col("least_size") - F.col("public"))
+        has_room = percent * differing <= (100 - percent) * F.col("public")
+        return lookup(members, least, _CELL).where(has_room | F.isnull("public")).select(cells.columns)
+
     def _blocks(self, members: Column) -> Column:
         return F.ceil(members / self._block_size)
 
 
 def _cells(sets: DataFrame) -> DataFrame:
     """Return ``leader``, ``band`` and ``doc_id`` for the members of every cell."""
-    entries = sets.select("doc_id", F.explode("keys").alias("key"))
-    holders = entries.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("holders"))
-    shared = lookup(entries, holders.where("holders > 1").drop("holders"), ["key"], "inner")
-    return shared.select("leader", F.col("key").bitwiseAND(BAND_MASK).alias("band"), "doc_id").distinct()
+    entries = sets.select("n_rare", "doc_id", F.explode("keys").alias("key"))
+    shared = materialize(lookup(entries, entries.groupBy("key").count().where("count > 1"), ["key"], "left_semi"))
+    leaders = shared.groupBy("key").agg(F.min(F.struct("n_rare", "doc_id"))["doc_id"].alias("leader"))
+    band = F.col("key").bitwiseAND(BAND_MASK).alias("band")
+    return lookup(shared, leaders, ["key"], "inner").select("leader", band, "doc_id").distinct()
 
 
 def _chain_tiles(cells: DataFrame) -> DataFrame:
-    """Pair each of a cell's ``blocks`` with the next. A cell for which they are null is a single tile."""
-    blocks = F.coalesce("blocks", F.lit(2))
+    """Pair each of a cell's ``blocks`` with the next and the leader. A cell whose blocks are null is one tile."""
+    blocks, low = F.coalesce("blocks", F.lit(2)), F.col("low")
     block = _block_among(blocks)
     lows = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, blocks - 2))
-    return cells.withColumn("tiles", F.transform(lows, lambda low: _tile(low, low + 1, F.col("doc_id"))))
+    followers = cells.where("doc_id != leader").select(*_CELL, "doc_id", F.explode(lows).alias("low"))
+    leaders = followers.select(*_CELL, F.col("leader").alias("doc_id"), low).distinct()
+    return followers.union(leaders).withColumn("tiles", F.array(_tile(low, low + 1, F.col("doc_id"))))
+
+
+def _divided(cells: DataFrame) -> Measured:
+    """Keep the cells with more than one ``group``, and mark the members of each one's largest as ``settled``."""
+    by_cell = cells.groupBy(*_CELL, "group").count().groupBy(_CELL)
+    largest = by_cell.agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
+    members = lookup(cells, largest.where("groups > 1"), _CELL, "inner")
+    return measure(members.select(*_CELL, "doc_id", "group", (F.col("group") == F.col("main")).alias("settled")))
 
 
 def _block_among(blocks: Column) -> Column:
@@ -228,20 +264,48 @@ def _compare_tiles(
 
 
 def _keyed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Describe each text's set by its size, a 128-bit digest and its keys."""
+    """Describe each text's set by its size, its number of rare shingles, a 128-bit digest and its keys."""
     grades = texts.sparkSession.sparkContext.broadcast(commonness(_count_shingles(texts, similarity.words)))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(shingles: np.ndarray) -> tuple:
+        n_rare = np.count_nonzero(grades.value[counter_of(shingles)] == 0)
+        digest = xxhash.xxh3_128_digest(shingles.tobytes())
+        return len(shingles), n_rare, digest, band_keys(shingles, grades.value, similarity)
+
+    return _map_sets(texts, similarity.words, describe, "n_shingles long, n_rare long, digest binary, keys array<long>")
+
+
+def _private_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """Give each document its set's ``size``, the number of shingles ``private`` to it, and the ``public`` rest.
+
+    An id with several texts gets the figures that rule out least.
+    """
+
+    def describe(shingles: np.ndarray) -> tuple:
+        owner = xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63
+        return owner, len(shingles), np.append(shingles.view(np.int64), owner)
+
+    # A set's own hash is counted along with its shingles, so that one without private shingles shows up too.
+    sets = _map_sets(texts, words, describe, "owner long, size long, shingles array<long>")
+    by_shingle = sets.withColumn("shingle", F.explode("shingles")).groupBy("shingle")
+    least = [F.min(name).alias(name) for name in ("doc_id", "owner", "size")]
+    private = by_shingle.agg(*least, F.max("owner").alias("last_owner")).where("owner = last_owner")
+    by_set = private.groupBy("doc_id", "owner", "size").agg((F.count("*") - 1).alias("own"))
+    figures = ["min(size) AS size", "min(own) AS private", "max(size - own) AS public"]
+    return by_set.groupBy("doc_id").agg(*map(F.expr, figures))
+
+
+def _map_sets(texts: DataFrame, words: int, describe: Callable[[np.ndarray], tuple], fields: str) -> DataFrame:
+    """Return each ``doc_id`` with the ``fields`` that ``describe`` gives for its text's set."""
+    schema = StructType.fromDDL(f"doc_id long, {fields}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, keys = [], [], []
-            for shingles in shingle_sets(batch["text"], similarity.words):
-                sizes.append(len(shingles))
-                digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                keys.append(band_keys(shingles, grades.value, similarity))
-            columns = pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))
-            yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_shingles", "digest", "keys"])
+            columns = zip(*map(describe, shingle_sets(batch["text"], words)))
+            yield pa.record_batch([batch["doc_id"], *columns], arrow_schema)
 
-    return texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, keys array<long>")
+    return texts.mapInArrow(apply, schema)
 
 
 def _count_shingles(texts: DataFrame, words: int) -> np.ndarray:
@@ -256,7 +320,7 @@ def _count_shingles(texts: DataFrame, words: int) -> np.ndarray:
         counters = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for shingles in shingle_sets(batch["text"], words):
-                counters[(shingles % COUNTERS).view(np.int64)] += 1
+                counters[counter_of(shingles)] += 1
         if counters.any():
             yield as_batch(dict(enumerate(counters.reshape(_COUNTER_SLICES, -1))))
 

@@ -49,6 +49,11 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield own[_run_starts(own)]
 
 
+def counter_of(shingles: np.ndarray) -> np.ndarray:
+    """Return the counter that each shingle shares."""
+    return (shingles & (COUNTERS - 1)).view(np.int64)
+
+
 def commonness(counters: np.ndarray) -> np.ndarray:
     """Grade each counter by how far it stands out: 0 within the noise of shared counters, then by doublings."""
     excess = counters - np.median(counters)
@@ -67,7 +72,7 @@ def band_keys(shingles: np.ndarray, grades: np.ndarray, similarity: Similarity)
     size = len(shingles)
     if not size:
         return np.empty(0, np.int64)
-    grade = grades[(shingles % COUNTERS).view(np.int64)]
+    grade = grades[counter_of(shingles)]
     smallest_partner = -(-size * similarity.percent // 100)
     keys = []
     for band in range(smallest_partner.bit_length(), size.bit_length() + 1):

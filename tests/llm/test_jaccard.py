@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kitline.llm import queries
+from kitline.llm import jaccard, queries
 from kitline.llm.components import connected_components
 from kitline.llm.frames import sparse_join
 from kitline.llm.jaccard import drop_near_copies, near_copy_groups, similar_pairs
@@ -63,6 +63,16 @@ def test_components_do_not_depend_on_the_tiling(spark, scattered, drifting_texts
     assert rows_of(near_copy_groups(documents_of(spark, drifting_texts), similarity, block_documents)) == expected
 
 
+def test_a_template_and_its_edited_copies_need_no_grid_of_tiles(spark, monkeypatch):
+    dice = random.Random(5)
+    template = made_up_words(dice, 150)
+    texts = [" ".join(template[: 150 - n % 30] + [f"{n}-{at}" for at in range(n % 30)]) for n in range(600)]
+    monkeypatch.setattr(jaccard._Join, "grid_tiles", lambda *_: pytest.fail("all members were paired up"))
+    groups = near_copy_groups(documents_of(spark, texts), Similarity(4, 85))
+    labels = components_of(len(texts), links_of(texts, Similarity(4, 85)))
+    assert rows_of(groups, "doc_id", "component_id") == list(enumerate(labels))
+
+
 def test_pairs_and_members_hold_every_link(spark, drifting_texts):
     links = links_of(drifting_texts, Similarity())
     first = components_of(len(drifting_texts), [pair for pair, value in links.items() if value == 1])

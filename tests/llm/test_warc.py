@@ -55,7 +55,8 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 
 def test_every_record_becomes_a_member_that_the_index_points_to(spark, tmp_path):
-    records = [record("warcinfo", b""), record("resource", random.Random(2).randbytes(3 << 20)), record("metadata", b"x")]
+    noise = random.Random(2).randbytes(3 << 20)
+    records = [record("warcinfo", b""), record("resource", noise), record("metadata", b"x")]
     for folder in ("monday", "tuesday"):
         (tmp_path / "in" / folder).mkdir(parents=True)
         (tmp_path / "in" / folder / "crawl.warc.gz").write_bytes(gzip.compress(b"".join(records)))
