@@ -42,7 +42,7 @@ class Inbox:
         if first is None:
             return
         for end in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
-            is_due = self._position <= (wall_clock(end) if self._is_timed else F.lit(end))
+            is_due = self._position.isNull() | (self._position <= (wall_clock(end) if self._is_timed else end))
             yield self.land(rows.where(is_due))
             rows = rows.where(~is_due)
 
