@@ -79,7 +79,7 @@ def judge_quality(
 
     # Shares are rounded to thousandths, so that an exact median keeps at most 1,001 counts per task.
     characters = F.col("characters")
-    shares = [F.try_divide(1000 * characters[kind], _total(characters)) for kind in range(len(_CHARACTER_CLASSES) + 2)]
+    shares = [1000 * F.try_divide(characters[kind], _total(characters)) for kind in range(len(_CHARACTER_CLASSES) + 2)]
     sound = ~F.col("base_failed")
     profiles = with_reference(profiles, sound, "usual_characters", [F.median(F.rint(share)) for share in shares])
     character_distance = F.when(~short, jensen_shannon_distance(characters, F.col("usual_characters")))

@@ -36,6 +36,11 @@ def test_base_measures_equal_plain_counting(spark):
     assert rows_of(judge_quality(documents_of(spark, texts)), "doc_id", *MEASURES) == expected
 
 
+def test_a_text_of_millions_of_characters_is_judged(spark):
+    text = " ".join(f"{number}{'x' * 50_000}" for number in range(60))
+    assert rows_of(judge_quality(documents_of(spark, [text])), *MEASURES, "kept") == [(*measures_of(text), True)]
+
+
 def test_distances_of_equal_disjoint_and_missing_histograms(spark):
     half_way = math.sqrt((math.log2(4 / 3) + (math.log2(2 / 3) + 1) / 2) / 2)
     cases = [([1, 3], [2, 6], 0.0), ([5, 0], [0, 2], 1.0), ([1, 0], [1, 1], half_way), ([0, 0], [1, 1], None)]
