@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kitline.functions.numbers import or_zero, sum_or_zero
 from kitline.operators import graph
-from kitline.operators.frames import materialize, measure, union_all
+from kitline.operators.frames import materialize, union_all
 from kitline.plans.bills.structure import as_nodes, as_parts, bill_links
 from kitline.plans.supply.netting import net_positions
 from kitline.sources.tables import Source, Tables
@@ -35,15 +35,15 @@ def multi_level_net_requirements(spark: SparkSession, source: Source) -> DataFra
         )
     )
 
-    # The links into sub-assemblies, like the needs that they pass on, carry the level of the sub-assembly.
-    into_assemblies = materialize(graph.join_at(links, "child", made))
-    needs, assemblies = [materialize(positions.join(made, graph.NODE))], []
-    for level in range(made.agg(or_zero(F.max("level"))).first()[0] + 1):
-        if assemblies:
-            needs.append(materialize(_needs_of(assemblies[-1].for_join(), into_assemblies, "level")))
-        assemblies.append(measure(_net(union_all(needs).where(F.col("level") == level))))
+    # A need carries the level of the sub-assembly that it is for, and each link is followed at its parent's level.
+    inner = graph.join_at(links, "child", made)
+    inner = materialize(graph.join_at(inner, "parent", made.withColumnRenamed("level", "parent_level")))
+    needs = [materialize(positions.join(made, graph.NODE))]
+    for level in range(made.agg(or_zero(F.max("level"))).first()[0]):
+        assemblies = _net(union_all(needs).where(F.col("level") == level))
+        needs.append(materialize(_needs_of(assemblies, inner.where(F.col("parent_level") == level), "level")))
 
-    parts = _net(union_all([positions, _needs_of(union_all(netted.rows for netted in assemblies), links)]))
+    parts = _net(union_all([positions, _needs_of(_net(union_all(needs)), links)]))
     action = F.when(F.isnull("level"), "buy").otherwise("make").alias("action")
     return as_parts(parts.join(made, graph.NODE, "left").select(*graph.NODE, *_QUANTITIES, "net_qty", action))
 
