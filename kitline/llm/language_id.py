@@ -185,10 +185,11 @@ def _sparse_features(texts: pa.Array) -> pa.Array:
 
 def _fit_duel(examples: pa.Table, cost: float) -> pa.Table:
     examples = examples.sort_by([("lang", "ascending"), ("place", "ascending")])
-    features = np.zeros((len(examples), _FEATURES), np.float32)
-    for row, slots, values in zip(features, examples["slots"], examples["values"]):
-        row[np.frombuffer(slots.as_py(), np.uint16)] = np.frombuffer(values.as_py(), np.float16)
-    weights = fit_svm(features, examples["sign"].to_numpy(), cost)
+    rows = [
+        (np.frombuffer(slots.as_buffer(), np.uint16), np.frombuffer(values.as_buffer(), np.float16))
+        for slots, values in zip(examples["slots"], examples["values"])
+    ]
+    weights = fit_svm(rows, examples["sign"].to_numpy(), _FEATURES, cost)
     return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
 
 

@@ -1,31 +1,36 @@
 """A linear support vector machine for the bounded training set of one task."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
+# The positions of a row's features that are not zero, and their values.
+SparseRow = tuple[np.ndarray, np.ndarray]
+
 _MAX_EPOCHS = 200
 _TOLERANCE = 0.02
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """Return the weights that separate the rows signed +1 from those signed -1, through the origin.
+def fit_svm(rows: Sequence[SparseRow], signs: np.ndarray, width: int, cost: float) -> np.ndarray:
+    """Return the ``width`` weights that separate the rows signed +1 from those signed -1, through the origin.
 
     Minimises the squared hinge loss by dual coordinate descent (Hsieh et al., 2008). Both sides weigh the same,
     however many rows they have.
     """
     side_sizes = np.where(signs > 0, np.sum(signs > 0), np.sum(signs < 0))
     ridge = side_sizes / (cost * len(signs))
-    curvature = np.einsum("ij,ij->i", features, features) + ridge
-    weights, duals = np.zeros(features.shape[1], features.dtype), np.zeros(len(signs))
+    weights, duals = np.zeros(width, np.float32), np.zeros(len(signs))
     random = np.random.default_rng(0)
 
     for _ in range(_MAX_EPOCHS):
         worst = 0.0
         for row in random.permutation(len(signs)):
-            gradient = signs[row] * (features[row] @ weights) - 1 + ridge[row] * duals[row]
+            slots, values = rows[row][0].astype(np.intp), rows[row][1].astype(np.float32)
+            gradient = signs[row] * (values @ weights[slots]) - 1 + ridge[row] * duals[row]
             if gradient < 0 or duals[row] > 0:
-                step = max(-gradient / curvature[row], -duals[row])
+                step = max(-gradient / (values @ values + ridge[row]), -duals[row])
                 duals[row] += step
-                weights += float(step * signs[row]) * features[row]
+                weights[slots] += float(step * signs[row]) * values
                 worst = max(worst, abs(gradient))
         if worst < _TOLERANCE:
             break

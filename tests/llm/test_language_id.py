@@ -81,5 +81,5 @@ def test_the_machine_minimises_the_squared_hinge_loss():
     def loss(weights):
         return weights @ weights / 2 + (np.maximum(1 - signs * (features @ weights), 0) ** 2).sum()
 
-    best = fit_svm(features, signs, cost=1.0)
+    best = fit_svm([(np.arange(5), row) for row in features], signs, width=5, cost=1.0)
     assert all(loss(best) < loss(best + nudge) for nudge in generator.normal(0, 0.05, (50, 5)))
