@@ -205,7 +205,10 @@ class _Join:
 def _cells(sets: DataFrame) -> DataFrame:
     """Return ``leader``, ``band`` and ``doc_id`` for the members of every cell."""
     entries = sets.select("n_rare", "doc_id", F.explode("keys").alias("key"))
-    shared = materialize(lookup(entries, entries.groupBy("key").count().where("count > 1"), ["key"], "left_semi"))
+    found = lookup(entries, entries.groupBy("key").count().where("count > 1"), ["key"], "left_semi")
+    shared = materialize(found)
+    # The two largest shuffles of the join are done with. Spark would keep their files until a garbage collection.
+    found.rdd.cleanShuffleDependencies(blocking=True)
     leaders = shared.groupBy("key").agg(F.min(F.struct("n_rare", "doc_id"))["doc_id"].alias("leader"))
     band = F.col("key").bitwiseAND(BAND_MASK).alias("band")
     return lookup(shared, leaders, ["key"], "inner").select("leader", band, "doc_id").distinct()
