@@ -2,27 +2,27 @@
 
 Both sides are normalised alike: A-Z is lower-cased, and words lie between ASCII characters other than letters and
 digits. Every run of ``window`` words of a benchmark text is a pattern; a shorter text is one pattern. One scan of
-a document finds all patterns at once, so documents are neither shuffled nor cut into n-grams.
+a document finds all patterns at once, so documents are neither shuffled nor cut into n-grams. Words are told
+apart by 64-bit hashes.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kitline.llm.automaton import GAP, Automaton, search
 from kitline.llm.frames import let, limit_arrow_batches, with_fields
-from kitline.llm.words import BY_PUNCTUATION, in_chunks, word_bounds
+from kitline.llm.words import BY_PUNCTUATION, in_chunks, word_bounds, word_hashes
 from kitline.operators.frames import materialize, measure, union_all, unused_name
 from kitline.operators.joins import lookup
 
 WINDOW_WORDS = 10
-# An automaton takes up to 500 bytes of a Python worker's memory for each byte of benchmark text.
-AUTOMATON_TEXT_BYTES = 1 << 19
+# An automaton takes about 20 bytes of a Python worker's memory for each byte of prose, and 80 at the very most.
+AUTOMATON_TEXT_BYTES = 8 << 20
 
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _HITS_TYPE = f"spans array<struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>>, item_ids array<string>"
@@ -99,58 +99,68 @@ def _findings(last: Column, earlier: Column | None = None) -> Column:
 
 
 def _scanner(texts: DataFrame, window: int) -> Column:
-    """Broadcast a bounded part of the benchmark and return the column that scans ``text`` for it."""
-    items = texts.sparkSession.sparkContext.broadcast([tuple(row) for row in texts.distinct().collect()])
+    """Broadcast the automaton of a bounded part of the benchmark and return the column that scans ``text`` with it."""
+    finder = texts.sparkSession.sparkContext.broadcast(_PassageFinder(texts.distinct().collect(), window))
 
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = _build_automaton(items.value, window)
-        for batch in batches:
-            results = [_scan(automaton, text) for chunk in in_chunks(batch) for text in chunk]
-            yield pa.array(results, pa.struct([("n_words", pa.int64()), ("hits", _HITS_ARROW_TYPE)]))
+    def scan(batch: pa.Array) -> pa.Array:
+        results = [result for chunk in in_chunks(batch) for result in finder.value.scan(chunk)]
+        return pa.array(results, pa.struct([("n_words", pa.int64()), ("hits", _HITS_ARROW_TYPE)]))
 
     return F.arrow_udf(scan, f"n_words long, hits struct<{_HITS_TYPE}>")(F.col("text").cast("string"))
 
 
-def _spelled(words: list[bytes]) -> str:
-    """Words as the automaton reads them: a symbol per byte, and spaces on both sides so that only whole words match."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
-
-
-def _build_automaton(items: Iterable[tuple[str | None, str]], window: int) -> ahocorasick.Automaton:
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = text.encode().translate(BY_PUNCTUATION).split()
-        width = min(window, len(words))
-        for start in range(len(words) - width + 1 if words else 0):
-            owners[_spelled(words[start : start + width]), width].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for (pattern, width), item_ids in owners.items():
-        automaton.add_word(pattern, (width, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, tuple[list, list]]:
-    """Return a text's number of words, its merged spans and the items that they come from."""
-    folded = text.translate(BY_PUNCTUATION)
-    words = folded.split()
-    spelled = _spelled(words)
-    runs, owners, end_word, position = [], set(), 0, 0
-    for closing_space, (width, item_ids) in automaton.iter(spelled) if len(automaton) else ():
-        end_word += spelled.count(" ", position + 1, closing_space + 1)
-        position, first_word = closing_space, end_word - width
-        while runs and runs[-1][1] >= first_word:
-            first_word = min(first_word, runs.pop()[0])
-        runs.append((first_word, end_word))
-        owners.add(item_ids)
-    return len(words), (_locate(runs, folded) if runs else [], list(frozenset().union(*owners)))
-
-
-def _locate(runs: list[tuple[int, int]], folded: bytes) -> list[tuple[int, int, int, int]]:
+class _PassageFinder:
+    """The automaton for the windows of some benchmark texts, with its vocabulary and the items behind its matches."""
+
+    def __init__(self, items: Sequence[tuple[str | None, str]], window: int) -> None:
+        hashes, counts = word_hashes([text.encode() for _, text in items], BY_PUNCTUATION)
+        self._vocabulary = np.unique(hashes)
+        windows = np.where(counts > 0, np.maximum(counts - window + 1, 1), 0)
+        owners = np.repeat(np.arange(len(items), dtype=np.int32), windows)
+        starts = np.arange(len(owners)) + (_offsets(counts) - _offsets(windows))[owners]
+        self._automaton = Automaton(self._symbols(hashes), starts, np.minimum(counts, window)[owners])
+
+        by_state = np.argsort(self._automaton.final_states)
+        self._states, self._owners = self._automaton.final_states[by_state], owners[by_state]
+        self._item_ids = np.array([item_id for item_id, _ in items], object)
+
+    def scan(self, texts: Sequence[bytes]) -> Iterator[tuple[int, tuple[list, list]]]:
+        """Yield each text's number of words, its merged spans and the items that they come from."""
+        hashes, counts = word_hashes(texts, BY_PUNCTUATION)
+        matches = self._automaton.find(np.insert(self._symbols(hashes), np.cumsum(counts), GAP))
+        offsets = _offsets(counts + 1)
+        by_text = np.split(matches, np.searchsorted(matches[:, 1], offsets[1:]))
+        for text, count, offset, own in zip(texts, counts.tolist(), offsets, by_text):
+            hits = (_locate(_merged(own[:, :2] - offset), text), self._items(own[:, 2])) if len(own) else ([], [])
+            yield count, hits
+
+    def _symbols(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self._vocabulary):
+            return np.full(len(hashes), GAP)
+        places, known = search(self._vocabulary, hashes)
+        return np.where(known, places + 1, GAP)
+
+    def _items(self, states: np.ndarray) -> list[str]:
+        ranges = np.searchsorted(self._states, np.unique(states)[:, None] + [0, 1])
+        owners = np.concatenate([self._owners[low:high] for low, high in ranges])
+        return list(set(self._item_ids[np.unique(owners)]) - {None})
+
+
+def _offsets(counts: np.ndarray) -> np.ndarray:
+    return np.cumsum(counts) - counts
+
+
+def _merged(runs: np.ndarray) -> np.ndarray:
+    """Join the runs of words that overlap or touch."""
+    starts, ends = np.sort(runs, axis=0).T
+    apart = starts[1:] > ends[:-1]
+    return np.column_stack([starts[np.r_[True, apart]], ends[np.r_[apart, True]]])
+
+
+def _locate(runs: np.ndarray, text: bytes) -> list[tuple[int, int, int, int]]:
     """Add code-point offsets to runs of words. Folding keeps every byte in its place."""
-    starts, ends = word_bounds(b" " + folded + b" ")
-    first_words, end_words = np.array(runs).T
-    byte_offsets = np.stack([starts[first_words], ends[end_words - 1]], axis=1) - 1
-    continuations = np.flatnonzero(np.frombuffer(folded, np.uint8) >> 6 == 0b10)
+    starts, ends = word_bounds(b" " + text.translate(BY_PUNCTUATION) + b" ")
+    byte_offsets = np.column_stack([starts[runs[:, 0]], ends[runs[:, 1] - 1]]) - 1
+    continuations = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 0b10)
     offsets = byte_offsets - np.searchsorted(continuations, byte_offsets)
-    return [(*run, *located) for run, located in zip(runs, offsets.tolist())]
+    return list(map(tuple, np.hstack([runs, offsets]).tolist()))

@@ -50,3 +50,10 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same_counts(spark, tm
 def test_an_empty_benchmark_contaminates_nothing(spark):
     documents = documents_of(spark, ["any text"])
     assert drop_contaminated(documents, spark.createDataFrame([], "item_id long, text string")).count() == 1
+
+
+def test_a_passage_never_runs_from_one_document_or_item_into_the_next(spark):
+    benchmark = frame(spark, [(1, "one two three"), (2, "four five six")], "item_id long, text string")
+    documents = documents_of(spark, ["one two", None, "three", "two three four five", "four five six"]).coalesce(1)
+    found = find_benchmark_passages(documents, benchmark, window=3)
+    assert rows_of(found.where("contaminated"), "doc_id", "n_hit", "item_ids") == [(4, 3, ["2"])]
