@@ -11,7 +11,7 @@ from kitline.llm.jaccard import drop_near_copies
 from kitline.llm.language_id import drop_unidentified, train_language_model
 from kitline.llm.mixing import cyclic_weights, mix_sources
 from kitline.llm.queries import read_table
-from kitline.llm.sharding import assign_shards, gather_shards
+from kitline.llm.sharding import assign_shards
 from kitline.session import scratch_folder
 from kitline.sources.folder import Location
 
@@ -38,7 +38,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: Location) -> Da
 
 def split_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: Location) -> DataFrame:
     """Group the documents into shards of bounded size, and add the columns that describe those."""
-    return gather_shards(assign_shards(docs))
+    return assign_shards(docs, gather=True)
 
 
 STAGES = [

@@ -14,6 +14,7 @@ from kitline.operators.frames import Measured, materialize, measure, union_all,
 from kitline.sources.folder import Location
 
 SHARD_BYTES = 32 << 20
+SHARD_KEYS = ("doc_id", "text")
 
 _HASH_BITS = 62
 # A pass looks this many bits beyond the depth at which evenly filled buckets would fit.
@@ -21,12 +22,13 @@ _LOOKAHEAD_BITS = 3
 
 
 def assign_shards(
-    documents: DataFrame, max_bytes: int = SHARD_BYTES, keys: Sequence[str] = ("doc_id", "text")
+    documents: DataFrame, max_bytes: int = SHARD_BYTES, keys: Sequence[str] = SHARD_KEYS, gather: bool = False
 ) -> DataFrame:
     """Give each row a shard whose ``text`` takes at most ``max_bytes`` in UTF-8.
 
     Adds the row's ``n_bytes`` and its shard's ``shard_id``, ``shard_depth`` (hash bits used), ``shard_rows`` and
-    ``shard_bytes``. The result depends on the rows alone, not on their order or partitioning.
+    ``shard_bytes``. The result depends on the rows alone, not on their order or partitioning. With ``gather``, the
+    rows of each shard also follow each other in one partition, at the cost of one shuffle of the documents.
 
     A null text has no bytes, and null is a key like any other. Only rows that are equal in all ``keys`` cannot be
     parted, so neither a crowded id nor a much-copied text fills a shard. If such rows, or one long text, exceed
@@ -38,12 +40,14 @@ def assign_shards(
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     entries = materialize(documents.select(address.alias("address"), n_bytes.alias("n_bytes")))
     total = entries.agg(F.sum("n_bytes")).first()[0] or 0
-    depth = _bits_to_fit(total, max_bytes)
+    shards = measure(_split(entries, _bits_to_fit(total, max_bytes), max_bytes))
+    prefix_bits = shards.rows.agg(F.min("depth")).first()[0] or 0
 
     slot, shard = unused_name(documents, "_slot"), unused_name(documents, "_shard")
-    directory = measure(_directory(_split(entries, depth, max_bytes), depth).toDF(slot, shard))
-    entry = F.col(shard)
-    holds = (_bucket(address, F.lit(depth)) == F.col(slot)) & (_bucket(address, entry["depth"]) == entry["bucket"])
+    prefix, entry = _bucket(address, F.lit(prefix_bits)), F.col(shard)
+    directory = _directory(shards.rows, prefix_bits).toDF(slot, shard)
+    directory = directory.hint("broadcast" if shards.is_small else "shuffle_hash")
+    holds = (prefix == F.col(slot)) & (_bucket(address, entry["depth"]) == entry["bucket"])
     added = {
         "n_bytes": n_bytes,
         "shard_id": entry["bucket"],
@@ -51,17 +55,17 @@ def assign_shards(
         "shard_rows": entry["n_rows"],
         "shard_bytes": entry["n_bytes"],
     }
-    return documents.join(directory.for_join(), holds, "left").withColumns(added).drop(slot, shard)
+    # No shard spans two prefixes, so one shuffle by prefix both gathers the shards and serves the join.
+    rows = documents.repartition(prefix) if gather else documents
+    sharded = rows.join(directory, holds, "left").withColumns(added).drop(slot, shard)
+    return sharded.sortWithinPartitions("shard_id") if gather else sharded
 
 
-def gather_shards(sharded: DataFrame) -> DataFrame:
-    """Bring the rows of each shard together, one shard after another."""
-    return sharded.repartition("shard_id").sortWithinPartitions("shard_id")
-
-
-def write_shards(sharded: DataFrame, folder: Location) -> None:
-    """Write each shard as one Parquet file in ``shard_id=<id>`` under ``folder``, which must not exist yet."""
-    gather_shards(sharded).write.partitionBy("shard_id").parquet(str(folder))
+def write_shards(
+    documents: DataFrame, folder: Location, max_bytes: int = SHARD_BYTES, keys: Sequence[str] = SHARD_KEYS
+) -> None:
+    """Write each shard of :func:`assign_shards` as one Parquet file in ``shard_id=<id>`` under a new ``folder``."""
+    assign_shards(documents, max_bytes, keys, gather=True).write.partitionBy("shard_id").parquet(str(folder))
 
 
 def _split(entries: DataFrame, depth: int, max_bytes: int) -> DataFrame:
@@ -99,14 +103,13 @@ def _inside(entries: DataFrame, buckets: Measured, depth: int) -> DataFrame:
     return entries.join(buckets.for_join(), _bucket(F.col("address"), F.lit(depth)) == F.col("bucket"), "left_semi")
 
 
-def _directory(shards: DataFrame, depth: int) -> DataFrame:
-    """List the shards under each hash prefix of ``depth`` bits.
+def _directory(shards: DataFrame, prefix_bits: int) -> DataFrame:
+    """List each shard once, under its hash prefix of as many bits as the shallowest shard uses.
 
-    A shallower shard fills a run of slots. The few deeper ones share a slot, so that two long texts with similar
-    hashes do not double the directory again and again.
+    Hashes fill the buckets evenly, so a prefix has only a few shards, and two long texts with similar hashes do
+    not double the directory again and again.
     """
-    slots = F.sequence(_bucket(F.col("first"), F.lit(depth)), _bucket(F.col("last"), F.lit(depth)))
-    return shards.select(F.explode(slots), F.struct("bucket", "depth", "n_rows", "n_bytes"))
+    return shards.select(_bucket(F.col("first"), F.lit(prefix_bits)), F.struct("bucket", "depth", "n_rows", "n_bytes"))
 
 
 def _bucket(address: Column, depth: Column) -> Column:

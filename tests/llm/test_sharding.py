@@ -1,6 +1,7 @@
 """Extendible hashing against a version that splits one bucket at a time."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from kitline.llm import queries
 from kitline.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import documents_of, frame, read_rows
-from tests.support import rows_of
+from tests.support import AS_IF_LARGE, rows_of
 
 
 def split_one_by_one(entries, max_bytes, bucket=1, depth=0):
@@ -52,12 +53,21 @@ def test_a_shard_may_be_exactly_full_and_a_crowded_id_is_parted_by_its_texts(spa
     assert max(rows_of(assign_shards(rows, 40), "shard_bytes")) <= (40,)
 
 
-def test_each_shard_is_written_as_one_file(spark, documents, tmp_path):
-    sharded = assign_shards(documents, 60_000)
-    write_shards(sharded, tmp_path / "shards")
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small directory", "large directory"])
+def test_each_shard_is_written_as_one_file(spark, configure, documents, tmp_path, settings):
+    configure(settings)
+    sharded = assign_shards(documents, 11_000)
+    write_shards(documents, tmp_path / "shards", 11_000)
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert rows_of(written, *sharded.columns) == rows_of(sharded)
-    assert len(written.inputFiles()) == sharded.select("shard_id").distinct().count() > 1
+    assert len(written.inputFiles()) == sharded.select("shard_id").distinct().count()
+    assert sharded.select("shard_depth").distinct().count() > 1
+
+
+def test_texts_are_shuffled_once_even_if_the_directory_is_too_large_to_broadcast(scattered, documents, capsys):
+    assign_shards(documents, 11_000, gather=True).explain("formatted")
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput .*", capsys.readouterr().out)
+    assert len(shuffled) == 2 and sum("text#" in columns for columns in shuffled) == 1
 
 
 def test_every_sample_document_is_placed(spark, small_plant):
