@@ -3,7 +3,7 @@
 import os
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Location = str | os.PathLike
 
@@ -57,6 +57,14 @@ class Folder:
             raise FileExistsError(f"{self.locate(name)} was created by another writer.")
 
 
+def first_and_last_file(rows: DataFrame) -> list[str]:
+    """Return the first and the last by name of the files that ``rows`` reads."""
+    # DataFrame.inputFiles would fetch each name from the JVM in a call of its own.
+    files = getattr(rows.sparkSession._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles())
+    uris = files.mkString("\n").split("\n")
+    return sorted({min(uris), max(uris)} - {""})
+
+
 def parquet_columns(spark: SparkSession, uri: str) -> set[str]:
     """Read the names of the top-level columns from the footer of one Parquet file."""
     jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from kitline.sources.database import Database
-from kitline.sources.folder import Location, parquet_columns
+from kitline.sources.folder import Location, first_and_last_file, parquet_columns
 from kitline.sources.schemas import MANUFACTURING, SCHEMAS, require_columns
 
 
@@ -83,13 +83,18 @@ class Tables:
             self.read(name).createOrReplaceTempView(name)
 
     def _read_parquet(self, name: str, as_declared: bool) -> DataFrame:
-        """Skip the Spark job that infers a schema if the file that it would look at has every declared column."""
-        path, schema = f"{self._source}/{name}.parquet", SCHEMAS[name]
-        if as_declared:
-            rows = self.spark.read.schema(schema).parquet(path)
-            if all(set(schema.names) <= parquet_columns(self.spark, file) for file in rows.inputFiles()[:1]):
-                return rows
-        return self.spark.read.parquet(path)
+        """Spark fills a column that a file lacks with nulls, so the first and the last file must show every one.
+
+        Where files are named by date or number, a column that was added or dropped at some time is missing in one
+        of the two. Reading ``as_declared`` skips the Spark job that infers a schema.
+        """
+        schema = SCHEMAS[name]
+        reader = self.spark.read.schema(schema) if as_declared else self.spark.read
+        rows = reader.parquet(f"{self._source}/{name}.parquet")
+        for file in first_and_last_file(rows):
+            partition_columns = {column for column in schema.names if f"/{column}=" in file}
+            require_columns(parquet_columns(self.spark, file) | partition_columns, schema.names, f"{file} of {name}")
+        return rows
 
 
 Source = Location | Database | Mapping[str, DataFrame] | Tables

@@ -4,6 +4,7 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,22 @@ def test_missing_columns_are_named(spark, small_plant, tmp_path):
             Tables(spark, source).read("part_qty")
 
 
+@pytest.mark.parametrize("lacking", ["2016", "2018"])
+def test_a_column_that_was_added_or_dropped_over_time_is_named_with_the_file(spark, small_plant, tmp_path, lacking):
+    stock, folder = pq.read_table(small_plant / "part_qty.parquet"), tmp_path / "part_qty.parquet"
+    folder.mkdir()
+    for year in ("2016", "2017", "2018"):
+        pq.write_table(stock.drop_columns("on_hand_qty") if year == lacking else stock, folder / f"{year}.parquet")
+    with pytest.raises(MissingColumnsError, match=f"{lacking}.parquet of part_qty lacks .*: on_hand_qty"):
+        Tables(spark, tmp_path).read("part_qty")
+
+
+def test_a_partition_column_is_not_missing_and_keeps_its_leading_zeros(spark, small_plant, tmp_path):
+    stock = Tables(spark, small_plant).part_qty.withColumn("company", F.lit("007"))
+    stock.write.partitionBy("company").parquet(str(tmp_path / "part_qty.parquet"))
+    assert rows_of(Tables(spark, tmp_path).part_qty) == rows_of(stock)
+
+
 def test_an_unpublished_table_cannot_be_read(table):
     assert not table.exists()
     with pytest.raises(NotPublishedError):
