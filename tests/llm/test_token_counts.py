@@ -58,6 +58,14 @@ def test_ties_and_unknown_characters_are_settled_as_sentencepiece_does(byte_fall
         assert [counter.count(text) for text in texts] == [len(tokenizer.encode(text)) for text in texts]
 
 
+def test_long_texts_under_fractional_scores_are_counted_as_sentencepiece_does(medium_plant, model):
+    dice, scores = random.Random(1), unigram_scores(sentencepiece.SentencePieceProcessor(model_proto=model))
+    made_up = unigram_model({piece: score + dice.uniform(-0.5, 0.5) for piece, score in scores.items()}, True)
+    counter, tokenizer = UnigramCounter(made_up), sentencepiece.SentencePieceProcessor(model_proto=made_up)
+    texts = sorted((row["text"] for row in read_rows(medium_plant, "documents")), key=len)[-20:]
+    assert [counter.count(text) for text in texts] == [len(tokenizer.encode(text)) for text in texts]
+
+
 def test_odd_texts_are_counted_as_they_are_encoded(model, count_by_encoding):
     counter, texts = UnigramCounter(model), [text or "" for text in ODD_TEXTS] + ["   wide      gaps  "]
     assert [counter.count(text) for text in texts] == [count_by_encoding(text) for text in texts]
