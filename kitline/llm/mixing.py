@@ -23,6 +23,7 @@ Weights = DataFrame | Callable[[DataFrame], DataFrame]
 _TOLERANCE = 1e-7
 _MAX_NEWTON_STEPS = 100
 _TICKETS = 4096
+_SIZES = ["doc_id", "source", "size"]
 
 
 @dataclass(frozen=True)
@@ -60,10 +61,30 @@ def balance_sources(documents: DataFrame, weights: Weights, mix: Mix = Mix()) ->
     Null is a source like any other. Texts without words and sources without a positive weight get no copies.
     Repeated rows all count and get equal copies. Reruns agree, however the rows are partitioned.
     """
+    sized = _with_size(documents)
+    return _with_copies(sized, materialize(sized.select(_SIZES)), weights, mix)
+
+
+def plan_mix(documents: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
+    """Like :func:`balance_sources`, but keeps only ``doc_id`` and ``source``, and so reads the texts just once."""
+    sizes = materialize(_with_size(documents).select(_SIZES))
+    return _with_copies(sizes, sizes, weights, mix)
+
+
+def mix_sources(documents: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
+    """Return the mix itself: each row unchanged, as many times as :func:`balance_sources` decides."""
+    whole = documents.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    balanced = balance_sources(whole, weights, mix)
+    return balanced.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+
+
+def _with_size(documents: DataFrame) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(SPACED_WORD)), F.lit(0)).cast("long")
-    sized = with_fields(documents, F.struct(size.alias("size")))
-    sizes = materialize(sized.select("doc_id", "source", "size"))
+    return with_fields(documents, F.struct(size.alias("size")))
+
 
+def _with_copies(sized: DataFrame, sizes: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
+    """Solve the mix for the stored ``sizes``, and apply it to the ``sized`` rows that they stand for."""
     # Documents of one source and size share a rate, so their total is all that the solver needs.
     cells = measure(sizes.groupBy("source", "size").agg(F.sum("size").alias("words")))
     tilts = _solve_dual(cells, _targets(cells, weights, mix), mix)
@@ -86,13 +107,6 @@ def balance_sources(documents: DataFrame, weights: Weights, mix: Mix = Mix()) ->
     return lookup(sized, table.for_join(), ["source"]).withColumns(added).drop(name)
 
 
-def mix_sources(documents: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
-    """Return the mix itself: each row unchanged, as many times as :func:`balance_sources` decides."""
-    whole = documents.select("doc_id", "text", "source", F.struct("*").alias("row"))
-    balanced = balance_sources(whole, weights, mix)
-    return balanced.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
-
-
 def _targets(cells: Measured, weights: Weights, mix: Mix) -> DataFrame:
     """Share the budget by weight, raising the words per unit of weight until no further source hits its cap."""
     covariate = F.when(F.col("size") > 0, _covariate(mix))

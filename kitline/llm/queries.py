@@ -13,7 +13,7 @@ from kitline.llm.html_extraction import extract_main_text, train_block_labeller
 from kitline.llm.jaccard import near_copy_groups
 from kitline.llm.language_id import identify_languages, train_language_model
 from kitline.llm.licenses import scan_licenses
-from kitline.llm.mixing import balance_sources, cyclic_weights
+from kitline.llm.mixing import cyclic_weights, plan_mix
 from kitline.llm.quality import judge_quality
 from kitline.llm.sharding import assign_shards
 from kitline.llm.shingles import Similarity
@@ -43,8 +43,8 @@ def document_shards(spark: SparkSession, source: Location) -> DataFrame:
 
 def source_mix(spark: SparkSession, source: Location) -> DataFrame:
     """Tell how many words of each document a mix takes whose sources weigh 1, 2 and 3 in turn."""
-    balanced = balance_sources(read_table(spark, source, "documents"), cyclic_weights)
-    return balanced.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+    planned = plan_mix(read_table(spark, source, "documents"), cyclic_weights)
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
 
 
 def document_licenses(spark: SparkSession, source: Location) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from kitline.llm import queries
-from kitline.llm.mixing import Mix, balance_sources, cyclic_weights, mix_sources
+from kitline.llm.mixing import Mix, balance_sources, cyclic_weights, mix_sources, plan_mix
 from tests.llm.corpus import frame
 from tests.support import assert_same_rows, rows_of
 
@@ -50,6 +50,11 @@ def test_the_mix_repeats_whole_rows_alike_in_any_partitioning(uneven):
     assert rows_of(mix_sources(uneven.repartition(7), cyclic_weights)) == expected
 
 
+def test_the_plan_is_the_same_decision_without_the_texts(uneven):
+    planned = plan_mix(uneven, cyclic_weights)
+    assert rows_of(planned) == rows_of(balance_sources(uneven, cyclic_weights).drop("text"))
+
+
 def test_a_table_of_weights_and_a_smaller_budget(spark):
     documents = corpus_of(spark, dict.fromkeys(["books", "web", "spam", "unlisted"], [10] * 100))
     shares = [("books", 0.75), ("web", 0.25), ("spam", 0.0), ("absent", 9.0)]
