@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.operators.frames import Measured, materialize, measure
 from kitline.operators.labels import code_column, encode_labels
-from kitline.sources.folder import Location
+from kitline.operators.trees import BaggedTrees, mean_target
+from kitline.session import scratch_folder
+from kitline.sources.folder import Folder, Location
 from kitline.sources.schemas import require_columns
 from kitline.sources.versions import Versions
 
@@ -28,12 +32,17 @@ HELD_OUT_SHARE = 0.2
 # Stands in for a null number. It lies below every real value, so trees can split the unknown ones off.
 _UNKNOWN = -1e15
 
-# Every task keeps a histogram per tree node, which only pays off with enough rows to fill it. The layout decides
-# the bootstrap samples, so it follows the number of rows alone and never the cluster.
-_MIN_ROWS_PER_TASK = 1_000
-_MAX_ROWS_PER_TASK = 200_000
-_TASKS_FOR_FEW_ROWS = 8
-_HISTOGRAM_MEGABYTES = 24
+# A node as MLlib saves it. Training needs no sums of squares, so they and the variance are given as not a number.
+_SAVED_NODE = """struct(
+    int(id) AS id, prediction, double('NaN') AS impurity, array(weight, total, double('NaN')) AS impurityStats,
+    bigint(weight) AS rawCount, if(splits, gain, -1) AS gain,
+    int(if(splits, child, -1)) AS leftChild, int(if(splits, child + 1, -1)) AS rightChild,
+    struct(
+        int(if(splits, feature, -1)) AS featureIndex,
+        if(splits, array(threshold), array()) AS leftCategoriesOrThreshold,
+        -1 AS numCategories
+    ) AS split
+) AS nodeData"""
 
 
 def is_held_out(identity: Sequence[str], share: float = HELD_OUT_SHARE, seed: int = SEED) -> Column:
@@ -72,13 +81,14 @@ class ForestSpec:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """All training rows as feature vectors, stored once for any number of forests with these features and target.
+    """All training rows, stored once for forests of any depth with these features, bins and target.
 
     Attributes:
+        trees: The rows with the levels grown on them so far, or None if there are no rows.
         bounds: The smallest and the largest target, or two None if there are no rows.
     """
 
-    examples: DataFrame
+    trees: BaggedTrees | None
     dictionary: Measured | None
     count: int
     bounds: Sequence[float | None]
@@ -89,16 +99,16 @@ class TrainingSet:
     ) -> TrainingSet:
         """Prepare ``rows``, coding labels by ``dictionary``.
 
-        MLlib draws its bootstrap samples partition by partition. Rows are therefore laid out by their
+        Bootstrap samples are drawn block by block. Rows are therefore laid out by their
         ``identity``, and give the same forest however their files are arranged and on any number of cores.
         """
         target = F.col(spec.target).cast("double").alias("_target")
-        featured = _with_features(rows, spec, dictionary)
-        examples = materialize(featured.select("_features", target, F.struct(*identity).alias("_identity")))
+        inputs = _inputs(spec)
+        featured = encode_labels(rows.withColumn("_hash", F.xxhash64(*identity)), dictionary, spec.labels)
+        examples = materialize(featured.withColumns(inputs).select(*inputs, target, "_hash"))
         count, *bounds = examples.agg(F.count("*"), F.min("_target"), F.max("_target")).first()
-        tasks = max(min(count // _MIN_ROWS_PER_TASK + 1, _TASKS_FOR_FEW_ROWS), math.ceil(count / _MAX_ROWS_PER_TASK))
-        laid_out = examples.repartition(tasks, "_identity").sortWithinPartitions("_identity").drop("_identity")
-        return cls(materialize(laid_out), dictionary, count, bounds)
+        trees = BaggedTrees(examples, list(inputs), count, spec.max_bins, TREES, SEED) if count else None
+        return cls(trees, dictionary, count, bounds)
 
 
 @dataclass(frozen=True)
@@ -124,23 +134,11 @@ class Forest:
 
     @classmethod
     def fit(cls, training: TrainingSet, spec: ForestSpec) -> Forest:
-        """Grow each tree on its own bootstrap sample of a training set."""
+        """Grow each tree on its own bootstrap sample of a training set, which must have the spec's bins."""
         if not training.count:
             logger.warning("There are no rows to learn %s from; all predictions will be null.", spec.target)
             return cls(spec, training.dictionary, None, training.bounds)
-        regressor = RandomForestRegressor(
-            featuresCol="_features",
-            labelCol="_target",
-            predictionCol="_prediction",
-            numTrees=TREES,
-            seed=SEED,
-            featureSubsetStrategy="all",
-            maxDepth=spec.max_depth,
-            maxBins=spec.max_bins,
-            cacheNodeIds=True,
-            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
-        )
-        return cls(spec, training.dictionary, regressor.fit(training.examples), training.bounds)
+        return cls(spec, training.dictionary, _as_model(training.trees, spec), training.bounds)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction as ``output``, and ``has_unseen_label`` for rows that get none because of one."""
@@ -188,8 +186,54 @@ class Forest:
         return cls(spec, dictionary, model, manifest.get("bounds", [None, None]))
 
 
-def _with_features(rows: DataFrame, spec: ForestSpec, dictionary: Measured | None) -> DataFrame:
+def _inputs(spec: ForestSpec) -> dict[str, Column]:
     sources = [*map(code_column, spec.labels), *spec.numbers]
-    inputs = {f"_input_{name}": F.coalesce(F.col(name).cast("double"), F.lit(_UNKNOWN)) for name in sources}
+    return {f"_input_{name}": F.coalesce(F.col(name).cast("double"), F.lit(_UNKNOWN)) for name in sources}
+
+
+def _with_features(rows: DataFrame, spec: ForestSpec, dictionary: Measured | None) -> DataFrame:
+    inputs = _inputs(spec)
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="_features")
     return assembler.transform(encode_labels(rows, dictionary, spec.labels).withColumns(inputs))
+
+
+def _as_model(trees: BaggedTrees, spec: ForestSpec) -> RandomForestRegressionModel:
+    """Grow the trees to the spec's depth and hand them to MLlib, which takes trees only in its saved form."""
+    spark, grown = trees.blocks.sparkSession, trees.to_depth(spec.max_depth)
+    folder = Folder(spark, scratch_folder(spark, "trees"))
+    nodes = pa.concat_tables(_node_table(number, tree, trees.edges) for number, tree in enumerate(grown))
+    saved_nodes = spark.createDataFrame(nodes.combine_chunks()).repartition(1).selectExpr("treeID", _SAVED_NODE)
+    saved_nodes.write.parquet(folder.locate("data"))
+
+    def metadata(kind: str, **own_settings: object) -> str:
+        columns = {"featuresCol": "_features", "labelCol": "_target", "predictionCol": "_prediction"}
+        growth = {"impurity": "variance", "seed": SEED, "maxDepth": spec.max_depth, "maxBins": spec.max_bins}
+        settings = columns | growth | own_settings
+        origin = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": kind, "sparkVersion": spark.version}
+        sizes = {"numFeatures": len(spec.features), "numTrees": TREES}
+        return json.dumps({**origin, **sizes, "timestamp": 0, "paramMap": settings, "defaultParamMap": {}})
+
+    listed = [F.col("id").cast("int"), F.lit(metadata("DecisionTreeRegressionModel")), F.lit(1.0)]
+    tree_list = spark.range(TREES, numPartitions=1).select(listed).toDF("_1", "_2", "_3")
+    tree_list.write.parquet(folder.locate("treesMetadata"))
+    forest = metadata("RandomForestRegressionModel", numTrees=TREES, bootstrap=True, featureSubsetStrategy="all")
+    folder.create("metadata/part-00000", forest.encode())
+    return RandomForestRegressionModel.load(folder.path)
+
+
+def _node_table(number: int, tree: np.ndarray, edges: Sequence[np.ndarray]) -> pa.Table:
+    ids, first_edges = np.arange(len(tree)), np.cumsum([0, *map(len, edges)])
+    return pa.table(
+        {
+            "treeID": np.full(len(tree), number, np.int32),
+            "id": ids,
+            "prediction": mean_target(tree["sums"]),
+            "weight": tree["sums"].real,
+            "total": tree["sums"].imag,
+            "splits": tree["left"] != ids,
+            "gain": tree["gain"],
+            "child": tree["left"],
+            "feature": tree["feature"],
+            "threshold": np.concatenate([*edges, [np.nan]])[first_edges[tree["feature"]] + tree["cut"]],
+        }
+    )

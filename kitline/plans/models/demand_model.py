@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,24 +82,23 @@ def demand_model_tuning(
     """Compare tree depths by training on the years before each validation year, and mark the best depth.
 
     A random split would let lines of one job land on both sides and flatter deep trees. A year without rows
-    to train on or to validate on is left out.
+    to train on or to validate on is left out. A year's forests share the levels that they have in common.
     """
     rows = _old_rows(Tables(spark, source), cutoff, open_until)
     dictionary = label_dictionary(rows, LABELS)
+    spec = replace(DEMAND_FOREST, max_bins=max_bins)
 
-    def prepare(year: int) -> tuple[TrainingSet, float | None]:
+    def validate_depths(year: int) -> DataFrame:
         earlier = rows.where(F.col("created_year") < year)
         mean = earlier.agg(exact_mean("quantity")).first()[0]
-        return TrainingSet.of(earlier, DEMAND_FOREST, PAIR_KEY, dictionary), mean
+        training = TrainingSet.of(earlier, spec, PAIR_KEY, dictionary)
+        later = materialize(rows.where(F.col("created_year") == year).drop(*PAIR_KEY))
+        return union_all(validate(training, mean, later, depth, year) for depth in depths)
 
-    prepared = dict(zip(validation_years, map_concurrently(spark, prepare, validation_years)))
-
-    def validate(trial: tuple[int, int]) -> DataFrame:
-        depth, year = trial
-        training, mean = prepared[year]
-        forest = Forest.fit(training, replace(DEMAND_FOREST, max_depth=depth, max_bins=max_bins))
+    def validate(training: TrainingSet, mean: float | None, later: DataFrame, depth: int, year: int) -> DataFrame:
+        forest = Forest.fit(training, replace(spec, max_depth=depth))
         return (
-            forest.predict(rows.where(F.col("created_year") == year), "predicted")
+            forest.predict(later, "predicted")
             .agg(
                 F.lit(depth).alias("max_depth"),
                 F.lit(year).alias("validation_year"),
@@ -112,7 +110,7 @@ def demand_model_tuning(
             .transform(materialize)
         )
 
-    trials = map_concurrently(spark, validate, product(sorted(depths, reverse=True), validation_years), workers=2)
+    trials = map_concurrently(spark, validate_depths, validation_years, workers=2)
     results = union_all(trials).where(F.isnotnull("mae")).drop("rmse")
     by_depth = results.groupBy("max_depth").agg(F.avg("mae").alias("mean_mae"))
     best_depth = by_depth.agg(F.min_by("max_depth", F.struct("mean_mae", "max_depth"))).scalar()
