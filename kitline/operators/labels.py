@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kitline.operators.frames import Measured, measure
 from kitline.operators.joins import lookup
 from kitline.operators.running import with_position
+from kitline.session import broadcast_limit
 
 
 def label_dictionary(rows: DataFrame, columns: Sequence[str]) -> Measured:
@@ -30,6 +31,27 @@ def encode_labels(rows: DataFrame, dictionary: Measured, columns: Sequence[str])
     """Add the code of each column's label; a label missing from the dictionary gets null."""
     for column in columns:
         entries = dictionary.for_join().where(F.col("column_name") == column)
-        codes = entries.select(F.col("label").alias(column), F.col("label_code").alias(code_column(column)))
-        rows = lookup(rows, codes, [column])
+        if dictionary.is_small:
+            rows = lookup(rows, _codes(entries, column), [column])
+        else:
+            rows = _encode_by_frequency(rows, entries, column)
     return rows
+
+
+def _encode_by_frequency(rows: DataFrame, entries: DataFrame, column: str) -> DataFrame:
+    """Broadcast as many of a column's most frequent labels as fit, and shuffle only the rows with other labels."""
+    codes = measure(_codes(entries, column))
+    # A tenth is left free, as the frequent labels may be longer than the others.
+    room = int(0.9 * codes.count * broadcast_limit(rows.sparkSession) / max(codes.size, 1))
+    if codes.is_small or room < 1:
+        return lookup(rows, codes.for_join(), [column])
+    frequent = measure(_codes(entries.orderBy(F.desc("row_count"), "label_code").limit(room), column))
+    if not frequent.is_small:
+        return lookup(rows, codes.rows, [column])
+    tried, code = lookup(rows, frequent.for_join(), [column]), code_column(column)
+    others = lookup(tried.where(F.isnull(code)).drop(code), codes.rows, [column])
+    return tried.where(F.isnotnull(code)).unionByName(others)
+
+
+def _codes(entries: DataFrame, column: str) -> DataFrame:
+    return entries.select(F.col("label").alias(column), F.col("label_code").alias(code_column(column)))

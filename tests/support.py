@@ -41,6 +41,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def executed_plan(result: DataFrame) -> str:
     """Run the result and return the physical plan that adaptive execution ended up with."""
     result.collect()
+    return planned(result)
+
+
+def planned(result: DataFrame) -> str:
+    """Return the physical plan as it stands, without running anything."""
     with redirect_stdout(io.StringIO()) as plan:
         result.explain()
     return plan.getvalue()
