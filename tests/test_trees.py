@@ -54,3 +54,26 @@ def test_forests_of_several_depths_grow_each_level_once(spark, monkeypatch):
     assert predictions(Forest.fit(training, SPEC), rows) != alone
     assert predictions(Forest.fit(training, shallow), rows) == alone
     assert len(passes) == SPEC.max_depth
+
+
+def test_a_task_reads_a_bounded_part_at_a_few_bytes_per_row(spark, monkeypatch):
+    monkeypatch.setattr(trees, "_ROWS_PER_BLOCK", 500)
+    monkeypatch.setattr(trees, "_BLOCKS_PER_PART", 2)
+    blocks = TrainingSet.of(examples(spark), SPEC, ["id"]).trees.blocks
+    tasks = blocks.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.length("bins") + F.length("targets")))
+    _, block_counts, sizes = zip(*tasks.collect())
+    assert block_counts == (2, 2, 2) and sum(sizes) == 3000 * (len(SPEC.features) + 8)
+
+
+def test_trees_of_many_parts_and_bins_do_not_depend_on_cores_or_passes(spark, monkeypatch):
+    def grown(cores, cells_per_pass):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        monkeypatch.setattr(trees, "_CELLS_PER_PASS", cells_per_pass)
+        spec = replace(SPEC, numbers=[*SPEC.numbers, "id"], max_bins=300)
+        return TrainingSet.of(examples(spark).repartition(cores), spec, ["id"]).trees.to_depth(3)
+
+    monkeypatch.setattr(trees, "_ROWS_PER_BLOCK", 500)
+    monkeypatch.setattr(trees, "_BLOCKS_PER_PART", 2)
+    at_once, in_slices = grown(1, 1 << 18), grown(5, 3600)
+    assert [tree.tobytes() for tree in at_once] == [tree.tobytes() for tree in in_slices]
+    assert np.mean([tree["sums"][0].real for tree in at_once]) == pytest.approx(3000, rel=0.01)
