@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kitline.functions.numbers import ratio
+from kitline.functions.numbers import exact_mean, ratio
 from kitline.operators.forest import error_metrics, is_held_out
 from kitline.operators.frames import decimals_as_doubles, materialize, union_all
 from kitline.operators.joins import lookup
@@ -69,11 +69,11 @@ def lead_time_feature_preview(
 
 def demand_feature_matrix(spark: SparkSession, source: Source, open_until: date = OPEN_UNTIL) -> DataFrame:
     """Turn all job lines into numbers: labels become codes, and a missing lead time becomes the mean."""
-    rows = feature_rows(Tables(spark, source), open_until=open_until)
-    # One pass gathers what both the codes and the mean need.
-    summary = materialize(rows.groupBy(LABELS).agg(F.sum("lead_time").alias("days"), F.count("lead_time").alias("n")))
-    mean_lead_time = summary.agg(ratio(F.sum("days"), F.sum("n"))).scalar()
-    matrix = encode_labels(rows, label_dictionary(summary, LABELS), LABELS).select(
+    pairs = feature_rows(Tables(spark, source), open_until=open_until)
+    # Jobs and lines are joined once for the codes, the mean and the result.
+    rows = materialize(pairs.select(*PAIR_KEY, *LABELS, *NUMBERS, "quantity"))
+    mean_lead_time = F.lit(rows.agg(exact_mean("lead_time")).first()[0]).cast("double")
+    matrix = encode_labels(rows, label_dictionary(rows, LABELS), LABELS).select(
         *PAIR_KEY,
         F.col(code_column("product_id")).alias("product_code"),
         F.col(code_column("job_status")).cast("int").alias("status_code"),

@@ -6,12 +6,12 @@ from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from kitline.session import build_session
 from kitline.sources.versions import Versions
 from tests.messy_plant import write_messy_plant
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, planned
 
 
 @pytest.fixture(scope="session")
@@ -94,3 +94,23 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 def scattered(configure: Callable[[dict[str, str]], None]) -> None:
     """Plan small data like large data for the length of one test."""
     configure(AS_IF_LARGE)
+
+
+@pytest.fixture
+def stored_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all that is checkpointed or written during one test, as they stand before they run."""
+    plans = []
+
+    def record(owner: type, name: str) -> None:
+        store = getattr(owner, name)
+
+        def recording(self, *arguments, **options):
+            plans.append(planned(self._df if owner is DataFrameWriter else self))
+            return store(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(type(spark.range(0)), "checkpoint")
+    record(DataFrameWriter, "parquet")
+    record(DataFrameWriter, "csv")
+    return plans

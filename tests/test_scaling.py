@@ -3,7 +3,8 @@
 import re
 
 from kitline.operators.labels import encode_labels, label_dictionary
-from tests.support import planned, rows_of
+from kitline.plans.models.demand_features import demand_feature_matrix
+from tests.support import assert_matches_definition, planned, rows_of
 
 
 def shuffles_by(column, *plans):
@@ -20,3 +21,10 @@ def test_a_large_dictionary_shuffles_only_the_rows_with_rare_labels(spark, confi
     codes = [*range(500), *[7] * 400, *[500] * 90, *[None] * 10]
     expected = [(number, code, number % 2) for number, code in enumerate(codes)]
     assert rows_of(coded, "id", "product_code", "status_code") == expected
+
+
+def test_the_feature_matrix_joins_jobs_and_lines_once(spark, small_plant, configure, stored_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    matrix = demand_feature_matrix(spark, small_plant)
+    assert sum("FileScan" in plan for plan in [*stored_plans, planned(matrix)]) == 1
+    assert_matches_definition(matrix, "demand_feature_matrix", small_plant)
