@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kitline.functions.dates import wall_clock
 from kitline.operators.frames import materialize, measure, union_all
 from kitline.operators.joins import matching
-from kitline.plans.demand.shortage import SERIES_KEY, demand_history, publish_demand_history
+from kitline.plans.demand.shortage import SERIES_KEY, publish_demand_history, remaining_history
 from kitline.plans.erp.changes import after_changes
 from kitline.plans.forecast.weekly import FORECAST_SCHEMA, fit_weekly, forecast_history_file, forecast_rows
 from kitline.plans.forecast.weekly_series import HORIZON_WEEKS, weekly_series
@@ -140,7 +140,7 @@ def _derived_digests(tables: Tables, published: DataFrame) -> DataFrame:
 
 def _digested_series(tables: Tables) -> DataFrame:
     points = F.to_json(F.struct(F.element_at("dates", 1).alias("start"), "values"))
-    return weekly_series(demand_history(tables)).where("status = 'ok'").withColumn("digest", F.sha2(points, 256))
+    return weekly_series(remaining_history(tables)).where("status = 'ok'").withColumn("digest", F.sha2(points, 256))
 
 
 def _stamped(fitted: DataFrame, as_of: datetime) -> DataFrame:

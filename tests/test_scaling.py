@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from kitline.operators.labels import encode_labels, label_dictionary
+from kitline.plans.forecast.weekly_series import weekly_demand_series
 from kitline.plans.models.demand_features import demand_feature_matrix
 from tests.support import assert_matches_definition, planned, rows_of
 
@@ -28,3 +31,11 @@ def test_the_feature_matrix_joins_jobs_and_lines_once(spark, small_plant, config
     matrix = demand_feature_matrix(spark, small_plant)
     assert sum("FileScan" in plan for plan in [*stored_plans, planned(matrix)]) == 1
     assert_matches_definition(matrix, "demand_feature_matrix", small_plant)
+
+
+@pytest.mark.parametrize(("rows_per_task", "shuffles"), [(250_000, 1), (10, 2)])
+def test_lines_reach_their_series_in_one_shuffle_unless_crowded(spark, messy_plant, configure, rows_per_task, shuffles):
+    configure({"spark.kitline.rowsPerTask": str(rows_per_task)})
+    series = weekly_demand_series(spark, messy_plant)
+    assert planned(series).count("Exchange hashpartitioning(part_num#") == shuffles
+    assert_matches_definition(series, "weekly_demand_series", messy_plant)
