@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.functions.numbers import sum_or_zero
-from kitline.operators.frames import union_all
-from kitline.operators.joins import lookup
-from kitline.session import scratch_folder
+from kitline.operators.frames import materialize, measure, union_all
+from kitline.operators.joins import matching
+from kitline.session import map_concurrently, scratch_folder
 from kitline.sources.folder import Location
 from kitline.sources.schemas import JOB_KEY, ORDER_LINE_KEY, PART_KEY, RELEASE_KEY
 from kitline.sources.stored import Target, store
@@ -27,11 +27,13 @@ def erp_integrity_audit(spark: SparkSession, source: Source, target: Target | Lo
     """Count the rows that break each integrity rule, and store their keys (as JSON) with the rule."""
     tables = Tables(spark, source)
     rules = _offenders_by_table_and_rule(tables)
-    offenders = union_all(
+    keys = [
         rows.select(F.lit(rule).alias("rule_name"), F.lit(table).alias("table_name"), _row_key(table))
         for table, by_rule in rules.items()
         for rule, rows in by_rule.items()
-    )
+    ]
+    # In one plan the rules would share the cluster's tasks, leaving each join with one or two very large ones.
+    offenders = union_all(map_concurrently(spark, materialize, keys))
     failures = store(offenders, target or scratch_folder(spark, "audit_offenders"))
     sizes = [
         tables.read(table).groupBy().count().withColumn("rule_name", F.explode(F.lit(list(by_rule))))
@@ -46,13 +48,16 @@ def _offenders_by_table_and_rule(tables: Tables) -> dict[str, dict[str, DataFram
     with_supplier = po_detail.where(F.isnotnull("supplier_id"))
     closed_lines = po_detail.where("open_line = 0")
     open_releases = po_rel.where("open_release = 1")
+    # Jobs are compared with the lines' different job keys, so the lines themselves are not sorted.
+    jobs_of_lines = materialize(job_mtl.select(JOB_KEY).distinct())
+    missing_jobs = measure(jobs_of_lines.join(job_head, JOB_KEY, "left_anti"))
     return {
         "job_head": {
-            "job_without_lines": job_head.join(job_mtl.select(JOB_KEY).distinct(), JOB_KEY, "left_anti"),
+            "job_without_lines": job_head.join(jobs_of_lines, JOB_KEY, "left_anti"),
             "shared_job_num": _sharing(job_head, ["job_num"]),
             "completed_before_created": job_head.where("job_completion_date < create_date"),
         },
-        "job_mtl": {"line_without_job": job_mtl.join(job_head, JOB_KEY, "left_anti")},
+        "job_mtl": {"line_without_job": matching(job_mtl, missing_jobs, JOB_KEY)},
         "part_qty": {"negative_stock": tables.part_qty.where("on_hand_qty < 0")},
         "po_detail": {"unknown_supplier": with_supplier.join(tables.supplier_master, "supplier_id", "left_anti")},
         "po_rel": {
@@ -66,7 +71,7 @@ def _offenders_by_table_and_rule(tables: Tables) -> dict[str, dict[str, DataFram
 def _sharing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows whose values in ``columns``, none of them null, also occur in another row."""
     repeated = rows.dropna(subset=list(columns)).groupBy(*columns).count().where("count > 1")
-    return lookup(rows, repeated, columns, "left_semi")
+    return matching(rows, measure(repeated.drop("count")), columns)
 
 
 def _row_key(table: str) -> Column:

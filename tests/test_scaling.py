@@ -5,6 +5,7 @@ import re
 import pytest
 
 from kitline.operators.labels import encode_labels, label_dictionary
+from kitline.plans.erp.audit import erp_integrity_audit
 from kitline.plans.forecast.weekly_series import weekly_demand_series
 from kitline.plans.models.demand_features import demand_feature_matrix
 from tests.support import assert_matches_definition, planned, rows_of
@@ -39,3 +40,8 @@ def test_lines_reach_their_series_in_one_shuffle_unless_crowded(spark, messy_pla
     series = weekly_demand_series(spark, messy_plant)
     assert planned(series).count("Exchange hashpartitioning(part_num#") == shuffles
     assert_matches_definition(series, "weekly_demand_series", messy_plant)
+
+
+def test_each_join_of_the_audit_has_the_cluster_to_itself(spark, messy_plant, scattered, stored_plans):
+    assert_matches_definition(erp_integrity_audit(spark, messy_plant), "erp_integrity_audit", messy_plant)
+    assert max(plan.count("Join ") for plan in stored_plans) == 1
