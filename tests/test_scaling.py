@@ -1,11 +1,13 @@
 """How much the large jobs read, shuffle and hold, as far as small tables show it."""
 
+import csv
 import re
 
 import pytest
 
 from kitline.operators.labels import encode_labels, label_dictionary
 from kitline.plans.erp.audit import erp_integrity_audit
+from kitline.plans.forecast.publishing import weekly_forecast_end_to_end
 from kitline.plans.forecast.weekly_series import weekly_demand_series
 from kitline.plans.models.demand_features import demand_feature_matrix
 from tests.support import assert_matches_definition, planned, rows_of
@@ -45,3 +47,12 @@ def test_lines_reach_their_series_in_one_shuffle_unless_crowded(spark, messy_pla
 def test_each_join_of_the_audit_has_the_cluster_to_itself(spark, messy_plant, scattered, stored_plans):
     assert_matches_definition(erp_integrity_audit(spark, messy_plant), "erp_integrity_audit", messy_plant)
     assert max(plan.count("Join ") for plan in stored_plans) == 1
+
+
+def test_the_history_is_grouped_and_ordered_by_one_shuffle(spark, small_plant, configure, stored_plans, tmp_path):
+    configure({"spark.kitline.rowsPerTask": "1000"})
+    weekly_forecast_end_to_end(spark, small_plant, tmp_path, stop_after="export")
+    assert "Exchange hashpartitioning(part_num#" not in stored_plans[-1]
+    files = sorted(tmp_path.rglob("part-*.csv"))
+    dates = [row["req_due_date"] for file in files for row in csv.DictReader(file.read_text().splitlines(True))]
+    assert len(files) > 1 and dates == sorted(dates)
