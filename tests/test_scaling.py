@@ -2,12 +2,14 @@
 
 import csv
 import re
+from datetime import date, timedelta
 
 import pytest
 
 from kitline.operators.labels import encode_labels, label_dictionary
 from kitline.plans.erp.audit import erp_integrity_audit
 from kitline.plans.forecast.publishing import weekly_forecast_end_to_end
+from kitline.plans.forecast.weekly import forecast_history_file
 from kitline.plans.forecast.weekly_series import weekly_demand_series
 from kitline.plans.models.demand_features import demand_feature_matrix
 from tests.support import assert_matches_definition, planned, rows_of
@@ -56,3 +58,15 @@ def test_the_history_is_grouped_and_ordered_by_one_shuffle(spark, small_plant, c
     files = sorted(tmp_path.rglob("part-*.csv"))
     dates = [row["req_due_date"] for file in files for row in csv.DictReader(file.read_text().splitlines(True))]
     assert len(files) > 1 and dates == sorted(dates)
+
+
+@pytest.mark.parametrize(("rows_per_task", "shuffles"), [(250_000, 1), (20, 2)])
+def test_a_history_file_is_summed_first_if_crowded(spark, configure, stored_plans, tmp_path, rows_per_task, shuffles):
+    configure({"spark.kitline.rowsPerTask": str(rows_per_task)})
+    sundays = [date(2018, 1, 7) + timedelta(weeks=week) for week in range(12)]
+    records = [f"{part},A,SCREW-M4,{day},5\n" for part in ("PUMP", "PUMP", "PUMP", "VALVE") for day in sundays]
+    history = tmp_path / "history.csv"
+    history.write_text("part_num,revision_num,mtl_part_num,req_due_date,total_remaining_qty\n" + "".join(records))
+    forecast = rows_of(forecast_history_file(spark, history, tmp_path), "part_num", "forecast_remaining_qty")
+    assert forecast == [("PUMP", pytest.approx(15, rel=0.01))] * 12 + [("VALVE", pytest.approx(5, rel=0.01))] * 12
+    assert shuffles_by("mtl_part_num", *stored_plans) == shuffles
