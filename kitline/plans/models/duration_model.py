@@ -12,7 +12,7 @@ from kitline.operators.labels import label_dictionary
 from kitline.operators.running import with_position
 from kitline.plans.models.training import load_model, train_and_evaluate, with_holdout
 from kitline.plans.quality.durations import publish_distributions
-from kitline.plans.quality.runs import CATEGORIES, PERIODS, read_runs, start_periods, time_of, with_durations
+from kitline.plans.quality.runs import CATEGORIES, PERIODS, read_runs, start_periods, with_durations
 from kitline.session import scratch_folder
 from kitline.sources.folder import Location
 from kitline.sources.schemas import require_columns
@@ -45,11 +45,10 @@ def duration_model_train(
     duration ``distributions``. ``max_depth`` and ``max_bins`` are those of :class:`ForestSpec`.
     """
     model = model or scratch_folder(spark, "duration_model")
-    raw = read_runs(spark, source)
-    is_unreadable = time_of(raw, "start_time").isNull() | time_of(raw, "end_time").isNull()
-    StoredTable(spark, f"{model}/quarantine").replace(raw.where(is_unreadable))
+    parsed = _parsed(read_runs(spark, source))
+    StoredTable(spark, f"{model}/quarantine").replace(parsed.where(F.isnotnull("unreadable")).select("unreadable.*"))
 
-    runs = _parsed(raw)
+    runs = parsed.drop("unreadable")
     publish_distributions(runs, f"{model}/distributions")
     spec = replace(DURATION_FOREST, max_depth=max_depth, max_bins=max_bins)
     evaluated = train_and_evaluate(_examples(runs), spec, _IDENTITY, model, label_dictionary(runs, CATEGORIES))
@@ -97,10 +96,14 @@ def duration_feature_importance(spark: SparkSession, source: Source, model: Loca
 
 
 def _parsed(raw_runs: DataFrame) -> DataFrame:
-    return materialize(with_durations(raw_runs).select(*_EXAMPLE, "duration_seconds"))
+    """Parse the times once. A run that lacks one keeps its raw row in ``unreadable``."""
+    runs = with_durations(raw_runs.withColumn("raw", F.struct("*")))
+    unreadable = F.when(F.isnull("duration_seconds"), F.col("raw")).alias("unreadable")
+    return materialize(runs.select(*_EXAMPLE, "duration_seconds", unreadable))
 
 
 def _examples(runs: DataFrame) -> DataFrame:
     """The runs with a duration. Equal rows are numbered so that each is held out or not on its own."""
-    timed = runs.where(F.isnotnull("duration_minutes")).withColumn("row_id", F.monotonically_increasing_id())
-    return materialize(with_position(timed, _EXAMPLE, ["row_id"], "copy_no").drop("row_id"))
+    timed = runs.where(F.isnotnull("duration_minutes")).select(_EXAMPLE)
+    numbered = timed.withColumn("row_id", F.monotonically_increasing_id())
+    return materialize(with_position(numbered, _EXAMPLE, ["row_id"], "copy_no").drop("row_id"))

@@ -12,6 +12,10 @@ from kitline.plans.forecast.publishing import weekly_forecast_end_to_end
 from kitline.plans.forecast.weekly import forecast_history_file
 from kitline.plans.forecast.weekly_series import weekly_demand_series
 from kitline.plans.models.demand_features import demand_feature_matrix
+from kitline.plans.models.duration_model import duration_model_train
+from kitline.sources.stored import StoredTable
+from kitline.sources.tables import Tables
+from tests.records import logged_run, write_tables
 from tests.support import assert_matches_definition, planned, rows_of
 
 
@@ -70,3 +74,14 @@ def test_a_history_file_is_summed_first_if_crowded(spark, configure, stored_plan
     forecast = rows_of(forecast_history_file(spark, history, tmp_path), "part_num", "forecast_remaining_qty")
     assert forecast == [("PUMP", pytest.approx(15, rel=0.01))] * 12 + [("VALVE", pytest.approx(5, rel=0.01))] * 12
     assert shuffles_by("mtl_part_num", *stored_plans) == shuffles
+
+
+def test_training_the_duration_model_parses_each_time_once(spark, stored_plans, tmp_path):
+    start, end = "1/2/2018 1:00:00 PM", "1/2/2018 1:30:00 PM"
+    # The unreadable times are made up for the test.
+    times = [("soon", end), (start, None), *[(start, end)] * 5]
+    plant = write_tables(tmp_path, test_runs=[logged_run(number, *pair) for number, pair in enumerate(times)])
+    assert duration_model_train(spark, plant, tmp_path / "model").count() == 5
+    assert sum("regexp_replace" in plan for plan in stored_plans) == 1
+    quarantine = StoredTable(spark, tmp_path / "model" / "quarantine").read()
+    assert rows_of(quarantine) == rows_of(Tables(spark, plant).test_runs.where("test_id < 2"))
