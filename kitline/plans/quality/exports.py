@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitline.operators.frames import measure
 from kitline.operators.labels import label_dictionary
 from kitline.plans.models.duration_model import DURATION_FOREST
 from kitline.plans.models.training import train_and_evaluate
@@ -38,7 +39,7 @@ def exports_end_to_end(
     spec = replace(DURATION_FOREST, max_depth=max_depth, max_bins=max_bins)
     timed = runs.where(F.isnotnull("duration_minutes"))
     evaluated = train_and_evaluate(timed, spec, LINE_KEY, f"{output}/model", label_dictionary(runs, CATEGORIES))
-    return evaluated.join(months, ["test_year", "test_month"]).select(
+    return evaluated.join(measure(months).for_join(), ["test_year", "test_month"]).select(
         *LINE_KEY,
         "duration_minutes",
         F.col("total_tests").alias("month_tests"),

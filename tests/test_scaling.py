@@ -13,6 +13,7 @@ from kitline.plans.forecast.weekly import forecast_history_file
 from kitline.plans.forecast.weekly_series import weekly_demand_series
 from kitline.plans.models.demand_features import demand_feature_matrix
 from kitline.plans.models.duration_model import duration_model_train
+from kitline.plans.quality.exports import exports_end_to_end
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Tables
 from tests.records import logged_run, write_tables
@@ -85,3 +86,13 @@ def test_training_the_duration_model_parses_each_time_once(spark, stored_plans,
     assert sum("regexp_replace" in plan for plan in stored_plans) == 1
     quarantine = StoredTable(spark, tmp_path / "model" / "quarantine").read()
     assert rows_of(quarantine) == rows_of(Tables(spark, plant).test_runs.where("test_id < 2"))
+
+
+def test_exported_runs_are_not_shuffled_by_month(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "400"})
+    record = "P1,Optical,Pass,1/2/2018 1:00:00 PM,1/2/2018 1:30:00 PM"
+    texts = enumerate(["Program,TestArea,Result,StartTime,EndTime", *[record] * 500], start=1)
+    lines = [{"line_id": number, "file_name": "a.csv", "line_no": number, "line_text": text} for number, text in texts]
+    runs = exports_end_to_end(spark, write_tables(tmp_path, test_csv_lines=lines))
+    assert shuffles_by("test_month", planned(runs)) == 0
+    assert rows_of(runs, "month_tests", "month_avg_minutes") == [(500, 30)] * 500
