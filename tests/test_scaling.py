@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from kitline.operators.labels import encode_labels, label_dictionary
+from kitline.plans.demand.shortage import demand_history_export
 from kitline.plans.erp.audit import erp_integrity_audit
 from kitline.plans.forecast.publishing import weekly_forecast_end_to_end
 from kitline.plans.forecast.weekly import forecast_history_file
@@ -16,7 +17,7 @@ from kitline.plans.models.duration_model import duration_model_train
 from kitline.plans.quality.exports import exports_end_to_end
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Tables
-from tests.records import logged_run, write_tables
+from tests.records import job, line, logged_run, write_tables
 from tests.support import assert_matches_definition, planned, rows_of
 
 
@@ -96,3 +97,13 @@ def test_exported_runs_are_not_shuffled_by_month(spark, configure, tmp_path):
     runs = exports_end_to_end(spark, write_tables(tmp_path, test_csv_lines=lines))
     assert shuffles_by("test_month", planned(runs)) == 0
     assert rows_of(runs, "month_tests", "month_avg_minutes") == [(500, 30)] * 500
+
+
+def test_many_twin_jobs_do_not_send_all_lines_through_another_shuffle(spark, configure, stored_plans, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "500"})
+    keys = [(company, f"J{number}") for company, count in (("C1", 30), ("C2", 10)) for number in range(count)]
+    heads = [job(job_num, company=company) for company, job_num in keys]
+    lines = [line(job_num, 10, "SCREW-M4", 7, company=company) for company, job_num in keys]
+    plant = write_tables(tmp_path, job_head=heads, job_mtl=lines)
+    assert_matches_definition(demand_history_export(spark, plant), "demand_history_export", plant)
+    assert re.search(r"BroadcastHashJoin \[xxhash64\(job_num#\d+, 42\)\].*LeftSemi", stored_plans[-1])
