@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampNTZType
 
 from kitline.functions.dates import parse_tester_time, seconds_between
-from kitline.operators.frames import with_columns_once
-from kitline.session import scratch_folder
+from kitline.functions.numbers import sum_or_zero
+from kitline.operators.frames import materialize, union_all, with_columns_once
+from kitline.session import map_concurrently, scratch_folder
 from kitline.sources.csv_files import publish_csv, read_csv
 from kitline.sources.folder import Folder, Location
 from kitline.sources.schemas import SCHEMAS, TEXT, TIME, schema_of
@@ -85,18 +86,21 @@ def run_preview(spark: SparkSession, source: Source, rows: int = 5) -> DataFrame
 def run_profile(spark: SparkSession, source: Source, preview: Location | None = None) -> DataFrame:
     """Count the values and the different values in each column of the typed runs, and publish a ``preview``."""
     publish_csv(run_preview(spark, source), preview or scratch_folder(spark, "run_preview"))
-    runs = with_times(read_runs(spark, source))
-    profiles = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(_kind(field)).alias("column_kind"),
-            F.count("*").alias("row_count"),
-            F.count(field.name).alias("non_null_count"),
-            F.count_distinct(field.name).alias("distinct_count"),
-        )
-        for field in runs.schema
-    ]
-    return runs.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    runs = read_runs(spark, source)
+
+    def profile(name: str) -> DataFrame:
+        values = with_times(runs.select(name), [name]) if name in TIMES else runs.select(name)
+        counts = values.groupBy(name).count()
+        return counts.agg(
+            F.lit(name).alias("column_name"),
+            F.lit(_kind(values.schema[name])).alias("column_kind"),
+            sum_or_zero("count").alias("row_count"),
+            sum_or_zero(F.when(F.isnotnull(name), F.col("count"))).alias("non_null_count"),
+            F.count(name).alias("distinct_count"),
+        ).transform(materialize)
+
+    # Each column is counted on its own, so a task holds the different values of one column and not of all.
+    return union_all(map_concurrently(spark, profile, runs.columns))
 
 
 def _kind(field: StructField) -> str:

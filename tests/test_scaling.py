@@ -15,6 +15,7 @@ from kitline.plans.forecast.weekly_series import weekly_demand_series
 from kitline.plans.models.demand_features import demand_feature_matrix
 from kitline.plans.models.duration_model import duration_model_train
 from kitline.plans.quality.exports import exports_end_to_end
+from kitline.plans.quality.runs import run_profile
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Tables
 from tests.records import job, line, logged_run, write_tables
@@ -107,3 +108,10 @@ def test_many_twin_jobs_do_not_send_all_lines_through_another_shuffle(spark, con
     plant = write_tables(tmp_path, job_head=heads, job_mtl=lines)
     assert_matches_definition(demand_history_export(spark, plant), "demand_history_export", plant)
     assert re.search(r"BroadcastHashJoin \[xxhash64\(job_num#\d+, 42\)\].*LeftSemi", stored_plans[-1])
+
+
+def test_the_profile_counts_one_column_at_a_time(spark, messy_plant, stored_plans):
+    profile = run_profile(spark, messy_plant)
+    counting = [plan for plan in [*stored_plans, planned(profile)] if "Aggregate" in plan]
+    assert len(counting) == 10 and all(re.search(r"ReadSchema: struct<\w+:\w+>", plan) for plan in counting)
+    assert_matches_definition(profile, "run_profile", messy_plant)
