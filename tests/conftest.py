@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, and the sample tables under ``TEST_DATA_DIR``."""
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
@@ -99,13 +100,15 @@ def scattered(configure: Callable[[dict[str, str]], None]) -> None:
 @pytest.fixture
 def stored_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
     """The plans of all that is checkpointed or written during one test, as they stand before they run."""
-    plans = []
+    # A plan is taken from standard output, which all threads share.
+    plans, one_at_a_time = [], threading.Lock()
 
     def record(owner: type, name: str) -> None:
         store = getattr(owner, name)
 
         def recording(self, *arguments, **options):
-            plans.append(planned(self._df if owner is DataFrameWriter else self))
+            with one_at_a_time:
+                plans.append(planned(self._df if owner is DataFrameWriter else self))
             return store(self, *arguments, **options)
 
         monkeypatch.setattr(owner, name, recording)
