@@ -100,8 +100,8 @@ class BaggedTrees:
     def _frontier(self, depth: int) -> Frontier:
         most, frontier = max(_CELLS_PER_PASS // (len(self._bin_counts) * max(self._bin_counts)), 1), {}
         for number, (tree, tried) in enumerate(zip(self._trees, self._tried)):
-            if untried := range(tried, np.searchsorted(tree["depth"], depth))[:most]:
-                frontier[number] = tree, untried
+            if tried < len(tree) and (level := tree["depth"][tried]) < depth:
+                frontier[number] = tree, range(tried, np.searchsorted(tree["depth"], level + 1))[:most]
         return frontier
 
     def _pass(self, frontier: Frontier) -> DataFrame:
@@ -149,15 +149,16 @@ def _histograms(
         row_count = sum(len(targets) for *_, targets in blocks)
         for number, (tree, untried) in frontier.items():
             samples = ((bins, *_bootstrap(targets, [seed, number, block])) for block, bins, targets in blocks)
-            sums = _sums(samples, _node_masks(tree, untried, bin_counts), len(untried), row_count, bin_counts)
+            rows_per_node = row_count // np.count_nonzero(tree["depth"] == tree["depth"][untried.start])
+            sums = _sums(samples, _node_masks(tree, untried, bin_counts), len(untried), rows_per_node, bin_counts)
             yield pa.record_batch({"tree": [number], "part": [part], "sums": [sums.tobytes()]})
 
 
 def _sums(
-    samples: Iterator[tuple], masks: np.ndarray, node_count: int, row_count: int, bin_counts: Sequence[int]
+    samples: Iterator[tuple], masks: np.ndarray, node_count: int, rows_per_node: int, bin_counts: Sequence[int]
 ) -> np.ndarray:
     """Add up one tree's samples. Features share grids, so a row is added once per grid and not once per feature."""
-    grids = _grids(bin_counts, min(_CELLS_PER_GRID, row_count // (2 * node_count)))
+    grids = _grids(bin_counts, min(_CELLS_PER_GRID, rows_per_node // 2))
     shapes = [[bin_counts[feature] for feature in grid] for grid in grids]
     cell_masks = [
         [reduce(np.bitwise_and.outer, [word[feature, : bin_counts[feature]] for feature in grid]) for grid in grids]
@@ -253,7 +254,9 @@ def _split(frontier: Frontier, bin_counts: Sequence[int], histograms: pa.Table)
 
     tree = tree.copy()
     nodes = tree[untried.start : untried.stop]
-    nodes["sums"], nodes["gain"] = lower[:, -1], gains.max(axis=1)
+    if untried.start == 0:
+        nodes["sums"] = lower[:, -1]
+    nodes["gain"] = gains.max(axis=1)
     nodes["feature"][parents], nodes["cut"][parents] = np.divmod(best, width)
     nodes["left"][parents] = len(tree) + 2 * np.arange(len(parents))
     halves = np.stack([lower[parents, best], upper[parents, best]], axis=1).ravel()
