@@ -9,14 +9,13 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitline.operators.frames import Measured, materialize, measure
 from kitline.operators.labels import code_column, encode_labels
-from kitline.operators.trees import BaggedTrees, mean_target
+from kitline.operators.trees import BaggedTrees, mean_prediction, mean_target
 from kitline.session import scratch_folder
 from kitline.sources.folder import Folder, Location
 from kitline.sources.schemas import require_columns
@@ -44,6 +43,17 @@ _SAVED_NODE = """struct(
     ) AS split
 ) AS nodeData"""
 
+# A saved node as predictions read it.
+_READ_NODE = [
+    "treeID AS tree",
+    "id",
+    "bigint(greatest(split.featureIndex, 0)) AS feature",
+    "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+    "bigint(if(leftChild < 0, id, leftChild)) AS `left`",
+    "bigint(if(leftChild < 0, id, rightChild)) AS `right`",
+    "prediction",
+]
+
 
 def is_held_out(identity: Sequence[str], share: float = HELD_OUT_SHARE, seed: int = SEED) -> Column:
     """Pick a random ``share`` of rows by hashing what identifies them, so file layout and retries don't matter."""
@@ -118,12 +128,14 @@ class Forest:
     Attributes:
         bounds: The range of the training targets, to which predictions are held. With very few rows a tree's
             bootstrap sample may be empty, and that tree would pull them toward zero.
+        nodes: The nodes of the ``model``, by which rows are scored in batches.
     """
 
     spec: ForestSpec
     dictionary: Measured | None
     model: RandomForestRegressionModel | None
     bounds: Sequence[float | None]
+    nodes: pa.Table | None = None
 
     @classmethod
     def train(
@@ -138,18 +150,19 @@ class Forest:
         if not training.count:
             logger.warning("There are no rows to learn %s from; all predictions will be null.", spec.target)
             return cls(spec, training.dictionary, None, training.bounds)
-        return cls(spec, training.dictionary, _as_model(training.trees, spec), training.bounds)
+        model, nodes = _read_trees(training.trees.blocks.sparkSession, _write_trees(training.trees, spec))
+        return cls(spec, training.dictionary, model, training.bounds, nodes)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction as ``output``, and ``has_unseen_label`` for rows that get none because of one."""
         require_columns(rows.columns, self.spec.features, "The input to be scored")
-        featured = _with_features(rows, self.spec, self.dictionary)
+        featured = encode_labels(rows, self.dictionary, self.spec.labels)
         if self.model is None:
             scored = featured.withColumn("_prediction", F.lit(None).cast("double"))
         else:
             lowest, highest = map(F.lit, self.bounds)
-            held = F.least(F.greatest("_prediction", lowest), highest)
-            scored = self.model.transform(featured).withColumn("_prediction", held)
+            mean = mean_prediction(self.nodes, list(_inputs(self.spec).values()))
+            scored = featured.withColumn("_prediction", F.least(F.greatest(mean, lowest), highest))
         unseen = F.lit(False)
         for label in self.spec.labels:
             unseen |= F.isnull(code_column(label))
@@ -182,8 +195,8 @@ class Forest:
         manifest = versions.current()
         location, spec = versions.locate(manifest["parts"][0]), ForestSpec(**manifest["spec"])
         dictionary = measure(spark.read.parquet(f"{location}/labels")) if spec.labels else None
-        model = RandomForestRegressionModel.load(f"{location}/trees") if manifest["has_trees"] else None
-        return cls(spec, dictionary, model, manifest.get("bounds", [None, None]))
+        model, nodes = _read_trees(spark, f"{location}/trees") if manifest["has_trees"] else (None, None)
+        return cls(spec, dictionary, model, manifest.get("bounds", [None, None]), nodes)
 
 
 def _inputs(spec: ForestSpec) -> dict[str, Column]:
@@ -191,14 +204,13 @@ def _inputs(spec: ForestSpec) -> dict[str, Column]:
     return {f"_input_{name}": F.coalesce(F.col(name).cast("double"), F.lit(_UNKNOWN)) for name in sources}
 
 
-def _with_features(rows: DataFrame, spec: ForestSpec, dictionary: Measured | None) -> DataFrame:
-    inputs = _inputs(spec)
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="_features")
-    return assembler.transform(encode_labels(rows, dictionary, spec.labels).withColumns(inputs))
+def _read_trees(spark: SparkSession, folder: str) -> tuple[RandomForestRegressionModel, pa.Table]:
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").selectExpr(*_READ_NODE)
+    return RandomForestRegressionModel.load(folder), nodes.toArrow()
 
 
-def _as_model(trees: BaggedTrees, spec: ForestSpec) -> RandomForestRegressionModel:
-    """Grow the trees to the spec's depth and hand them to MLlib, which takes trees only in its saved form."""
+def _write_trees(trees: BaggedTrees, spec: ForestSpec) -> str:
+    """Grow the trees to the spec's depth and return a folder with them in the saved form, the only one MLlib takes."""
     spark, grown = trees.blocks.sparkSession, trees.to_depth(spec.max_depth)
     folder = Folder(spark, scratch_folder(spark, "trees"))
     nodes = pa.concat_tables(_node_table(number, tree, trees.edges) for number, tree in enumerate(grown))
@@ -218,7 +230,7 @@ def _as_model(trees: BaggedTrees, spec: ForestSpec) -> RandomForestRegressionMod
     tree_list.write.parquet(folder.locate("treesMetadata"))
     forest = metadata("RandomForestRegressionModel", numTrees=TREES, bootstrap=True, featureSubsetStrategy="all")
     folder.create("metadata/part-00000", forest.encode())
-    return RandomForestRegressionModel.load(folder.path)
+    return folder.path
 
 
 def _node_table(number: int, tree: np.ndarray, edges: Sequence[np.ndarray]) -> pa.Table:

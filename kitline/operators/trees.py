@@ -2,6 +2,9 @@
 
 A row is stored as its target and one small bin number per feature. Its bootstrap count and its node in each tree are
 worked out again in every pass. MLlib's trainer stores them, which for 100 trees takes a kilobyte per row.
+
+Of a large node's two children, only the smaller is summed from its rows. The other's histogram is what remains of
+their parent's, so a pass below the roots adds up only a fraction of the rows.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitline.operators.frames import materialize, union_all
@@ -37,6 +40,15 @@ _BLOCKS_PER_PART = 64
 # The size of one tree's histogram. A level with more nodes than fit takes several passes.
 _CELLS_PER_PASS = 1 << 18
 
+# The most cells of one level of a tree that are kept for working out the next.
+_CELLS_KEPT = 1 << 14
+
+# What remains of a sum has lost too many digits if it is less than this share of what was taken off.
+_SMALLEST_REMAINDER = 1e-3
+
+# This many trees find their rows' nodes by one look-up.
+_TREES_PER_LOOKUP = 8
+
 # The most combinations of bins that are summed side by side for one node.
 _CELLS_PER_GRID = 1 << 10
 
@@ -49,10 +61,14 @@ _ROUNDING = 1e-9
 # How often a bootstrap sample holds a row, for each 16-bit random number: Poisson's distribution with mean 1.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 _DRAWS = np.searchsorted(_POISSON, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+_FIRST_DRAWN = int(np.searchsorted(_DRAWS, 1))
 
 # By tree number, the tree and the range of its nodes that a pass tries to split.
 Frontier = Mapping[int, tuple[np.ndarray, range]]
 
+# By node, the histograms of one tree that a later pass takes a child's from.
+Kept = Mapping[int, np.ndarray]
+
 
 class BaggedTrees:
     """Trees on one set of examples, grown as deep as they are asked for. No level is grown twice.
@@ -70,6 +86,7 @@ class BaggedTrees:
         self._bin_counts, self._seed = [len(edges) + 1 for edges in self.edges], seed
         self._trees = [_leaves(0, np.zeros(1), np.zeros(1))] * tree_count
         self._tried = [0] * tree_count
+        self._kept: list[Kept] = [{}] * tree_count
         edges_by_name = dict(zip(features, self.edges))
 
         def pack(block: pa.Table) -> pa.Table:
@@ -93,27 +110,32 @@ class BaggedTrees:
     def to_depth(self, depth: int) -> list[np.ndarray]:
         """Return the trees with at most ``depth`` splits from root to leaf. Those of depth 0 still need one pass."""
         while frontier := self._frontier(max(depth, 1)):
-            for number, nodes in self._pass(frontier).collect():
-                self._trees[number], self._tried[number] = np.frombuffer(nodes, _NODE), frontier[number][1].stop
+            for number, nodes, parents, sums in self._pass(frontier).collect():
+                tree, tried = np.frombuffer(nodes, _NODE), frontier[number][1].stop
+                histograms = np.frombuffer(sums, complex).reshape(-1, len(self._bin_counts), max(self._bin_counts))
+                kept = {**self._kept[number], **dict(zip(parents, histograms))}
+                self._kept[number] = {node: kept[node] for node in kept if tree["left"][node] >= tried}
+                self._trees[number], self._tried[number] = tree, tried
         return [_top(tree, depth) for tree in self._trees]
 
     def _frontier(self, depth: int) -> Frontier:
-        most, frontier = max(_CELLS_PER_PASS // (len(self._bin_counts) * max(self._bin_counts)), 1), {}
+        # An even number keeps siblings in one pass.
+        most, frontier = 2 * max(_CELLS_PER_PASS // (2 * len(self._bin_counts) * max(self._bin_counts)), 1), {}
         for number, (tree, tried) in enumerate(zip(self._trees, self._tried)):
             if tried < len(tree) and (level := tree["depth"][tried]) < depth:
                 frontier[number] = tree, range(tried, np.searchsorted(tree["depth"], level + 1))[:most]
         return frontier
 
     def _pass(self, frontier: Frontier) -> DataFrame:
-        bin_counts = self._bin_counts
+        bin_counts, kept = self._bin_counts, self._kept
 
         def split(of_one_tree: pa.Table) -> pa.Table:
-            return _split(frontier, bin_counts, of_one_tree)
+            return _split(frontier, kept, bin_counts, of_one_tree)
 
         trees, step = list(frontier.items()), min(self._tasks_per_part, len(frontier))
         shares = [partial(_histograms, dict(trees[first::step]), bin_counts, self._seed) for first in range(step)]
         histograms = union_all(self.blocks.mapInArrow(share, "tree long, part long, sums binary") for share in shares)
-        return histograms.groupBy("tree").applyInArrow(split, "tree long, nodes binary")
+        return histograms.groupBy("tree").applyInArrow(split, "tree long, nodes binary, kept array<long>, sums binary")
 
 
 def _bin_edges(examples: DataFrame, features: Sequence[str], count: int, max_bins: int) -> list[np.ndarray]:
@@ -142,46 +164,68 @@ def _packed(edges: Mapping[str, np.ndarray], block: pa.Table) -> pa.Table:
 def _histograms(
     frontier: Frontier, bin_counts: Sequence[int], seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each part and tree, the sums of its bootstrap sample by untried node, feature and bin."""
+    """For each part and tree, the sums of its bootstrap sample by summed node, feature and bin."""
     bin_type = np.min_scalar_type(max(bin_counts) - 1)
     for part, rows in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["part"]):
         blocks = [(row["block"], np.frombuffer(row["bins"], bin_type), np.frombuffer(row["targets"])) for row in rows]
-        row_count = sum(len(targets) for *_, targets in blocks)
+        row_count, by_grids = sum(len(targets) for *_, targets in blocks), {}
         for number, (tree, untried) in frontier.items():
-            samples = ((bins, *_bootstrap(targets, [seed, number, block])) for block, bins, targets in blocks)
             rows_per_node = row_count // np.count_nonzero(tree["depth"] == tree["depth"][untried.start])
-            sums = _sums(samples, _node_masks(tree, untried, bin_counts), len(untried), rows_per_node, bin_counts)
-            yield pa.record_batch({"tree": [number], "part": [part], "sums": [sums.tobytes()]})
+            grids = _grids(bin_counts, min(_CELLS_PER_GRID, rows_per_node // 2))
+            by_grids.setdefault(tuple(map(tuple, grids)), []).append(number)
+        for grids, numbers in by_grids.items():
+            for first in range(0, len(numbers), _TREES_PER_LOOKUP):
+                some = {number: frontier[number] for number in numbers[first : first + _TREES_PER_LOOKUP]}
+                for number, sums in zip(some, _sums(blocks, some, grids, bin_counts, seed)):
+                    yield pa.record_batch({"tree": [number], "part": [part], "sums": [sums.tobytes()]})
 
 
 def _sums(
-    samples: Iterator[tuple], masks: np.ndarray, node_count: int, rows_per_node: int, bin_counts: Sequence[int]
-) -> np.ndarray:
-    """Add up one tree's samples. Features share grids, so a row is added once per grid and not once per feature."""
-    grids = _grids(bin_counts, min(_CELLS_PER_GRID, rows_per_node // 2))
-    shapes = [[bin_counts[feature] for feature in grid] for grid in grids]
-    cell_masks = [
-        [reduce(np.bitwise_and.outer, [word[feature, : bin_counts[feature]] for feature in grid]) for grid in grids]
-        for word in masks
-    ]
-    # Rows that are in none of the nodes are added to a spare one at the end.
-    totals = [np.zeros((node_count + 1, math.prod(shape)), complex) for shape in shapes]
-    for bins, drawn, terms in samples:
-        columns = bins.reshape(len(bin_counts), -1)
-        cells = [_cells(columns, grid, bin_counts).take(drawn).astype(np.intp) for grid in grids]
-        nodes = np.minimum(_nodes(cell_masks, cells), node_count).astype(np.intp)
-        for total, cell in zip(totals, cells):
-            cell += nodes * total.shape[1]
-            np.add.at(total.ravel(), cell, terms)
-
-    sums = np.zeros((node_count, len(bin_counts), max(bin_counts)), complex)
-    for grid, shape, total in zip(grids, shapes, totals):
+    blocks: Sequence[tuple], frontier: Frontier, grids: Sequence[Sequence[int]], bin_counts: Sequence[int], seed: int
+) -> list[np.ndarray]:
+    """Add up a few trees' samples. Features share grids, so a row is added once per grid and not once per feature."""
+    summed = [(tree, _summed_nodes(tree, untried, bin_counts)) for tree, untried in frontier.values()]
+    cell_masks = _cell_masks(summed, grids, bin_counts)
+    totals = [[np.zeros((len(nodes), len(masks)), complex) for masks in cell_masks] for _, nodes in summed]
+    for block, bins, targets in blocks:
+        cells = [_cells(bins.reshape(len(bin_counts), -1), grid, bin_counts) for grid in grids]
+        shared = reduce(operator.iand, (masks.take(cell, axis=0) for masks, cell in zip(cell_masks, cells)))
+        for place, (number, of_tree) in enumerate(zip(frontier, totals)):
+            words = np.ascontiguousarray(shared[:, place].T)
+            drawn, terms = _bootstrap(targets, [seed, number, block], reduce(operator.or_, words) != 0)
+            nodes = _nodes(words, drawn) if len(of_tree[0]) > 1 else 0
+            for total, cell in zip(of_tree, cells):
+                places = cell.take(drawn, mode="clip") + nodes * total.shape[1]
+                np.add.at(total.ravel(), places.astype(np.intp), terms)
+    return [_by_feature(of_tree, grids, bin_counts) for of_tree in totals]
+
+
+def _by_feature(totals: Sequence[np.ndarray], grids: Sequence[Sequence[int]], bin_counts: Sequence[int]) -> np.ndarray:
+    sums = np.zeros((len(totals[0]), len(bin_counts), max(bin_counts)), complex)
+    for grid, total in zip(grids, totals):
+        shape = [bin_counts[feature] for feature in grid]
         for axis, feature in enumerate(grid):
-            around = total[:-1].reshape(node_count, math.prod(shape[:axis]), shape[axis], -1)
+            around = total.reshape(len(total), math.prod(shape[:axis]), shape[axis], -1)
             sums[:, feature, : shape[axis]] = around.sum(axis=(1, 3))
     return sums
 
 
+def _remainders(tree: np.ndarray, among: range, bin_counts: Sequence[int]) -> tuple[np.ndarray, ...]:
+    """The nodes ``among`` these whose histogram is their parent's less their sibling's; those parents and siblings."""
+    weights, totals = tree["sums"].real, abs(tree["sums"].imag)
+    fewest_rows = max(_ROWS_PER_BLOCK, weights[0] * len(bin_counts) * max(bin_counts) / _CELLS_KEPT)
+    parents = np.flatnonzero((tree["left"] != np.arange(len(tree))) & (weights >= fewest_rows))
+    left = tree["left"][parents]
+    right_is_larger = weights[left + 1] > weights[left]
+    larger, smaller = left + right_is_larger, left + ~right_is_larger
+    chosen = (among.start <= larger) & (larger < among.stop) & (totals[larger] >= _SMALLEST_REMAINDER * totals[smaller])
+    return larger[chosen], parents[chosen], smaller[chosen]
+
+
+def _summed_nodes(tree: np.ndarray, untried: range, bin_counts: Sequence[int]) -> np.ndarray:
+    return np.setdiff1d(untried, _remainders(tree, untried, bin_counts)[0])
+
+
 def _grids(bin_counts: Sequence[int], most_cells: int) -> list[list[int]]:
     """Group the features so that the bins of a group have at most ``most_cells`` combinations."""
     grids, cells = [], math.inf
@@ -202,11 +246,24 @@ def _cells(columns: np.ndarray, grid: Sequence[int], bin_counts: Sequence[int])
     return cells
 
 
-def _node_masks(tree: np.ndarray, untried: range, bin_counts: Sequence[int]) -> np.ndarray:
-    """By 64 untried nodes, feature and bin, a word with one bit for each node whose path lets that bin pass."""
+def _cell_masks(
+    summed: Sequence[tuple[np.ndarray, np.ndarray]], grids: Sequence[Sequence[int]], bin_counts: Sequence[int]
+) -> list[np.ndarray]:
+    """For each grid, by cell and tree, words with one bit for each summed node whose path lets that cell pass."""
+    most = max(len(nodes) for _, nodes in summed)
+    masks = np.stack([_node_masks(tree, nodes, math.ceil(most / 64), bin_counts) for tree, nodes in summed])
+    by_bin = masks.astype(np.min_scalar_type((1 << min(most, 64)) - 1)).transpose(2, 3, 0, 1)
+
+    def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return (first[:, None] & second).reshape(-1, *first.shape[1:])
+
+    return [reduce(combine, [by_bin[feature, : bin_counts[feature]] for feature in grid]).copy() for grid in grids]
+
+
+def _node_masks(tree: np.ndarray, nodes: np.ndarray, word_count: int, bin_counts: Sequence[int]) -> np.ndarray:
+    """By 64 of the ``nodes``, feature and bin, a word with one bit for each node whose path lets that bin pass."""
     parents, bins = np.flatnonzero(tree["left"] != np.arange(len(tree))), np.arange(max(bin_counts))
-    passes = np.zeros((64 * math.ceil(len(untried) / 64), len(bin_counts), len(bins)), bool)
-    places, nodes = np.arange(len(untried)), np.array(untried)
+    passes, places = np.zeros((64 * word_count, len(bin_counts), len(bins)), bool), np.arange(len(nodes))
     passes[places] = True
     while nodes.any():
         places, children = places[nodes > 0], nodes[nodes > 0]
@@ -217,31 +274,44 @@ def _node_masks(tree: np.ndarray, untried: range, bin_counts: Sequence[int]) ->
     return (passes.reshape(-1, 64, *passes.shape[1:]) << bits).sum(axis=1)
 
 
-def _nodes(cell_masks: Sequence[Sequence[np.ndarray]], cells: Sequence[np.ndarray]) -> np.ndarray:
-    """Each row's node: the place of the one bit that all its cells share, or a place past the end."""
-    nodes = np.int32(0)
-    for word in reversed(cell_masks):
-        shared = reduce(operator.iand, (mask.take(cell, mode="clip") for mask, cell in zip(word, cells)))
-        place = np.bitwise_count(shared - 1)
+def _nodes(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The node of each of the ``rows``: the place of the one bit that is set in its words."""
+    nodes, *earlier = (np.bitwise_count(word.take(rows, mode="clip") - 1).astype(np.int32) for word in words[::-1])
+    for place in earlier:
         nodes = place + (place == 64) * nodes
     return nodes
 
 
-def _bootstrap(targets: np.ndarray, seed: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the rows that a sample holds, and what each of them adds to a node's sums."""
-    counts = _DRAWS.take(np.random.PCG64(seed).random_raw(len(targets) // 4 + 1).view(np.uint16)[: len(targets)])
-    drawn = np.flatnonzero(counts > 0)
-    terms = counts.take(drawn).astype(complex)
-    np.multiply(terms.real, targets.take(drawn), out=terms.imag)
+def _bootstrap(
+    targets: np.ndarray, seed: Sequence[int], is_wanted: np.ndarray | bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the wanted rows that a sample holds, and what each of them adds to a node's sums."""
+    numbers = np.random.PCG64(seed).random_raw(len(targets) // 4 + 1).view(np.uint16)[: len(targets)]
+    drawn = np.flatnonzero((numbers >= _FIRST_DRAWN) & is_wanted)
+    terms = _DRAWS.take(numbers.take(drawn, mode="clip"), mode="clip").astype(complex)
+    np.multiply(terms.real, targets.take(drawn, mode="clip"), out=terms.imag)
     return drawn, terms
 
 
-def _split(frontier: Frontier, bin_counts: Sequence[int], histograms: pa.Table) -> pa.Table:
+def _untried_sums(
+    tree: np.ndarray, untried: range, kept: Kept, bin_counts: Sequence[int], histograms: pa.Table
+) -> np.ndarray:
+    """One tree's sums over all parts, by untried node, feature and bin."""
+    in_order = (histograms["sums"][place].as_buffer() for place in np.argsort(histograms["part"].to_numpy()))
+    sums = np.zeros((len(untried), len(bin_counts), max(bin_counts)), complex)
+    summed = _summed_nodes(tree, untried, bin_counts) - untried.start
+    sums[summed] = sum(np.frombuffer(part, complex) for part in in_order).reshape(-1, *sums.shape[1:])
+    for node, parent, sibling in zip(*_remainders(tree, untried, bin_counts)):
+        remainder = kept[parent] - sums[sibling - untried.start]
+        sums[node - untried.start] = np.where(remainder.real > 0, remainder, 0)
+    return sums
+
+
+def _split(frontier: Frontier, kept: Sequence[Kept], bin_counts: Sequence[int], histograms: pa.Table) -> pa.Table:
     """Give each untried node of one tree the split that lowers its variance most, if any does."""
     number, width = histograms["tree"][0].as_py(), max(bin_counts)
     tree, untried = frontier[number]
-    in_order = (histograms["sums"][place].as_buffer() for place in np.argsort(histograms["part"].to_numpy()))
-    sums = sum(np.frombuffer(part, complex) for part in in_order).reshape(-1, len(bin_counts), width)
+    sums = _untried_sums(tree, untried, kept[number], bin_counts, histograms)
     lower, upper = sums.cumsum(axis=2), np.zeros_like(sums)
     upper[:, :, :-1] = sums[:, :, :0:-1].cumsum(axis=2)[:, :, ::-1]
     lower, upper = lower.reshape(len(untried), -1), upper.reshape(len(untried), -1)
@@ -261,7 +331,46 @@ def _split(frontier: Frontier, bin_counts: Sequence[int], histograms: pa.Table)
     nodes["left"][parents] = len(tree) + 2 * np.arange(len(parents))
     halves = np.stack([lower[parents, best], upper[parents, best]], axis=1).ravel()
     children = _leaves(len(tree), nodes["depth"][parents].repeat(2) + 1, halves)
-    return pa.table({"tree": [number], "nodes": [tree.tobytes() + children.tobytes()]})
+    grown = np.concatenate([tree, children])
+    _, large, _ = _remainders(grown, range(len(tree), len(grown)), bin_counts)
+    kept_sums = sums[large - untried.start].tobytes()
+    return pa.table({"tree": [number], "nodes": [grown.tobytes()], "kept": [large], "sums": [kept_sums]})
+
+
+def mean_prediction(nodes: pa.Table, inputs: Sequence[Column]) -> Column:
+    """The mean of the leaves that a row's ``inputs`` lead to. A whole batch of rows walks down each tree together.
+
+    ``nodes`` holds each ``tree``'s nodes by ``id``, with ``feature``, ``threshold``, ``left``, ``right`` and
+    ``prediction``. A leaf is its own ``left`` and ``right``.
+    """
+    nodes = nodes.sort_by([("tree", "ascending"), ("id", "ascending")])
+    fields = [nodes[name].to_numpy() for name in ("feature", "threshold", "prediction")]
+    fields.append(np.stack([nodes["left"].to_numpy(), nodes["right"].to_numpy()], axis=1))
+    trees = list(zip(*(np.split(field, np.flatnonzero(nodes["id"].to_numpy() == 0)[1:]) for field in fields)))
+    depths = [_depth(children) for *_, children in trees]
+
+    def predict(*columns: pa.Array) -> pa.Array:
+        values = np.concatenate([column.to_numpy() for column in columns])
+        if np.isnan(values).any():
+            raise ValueError("Features must be numbers.")
+        rows, total = np.arange(len(columns[0])), np.zeros(len(columns[0]))
+        for (feature, threshold, prediction, children), depth in zip(trees, depths):
+            reached, first_value = np.zeros(1, np.intp), feature * len(rows)
+            for _ in range(depth):
+                tested = values.take(first_value.take(reached, mode="clip") + rows, mode="clip")
+                goes_right = tested > threshold.take(reached, mode="clip")
+                reached = children.take(reached + reached + goes_right, mode="clip")
+            total += prediction.take(reached, mode="clip")
+        return pa.array(total / len(trees))
+
+    return F.arrow_udf(predict, "double")(*inputs)
+
+
+def _depth(children: np.ndarray) -> int:
+    level, depth = np.zeros(1, np.intp), 0
+    while len(level := children[level[children[level, 0] != level]].ravel()):
+        depth += 1
+    return depth
 
 
 def mean_target(sums: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kitline.operators import trees
 from kitline.operators.forest import Forest, ForestSpec, TrainingSet
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, planned, rows_of
 
 SPEC = ForestSpec("minutes", [], ["kind", "size", "shift"], max_depth=3)
 
@@ -77,3 +77,42 @@ def test_trees_of_many_parts_and_bins_do_not_depend_on_cores_or_passes(spark, mo
     at_once, in_slices = grown(1, 1 << 18), grown(5, 3600)
     assert [tree.tobytes() for tree in at_once] == [tree.tobytes() for tree in in_slices]
     assert np.mean([tree["sums"][0].real for tree in at_once]) == pytest.approx(3000, rel=0.01)
+
+
+def test_a_pass_below_the_roots_adds_up_at_most_half_of_a_sample(spark, monkeypatch):
+    def counting(*arguments):
+        drawn, terms = bootstrap(*arguments)
+        added.append(terms.real.sum())
+        return drawn, terms
+
+    monkeypatch.setattr(trees, "_ROWS_PER_BLOCK", 200)
+    bagged = TrainingSet.of(examples(spark), SPEC, ["id"]).trees
+    sample_size, added, bootstrap = bagged.to_depth(2)[0]["sums"][0].real, [], trees._bootstrap
+    monkeypatch.setattr(trees, "_bootstrap", counting)
+    list(trees._histograms({0: bagged._frontier(3)[0]}, bagged._bin_counts, 42, bagged.blocks.toArrow().to_batches()))
+    assert 0 < sum(added) <= sample_size / 2
+
+
+@pytest.mark.parametrize(("target", "depth"), [("round(minutes)", 9), ("if(kind = 4, minutes * 1e9, 0)", 3)])
+def test_remainders_give_the_trees_that_summing_every_node_gives(spark, monkeypatch, target, depth):
+    def grown():
+        rows = examples(spark, 6000).withColumn("minutes", F.expr(target))
+        return np.concatenate(TrainingSet.of(rows, SPEC, ["id"]).trees.to_depth(depth))
+
+    monkeypatch.setattr(trees, "_ROWS_PER_BLOCK", 1000)
+    with_remainders = grown()
+    monkeypatch.setattr(trees, "_CELLS_KEPT", 1)
+    summed = grown()
+    assert with_remainders[["feature", "cut", "left"]].tolist() == summed[["feature", "cut", "left"]].tolist()
+    np.testing.assert_allclose(with_remainders["sums"], summed["sums"], rtol=1e-12)
+
+
+def test_rows_are_scored_in_batches_exactly_as_mllib_scores_them(spark, tmp_path):
+    trained = Forest.train(examples(spark, 40), replace(SPEC, max_depth=6), ["id"])
+    trained.save(spark, tmp_path)
+    rows = examples(spark).withColumn("size", F.col("id") % 50 / 2)
+    featured = VectorAssembler(inputCols=SPEC.features, outputCol="_features").transform(rows)
+    expected = rows_of(trained.model.transform(featured), "id", "_prediction")
+    for forest in (trained, Forest.load(spark, tmp_path)):
+        assert "ArrowEvalPython" in planned(forest.predict(rows, "predicted"))
+        assert predictions(forest, rows) == expected
