@@ -6,12 +6,14 @@ from datetime import date, timedelta
 
 import pytest
 
+from kitline.operators import joins
 from kitline.operators.labels import encode_labels, label_dictionary
 from kitline.plans.demand.shortage import demand_history_export
 from kitline.plans.erp.audit import erp_integrity_audit
 from kitline.plans.forecast.publishing import weekly_forecast_end_to_end
 from kitline.plans.forecast.weekly import forecast_history_file
 from kitline.plans.forecast.weekly_series import weekly_demand_series
+from kitline.plans.jobs import job_lines
 from kitline.plans.models.demand_features import demand_feature_matrix
 from kitline.plans.models.duration_model import duration_model_train
 from kitline.plans.quality.exports import exports_end_to_end
@@ -19,7 +21,7 @@ from kitline.plans.quality.runs import run_profile
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Tables
 from tests.records import job, line, logged_run, write_tables
-from tests.support import assert_matches_definition, planned, rows_of
+from tests.support import assert_matches_definition, executed_plan, planned, rows_of
 
 
 def shuffles_by(column, *plans):
@@ -115,3 +117,26 @@ def test_the_profile_counts_one_column_at_a_time(spark, messy_plant, stored_plan
     counting = [plan for plan in [*stored_plans, planned(profile)] if "Aggregate" in plan]
     assert len(counting) == 10 and all(re.search(r"ReadSchema: struct<\w+:\w+>", plan) for plan in counting)
     assert_matches_definition(profile, "run_profile", messy_plant)
+
+
+def test_lines_stream_past_their_jobs_unless_those_are_too_many_to_hash(spark, configure, monkeypatch, tmp_path):
+    def joined():
+        return job_lines(tables.job_head, tables.job_mtl).select("job_num", "mtl_seq")
+
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
+        }
+    )
+    lines = [line(job_num, number, "SCREW-M4", 1) for job_num in ("J1", "J2") for number in range(50)]
+    tables = Tables(spark, write_tables(tmp_path, job_head=[job("J1"), job("J3")], job_mtl=lines))
+    assert "BroadcastHashJoin" in planned(joined())
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(joined())
+    assert re.search(r"ShuffledHashJoin .*BuildRight", plan) and "Sort" not in plan
+    assert rows_of(joined()) == [("J1", number) for number in range(50)]
+
+    monkeypatch.setattr(joins, "_HASHED_BYTES_PER_PARTITION", 1)
+    assert "SortMergeJoin" in planned(joined())
