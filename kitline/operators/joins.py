Shuffle only touched rows in monthly_demand_incremental_refresh

Symptom: Once a batch was too large to broadcast, it sent every material line, stored job and stored month through a shuffle, and it rewrote months whose sums had not moved.
Evidence: At 3.8 million lines each batch shuffled 76 MB of lines, 26 MB of jobs and 49 MB of months for under a tenth of the jobs; the run was stopped in its second batch when the Spark application's own process passed 1,500 MB.
Fix: Spark's Bloom filter, never over 8 MiB, drops untouched rows ahead of the exact joins, and months with no net change are not upserted. Other jobs that read upserted tables share the filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1395 -> 1178 s, shuffle 7.35 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.91 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 721 -> 721 MB; at 6 GB of input CPU 5393 -> 4131 s, shuffle 49.21 -> 27.01 GB, spill 0.00 -> 0.00 GB, read 11.03 -> 10.45 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 1 GB of input CPU 1222 -> 1106 s, shuffle 6.77 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.70 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -1,7 +1,7 @@
 """Joins on keys that may be null or hot."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,9 @@ _LISTED_KEYS = 100
 # A hash table cannot spill, so a table with more bytes of files than this per shuffle partition is sorted instead.
 _HASHED_BYTES_PER_PARTITION = 32 << 20
 
+# With this many bits a Bloom filter admits about one in a hundred other keys.
+_FILTER_BITS_PER_KEY = 10
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on ``keys``, null matching null, so that a hot key of ``rows`` is split.
@@ -47,6 +50,34 @@ def matching(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFram
     return lookup(rows, F.broadcast(wanted_keys) if wanted.is_small else wanted_keys.distinct(), keys, "left_semi")
 
 
+def thinned(rows: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows whose ``keys`` a batch lacks, ahead of the shuffle of a join that cannot broadcast the batch."""
+    hash_alike = rows.select(*keys).dtypes == batch.rows.select(*keys).dtypes
+    return rows.where(probably_in(batch.rows, batch.count, keys)) if hash_alike and not batch.is_small else rows
+
+
+def probably_in(wanted: DataFrame, count: int, keys: Sequence[str]) -> Column:
+    """A filter that lets pass all rows whose ``keys`` occur among the ``count`` rows of ``wanted``, and few others.
+
+    Null matches null, and the keys must have the same types on both sides. This is the Bloom filter that Spark adds
+    to joins whose sizes it knows, and for which it has no Python function. It never outgrows Spark's limit for
+    those, by default 8 MiB: for more keys than fit, none is built and every row passes.
+    """
+    spark, items = wanted.sparkSession, max(count, 1)
+    bits = items * _FILTER_BITS_PER_KEY
+    if bits > int(spark.conf.get("spark.sql.optimizer.runtime.bloomFilter.maxNumBits")):
+        return F.lit(True)
+    expressions, key_hash = spark._jvm.org.apache.spark.sql.catalyst.expressions, F.xxhash64(*keys)
+
+    def call(function: Callable, *arguments: Column) -> Column:
+        expression = function(*[spark._jsparkSession.expression(argument._jc) for argument in arguments])
+        return Column(spark._jvm.org.apache.spark.sql.classic.ExpressionUtils.column(expression))
+
+    sizes = [F.lit(size).cast("long") for size in (items, bits)]
+    bloom_filter = wanted.agg(call(expressions.aggregate.BloomFilterAggregate, key_hash, *sizes)).scalar()
+    return F.coalesce(call(expressions.BloomFilterMightContain, bloom_filter, key_hash), F.lit(False))
+
+
 def within_keys_of(batch: Measured, keys: Sequence[str]) -> Column:
     """A filter that lets all rows with the batch's ``keys`` pass, and by which a scan can skip most others.
 

@@ -7,8 +7,8 @@ wait there after a crash, and then takes whatever the feed has gained.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitline.operators.frames import measure
-from kitline.operators.joins import within_keys_of
+from kitline.operators.frames import measure, measure_pass
+from kitline.operators.joins import thinned, within_keys_of
 from kitline.plans import jobs
 from kitline.plans.demand.monthly import MONTH_KEY, demand_and_cost, month_totals, pair_measures
 from kitline.plans.erp.changes import JobTable, signed_jobs
@@ -37,7 +37,7 @@ def monthly_demand_incremental_refresh(
     """Update stored monthly demand and cost from the job changes, and return it.
 
     The table holds exact sums and counts. A changed job's old pairs are subtracted and its new ones added, so
-    only the product months it touches are written, and no other job of those months is read again.
+    only the product months whose sums it alters are written, and no other job of those months is read again.
     """
     tables, output = Tables(spark, source), output or scratch_folder(spark, "monthly_demand")
     months, job_table = StoredTable(spark, f"{output}/months"), JobTable(spark, f"{output}/jobs")
@@ -48,10 +48,13 @@ def monthly_demand_incremental_refresh(
     # Months are committed before jobs. After a stop between the two, the months skip the repeated batch.
     inbox = Inbox(spark, f"{output}/inbox", "job_changes")
     signed_measures = {name: value * F.col("sign") for name, value in pair_measures().items()}
+    is_affected = " OR ".join(f"{name} != 0" for name in signed_measures)
     for batch, changes in inbox.batches(tables.job_changes, batches, after=job_table.last_batch()):
         transitions = measure(job_table.transitions(changes))
-        lines = tables.job_mtl.where(within_keys_of(transitions, ["job_num"]))
+        lines = thinned(tables.job_mtl.where(within_keys_of(transitions, ["job_num"])), transitions, ["job_num"])
         pairs = jobs.product_pairs(signed_jobs(transitions), lines)
-        months.add_totals(measure(month_totals(pairs, **signed_measures)), MONTH_KEY, "pair_count", batch)
+        # By its guess at their size, Spark would build filters for the differences in every join that follows.
+        differences = measure_pass(month_totals(pairs, **signed_measures).where(is_affected))
+        months.add_totals(differences, MONTH_KEY, "pair_count", batch)
         job_table.apply(transitions.rows, batch)
     return demand_and_cost(months.read())

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kitline.operators.frames import Measured
-from kitline.operators.joins import lookup, matching, within_keys_of
+from kitline.operators.frames import Measured, estimated_size
+from kitline.operators.joins import lookup, matching, probably_in, thinned, within_keys_of
+from kitline.session import broadcast_limit
 from kitline.sources.folder import Location
 from kitline.sources.versions import Manifest, Versions
 
@@ -61,15 +62,16 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """Read the current version. Later changes do not affect the DataFrame returned."""
-        return self._read(lambda rows: rows)
+        return self._read()
 
     def read_matching(self, batch_rows: Measured, key: Sequence[str]) -> DataFrame:
         """Read the rows whose ``key``, which is part or all of the upsert key, occurs in a batch.
 
-        Only the parts of the table near those keys are read. If the batch is small, they are never shuffled.
+        Only the parts of the table near those keys are read. If the batch is small, they are never shuffled;
+        otherwise little more than the matching rows is.
         """
         is_near = within_keys_of(batch_rows, key)
-        return self._read(lambda rows: matching(rows.where(is_near), batch_rows, key))
+        return self._read(lambda rows: matching(thinned(rows.where(is_near), batch_rows, key), batch_rows, key))
 
     def replace(self, rows: DataFrame, batch: int | None = None, key: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's only rows. Name the ``key`` if they will be looked up or upserted by it."""
@@ -127,7 +129,7 @@ class StoredTable:
         located = settled.select(*key, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
         touched = lookup(located, upserts.select(key), key, "left_semi").agg(F.collect_set("_file")).first()[0]
         kept = sorted({"/".join(path.split("/")[-2:]) for path in settled.inputFiles()} - set(touched))
-        folded = _overlay(self._scan(_schema(manifest), touched), upserts, key)
+        folded = _overlay(self._scan(_schema(manifest), touched), upserts, key, manifest["upserts"])
         self._publish(manifest, [*kept, self._write(manifest, _in_key_order(folded, key))], _schema(manifest), None)
 
     def add_totals(self, changes: Measured, key: Sequence[str], count: str, batch: int) -> None:
@@ -136,12 +138,20 @@ class StoredTable:
         totals = self.read_matching(changes, key).unionByName(changes.rows).groupBy(*key).agg(*sums)
         self.upsert(totals, key, F.col(count) == 0, batch)
 
-    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Lay the pending upserts over the settled rows, having narrowed both."""
+    def _read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Lay the pending upserts over the settled rows, having narrowed both if only some keys are wanted."""
         manifest = self.versions.current()
         if not manifest["upserts"]:
-            return narrow(self._scan(_schema(manifest), manifest["parts"]))
-        return _overlay(*map(narrow, self._layers(manifest)), manifest["key"])
+            rows = self._scan(_schema(manifest), manifest["parts"])
+            return narrow(rows) if narrow else rows
+        key, pending, (settled, upserts) = manifest["key"], manifest["upserts"], self._layers(manifest)
+        if narrow:
+            return _overlay(narrow(settled), narrow(upserts), key, pending)
+        if estimated_size(upserts.select(key)) <= broadcast_limit(self.spark):
+            return _overlay(settled, upserts, key, pending)
+        # The upserted keys cannot be broadcast, so the rows that they certainly leave alone go around the join.
+        is_touched = probably_in(upserts, upserts.count(), key)
+        return settled.where(~is_touched).union(_overlay(settled.where(is_touched), upserts, key, pending))
 
     def _layers(self, manifest: Manifest) -> tuple[DataFrame, DataFrame]:
         """The settled rows, and the pending upserts with their marks."""
@@ -213,10 +223,12 @@ def store(rows: DataFrame, target: Target | Location) -> DataFrame:
     return table.read()
 
 
-def _overlay(settled: DataFrame, upserts: DataFrame, key: Sequence[str]) -> DataFrame:
+def _overlay(settled: DataFrame, upserts: DataFrame, key: Sequence[str], pending: int) -> DataFrame:
     """Replace the rows of each key by those of its newest upsert. One key may own very many, so no window is used."""
     latest = upserts.groupBy(*key).agg(F.max("_after").alias("_after"))
-    newest = lookup(upserts.where("NOT _deleted"), latest, [*key, "_after"], "left_semi")
+    newest = upserts.where("NOT _deleted")
+    if pending > 1:
+        newest = lookup(newest, latest, [*key, "_after"], "left_semi")
     return lookup(settled, latest.drop("_after"), key, "left_anti").union(newest.select(settled.columns))
 
 

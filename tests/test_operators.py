@@ -12,7 +12,7 @@ from kitline.operators import graph
 from kitline.operators.allocation import Allocation
 from kitline.operators.cooccurrence import top_partners
 from kitline.operators.frames import measure, measure_pass
-from kitline.operators.joins import lookup
+from kitline.operators.joins import lookup, thinned
 from kitline.operators.quantiles import exact_quantiles
 from kitline.operators.running import with_position, with_preceding
 from tests.support import assert_same_rows, executed_plan, rows_of
@@ -171,3 +171,15 @@ def test_nearest_target_is_found_through_cycles(spark, configure, broadcast_limi
     targets = spark.createDataFrame([("C1", 8), ("C1", 9)], "scope string, node int")
     reached = rows_of(graph.nearest_targets(links, targets), "node", "hops", "target")
     assert reached == [(1, 1, 8), (2, 2, 8), (3, 1, 9), (8, 0, 8), (9, 0, 9)]
+
+
+def test_thinning_keeps_every_wanted_row_and_few_others(spark, scattered, configure):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key", "nullif(string(id % 3), '0') AS kind")
+    batch, keys = measure(rows.where("key IS NULL OR key % 40 = 0")), ["key", "kind"]
+    kept = rows_of(thinned(rows, batch, keys))
+    assert set(rows_of(batch.rows)) <= set(kept) and len(kept) < 1000
+    assert thinned(rows, measure(rows.where("key < 0")), keys).isEmpty()
+
+    assert thinned(rows.withColumn("key", F.col("key").cast("int")), batch, keys).count() == 20_000
+    configure({"spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "1000"})
+    assert thinned(rows, batch, keys).count() == 20_000

@@ -10,6 +10,7 @@ from kitline.operators import joins
 from kitline.operators.labels import encode_labels, label_dictionary
 from kitline.plans.demand.shortage import demand_history_export
 from kitline.plans.erp.audit import erp_integrity_audit
+from kitline.plans.erp.refresh import monthly_demand_incremental_refresh
 from kitline.plans.forecast.publishing import weekly_forecast_end_to_end
 from kitline.plans.forecast.weekly import forecast_history_file
 from kitline.plans.forecast.weekly_series import weekly_demand_series
@@ -20,7 +21,7 @@ from kitline.plans.quality.exports import exports_end_to_end
 from kitline.plans.quality.runs import run_profile
 from kitline.sources.stored import StoredTable
 from kitline.sources.tables import Tables
-from tests.records import job, line, logged_run, write_tables
+from tests.records import change, job, line, logged_run, write_tables
 from tests.support import assert_matches_definition, executed_plan, planned, rows_of
 
 
@@ -140,3 +141,46 @@ def test_lines_stream_past_their_jobs_unless_those_are_too_many_to_hash(spark, c
 
     monkeypatch.setattr(joins, "_HASHED_BYTES_PER_PARTITION", 1)
     assert "SortMergeJoin" in planned(joined())
+
+
+def test_a_large_batch_thins_each_table_before_shuffling_it(spark, messy_plant, configure, stored_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    months = monthly_demand_incremental_refresh(spark, messy_plant, batches=1)
+    for key in (r"job_num#\d+", r"company#\d+, job_num#\d+", r"product_id#\d+, demand_year#\d+, demand_month#\d+"):
+        assert re.search(rf"might_contain\(.*xxhash64\({key}, 42\)", "\n".join(stored_plans))
+    assert "Filter NOT coalesce(might_contain(" in planned(months)
+    assert_matches_definition(months, "monthly_demand_incremental_refresh", messy_plant)
+
+
+def test_a_change_that_alters_no_sum_writes_no_month(spark, tmp_path):
+    lines = [line("J1", 10, "SCREW-M4", 1), line("J2", 10, "SCREW-M5", 1)]
+    changes = [change(1, "U", 2, job("J1", qty_completed=3)), change(2, "U", 2, job("J2", prod_qty=7))]
+    plant = write_tables(tmp_path, job_head=[job("J1"), job("J2")], job_mtl=lines, job_changes=changes)
+    months = monthly_demand_incremental_refresh(spark, plant, tmp_path / "output")
+    assert rows_of(months, "product_id", "demand") == [("SCREW-M4", 10), ("SCREW-M5", 7)]
+    versions = StoredTable(spark, tmp_path / "output" / "months").versions
+    upserted = spark.read.parquet(versions.locate(versions.current()["parts"][-1]))
+    assert rows_of(upserted, "product_id") == [("SCREW-M5",)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_refresh_counts_null_keys_and_repeated_rows_at_any_batch_size(spark, configure, tmp_path, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    heads = [job(None), job("TWICE"), job("TWICE"), job("UNDATED", create_date=None), job("GONE"), job("KEPT")]
+    parts = {None: "SCREW-M1", "TWICE": "SCREW-M2", "UNDATED": "SCREW-M3", "GONE": "SCREW-M4", "KEPT": None}
+    lines = [line(job_num, 10, part, 1) for job_num, part in parts.items()]
+    lines += [line("KEPT", 20, "SCREW-M5", 1, est_unit_cost=None)] * 2
+    changes = [
+        change(1, "U", 2, job(None, prod_qty=3)),
+        *[change(2, "U", day, job("TWICE", prod_qty=4)) for day in (2, 2, 9)],
+        change(3, "U", 2, job("UNDATED", create_date=None, prod_qty=5)),
+        change(4, "U", 9, job("UNDATED", create_date=None, prod_qty=6)),
+        change(5, "D", 9, job("GONE")),
+    ]
+    plant = write_tables(tmp_path, job_head=heads, job_mtl=lines, job_changes=changes)
+    assert rows_of(monthly_demand_incremental_refresh(spark, plant)) == [
+        ("SCREW-M1", 2018, 6, 13, 2),
+        ("SCREW-M2", 2018, 6, 8, 2),
+        ("SCREW-M3", None, None, 6, 2),
+        ("SCREW-M5", 2018, 6, 20, None),
+    ]
