Keep a job's lines together in component_co_usage

Symptom: After the join with their jobs, the material lines were shuffled three more times almost row by row.
Evidence: At 3.8 million lines, dropping repeats shuffled 65 MB and scattered each job over all tasks, so sizing the bills took another 30 MB and collecting them 76 MB.
Fix: Repeats are dropped while each bill is collected, so both steps send one row per job, and a component's job count comes with its pair counts. Only very long bills are still deduplicated by a shuffle. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 755 -> 491 s, shuffle 3.50 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 369 -> 271 MB; at 6 GB of input CPU 3765 -> 2006 s, shuffle 24.96 -> 15.07 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 709 -> 843 MB; with hot keys, at 1 GB of input CPU 852 -> 550 s, shuffle 3.77 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 445 -> 478 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitline.functions.numbers import ColumnOrName, or_zero
-from kitline.operators.frames import materialize, measure
+from kitline.operators.frames import Measured, materialize, measure
 from kitline.operators.joins import lookup
 
 # The largest basket of a tier is at most this many times the size of the smallest.
@@ -22,36 +22,59 @@ def top_partners(rows: DataFrame, basket: Sequence[str], item: str, count: int,
     added in tiers of similar size (see :func:`_add_tier`). The threshold only chooses between two exact methods
     and never changes the result.
     """
-    contents = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
+    # Repeats stay in for now. Dropping them would scatter each basket's rows, which mostly arrive side by side.
+    listed = materialize(rows.select(*basket, F.col(item).alias("item")))
+    large = _large_baskets(listed, basket, small_basket)
+    if large.count:
+        # Some baskets may have looked large only for their repeats.
+        contents = materialize(lookup(listed, large.for_join(), basket, "left_semi").distinct())
+        large = _large_baskets(contents, basket, small_basket)
+    if not large.count:
+        return _ranked(_count_small_baskets(listed, basket), count)
+
+    tiered = lookup(contents, large.for_join(), basket, "inner")
+    small = materialize(_count_small_baskets(lookup(listed, large.for_join(), basket, "left_anti"), basket))
+
+    held = small.where("item = partner").select("item", "shared").union(tiered.select("item", F.lit(1)))
+    totals, pairs = held.groupBy("item").agg(F.sum("shared").alias("baskets")), small.where("item != partner")
+    bounds = materialize(_with_bars(totals, pairs, tiered, basket, count))
+    for number in large.rows.agg(F.sort_array(F.collect_set("tier"))).first()[0]:
+        pairs = _add_tier(pairs, tiered.where(F.col("tier") >= number), bounds, basket, number, count)
+    return _ranked(pairs.union(bounds.select("item", F.col("item").alias("partner"), "baskets")), count)
+
+
+def _large_baskets(rows: DataFrame, basket: Sequence[str], small_basket: int) -> Measured:
+    """The baskets with more than ``small_basket`` rows, each with its ``tier``."""
     tier = F.ceil(F.log(_TIER_RATIO, "count")).alias("tier")
-    large = measure(contents.groupBy(*basket).count().where(F.col("count") > small_basket).select(*basket, tier))
-    tiered = lookup(contents, large.for_join(), basket)
+    return measure(rows.groupBy(*basket).count().where(F.col("count") > small_basket).select(*basket, tier))
 
-    totals = contents.groupBy("item").agg(F.count("*").alias("baskets"))
-    pairs = _count_small_baskets(tiered.where(F.isnull("tier")), basket)
-    if large.count:
-        pairs = materialize(pairs)
-        bounds = materialize(_with_bars(totals, pairs, tiered.where(F.isnotnull("tier")), basket, count))
-        for number in large.rows.agg(F.sort_array(F.collect_set("tier"))).first()[0]:
-            pairs = _add_tier(pairs, tiered.where(F.col("tier") >= number), bounds, basket, number, count)
-    return _first(pairs, ["item"], [F.desc("shared"), "partner"], count).join(totals, "item")
 
+def _count_small_baskets(rows: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Count shared baskets, expanding each different set of items once however many baskets repeat it.
 
-def _count_small_baskets(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """Count shared baskets, expanding each different set of items once however many baskets repeat it."""
-    baskets = contents.groupBy(*basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    An item is also paired with itself, which counts the baskets that hold it.
+    """
+    baskets = rows.groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
     return (
         baskets.groupBy("items")
         .agg(F.count("*").alias("copies"))
         .select("copies", "items", F.explode("items").alias("low"))
         .select("copies", "low", F.explode("items").alias("high"))
-        .where("low < high")
+        .where("low <= high")
         .groupBy("low", "high")
         .agg(F.sum("copies").alias("shared"))
-        .selectExpr("stack(2, low, high, high, low) AS (item, partner)", "shared")
+        .selectExpr("stack(2, low, high, nullif(high, low), low) AS (item, partner)", "shared")
+        .where(F.isnotnull("item"))
     )
 
 
+def _ranked(pairs: DataFrame, count: int) -> DataFrame:
+    """Keep and ``rank`` each item's best partners. Its pair with itself goes first and gives its ``baskets``."""
+    first = _first(pairs, ["item"], [F.col("item") != F.col("partner"), F.desc("shared"), "partner"], count + 1)
+    baskets = F.max("shared").over(Window.partitionBy("item"))
+    return first.withColumns({"rank": F.col("rank") - 1, "baskets": baskets}).where("rank > 0")
+
+
 def _with_bars(totals: DataFrame, pairs: DataFrame, large: DataFrame, basket: Sequence[str], count: int) -> DataFrame:
     """Add each item's ``bar``: a number of shared baskets that ``count`` of its partners are known to reach.
 

@@ -2,6 +2,8 @@
 
 from datetime import date, timedelta
 
+import pytest
+
 from kitline.plans.demand import components, monthly, shortage
 from kitline.sources.schemas import SCHEMAS
 from tests.records import job, line, order_line, release, stock, write_tables
@@ -68,6 +70,16 @@ def test_the_shortage_report_filters_and_prunes_at_the_scans(spark, small_plant,
     assert "est_unit_cost" not in plan and "warehouse_code" not in plan
 
 
+@pytest.mark.parametrize("repeats", [2, 300])
+def test_co_usage_counts_a_job_once_whatever_is_repeated_or_missing(spark, configure, tmp_path, repeats):
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    bills = {"J1": ["A"] * repeats + ["", None], "J2": ["A"], "J3": ["ALONE"], "J4": [], None: ["A", "B"]}
+    lines = [line(job_num, 10, part, 1) for job_num, parts in bills.items() for part in parts]
+    plant = write_tables(tmp_path, job_head=[job("J1"), *map(job, bills)], job_mtl=lines)
+    expected = [("", 1, "A", 1, 1), ("A", 1, "", 1, 1 / 3), ("A", 2, "B", 1, 1 / 3), ("B", 1, "A", 1, 1)]
+    assert rows_of(components.component_co_usage(spark, plant)) == expected
+
+
 def test_distinct_counts_are_estimated_closely(spark, medium_plant):
     exact = sql_rows(
         medium_plant,

@@ -117,6 +117,7 @@ def test_top_partners_do_not_depend_on_which_baskets_count_as_large(spark, small
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket * 2]
     result = top_partners(spark.createDataFrame(rows, ["job", "part"]), ["job"], "part", 3, small_basket)
     assert rows_of(result, "item", "rank", "partner", "shared") == expected
+    assert dict(rows_of(result, "item", "baskets")) == Counter(item for basket in baskets for item in basket)
 
 
 def test_pruning_many_large_different_baskets_loses_no_partner(spark):

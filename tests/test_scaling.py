@@ -8,6 +8,7 @@ import pytest
 
 from kitline.operators import joins
 from kitline.operators.labels import encode_labels, label_dictionary
+from kitline.plans.demand.components import component_co_usage
 from kitline.plans.demand.shortage import demand_history_export
 from kitline.plans.erp.audit import erp_integrity_audit
 from kitline.plans.erp.refresh import monthly_demand_incremental_refresh
@@ -184,3 +185,10 @@ def test_the_refresh_counts_null_keys_and_repeated_rows_at_any_batch_size(spark,
         ("SCREW-M3", None, None, 6, 2),
         ("SCREW-M5", 2018, 6, 20, None),
     ]
+
+
+def test_short_bills_are_not_shuffled_line_by_line_after_their_join(spark, small_plant, scattered, stored_plans):
+    partners = component_co_usage(spark, small_plant)
+    assert shuffles_by("item", *stored_plans) == 0
+    assert shuffles_by("item", planned(partners)) == 1 and "Join" not in planned(partners)
+    assert_matches_definition(partners, "component_co_usage", small_plant)
