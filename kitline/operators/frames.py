Join and count lines in one pass in demand_history_export

Symptom: The export joined its lines with their supply twice, and scanned job_mtl once more only to count it.
Evidence: At 3.8 million lines, finding the due-date ranges repeated the join stage with its 159 MB of shuffle input, and the count added 3.8 million rows read.
Fix: The joined lines are stored once ahead of the ordering shuffle and counted on the way, so the number of tasks stays the same. The weekly forecasts that publish the history share the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1580 -> 1255 s, shuffle 4.69 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.16 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7584 -> 5444 s, shuffle 30.24 -> 30.25 GB, spill 0.91 -> 0.56 GB, read 19.01 -> 19.00 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 1813 -> 941 MB; with hot keys, at 1 GB of input CPU 1351 -> 1322 s, shuffle 4.49 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -90,12 +90,14 @@ def over_all_cores(rows: DataFrame, unique_key: Sequence[str]) -> DataFrame:
     return rows.repartition(cores, *unique_key) if size < cores * _SMALLEST_SPLIT_BYTES // 2 else rows
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """Count the rows to tell over how many tasks to group them.
+def tasks_for(rows: DataFrame, tally: Observation | None = None) -> int:
+    """Count the rows, unless a ``tally`` has taken their ``count``, to tell over how many tasks to group them.
 
     Adaptive execution sizes tasks by compressed bytes, which may stand for ten times as much memory.
     """
-    spark, count = rows.sparkSession, rows.count()
+    # Spark drops a tally below a join that turns out empty, and asking for its figures then fails.
+    is_counted = tally is not None and tally._jo.getRow().size() > 0
+    spark, count = rows.sparkSession, tally.get["count"] if is_counted else rows.count()
     busy_cores = min(count // _FEWEST_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
     return max(count // rows_per_task(spark) + 1, busy_cores)
 

@@ -40,6 +40,22 @@ def test_a_closed_order_line_supplies_nothing_and_the_promise_defaults(spark, tm
     assert report == [(date(2018, 7, 20), date(2018, 7, 18), 90)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize(("job_copies", "line_copies", "counted"), [(0, 2, 0), (1, 0, 0), (1, 2, 2), (2, 2, 1)])
+def test_the_history_of_missing_and_repeated_rows(
+    spark, configure, tmp_path, broadcast_limit, job_copies, line_copies, counted
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    heads = [job("J1", None, req_due_date=None)] * job_copies
+    lines = [line("J1", 10, None, 3), line("J1", 20, "", None, est_unit_cost=None)] * line_copies
+    history = shortage.demand_history_export(spark, write_tables(tmp_path, job_head=heads, job_mtl=lines))
+    expected = [
+        (None, "A", None, 2, None, 10 * counted, 3 * counted, 0, 0, None),
+        (None, "A", "", None, None, 10 * counted, None, 0, 0, None),
+    ]
+    assert rows_of(history) == (expected if counted else [])
+
+
 def test_a_shared_job_number_mixes_companies_unless_asked_not_to(spark, tmp_path):
     lines = [line("J1", 10, "SCREW-M4", 1), line("J1", 10, "SCREW-M4", 1, company="C2")]
     plant = write_tables(tmp_path, job_head=[job("J1"), job("J1", company="C2")], job_mtl=lines)

@@ -192,3 +192,13 @@ def test_short_bills_are_not_shuffled_line_by_line_after_their_join(spark, small
     assert shuffles_by("item", *stored_plans) == 0
     assert shuffles_by("item", planned(partners)) == 1 and "Join" not in planned(partners)
     assert_matches_definition(partners, "component_co_usage", small_plant)
+
+
+def test_the_history_joins_and_counts_its_lines_in_one_pass(spark, configure, stored_plans, monkeypatch, tmp_path):
+    configure({"spark.kitline.rowsPerTask": "10"})
+    lines = [line(job_num, number, f"PART-{number}", 1) for job_num in ("J1", "NO-JOB") for number in range(20)]
+    plant = write_tables(tmp_path, job_head=[job("J1")], job_mtl=lines)
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("counted by a scan of its own"))
+    history = demand_history_export(spark, plant)
+    assert_matches_definition(history, "demand_history_export", plant)
+    assert stored_plans[-1].count("FileScan") == 1 and len(history.inputFiles()) == 5
